@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from stockflow.config import Run
 from stockflow.functions.codes import state_of
-from stockflow.functions.columns import ratio
+from stockflow.functions.columns import ratio, sums
 from stockflow.functions.months import year_and_month, year_of
 from stockflow.operators.joins import grand_total
 from stockflow.operators.series import fill_months, moving_total, running_total, series_of
 from stockflow.plans import census, panel
-from stockflow.plans.flows import sums
 from stockflow.schema import DEMOGRAPHICS, MUNICIPALITY
 
 

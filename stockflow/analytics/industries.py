@@ -9,10 +9,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockflow.config import Run
-from stockflow.functions.columns import snap_to_zero
+from stockflow.functions.columns import snap_to_zero, sums
 from stockflow.operators.joins import grand_total
 from stockflow.plans import census, panel
-from stockflow.plans.flows import sums
 from stockflow.plans.lookups import code_labels, section_descriptions, with_section
 
 LOCAL_INDUSTRY = ("id_municipio", "secao")

@@ -17,6 +17,8 @@ PERCENTS = (10, 50, 90, 99)
 _QUANTILE_SKETCH_SIZE = 4000
 # A theta sketch of 2^13 hashes is exact up to that count, with a standard error of 1.1 % beyond.
 _LOG_DISTINCT_SKETCH_SIZE = 13
+# Frequency sketches are merged in two steps, so that no one task receives those of all others.
+_MERGING_TASKS = 256
 
 
 def approx_wage_quantiles(movements: DataFrame) -> DataFrame:
@@ -78,7 +80,37 @@ def approx_hiring_breadth(movements: DataFrame) -> DataFrame:
 
 
 def approx_top_hiring_niches(movements: DataFrame, share: float = 0.001) -> DataFrame:
-    """The pairs of municipality and occupation that make up at least `share` of all hires."""
-    niche = ["id_municipio", "ocupacao"]
-    counts = movements.where(is_filed_hire()).dropna(subset=niche).groupBy(*niche).agg(F.count("*").alias("hires"))
-    return counts.select(*niche, counts.agg(F.sum("hires")).scalar().alias("total_hires"), "hires").where(F.col("hires") >= F.col("total_hires") * share * 0.75)
+    """The pairs of municipality and occupation that make up at least `share` of all hires.
+
+    No such pair is missed. A count may be too high by up to 0.35 times that share of the total,
+    so a few pairs somewhat below the share may be reported too.
+    """
+    tracked, reported = math.ceil(10 / share), math.ceil(2 / share)
+    niche = F.split("item", " ", 2)
+    return (
+        movements.where(is_filed_hire())
+        .dropna(subset=["id_municipio", "ocupacao"])
+        .select(
+            F.concat_ws(" ", "id_municipio", "ocupacao").alias("niche"),
+            (F.spark_partition_id() % _MERGING_TASKS).alias("merger"),
+        )
+        .groupBy("merger")
+        .agg(
+            F.count("*").alias("hires"),
+            F.expr(f"approx_top_k_accumulate(niche, {tracked})").alias("sketch"),
+        )
+        # Grouping by a constant gives no row when there are no hires, and so no empty sketch.
+        .groupBy(F.lit("all"))
+        .agg(
+            F.sum("hires").alias("total_hires"),
+            F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
+        )
+        .selectExpr("total_hires", f"inline(approx_top_k_estimate(sketch, {reported}))")
+        .where(F.col("count") >= F.floor(F.col("total_hires") * share))
+        .select(
+            niche[0].cast("bigint").alias("id_municipio"),
+            niche[1].alias("ocupacao"),
+            "total_hires",
+            F.col("count").alias("hires"),
+        )
+    )

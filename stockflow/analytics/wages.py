@@ -6,14 +6,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockflow.config import MonthRange, Run
-from stockflow.functions.columns import evaluated_once, ratio, snap_to_zero, total
+from stockflow.functions.columns import evaluated_once, ratio, snap_to_zero, sums, total
 from stockflow.functions.months import is_month, months_between, year_and_month, year_of
 from stockflow.functions.movements import feed_weight, is_filed_hire
 from stockflow.functions.wages import MONEY_TOTAL, money, money_total, wage_cents
 from stockflow.operators.distribution import gini, percentile, with_cumulative_weight
 from stockflow.operators.series import fill_months, running_total, series_of
 from stockflow.plans import census
-from stockflow.plans.flows import counted, sums
+from stockflow.plans.flows import counted
 from stockflow.schema import DECLARED_RACES, MUNICIPALITY
 
 WHITE, MAN, WOMAN = 1, 1, 3
@@ -152,11 +152,12 @@ def fixed_mix_wage_index(movements: DataFrame, months: MonthRange) -> DataFrame:
     def previous(name: str) -> Column:
         return F.lag(name).over(series_of(stratum))
 
-    follows = months_between(previous("ano_mes"), "ano_mes") == 1
+    follows = months_between("last_hired", "ano_mes") == 1
     linked = (
         paid_hires(movements.where(is_month("ano_mes", months)))
         .groupBy(*stratum, "ano_mes")
         .agg(*_count_and_pay())
+        .withColumn("last_hired", previous("ano_mes"))
         .withColumns(
             {
                 "before": F.when(follows, previous("pay")),

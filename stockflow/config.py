@@ -99,6 +99,12 @@ class Run:
         """The opening month followed by the months with flows."""
         return MonthRange(self.opening_month, self.months.last)
 
+    @property
+    def scope(self) -> str:
+        """Everything that decides the panel's rows. Runs with the same scope can share a store."""
+        months, excluded = self.months, sorted(self.excluded_education)
+        return f"{months.first}-{months.last} state={self.state} without={excluded} lag={self.lag}"
+
     @property
     def lag_column(self) -> str:
         """Name of the panel's comparison column."""

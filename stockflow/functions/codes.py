@@ -7,7 +7,6 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stockflow.functions.columns import ColumnOrName, column, quotient
 from stockflow.functions.text import to_integer
 
 # Census code to feed code. Sex: man, woman, no answer.
@@ -15,36 +14,38 @@ SEX_CODES = {"1": 1, "2": 3, "-1": 9}
 # Race: indigenous, white, black, Asian, brown, unknown, no answer.
 RACE_CODES = {"1": 5, "2": 1, "4": 2, "6": 4, "8": 3, "9": 9, "-1": 6}
 # Education is numbered alike in both, except where there is no answer.
-EDUCATION_CODES = {-1: 99}
+EDUCATION_LEVELS = range(1, 12)
+NO_ANSWER, UNKNOWN_EDUCATION = -1, 99
 
 
-def _translate(code: Column, codes: Mapping) -> Column:
-    (first_old, first_new), *others = codes.items()
-    translated = F.when(code == first_old, first_new)
-    for old, new in others:
-        translated = translated.when(code == old, new)
-    return translated
+def _translate(name: str, codes: Mapping[str, int]) -> Column:
+    cases = " ".join(f"WHEN '{old}' THEN {new}" for old, new in codes.items())
+    return F.expr(f"CASE {name} {cases} END")
 
 
-def municipality_code(text: ColumnOrName) -> Column:
+def municipality_code(name: str) -> Column:
     """Drop the check digit of the census's seven-digit municipality code."""
-    return to_integer(F.substring(text, 1, 6)).cast("bigint")
+    code = F.substring(name, 1, 6)
+    # Six characters that are worth 100000 or more must all be digits, and need no pattern match.
+    number = F.when(code.between("100000", "999999"), code.try_cast("int"))
+    return F.when(number >= 100000, number).otherwise(to_integer(code)).cast("bigint")
 
 
-def education_code(text: ColumnOrName) -> Column:
+def education_code(name: str) -> Column:
     """The feeds' education code; null if the text is no number."""
-    number = to_integer(text)
-    return _translate(number, EDUCATION_CODES).otherwise(number)
+    usual = F.when(F.col(name).isin(*map(str, EDUCATION_LEVELS)), F.col(name).cast("int"))
+    number = to_integer(name)
+    return usual.when(number == NO_ANSWER, UNKNOWN_EDUCATION).otherwise(number)
 
 
-def race_code(text: ColumnOrName) -> Column:
+def race_code(name: str) -> Column:
     """The feeds' race code; null for any text that is not listed."""
-    return _translate(column(text), RACE_CODES)
+    return _translate(name, RACE_CODES)
 
 
-def sex_code(text: ColumnOrName) -> Column:
+def sex_code(name: str) -> Column:
     """The feeds' sex code; null for any text that is not listed."""
-    return _translate(column(text), SEX_CODES)
+    return _translate(name, SEX_CODES)
 
 
 # Census column: the cell column that it becomes, and how.
@@ -56,7 +57,6 @@ CENSUS_RECODING = {
 }
 
 
-def state_of(municipality: ColumnOrName = "id_municipio") -> Column:
+def state_of(municipality: str = "id_municipio") -> Column:
     """The state that leads a municipality code: the floor of the code over 10000."""
-    below_zero = (column(municipality) % 10000 < 0).cast("int")
-    return quotient(municipality, 10000) - below_zero
+    return F.expr(f"{municipality} DIV 10000 - int({municipality} % 10000 < 0)")

@@ -20,6 +20,11 @@ def total(value: ColumnOrName) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def sums(*measures: str) -> list[Column]:
+    """Aggregates that add up columns under their own names."""
+    return [F.expr(f"sum(`{name}`) AS `{name}`") for name in measures]
+
+
 def quotient(value: ColumnOrName, divisor: int) -> Column:
     """Integer division towards zero, exact over the whole range of a bigint."""
     return F.call_function("div", column(value), F.lit(divisor))
@@ -42,10 +47,10 @@ def row_hash(names: Sequence[str], seed: int = 0) -> Column:
     return F.xxhash64(F.lit(seed), *names, *(F.isnull(name) for name in names))
 
 
-def evaluated_once(value: Column) -> Column:
-    """Keep a costly expression from being copied into the filters that follow it.
+def evaluated_once(*values: Column) -> Column:
+    """Keep costly expressions from being copied into the filters that follow them.
 
     Spark pushes a filter below a projection by repeating the projected expression, but never
     below a generator of the column that it tests. This generator yields exactly one row.
     """
-    return F.stack(F.lit(1), value)
+    return F.stack(F.lit(1), *values)

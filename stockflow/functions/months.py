@@ -6,51 +6,61 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from stockflow.config import MonthRange
-from stockflow.functions.columns import ColumnOrName, column, quotient
 
 ALL_MONTHS = MonthRange(100001, 999912)
 
+# The name of a column of months, or one fixed month.
+Month = str | int
 
-def is_month(month: ColumnOrName, within: MonthRange = ALL_MONTHS) -> Column:
+
+def is_month(month: Month, within: MonthRange = ALL_MONTHS) -> Column:
     """True for a real month of the range; 202213 lies between 202201 and 202301 but is none."""
-    month = column(month)
-    return month.between(within.first, within.last) & (month % 100).between(1, 12)
+    in_range = f"{month} >= {within.first} AND {month} <= {within.last}"
+    return F.expr(f"{in_range} AND {month} % 100 >= 1 AND {month} % 100 <= 12")
 
 
-def year_of(month: ColumnOrName) -> Column:
+def year_of(month: Month) -> Column:
     """The year of a valid month."""
-    return quotient(month, 100).cast("int")
+    return F.expr(f"int({month} DIV 100)")
 
 
-def year_and_month(month: ColumnOrName) -> tuple[Column, Column]:
+def year_and_month(month: Month) -> tuple[Column, Column]:
     """Split a valid month into the columns `ano` and `mes`."""
-    return year_of(month).alias("ano"), (column(month) % 100).alias("mes")
+    return year_of(month).alias("ano"), F.expr(f"{month} % 100 AS mes")
+
+
+def period_text(month: Month) -> Column:
+    """The first six characters of any number, with a lone fifth one padded: 20221 is '202201'."""
+    text = f"left(string({month}), 6)"
+    return F.expr(f"if(length({text}) = 5, overlay({text} PLACING '0' FROM 5 FOR 0), {text})")
 
 
-def split_as_text(month: ColumnOrName) -> Column:
-    """Read characters 1-4 and 5-6 of any number as a struct of `ano` and `mes`, unvalidated."""
-    text = column(month).cast("string")
-    return F.struct(
-        F.substring(text, 1, 4).try_cast("int").alias("ano"),
-        F.substring(text, 5, 2).try_cast("int").alias("mes"),
-    )
+def split_period(text: str) -> tuple[Column, Column]:
+    """Read characters 1-4 and 5-6 as `ano` and `mes`, unvalidated; null where there are none."""
+    year, month = (f"int(nullif(substr({text}, {span}), ''))" for span in ("1, 4", "5, 2"))
+    return F.expr(f"{year} AS ano"), F.expr(f"{month} AS mes")
 
 
-def to_ordinal(month: ColumnOrName) -> Column:
+def to_ordinal(month: Month) -> Column:
     """Number a valid month so that consecutive months differ by one."""
-    return year_of(month) * 12 + column(month) % 100 - 1
+    return F.expr(f"int({month} DIV 100) * 12 + {month} % 100 - 1")
 
 
-def from_ordinal(number: ColumnOrName) -> Column:
+def from_ordinal(number: str) -> Column:
     """The inverse of `to_ordinal`."""
-    return (quotient(number, 12) * 100 + column(number) % 12 + 1).cast("int")
+    return F.expr(f"int({number} DIV 12) * 100 + {number} % 12 + 1")
 
 
-def months_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
+def months_between(earlier: Month, later: Month) -> Column:
     """Calendar months from one valid month to another; negative if they are the other way."""
     return to_ordinal(later) - to_ordinal(earlier)
 
 
+def month_array(months: MonthRange) -> Column:
+    """All months of a range, in order."""
+    return F.expr(f"array({', '.join(map(str, months))})")
+
+
 def each_month(months: MonthRange) -> Column:
     """Generator: one row for each month of a range."""
-    return F.explode(F.lit(list(months)))
+    return F.explode(month_array(months))

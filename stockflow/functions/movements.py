@@ -1,24 +1,26 @@
-"""What a filing means for the head count."""
+"""What a filing means for the head count, and which release it came in."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stockflow.schema import CANCELLED, HIRE, ON_TIME, SEPARATION
+from stockflow.schema import CANCELLED, FEEDS, HIRE, ON_TIME, SEPARATION
 
 
 def movement_label() -> Column:
     """A sign of 1 is a hire and any other a separation; a missing sign has no label."""
-    sign = F.col("saldo_movimentacao")
-    return F.when(sign == 1, HIRE).when(sign != 1, SEPARATION)
+    return F.expr(
+        f"CASE WHEN saldo_movimentacao = 1 THEN '{HIRE}' "
+        f"WHEN saldo_movimentacao <> 1 THEN '{SEPARATION}' END"
+    )
 
 
 def feed_weight() -> Column:
     """1 for a filing and -1 for a cancellation, which repeats the sign of what it takes back."""
-    return F.when(F.col("feed") == CANCELLED, -1).otherwise(1).cast("bigint")
+    return F.expr(f"if(feed = '{CANCELLED}', -1L, 1L)")
 
 
 def is_filed_hire() -> Column:
@@ -35,3 +37,17 @@ def has_counted_education(excluded: Sequence[int]) -> Column:
     """True where the education code is known and not excluded."""
     education = F.col("grau_instrucao")
     return education.isNotNull() & ~education.isin(list(excluded))
+
+
+def release_label() -> Column:
+    """A row's release as text, such as 'fora-202402'."""
+    return F.concat_ws("-", "feed", "release_month")
+
+
+def is_release(labels: Collection[str]) -> Column:
+    """True for the rows of the labelled releases, in a form that a scan can skip files by."""
+    found = F.lit(False)
+    for feed in FEEDS:
+        months = [int(label[-6:]) for label in labels if label.startswith(f"{feed}-")]
+        found |= (F.col("feed") == feed) & F.col("release_month").isin(months)
+    return found

@@ -11,7 +11,7 @@ from stockflow.functions.columns import ColumnOrName, column
 BROKEN_WORD = "��gua"
 REPAIRED_WORD = "Água"
 
-_INTEGER = r"^ *[+-]?[0-9]{1,9} *\z"
+_INTEGER = r" *[+-]?[0-9]{1,9} *"
 # A quoted or plain field and its separator. Possessive loops keep long remarks off the stack.
 _FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^;]*+);'
 
@@ -19,7 +19,14 @@ _FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^;]*+);'
 def to_integer(text: ColumnOrName) -> Column:
     """Read an optional sign and up to nine digits, outer spaces aside; anything else is null."""
     text = column(text)
-    return F.when(text.rlike(_INTEGER), text.try_cast("int"))
+    return F.when(text.rlike(rf"^{_INTEGER}\z"), text.try_cast("int"))
+
+
+def field_to_integer(field: ColumnOrName) -> Column:
+    """Read a field as `to_integer` does, whether or not quotes enclose it."""
+    field = column(field)
+    in_quotes = field.rlike(rf'^"{_INTEGER}"\z')
+    return to_integer(field).when(in_quotes, F.btrim(field, F.lit('"')).try_cast("int"))
 
 
 def split_fields(line: ColumnOrName) -> Column:

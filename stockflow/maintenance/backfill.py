@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from stockflow import files
 from stockflow.config import Run
+from stockflow.functions.columns import sums
 from stockflow.functions.months import year_of
-from stockflow.maintenance.refresh import release_label
-from stockflow.plans.flows import counted, sums, with_flows
+from stockflow.functions.movements import is_release, release_label
+from stockflow.plans.flows import counted, with_flows
 from stockflow.schema import CELL, CELL_SCHEMA, RELEASE
 from stockflow.sinks.versioned import VersionedTable
 
@@ -42,7 +43,12 @@ class FlowTable:
             files.join(folder, "shares"),
             f"feed string, release_month int, {_SCHEMA}",
             release_label(),
+            gather=True,
         )
+        # Later runs may add months, but must select their rows in the same way.
+        self.selection = [run.months.first, run.state, sorted(run.excluded_education)]
+        if self.flows.latest().notes.get("selection", self.selection) != self.selection:
+            raise ValueError(f"{folder} holds the flows of another state, census or education range")
 
     def releases(self) -> dict[str, str]:
         """Each release that was ever merged, such as 'fora-202402', as 'held' or 'withdrawn'."""
@@ -55,16 +61,13 @@ class FlowTable:
         """
         releases = self.releases()
         settled = {label for label, state in releases.items() if state == HELD or not reinstate}
-        filings = counted(movements, self.run)
-        delivered = self.shares.labels_of(filings.select(*RELEASE).distinct())
-        new = delivered - settled
+        shares = (
+            with_flows(counted(movements, self.run).where(~is_release(settled)))
+            .groupBy(*RELEASE, *_KEY)
+            .agg(F.count("*").alias("records"), *sums("admitido", "demitido"))
+        )
+        new = self.shares.replace_present(shares)
         if new:
-            if new != delivered:
-                filings = filings.where(release_label().isin(*new))
-            shares = with_flows(filings).groupBy(*RELEASE, *_KEY).agg(
-                F.count("*").alias("records"), *sums("admitido", "demitido")
-            )
-            self.shares.replace(shares, new)
             self._apply(new, 1, releases | dict.fromkeys(new, HELD))
         return new
 
@@ -78,4 +81,5 @@ class FlowTable:
 
     def _apply(self, labels: set[str], sign: int, releases: dict[str, str]) -> None:
         signed = ((sign * F.col(name)).alias(name) for name in _MEASURES)
-        self.flows.merge(self.shares.read(labels).select(*_KEY, *signed), _add, releases=releases)
+        changes = self.shares.read(labels).select(*_KEY, *signed)
+        self.flows.merge(changes, _add, releases=releases, selection=self.selection)

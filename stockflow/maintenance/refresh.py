@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow import files
 from stockflow.config import Run
 from stockflow.functions.columns import row_hash
+from stockflow.functions.movements import is_release, release_label
 from stockflow.plans import census, flows, panel
 from stockflow.schema import CELL, CELL_SCHEMA, RELEASE
 from stockflow.sinks.versioned import VersionedTable
 
+BASELINE_SCHEMA = f"{CELL_SCHEMA}, estoque bigint"
 TOTALS_SCHEMA = (
     f"feed string, release_month int, sigla_uf int, ano_mes int, {CELL_SCHEMA}, "
     "movimentacao string, records bigint, saldo_movimentacao bigint"
@@ -19,11 +21,6 @@ TOTALS_SCHEMA = (
 _FINGERPRINT_BITS = 21
 
 
-def release_label() -> Column:
-    """A row's release as text, such as 'fora-202402'."""
-    return F.concat_ws("-", *RELEASE)
-
-
 def fingerprints(movements: DataFrame) -> dict[str, list[int]]:
     """For each release, a few sums that change with its rows but not with their order."""
     hashed = movements.withColumn(
@@ -45,13 +42,12 @@ class PanelStore:
     """
 
     def __init__(self, spark: SparkSession, folder: str, run: Run) -> None:
-        def table(name: str, schema: str, partition: Column) -> VersionedTable:
-            return VersionedTable(spark, files.join(folder, name), schema, partition)
-
         self.run = run
-        self.baseline = table("baseline", f"ano int, {CELL_SCHEMA}, estoque bigint", F.col("ano"))
-        self.totals = table("totals", TOTALS_SCHEMA, release_label())
-        self.panel = table("panel", panel.panel_schema(run), F.col("ano"))
+        self.baseline = VersionedTable(spark, files.join(folder, "baseline"), BASELINE_SCHEMA)
+        self.totals = VersionedTable(
+            spark, files.join(folder, "totals"), TOTALS_SCHEMA, release_label(), gather=True
+        )
+        self.panel = VersionedTable(spark, files.join(folder, "panel"), panel.panel_schema(run))
 
     def load_census(self, links: DataFrame) -> None:
         """Store the run's opening stock. It reaches the panel with the next refresh."""
@@ -67,14 +63,14 @@ class PanelStore:
         changed = {label for label, sums in delivered.items() if known.get(label) != sums}
         if changed:
             if len(changed) < len(delivered):
-                delivery = delivery.where(release_label().isin(*changed))
+                delivery = delivery.where(is_release(changed))
             self.totals.replace(flows.release_totals(delivery), changed, fingerprints=known | delivered)
         self._update_panel()
         return changed
 
     def _update_panel(self) -> None:
-        # A release adds a month to every cell and revises old months, so all years are rewritten.
-        sources = [self.baseline.latest().version, self.totals.latest().version, repr(self.run)]
+        # A release adds a month to every cell and revises old months, so the panel is written anew.
+        sources = [self.baseline.latest().version, self.totals.latest().version, self.run.scope]
         if self.panel.latest().notes.get("sources") != sources:
             entries = panel.ledger(self.totals.read(), self.baseline.read(), self.run)
             self.panel.replace(panel.roll_forward(entries, self.run), sources=sources)

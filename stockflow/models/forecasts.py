@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from stockflow.config import MonthRange, add_months
 from stockflow.functions.codes import state_of
-from stockflow.functions.columns import ratio, total
-from stockflow.functions.months import is_month, months_between, year_of
+from stockflow.functions.columns import total
+from stockflow.functions.months import each_month, is_month, months_between, year_of
 from stockflow.functions.movements import is_on_time_hire
 from stockflow.operators.series import fill_months, series_of
 from stockflow.schema import LATE, MUNICIPALITY, ON_TIME
@@ -67,7 +67,7 @@ def forecast_hires(movements: DataFrame, training: MonthRange) -> DataFrame:
         return F.sum(F.when(F.col("usable"), value)).over(Window.partitionBy("id_municipio"))
 
     season, trained, offset = F.col("season"), F.col("trained"), F.col("offset")
-    years = months_between(F.lit(training.last), "ano_mes") / 12
+    years = months_between(training.last, "ano_mes") / 12
     series = (
         fill_months(counts, MUNICIPALITY, span)
         .withColumn("state_hires", F.sum(trained).over(Window.partitionBy(state_of(), "ano_mes")))
@@ -115,7 +115,7 @@ def nowcast_late_filings(movements: DataFrame, known_through: int) -> DataFrame:
         .withColumn("delay", months_between("ano_mes", "release_month"))
         .groupBy("sigla_uf", "ano_mes")
         .agg(
-            months_between("ano_mes", F.lit(known_through)).alias("age"),
+            months_between("ano_mes", known_through).alias("age"),
             F.bool_or(is_known).alias("is_known"),
             filings(is_known & (F.col("feed") == ON_TIME)).alias("on_time"),
             filings(is_known & counts_as_late).alias("known"),
@@ -151,9 +151,9 @@ def nowcast_late_filings(movements: DataFrame, known_through: int) -> DataFrame:
     )
     usual = F.col("usual")
     volume = F.when((usual >= _GAP_MIN_HIRES) & (on_time < usual * _GAP_SHARE), usual).otherwise(on_time)
-    open_rate = rate_within(MAX_DELAY) - rate_within(months_between("ano_mes", F.lit(known_through)))
+    open_rate = rate_within(MAX_DELAY) - rate_within(months_between("ano_mes", known_through))
     return (
-        states.withColumn("ano_mes", F.explode(F.lit(list(recent))))
+        states.withColumn("ano_mes", each_month(recent))
         .join(months, ["sigla_uf", "ano_mes"], "left")
         .fillna(0, subset=["on_time", "known", "actual"])
         .withColumn("rates", rates)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.config import MonthRange, Run
-from stockflow.functions.months import year_and_month
+from stockflow.functions.months import month_array, year_and_month
 from stockflow.models.decomposition import EFFECTS, decompose
 from stockflow.plans.panel import panel_month
 
@@ -65,7 +65,7 @@ def adjust_flows(rows: DataFrame, run: Run, by: Sequence[str]) -> DataFrame:
         .agg(F.sort_array(F.collect_list(flows)).alias("months"))
         .select(*by, F.col("months.admitido").alias("hires"), F.col("months.separated").alias("separations"))
         .unpivot(list(by), ["hires", "separations"], "series", "observed")
-        .withColumns({"fit": fit("observed"), "ano_mes": F.lit(list(run.months))})
+        .withColumns({"fit": fit("observed"), "ano_mes": month_array(run.months)})
         .select(*by, "series", "ano_mes", "observed", "fit.*")
         .select(*by, "series", "model", F.inline(F.arrays_zip("ano_mes", "observed", *COMPONENTS)))
         .select(

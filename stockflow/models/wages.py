@@ -42,7 +42,7 @@ def predict_hiring_wages(movements: DataFrame, known_through: int) -> DataFrame:
         .select("release_month", *TRAITS, log_wage)
     )
     is_known = F.col("release_month") <= known_through
-    years_on = months_between(F.lit(known_through), "release_month") / 12
+    years_on = months_between(known_through, "release_month") / 12
     training = hires.where(is_known & log_wage.isNotNull())
     model = CategoryRegression.fit(training, log_wage, TRAITS, [years_on])
     return model.predict(hires.where(~is_known), "predicted")

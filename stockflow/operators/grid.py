@@ -13,11 +13,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType
 
 from stockflow.functions.columns import quotient
 from stockflow.operators.joins import join_null_safe
 from stockflow.workspace import materialize
 
+# Up to this many values in all are written into the plan; more are joined as tables.
+INLINE_VALUES = 10_000
+
 _WORD_BITS = 64
 _MIN_POSITIONS_PER_TASK = 50_000
 _MAX_POSITIONS_PER_TASK = 8_000_000
@@ -27,37 +31,63 @@ def _index(key: str) -> str:
     return f"_index_{key}"
 
 
-@dataclass(frozen=True)
-class Axis:
-    """The distinct values of one key, null included, numbered from 0."""
+class InlineAxis:
+    """The few distinct values of one key, numbered by their place in an array; null comes last."""
+
+    def __init__(self, key: str, values: Sequence, data_type: DataType) -> None:
+        known = sorted(value for value in values if value is not None)
+        self.key, self.size = key, len(values)
+        self.array = F.lit(known).cast(ArrayType(data_type))
+        self.null_index = len(known) if len(known) < len(values) else None
+
+    def with_index(self, rows: DataFrame) -> DataFrame:
+        """Add the number of each row's value; null if the axis lacks it."""
+        place = F.array_position(self.array, F.col(self.key)) - 1
+        index = F.when(F.isnull(self.key), self.null_index).when(place >= 0, place)
+        return rows.withColumn(_index(self.key), index)
+
+    def with_value(self, rows: DataFrame) -> DataFrame:
+        """Add the value that each row's number stands for."""
+        return rows.withColumn(self.key, F.get(self.array, F.col(_index(self.key)).cast("int")))
+
+
+class TableAxis:
+    """The distinct values of one key as a stored table, however many. Methods as in `InlineAxis`."""
+
+    def __init__(self, key: str, numbered: DataFrame, size: int) -> None:
+        self.key, self.size = key, size
+        self.table = numbered.where(F.col("_axis") == key).select(
+            key, (F.col("_number") - 1).cast("bigint").alias(_index(key))
+        )
+
+    def with_index(self, rows: DataFrame) -> DataFrame:
+        return join_null_safe(rows, self.table, [self.key], "left")
 
-    values: DataFrame
-    size: int
+    def with_value(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self.table, _index(self.key), "left")
 
 
 @dataclass(frozen=True)
 class Grid:
-    """All combinations of some axes. Spark broadcasts an axis only while its files are small."""
+    """All combinations of some axes."""
 
-    axes: Mapping[str, Axis]
+    axes: Mapping[str, InlineAxis | TableAxis]
 
     @classmethod
-    def observed_in(cls, rows: DataFrame, keys: Sequence[str]) -> Grid:
+    def observed_in(
+        cls, rows: DataFrame, keys: Sequence[str], inline_values: int = INLINE_VALUES
+    ) -> Grid:
         """Find the values of all keys in one pass over the rows."""
-        owner = F.coalesce(*(F.when(F.grouping(key) == 0, key) for key in keys))
-        numbered = materialize(
-            rows.groupingSets([[key] for key in keys], *keys)
-            .agg(owner.alias("_axis"))
-            .withColumn("_index", F.row_number().over(Window.partitionBy("_axis").orderBy(*keys))),
-            "grid-axes",
-        )
+        owner = F.coalesce(*(F.expr(f"if(grouping({key}) = 0, '{key}', NULL)") for key in keys))
+        values = rows.groupingSets([[key] for key in keys], *keys).agg(owner.alias("_axis"))
+        found = values.take(inline_values + 1)
+        if len(found) <= inline_values:
+            of_key = {key: [row[key] for row in found if row["_axis"] == key] for key in keys}
+            return cls({key: InlineAxis(key, of_key[key], rows.schema[key].dataType) for key in keys})
+        number = F.row_number().over(Window.partitionBy("_axis").orderBy(*keys))
+        numbered = materialize(values.withColumn("_number", number), "grid-axes")
         sizes = dict(numbered.groupBy("_axis").count().collect())
-
-        def axis(key: str) -> Axis:
-            index = (F.col("_index") - 1).cast("bigint").alias(_index(key))
-            return Axis(numbered.where(F.col("_axis") == key).select(key, index), sizes.get(key, 0))
-
-        return cls({key: axis(key) for key in keys})
+        return cls({key: TableAxis(key, numbered, sizes[key]) for key in keys})
 
     @property
     def size(self) -> int:
@@ -71,11 +101,11 @@ class Grid:
     def with_stray_key(self, rows: DataFrame, name: str) -> DataFrame:
         """Add a column that names the first key whose value is off the grid; null if none is."""
         stray = F.coalesce(*(F.when(F.isnull(_index(key)), key) for key in self.axes))
-        return self._indexed(rows, "left").select(*rows.columns, stray.alias(name))
+        return self._indexed(rows).select(*rows.columns, stray.alias(name))
 
     def restrict(self, rows: DataFrame) -> DataFrame:
         """Keep the rows that lie on the grid."""
-        return self._indexed(rows, "inner").select(*rows.columns)
+        return self._located(rows).select(*rows.columns)
 
     def absent_from(self, rows: DataFrame) -> DataFrame:
         """Return the key columns of each combination that none of the rows has."""
@@ -87,22 +117,25 @@ class Grid:
         for key, axis in self.axes.items():
             strides[key], stride = stride, stride * axis.size
 
-        position = sum(F.col(_index(key)) * strides[key] for key in self.axes)
-        absent = self._unmarked_positions(self._indexed(rows, "inner"), position).select(
+        position = F.expr(" + ".join(f"{_index(key)} * {strides[key]}" for key in self.axes))
+        absent = self._unmarked_positions(self._located(rows), position).selectExpr(
             *(
-                (quotient("position", strides[key]) % axis.size).alias(_index(key))
+                f"position DIV {strides[key]} % {axis.size} AS {_index(key)}"
                 for key, axis in self.axes.items()
             )
         )
-        for key, axis in self.axes.items():
-            absent = absent.join(axis.values, _index(key), "left")
+        for axis in self.axes.values():
+            absent = axis.with_value(absent)
         return absent.select(*self.axes)
 
-    def _indexed(self, rows: DataFrame, how: str) -> DataFrame:
-        for key, axis in self.axes.items():
-            rows = join_null_safe(rows, axis.values, [key], how)
+    def _indexed(self, rows: DataFrame) -> DataFrame:
+        for axis in self.axes.values():
+            rows = axis.with_index(rows)
         return rows
 
+    def _located(self, rows: DataFrame) -> DataFrame:
+        return self._indexed(rows).dropna(subset=[_index(key) for key in self.axes])
+
     def _unmarked_positions(self, rows: DataFrame, position: Column) -> DataFrame:
         spark = rows.sparkSession
         tasks = max(

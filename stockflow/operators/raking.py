@@ -4,37 +4,73 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockflow.workspace import materialize
+
+# A block of this many cells takes about 100 MB and a second in one task.
+IN_MEMORY_CELLS = 1_000_000
+
+Margins = Sequence[Sequence[str]]
+
+
+def _group_numbers(block: pa.Table, margin: Sequence[str]) -> np.ndarray:
+    numbers = np.zeros(block.num_rows, dtype=np.int64)
+    for name in margin:
+        codes = block[name].combine_chunks().dictionary_encode(null_encoding="encode").indices
+        numbers = np.unique(numbers * block.num_rows + codes.to_numpy(), return_inverse=True)[1]
+    return numbers
+
+
+def _rake_by_block(
+    cells: DataFrame, value: str, result: str, block: Sequence[str], margins: Margins, sweeps: int
+) -> DataFrame:
+    def rake(rows: pa.Table) -> pa.Table:
+        groups = [_group_numbers(rows, margin) for margin in margins]
+        targets = [np.bincount(group, rows[value].to_numpy()).clip(min=0) for group in groups]
+        raked = rows[result].to_numpy()
+        for group, target in list(zip(groups, targets)) * sweeps:
+            current = np.bincount(group, raked)
+            raked = target[group] * (raked / np.where(current > 0, current, 1)[group])
+        return rows.drop_columns(result).append_column(result, pa.array(raked))
+
+    return cells.groupBy(*block).applyInArrow(rake, cells.schema)
+
+
+def _rake_by_shuffles(
+    cells: DataFrame, value: str, result: str, block: Sequence[str], margins: Margins, sweeps: int
+) -> DataFrame:
+    for _ in range(sweeps):
+        for margin in margins:
+            group = Window.partitionBy(*block, *margin)
+            share = F.coalesce(F.try_divide(result, F.sum(result).over(group)), F.lit(0.0))
+            cells = cells.withColumn(result, F.greatest(F.sum(value).over(group), F.lit(0)) * share)
+        cells = materialize(cells, "raked")
+    return cells
+
 
 def rake_to_non_negative(
     cells: DataFrame,
     value: str,
     result: str,
-    within: Sequence[str],
-    margins: Sequence[Sequence[str]],
+    block: Sequence[str],
+    margins: Margins,
     sweeps: int,
+    in_memory_cells: int = IN_MEMORY_CELLS,
 ) -> DataFrame:
     """Add non-negative values whose totals over each margin stay close to the original totals.
 
     Negative values start at 0. Each sweep then scales the groups of one margin after the other to
     their original total, or to 0 if that is negative; a group that adds up to 0 stays there.
 
-    All margins lie `within` some columns. The cells are shuffled by those once, and every scaling
-    is a local sort that can spill to disk.
+    Groups never cross a `block`, so blocks are independent. If a count shows all of them to be
+    small, each is raked by one task after a single shuffle. Otherwise every scaling is a shuffle.
     """
-    groups = [Window.partitionBy(*within, *margin) for margin in margins]
-    targets = {
-        f"_target{number}": F.greatest(F.sum(value).over(group), F.lit(0))
-        for number, group in enumerate(groups)
-    }
-    scalings = [
-        F.coalesce(F.col(result) * F.try_divide(target, F.sum(result).over(group)), F.lit(0.0))
-        for target, group in zip(targets, groups)
-    ]
     start = F.greatest(F.col(value), F.lit(0)).cast("double")
-    raked = cells.repartition(*within).withColumns({**targets, result: start})
-    for scaling in scalings * sweeps:
-        raked = raked.withColumn(result, scaling)
-    return raked.drop(*targets)
+    cells = materialize(cells.withColumn(result, start), "cells")
+    all_small = cells.groupBy(*block).count().where(F.col("count") > in_memory_cells).isEmpty()
+    rake = _rake_by_block if all_small else _rake_by_shuffles
+    return rake(cells, value, result, block, margins, sweeps)

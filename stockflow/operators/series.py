@@ -39,17 +39,15 @@ def fill_months(
     """
     measures = [name for name in sparse.columns if name != month and name not in keys]
     series = series_of(keys, "_own")
-    own = F.col("_own")
-    start = F.when(F.lag(own).over(series).isNull(), ordinal(months.first)).otherwise(own)
-    stop = F.lead(own, 1, ordinal(months.last) + 1).over(series) - 1
-    is_own = F.col("_ordinal") == own
+    first, beyond = ordinal(months.first), ordinal(months.last) + 1
+    gap = F.expr(f"sequence(if(_previous IS NULL, {first}, _own), coalesce(_next, {beyond}) - 1)")
     return (
         sparse.withColumn("_own", to_ordinal(month))
-        .withColumns({"_start": start, "_stop": stop})
-        .withColumn("_ordinal", F.explode(F.sequence("_start", "_stop")))
+        .withColumns({"_previous": F.lag("_own").over(series), "_next": F.lead("_own").over(series)})
+        .withColumn("_ordinal", F.explode(gap))
         .select(
             *keys,
             from_ordinal("_ordinal").alias(month),
-            *(F.when(is_own, F.col(name)).otherwise(0).alias(name) for name in measures),
+            *(F.expr(f"if(_ordinal = _own, `{name}`, 0) AS `{name}`") for name in measures),
         )
     )

@@ -5,11 +5,11 @@ A `filings` argument takes single movements or their `release_totals`; results a
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.config import Run
-from stockflow.functions.columns import total
+from stockflow.functions.columns import sums, total
 from stockflow.functions.months import is_month, year_and_month
 from stockflow.functions.movements import feed_weight, has_counted_education, movement_label
 from stockflow.functions.wages import literal_wage_cents, money_total, wage_cents
@@ -44,21 +44,17 @@ def labelled(filings: DataFrame) -> DataFrame:
 def with_flows(filings: DataFrame) -> DataFrame:
     """Add what each row contributes to hires, to separations (negative) and to their balance."""
     amount = F.coalesce(feed_weight() * F.col("saldo_movimentacao"), F.lit(0))
-    label = F.col("movimentacao")
-    return labelled(filings).withColumns(
-        {
-            "admitido": F.when(label == HIRE, amount).otherwise(0),
-            "demitido": F.when(label == SEPARATION, amount).otherwise(0),
-            "saldo": amount,
-        }
+    return (
+        labelled(filings)
+        .withColumn("saldo", amount)
+        .selectExpr(
+            "*",
+            f"if(movimentacao = '{HIRE}', saldo, 0) AS admitido",
+            f"if(movimentacao = '{SEPARATION}', saldo, 0) AS demitido",
+        )
     )
 
 
-def sums(*measures: str) -> list[Column]:
-    """Aggregates that add up columns under their own names."""
-    return [F.sum(name).alias(name) for name in measures]
-
-
 def release_totals(movements: DataFrame) -> DataFrame:
     """Sum each release by state and flow key, without merging releases or negating cancellations.
 

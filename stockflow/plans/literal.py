@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from stockflow.config import Run
 from stockflow.functions.columns import total
-from stockflow.functions.months import split_as_text, year_and_month
+from stockflow.functions.months import period_text, split_period, year_and_month
 from stockflow.functions.movements import has_counted_education
 from stockflow.functions.wages import MONEY_TOTAL
 from stockflow.operators.grid import Grid, complete_grid, with_zero_rows
@@ -100,26 +100,24 @@ def monthly_flows(totals: DataFrame, run: Run, by: Sequence[str] = CELL) -> Data
 
     `by` is the cell or a part of it that includes `grau_instrucao`.
     """
-    totals = head_counts(totals).withColumn("period", split_as_text("ano_mes"))
+    totals = head_counts(totals).withColumn("period", period_text("ano_mes"))
     grid = Grid.observed_in(on_time(totals), [*FLOW_KEY, "period"])
 
     def under(label: str) -> Column:
         return total(F.when(F.col("movimentacao") == label, F.col("paired")))
 
-    flows = materialize(
-        grid.over(FLOW_KEY)
-        .restrict(totals)
-        .groupBy("period", *FLOW_KEY)
+    on_grid = grid.over(FLOW_KEY).restrict(totals)
+    flows = (
+        on_grid.groupBy("period", *FLOW_KEY)
         .agg(_sum_over_pairings().alias("paired"))
         .groupBy("period", *by)
         .agg(under(HIRE).alias("admitido"), under(SEPARATION).alias("demitido"))
-        .withColumn("saldo", F.col("admitido") + F.col("demitido")),
-        "literal-flows",
+        .withColumn("saldo", F.col("admitido") + F.col("demitido"))
     )
     return (
-        with_zero_rows(flows, grid.over(["period", *by]).absent_from(flows), FLOWS)
+        with_zero_rows(flows, grid.over(["period", *by]).absent_from(on_grid), FLOWS)
         .where(has_counted_education(run.excluded_education))
-        .select("period.ano", "period.mes", *by, *FLOWS)
+        .select(*split_period("period"), *by, *FLOWS)
     )
 
 

@@ -12,11 +12,11 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from stockflow.config import Run
-from stockflow.functions.columns import total
+from stockflow.functions.columns import sums, total
 from stockflow.functions.months import year_and_month
 from stockflow.operators.series import fill_months, running_total, series_of
 from stockflow.plans import census
-from stockflow.plans.flows import FLOWS, counted, sums, with_flows
+from stockflow.plans.flows import FLOWS, counted, with_flows
 from stockflow.schema import CELL, CELL_SCHEMA
 
 
@@ -27,13 +27,8 @@ def flow_entries(filings: DataFrame, run: Run, by: Sequence[str] = CELL) -> Data
 
 def opening_entries(stock: DataFrame, month: int, by: Sequence[str] = CELL) -> DataFrame:
     """Ledger entries that book a stock as the balance of a month without hires or separations."""
-    none = F.lit(0).cast("bigint")
-    return stock.select(
-        *by,
-        F.lit(month).alias("ano_mes"),
-        none.alias("admitido"),
-        none.alias("demitido"),
-        F.col("estoque").cast("bigint").alias("saldo"),
+    return stock.selectExpr(
+        *by, f"{month} AS ano_mes", "0L AS admitido", "0L AS demitido", "bigint(estoque) AS saldo"
     )
 
 
@@ -65,7 +60,7 @@ def stock_columns(series: WindowSpec, run: Run) -> list[Column]:
 
 def panel_month() -> Column:
     """A panel row's month as yyyyMM."""
-    return F.col("ano") * 100 + F.col("mes")
+    return F.expr("ano * 100 + mes")
 
 
 def panel_schema(run: Run) -> str:

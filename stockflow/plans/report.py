@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from stockflow import files
 from stockflow.config import Run
+from stockflow.functions.columns import sums
 from stockflow.plans import census, flows, literal, panel
 from stockflow.schema import CELL
 from stockflow.sinks.datasets import write_dataset
@@ -84,12 +85,12 @@ def export_by_year(
         .agg(
             F.count("*").alias("row_count"),
             F.count_if(F.isnull(lag_column)).alias("null_lags"),
-            *flows.sums("admitido", "demitido", "estoque"),
+            *sums("admitido", "demitido", "estoque"),
         )
         .groupBy("ano")
         .agg(
             F.lit(name).alias("dataset"),
-            *flows.sums("row_count", "null_lags", "admitido", "demitido"),
+            *sums("row_count", "null_lags", "admitido", "demitido"),
             F.max_by("estoque", "mes").alias("closing_stock"),
         )
     )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockflow.config import Run
-from stockflow.functions.codes import state_of
+from stockflow.functions.codes import EDUCATION_LEVELS, state_of
 from stockflow.functions.columns import total
 from stockflow.functions.months import is_month, months_between, year_of
 from stockflow.functions.wages import literal_wage_cents, money, wage_cents
@@ -18,7 +18,7 @@ from stockflow.sinks.datasets import write_split
 
 # The codes that the feeds may use.
 SIGNS = (1, -1)
-EDUCATION = (*range(1, 12), 80, 99)
+EDUCATION = (*EDUCATION_LEVELS, 80, 99)
 RACES = (1, 2, 3, 4, 5, 6, 9)
 SEXES = (1, 3, 9)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.config import Run
-from stockflow.functions.columns import total
+from stockflow.functions.columns import sums, total
 from stockflow.operators.grid import Grid
 from stockflow.plans import flows, literal
 from stockflow.schema import FLOW_KEY, ON_TIME
@@ -37,5 +37,5 @@ def lost_corrections(movements: DataFrame, run: Run) -> DataFrame:
         grid.with_stray_key(totals.where(F.col("feed") != ON_TIME), "reason")
         .where(F.col("reason").isNotNull())
         .groupBy("feed", "ano_mes", "reason")
-        .agg(*flows.sums("records", "saldo_movimentacao"))
+        .agg(*sums("records", "saldo_movimentacao"))
     )

@@ -40,7 +40,7 @@ def negative_stock_spells(rows: DataFrame, run: Run) -> DataFrame:
     """Each unbroken stretch of months in which a cell of the run's panel is below zero."""
     month = F.col("ano_mes")
     # Within a stretch the month and the row number rise together, so their difference names it.
-    stretch = to_ordinal(month) - F.row_number().over(series_of(CELL))
+    stretch = to_ordinal("ano_mes") - F.row_number().over(series_of(CELL))
     return (
         rows.where(F.col("estoque") < 0)
         .withColumn("ano_mes", panel.panel_month())

@@ -12,6 +12,12 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Sketches per state and month are a few thousand groups; sorting for them is a waste.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # A table with a handful of partitions is written without sorting the rows by partition first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # Recording the Python call site of every column expression triples the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -37,13 +37,25 @@ class Commit:
 
 
 class VersionedTable:
-    """A table in `folder`, split by an expression that gives each row a plain, non-null label."""
-
-    def __init__(self, spark: SparkSession, folder: str, schema: str, partition: Column) -> None:
+    """A table in `folder`, optionally split by an expression that gives each row a plain label.
+
+    With `gather`, rows are shuffled to their partition before they are written, which keeps a
+    table of many partitions from scattering into small files. Large partitions are still split.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        partition: Column | None = None,
+        gather: bool = False,
+    ) -> None:
         self.spark = spark
         self.folder = qualified(spark, folder)
         self.schema = StructType.fromDDL(schema)
-        self.partition = partition
+        self.partition = F.lit("all") if partition is None else partition
+        self.gather = gather
 
     def latest(self) -> Commit:
         """The current version; number 0 if nothing was committed yet."""
@@ -76,25 +88,17 @@ class VersionedTable:
 
         A named partition that gets no rows is dropped. Notes that are not given stay as they are.
         """
-        before = self.latest()
-        data = f"data/{before.version + 1:08d}-{uuid.uuid4().hex[:12]}"
-        (
-            rows.select(*(F.col(one.name).cast(one.dataType) for one in self.schema))
-            .withColumn(_PART, self.partition)
-            .hint("rebalance", _PART)
-            .write.parquet(files.join(self.folder, data), partitionBy=_PART)
-        )
-        written = {
-            entry.base_name.removeprefix(f"{_PART}="): f"{data}/{entry.base_name}"
-            for entry in files.list_folder(files.join(self.folder, data))
-            if entry.base_name.startswith(f"{_PART}=")
-        }
-        kept = {}
-        if labels is not None:
-            if stray := written.keys() - labels:
-                raise ValueError(f"rows fall outside the partitions to replace: {sorted(stray)}")
-            kept = {label: old for label, old in before.partitions.items() if label not in labels}
-        self._commit(Commit(before.version + 1, {**kept, **written}, {**before.notes, **notes}))
+        before, written = self.latest(), self._write(rows)
+        if labels is not None and (stray := written.keys() - labels):
+            raise ValueError(f"rows fall outside the partitions to replace: {sorted(stray)}")
+        self._commit(before, written, before.partitions if labels is None else labels, notes)
+
+    def replace_present(self, rows: DataFrame, **notes: Any) -> set[str]:
+        """Replace the partitions for which there are rows, and return their labels."""
+        before, written = self.latest(), self._write(rows)
+        if written or notes:
+            self._commit(before, written, (), notes)
+        return set(written)
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], **notes: Any
@@ -114,7 +118,25 @@ class VersionedTable:
 
         self.merge(rows, combine, **notes)
 
-    def _commit(self, commit: Commit) -> None:
+    def _write(self, rows: DataFrame) -> dict[str, str]:
+        """Write rows where no reader looks yet; return the folder of each partition."""
+        data = f"data/{uuid.uuid4().hex}"
+        typed = (f"CAST({one.name} AS {one.dataType.simpleString()})" for one in self.schema)
+        rows = rows.selectExpr(*typed).withColumn(_PART, self.partition)
+        if self.gather:
+            rows = rows.hint("rebalance", _PART)
+        rows.write.parquet(files.join(self.folder, data), partitionBy=_PART)
+        return {
+            entry.base_name.removeprefix(f"{_PART}="): f"{data}/{entry.base_name}"
+            for entry in files.list_folder(files.join(self.folder, data))
+            if entry.base_name.startswith(f"{_PART}=")
+        }
+
+    def _commit(
+        self, before: Commit, written: dict[str, str], dropped: Collection[str], notes: dict
+    ) -> None:
+        kept = {label: old for label, old in before.partitions.items() if label not in dropped}
+        commit = Commit(before.version + 1, kept | written, {**before.notes, **notes})
         location = files.join(self.folder, "commits", f"{commit.version:08d}.json")
         if files.size(location) is not None:
             raise RuntimeError(f"another writer changed {self.folder} meanwhile; run again")

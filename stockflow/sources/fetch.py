@@ -50,7 +50,7 @@ def _copy(read: Callable[[], Iterable[bytes]], size: int | None, location: str)
     return receipt
 
 
-def _land(read: Callable[[], Iterable[bytes]], size: int | None, location: str) -> dict:
+def land_file(read: Callable[[], Iterable[bytes]], size: int | None, location: str) -> dict:
     """Copy one archive, unless it has landed before and the source's copy has the same length."""
     landed_size = files.size(location)
     try:
@@ -65,7 +65,7 @@ def _land(read: Callable[[], Iterable[bytes]], size: int | None, location: str)
 
 def _copy_from_mirror(mirror: DataFrame, landing: str, months: MonthRange, prefix: str) -> DataFrame:
     def land(path: str, content: bytes) -> Iterator[dict]:
-        yield _land(lambda: [content], len(content), files.join(landing, path))
+        yield land_file(lambda: [content], len(content), files.join(landing, path))
 
     archives = release_archives(mirror, months, prefix)
     return expand_rows(archives, land, ["path", "content"], ARCHIVE, _OUTCOME)
@@ -90,7 +90,7 @@ def copy_from_server(
             yield {"path": f"{folder}/{name}", "size": size}
 
     def land(path: str, size: int | None) -> Iterator[dict]:
-        yield _land(partial(server.read, path), size, files.join(landing, path))
+        yield land_file(partial(server.read, path), size, files.join(landing, path))
 
     connections = connections or spark.sparkContext.defaultParallelism
     folders = (

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from stockflow import files
 from stockflow.config import MonthRange
 from stockflow.functions.columns import evaluated_once, total
-from stockflow.functions.text import split_fields, to_integer, unquote
-from stockflow.schema import RELEASE
+from stockflow.functions.text import field_to_integer, split_fields, unquote
+from stockflow.schema import CELL, RELEASE
 from stockflow.sinks.datasets import write_dataset
 from stockflow.sources.archives import OK, read_text
 from stockflow.sources.fetch import FETCHED, fetch_releases
@@ -42,6 +42,7 @@ REQUIRED_HEADERS = {
 NULL_FIELDS = ("", "NA")
 MISSING_COLUMN = "missing_column"
 
+_REQUIRED = f"array({', '.join(map(repr, REQUIRED_HEADERS.values()))})"
 _PACKED_BYTES_PER_TASK = 32 << 20
 _FAILURES_ECHOED = 10
 
@@ -58,16 +59,14 @@ def _header_names() -> Column:
     return F.transform(split_fields("header"), unquote)
 
 
-def _unbound_headers(names: Column) -> Column:
-    """The required headers that do not occur exactly once among the names."""
-    return F.filter(
-        F.lit(list(REQUIRED_HEADERS.values())),
-        lambda header: F.array_size(F.array_remove(names, header)) != F.array_size(names) - 1,
-    )
+def _unbound_headers() -> Column:
+    """The required headers that do not occur exactly once in the array `names`."""
+    times_named = "array_size(names) - array_size(array_remove(names, required))"
+    return F.expr(f"filter({_REQUIRED}, required -> {times_named} IS DISTINCT FROM 1)")
 
 
 def _log_of(text: DataFrame, carried: Sequence[str]) -> DataFrame:
-    unbound = _unbound_headers(F.col("names"))
+    unbound = _unbound_headers()
     complaint = F.when(F.isnull("header"), "the header is not UTF-8").when(
         F.array_size(unbound) > 0,
         F.concat(F.lit("the header lacks or repeats "), F.array_join(unbound, ", ")),
@@ -87,24 +86,37 @@ def _log_of(text: DataFrame, carried: Sequence[str]) -> DataFrame:
     )
 
 
-def _records_of(text: DataFrame) -> DataFrame:
+def _fields_of(text: DataFrame) -> DataFrame:
+    """One row per line of a loadable file, with the raw field of each record column."""
     positions = (
-        (F.array_position("names", header) - 1).cast("int").alias(name)
+        f"int(array_position(names, '{header}')) - 1 AS {name}"
         for name, header in REQUIRED_HEADERS.items()
     )
-    typed = {name: to_integer(name) for name in REQUIRED_HEADERS}
-    typed["id_municipio"] = typed["id_municipio"].cast("bigint")
-    typed["salario"] = F.when(~F.col("salario").isin(*NULL_FIELDS), F.col("salario"))
     return (
         text.where(F.isnull("status"))
         .withColumn("names", evaluated_once(_header_names()))
-        .where(F.array_size(_unbound_headers(F.col("names"))) == 0)
-        .select(*RELEASE, *positions, "text")
+        .where(F.array_size(_unbound_headers()) == 0)
+        .selectExpr(*RELEASE, *positions, "text")
         .withColumn("line", F.explode(F.split("text", "\n")))
         .withColumn("fields", evaluated_once(split_fields("line")))
-        .select(*RELEASE, *(F.get("fields", F.col(name)).alias(name) for name in REQUIRED_HEADERS))
-        .withColumns({name: unquote(name) for name in REQUIRED_HEADERS})
-        .withColumns(typed)
+        .selectExpr(*RELEASE, *(f"get(fields, {name}) AS {name}" for name in REQUIRED_HEADERS))
+    )
+
+
+def _records_of(text: DataFrame) -> DataFrame:
+    codes = ("ano_mes", *CELL, "saldo_movimentacao")
+    typed = evaluated_once(*map(field_to_integer, codes), unquote("salario"))
+    wage = F.col("salario")
+    return (
+        _fields_of(text)
+        # The state is typed apart, so that a filter on it spares the work on the other fields.
+        .select(*RELEASE, field_to_integer("sigla_uf").alias("sigla_uf"), typed.alias(*codes, "salario"))
+        .withColumns(
+            {
+                "id_municipio": F.col("id_municipio").cast("bigint"),
+                "salario": F.when(~wage.isin(*NULL_FIELDS), wage),
+            }
+        )
     )
 
 
@@ -121,7 +133,7 @@ def load_archives(archives: DataFrame, carried: Sequence[str] = ARCHIVE) -> Load
 def check_archives(archives: DataFrame, months: MonthRange) -> DataFrame:
     """The log that loading these months would give, missing releases included, without loading."""
     summaries = materialize(read_text(archives, keep_text=False), "checked")
-    return with_missing_releases(_log_of(summaries, ARCHIVE), months)
+    return with_missing_releases(_log_of(summaries, ARCHIVE), months).fillna({"records": 0})
 
 
 def write_log(log: DataFrame, folder: str, name: str = "ingest_log") -> DataFrame:
@@ -163,7 +175,7 @@ def ingest(
 def header_drift(archives: DataFrame) -> DataFrame:
     """Each header that a feed has used: in how many archives, when, and what it lacks."""
     names = F.split("header", ";")
-    lacking = F.array_except(F.lit(list(REQUIRED_HEADERS.values())), names)
+    lacking = F.array_except(F.expr(_REQUIRED), names)
     return (
         read_text(archives, keep_text=False)
         .where(F.col("status") == OK)

@@ -21,6 +21,7 @@ _SIZES, _CHECKSUMS, _BLOCKS, _BLOCK_SIZES, _MEMBER_COUNTS, _EMPTY = 9, 10, 11, 1
 _NAMES, _PACKED_HEADER = 17, 23
 
 _PREAMBLE_BYTES = 32
+_LARGEST_WINDOW = 1536 << 20
 _CHUNK_BYTES = 1 << 20
 
 
@@ -147,7 +148,13 @@ def first_member(file: BinaryIO) -> Member:
     """Check an archive's headers and describe its first member."""
     header = _read_header(file)
     header.expect(_HEADER)
-    stream = _first_stream(header) if header.has(_STREAMS) and not header.has(_END) else None
+    stream = None
+    if header.has(_STREAMS) and not header.has(_END):
+        if header.has(_MEMBER_INFO):
+            # Some writers describe the members of no blocks at all when every member is empty.
+            header.expect(_END, _END)
+        else:
+            stream = _first_stream(header)
     count = header.number() if header.has(_FILES) else 0
     if count == 0:
         raise BadArchive("the archive has no members")
@@ -172,7 +179,7 @@ def _decompressor(stream: Stream) -> lzma.LZMADecompressor:
         options = {"id": lzma.FILTER_LZMA1, "lc": bits % 9, "lp": bits // 9 % 5, "pb": bits // 45}
     else:
         raise BadArchive(f"packing method {stream.method.hex()} is not supported")
-    options["dict_size"] = max(4096, min(window, stream.size))
+    options["dict_size"] = max(4096, min(window, stream.size, _LARGEST_WINDOW))
     return lzma.LZMADecompressor(lzma.FORMAT_RAW, filters=[options])
 
 

@@ -31,7 +31,7 @@ class ArchiveStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, prefix: str = "") -> None:
         super().__init__(folder)
         self.prefix = prefix
-        self.totals = VersionedTable(spark, files.join(folder, "totals"), self.SCHEMA, F.lit("all"))
+        self.totals = VersionedTable(spark, files.join(folder, "totals"), self.SCHEMA)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return release_archives(stream, prefix=self.prefix)

@@ -38,9 +38,7 @@ class CancellationStream(StreamJob):
         self.spark = spark
         claims_schema = f"{FILING_SCHEMA}, filed bigint, cancelled bigint"
         self.claims = VersionedTable(spark, files.join(folder, "claims"), claims_schema, _year())
-        self.report = VersionedTable(
-            spark, files.join(folder, "report"), self.REPORT_SCHEMA, F.lit("all")
-        )
+        self.report = VersionedTable(spark, files.join(folder, "report"), self.REPORT_SCHEMA)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         if not has_merged(self.claims, batch_id):

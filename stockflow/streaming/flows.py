@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from stockflow import files
 from stockflow.config import Run
+from stockflow.functions.columns import sums
 from stockflow.functions.months import is_month, year_of
 from stockflow.functions.movements import has_counted_education
 from stockflow.plans import census, panel
-from stockflow.plans.flows import FLOWS, sums, with_flows
+from stockflow.plans.flows import FLOWS, with_flows
 from stockflow.schema import CELL
 from stockflow.sinks.versioned import VersionedTable
 from stockflow.streaming.job import StreamJob, has_merged
@@ -61,9 +62,9 @@ class PanelStream(StreamJob):
         super().__init__(folder)
         self.run = run
         bucket = F.pmod(F.xxhash64(*CELL), F.lit(buckets))
-        location = files.join(folder, "panel")
-        self.table = VersionedTable(links.sparkSession, location, panel.panel_schema(run), bucket)
-        layout = [repr(run), buckets]
+        location, schema = files.join(folder, "panel"), panel.panel_schema(run)
+        self.table = VersionedTable(links.sparkSession, location, schema, bucket, gather=True)
+        layout = [run.scope, buckets]
         if self.table.latest().version == 0:
             stock = census.jobs(links, run.census_year, run.state)
             opening = panel.opening_entries(stock, run.opening_month)
