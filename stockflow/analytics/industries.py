@@ -9,7 +9,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockflow.config import Run
+from stockflow.functions.codes import state_of
 from stockflow.functions.columns import snap_to_zero, sums
+from stockflow.functions.months import year_of
 from stockflow.operators.joins import grand_total
 from stockflow.plans import census, panel
 from stockflow.plans.lookups import code_labels, section_descriptions, with_section
@@ -126,3 +128,26 @@ def location_quotients(entries: DataFrame, run: Run) -> DataFrame:
             F.sum(local_share * local_share).over(municipality).alias("concentration"),
         )
     )
+
+
+def job_reallocation(movements: DataFrame, run: Run) -> DataFrame:
+    """How much movement lies behind each state's yearly balance.
+
+    `created` adds up the gains of the state's local industries that grew, and `destroyed` the
+    losses of those that shrank. `excess_reallocation` is the part of the two that cancels out, and
+    `churn` counts the hires and separations that only replaced each other in a local industry.
+    """
+    gain, loss = F.greatest("saldo", F.lit(0)), F.greatest(-F.col("saldo"), F.lit(0))
+    return (
+        panel.flow_entries(movements, run, LOCAL_INDUSTRY)
+        .groupBy(*LOCAL_INDUSTRY, year_of("ano_mes").alias("ano"))
+        .agg(*sums("admitido", "demitido", "saldo"))
+        .groupBy(state_of().alias("state"), "ano")
+        .agg(
+            *sums("saldo"),
+            F.sum(gain).alias("created"),
+            F.sum(loss).alias("destroyed"),
+            (2 * F.least(F.sum(gain), F.sum(loss))).alias("excess_reallocation"),
+            F.sum(F.col("admitido") - F.col("demitido") - gain - loss).alias("churn"),
+        )
+    )

@@ -95,6 +95,11 @@ def location_quotients(spark: SparkSession, data_dir: str, run: Run = NATIONAL_R
     return industries.location_quotients(_industry_ledger(Tables(spark, data_dir), run), run)
 
 
+def job_reallocation(spark: SparkSession, data_dir: str, run: Run = NATIONAL_RUN) -> DataFrame:
+    """The jobs created, destroyed and merely refilled behind each state's yearly balance."""
+    return industries.job_reallocation(Tables(spark, data_dir).movements, run)
+
+
 def wage_bill_panel(spark: SparkSession, data_dir: str, run: Run = NATIONAL_RUN) -> DataFrame:
     """Each municipality's monthly payroll, rolled forward from the census."""
     tables = Tables(spark, data_dir)

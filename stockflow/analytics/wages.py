@@ -63,7 +63,7 @@ def wage_bill_panel(movements: DataFrame, links: DataFrame, run: Run) -> DataFra
         "id_municipio",
         F.col("hired").cast(MONEY_TOTAL).alias("hired_wages"),
         F.col("separated").cast(MONEY_TOTAL).alias("separated_wages"),
-        (running_total("payroll", months) + net_wages).alias("wage_bill"),
+        snap_to_zero(running_total("payroll", months) + net_wages, 0.001).alias("wage_bill"),
     )
 
 

@@ -23,6 +23,7 @@ from stockflow.sources.tables import Tables, read_table
 from stockflow.streaming.archives import ArchiveStream
 from stockflow.streaming.cancellations import CancellationStream
 from stockflow.streaming.flows import NetFlowStream, PanelStream
+from stockflow.workspace import temporary_tables
 
 
 def _run(options: Namespace) -> Run:
@@ -168,4 +169,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
             print(f"{name:33}{inspect.getdoc(query)}")
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    options.action(build_session(), options)
+    with temporary_tables():
+        options.action(build_session(), options)

@@ -24,7 +24,7 @@ def join(root: str, *parts: str) -> str:
     return "/".join([root.rstrip("/"), *parts])
 
 
-def _locate(location: str) -> tuple[fs.FileSystem, str]:
+def locate(location: str) -> tuple[fs.FileSystem, str]:
     """Find a location's file system and its path there. As in Spark, paths are not URL-encoded."""
     if location.startswith("file:"):
         location = "/" + location.removeprefix("file:").lstrip("/")
@@ -39,22 +39,28 @@ def _locate(location: str) -> tuple[fs.FileSystem, str]:
     return filesystem, join(base, path)
 
 
+def exists(location: str) -> bool:
+    """Whether there is a file or a folder at a location."""
+    filesystem, path = locate(location)
+    return filesystem.get_file_info(path).type != fs.FileType.NotFound
+
+
 def size(location: str) -> int | None:
     """Return a file's length in bytes, or None if there is no such file."""
-    filesystem, path = _locate(location)
+    filesystem, path = locate(location)
     info = filesystem.get_file_info(path)
     return info.size if info.is_file else None
 
 
 def list_folder(location: str) -> list[fs.FileInfo]:
     """List what lies directly in a folder; a folder that does not exist is empty."""
-    filesystem, path = _locate(location)
+    filesystem, path = locate(location)
     return filesystem.get_file_info(fs.FileSelector(path, allow_not_found=True))
 
 
 def open_file(location: str) -> NativeFile:
     """Open a file for reading at any position."""
-    filesystem, path = _locate(location)
+    filesystem, path = locate(location)
     return filesystem.open_input_file(path)
 
 
@@ -84,7 +90,7 @@ def atomic_write(location: str) -> Iterator[NativeFile]:
 
     Each attempt writes a hidden draft of its own, so retried and speculative tasks cannot collide.
     """
-    filesystem, path = _locate(location)
+    filesystem, path = locate(location)
     folder, name = posixpath.split(path)
     draft = f"{folder}/.{name}.{uuid.uuid4().hex}.draft"
     filesystem.create_dir(folder)

@@ -17,6 +17,14 @@ def _last_december(run: Run) -> int:
     return (run.run_date.year - 1) * 100 + 12
 
 
+def benchmarked_stock_panel(
+    spark: SparkSession, data_dir: str, run: Run = NATIONAL_RUN
+) -> DataFrame:
+    """Monthly stocks bent gradually so that they meet the next census without a step."""
+    tables = Tables(spark, data_dir)
+    return stocks.benchmarked_stock_panel(tables.movements, tables.census_links, run)
+
+
 def rake_negative_stock(spark: SparkSession, data_dir: str, run: Run = NATIONAL_RUN) -> DataFrame:
     """Closing stocks made non-negative, close to the municipal and demographic totals."""
     tables = Tables(spark, data_dir)

@@ -2,27 +2,58 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from stockflow.config import Run
+from stockflow.config import Run, add_months
 from stockflow.functions.codes import state_of
+from stockflow.functions.columns import total
+from stockflow.functions.months import months_between, year_and_month
 from stockflow.operators.raking import rake_to_non_negative
-from stockflow.plans import panel
+from stockflow.operators.series import accumulate_months
+from stockflow.plans import census, panel
 from stockflow.schema import CELL, DEMOGRAPHICS, MUNICIPALITY
 
 
+def benchmarked_stock_panel(filings: DataFrame, links: DataFrame, run: Run) -> DataFrame:
+    """Each cell's monthly stock, and a `benchmarked_stock` that meets the next census.
+
+    Restarting the panel from a new census leaves a step in every series. Here the miss is taken to
+    have grown evenly: a twelfth more of it is added in each month up to that census, and all of it
+    afterwards. Cells that only the new census knows grow from zero in the same way.
+    """
+    recount_month = add_months(run.opening_month, 12)
+    if recount_month > run.months.last:
+        raise ValueError("the run ends before the next census")
+    recount = census.jobs(links, run.census_year + 1, run.state).select(
+        *CELL, F.lit(recount_month).alias("ano_mes"), "estoque"
+    )
+    monthly = (
+        panel.census_ledger(filings, links, run)
+        .unionByName(recount, allowMissingColumns=True)
+        .groupBy(*CELL, "ano_mes")
+        .agg(
+            total("saldo").alias("saldo"),
+            (total("estoque") - panel.stock_in(recount_month)).alias("miss"),
+        )
+        .withColumn("miss", F.sum("miss").over(Window.partitionBy(*CELL)))
+    )
+    twelfths = F.least(months_between(run.opening_month, "ano_mes"), F.lit(12))
+    return accumulate_months(monthly, (*CELL, "miss"), run.panel_months, "saldo", run.lag).select(
+        *year_and_month("ano_mes"),
+        *CELL,
+        F.col("running").alias("estoque"),
+        (F.col("running") + F.col("miss") * twelfths / 12).alias("benchmarked_stock"),
+    )
+
+
 def rake_negative_stock(filings: DataFrame, links: DataFrame, run: Run, sweeps: int = 20) -> DataFrame:
     """Each cell's closing stock, and a `raked_stock` that is never negative.
 
     Raking keeps close to each state's totals per demographic group and, as it scales them last,
     closest to the municipal totals.
     """
-    closing = (
-        panel.census_ledger(filings, links, run)
-        .groupBy(*CELL)
-        .agg(panel.stock_in(run.months.last).alias("estoque"))
-        .withColumn("state", state_of())
-    )
+    closing = panel.closing_stock(filings, links, run).withColumn("state", state_of())
     margins = [DEMOGRAPHICS, MUNICIPALITY]
     raked = rake_to_non_negative(closing, "estoque", "raked_stock", ["state"], margins, sweeps)
     return raked.drop("state")

@@ -8,15 +8,54 @@ connected set of levels, so those sets never have to be found.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from stockflow.functions.columns import total
+from stockflow.functions.columns import sums, total
 from stockflow.operators.joins import broadcast_if_small
 from stockflow.workspace import materialize
 
-# Rounding alone leaves a squared residual of about this much per row.
+# Floating-point error alone leaves a squared residual of about this much per row.
 _NOISE_PER_ROW = 1e-26
+# A misfit found by subtraction is uncertain by this share of the one before it.
+_CANCELLATION = 1e-15
+
+
+def _step(state: DataFrame, image: DataFrame, good_enough: float) -> tuple[DataFrame, float]:
+    """Take one conjugate-gradient step, given the terms of the matrix times the direction.
+
+    Returns the new state and a bound on its misfit. The write that cuts the lineage also measures
+    the dot products that the step needs.
+    """
+    level, *vectors = state.columns
+    observation = Observation()
+    state = materialize(
+        state.unionByName(image, allowMissingColumns=True)
+        .groupBy(level)
+        .agg(*sums(*vectors, "image"))
+        .observe(
+            observation,
+            F.expr("sum(residual * residual / rows) AS misfit"),
+            F.expr("sum(direction * image) AS curvature"),
+            F.expr("sum(residual * image / rows) AS overlap"),
+            F.expr("sum(image * image / rows) AS stretch"),
+        ),
+        "effects",
+    )
+    dots = observation.get
+    if dots["misfit"] <= good_enough:
+        return state, dots["misfit"]
+    length = dots["misfit"] / dots["curvature"]
+    misfit = max(dots["misfit"] - 2 * length * dots["overlap"] + length**2 * dots["stretch"], 0.0)
+    residual = F.col("residual") - length * F.col("image")
+    moved = {
+        "residual": residual,
+        "effect": F.col("effect") + length * F.col("direction"),
+        "direction": residual / F.col("rows") + misfit / dots["misfit"] * F.col("direction"),
+    }
+    return state.withColumns(moved).drop("image"), misfit + dots["misfit"] * _CANCELLATION
 
 
 def first_factor_effects(
@@ -55,41 +94,19 @@ def first_factor_effects(
             second, weight, (weight * (F.col(name) - F.col("explained"))).alias("unexplained")
         )
 
-    residual, direction, image = F.col("residual"), F.col("direction"), F.col("unexplained")
     state = materialize(
         unexplained(pairs, "mean")
         .groupBy(second)
-        .agg(F.sum(weight).alias("rows"), F.sum(image).alias("residual"))
-        .withColumns({"effect": F.lit(0.0), "direction": residual / weight}),
+        .agg(*sums("rows"), F.sum("unexplained").alias("residual"))
+        .selectExpr("*", "0D AS effect", "residual / rows AS direction"),
         "effects",
     )
     good_enough = tolerance**2 + row_count * _NOISE_PER_ROW
-    for _ in range(max_steps):
-        images = unexplained(on_pairs(state, "direction"), "direction").drop("rows")
-        joined = state.unionByName(images, allowMissingColumns=True)
-        vectors = (F.sum(name).alias(name) for name in joined.columns if name != second)
-        state = materialize(joined.groupBy(second).agg(*vectors), "effects")
-        misfit, curvature, overlap, stretch = state.agg(
-            total(residual * residual / weight),
-            total(direction * image),
-            total(residual * image / weight),
-            total(image * image / weight),
-        ).first()
-        if misfit <= good_enough:
-            break
-        step = misfit / curvature
-        next_misfit = max(misfit - 2 * step * overlap + step**2 * stretch, 0.0)
-        state = state.select(
-            second,
-            weight,
-            (residual - step * image).alias("residual"),
-            (F.col("effect") + step * direction).alias("effect"),
-            ((residual - step * image) / weight + next_misfit / misfit * direction).alias("direction"),
-        )
-        # The difference above is only accurate to about 1e-15 of the misfit before the step.
-        if next_misfit + misfit * 1e-15 <= good_enough:
-            break
-    else:
-        raise RuntimeError(f"the effects did not converge in {max_steps} steps")
+    steps, misfit = 0, math.inf if row_count else 0.0
+    while misfit > good_enough:
+        if (steps := steps + 1) > max_steps:
+            raise RuntimeError(f"the effects did not converge in {max_steps} steps")
+        image = unexplained(on_pairs(state, "direction"), "direction")
+        state, misfit = _step(state, image.selectExpr(second, "unexplained AS image"), good_enough)
     fitted = mean_by_first(on_pairs(state, "effect"), "mean", "effect")
     return fitted.withColumn("effect", F.col("mean") - F.col("effect"))

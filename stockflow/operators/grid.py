@@ -23,8 +23,7 @@ from stockflow.workspace import materialize
 INLINE_VALUES = 10_000
 
 _WORD_BITS = 64
-_MIN_POSITIONS_PER_TASK = 50_000
-_MAX_POSITIONS_PER_TASK = 8_000_000
+_POSITIONS_PER_TASK = 8_000_000
 
 
 def _index(key: str) -> str:
@@ -138,10 +137,7 @@ class Grid:
 
     def _unmarked_positions(self, rows: DataFrame, position: Column) -> DataFrame:
         spark = rows.sparkSession
-        tasks = max(
-            min(spark.sparkContext.defaultParallelism, self.size // _MIN_POSITIONS_PER_TASK),
-            self.size // _MAX_POSITIONS_PER_TASK + 1,
-        )
+        tasks = max(spark.sparkContext.defaultParallelism, self.size // _POSITIONS_PER_TASK)
         bit = (position % _WORD_BITS).cast("int")
         marked = rows.select(
             quotient(position, _WORD_BITS).alias("word"),

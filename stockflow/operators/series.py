@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -28,6 +28,27 @@ def moving_total(measure: ColumnOrName, series: WindowSpec, first: int, last: in
     return F.when(F.count("*").over(frame) == last - first + 1, F.sum(measure).over(frame))
 
 
+def _spread(
+    rows: DataFrame, series: WindowSpec, months: MonthRange, windowed: Mapping[str, Column]
+) -> DataFrame:
+    """Repeat each row, as `_ordinal`, from its `_own` month until the next row takes over.
+
+    A series' first row also covers the months before it.
+    """
+    first, beyond = ordinal(months.first), ordinal(months.last) + 1
+    neighbours = {"_previous": F.lag("_own").over(series), "_next": F.lead("_own", 1, beyond).over(series)}
+    span = f"sequence(if(_previous IS NULL, {first}, _own), _next - 1)"
+    return (
+        rows.withColumns({**windowed, **neighbours})
+        .where("_own < _next")
+        .selectExpr("*", f"explode({span}) AS _ordinal")
+    )
+
+
+def _in_own_month(measures: Sequence[str]) -> list[Column]:
+    return [F.expr(f"if(_ordinal = _own, `{name}`, 0) AS `{name}`") for name in measures]
+
+
 def fill_months(
     sparse: DataFrame, keys: Sequence[str], months: MonthRange, month: str = "ano_mes"
 ) -> DataFrame:
@@ -37,17 +58,41 @@ def fill_months(
     to its successor, so only the sparse rows are shuffled, and windows over the same keys that
     follow need no further shuffle.
     """
-    measures = [name for name in sparse.columns if name != month and name not in keys]
-    series = series_of(keys, "_own")
-    first, beyond = ordinal(months.first), ordinal(months.last) + 1
-    gap = F.expr(f"sequence(if(_previous IS NULL, {first}, _own), coalesce(_next, {beyond}) - 1)")
-    return (
-        sparse.withColumn("_own", to_ordinal(month))
-        .withColumns({"_previous": F.lag("_own").over(series), "_next": F.lead("_own").over(series)})
-        .withColumn("_ordinal", F.explode(gap))
+    measures = [name for name in sparse.columns if name not in (*keys, month)]
+    numbered = sparse.withColumn("_own", to_ordinal(month))
+    return _spread(numbered, series_of(keys, "_own"), months, {}).select(
+        *keys, from_ordinal("_ordinal").alias(month), *_in_own_month(measures)
+    )
+
+
+def accumulate_months(
+    sparse: DataFrame, keys: Sequence[str], months: MonthRange, measure: str, lag: int
+) -> DataFrame:
+    """Like `fill_months`, adding a measure's `running` total and that total `lagged` by some months.
+
+    Both totals change only where a sparse row lies or where its echo does, `lag` months later. So
+    they are summed before the gaps are filled, and the filled rows are never sorted.
+    """
+    measures = [name for name in sparse.columns if name not in (*keys, "ano_mes")]
+    with_echoes = (
+        sparse.selectExpr("*", f"explode(array(0, {lag})) AS _delay")
         .select(
             *keys,
-            from_ordinal("_ordinal").alias(month),
-            *(F.expr(f"if(_ordinal = _own, `{name}`, 0) AS `{name}`") for name in measures),
+            (to_ordinal("ano_mes") + F.col("_delay")).alias("_own"),
+            "_delay",
+            F.expr(f"if(_delay > 0, `{measure}`, 0) AS _echo"),
+            *(F.expr(f"if(_delay > 0, 0, `{name}`) AS `{name}`") for name in measures),
         )
+        .where(f"_own <= {ordinal(months.last)}")
+    )
+    # Where an echo and a row share a month, the row comes last and so is the one that is kept.
+    series = Window.partitionBy(*keys).orderBy("_own", F.desc("_delay"))
+    totals = {"running": running_total(measure, series), "lagged": running_total("_echo", series)}
+    has_lag = f"_ordinal >= {ordinal(months.first) + lag}"
+    return _spread(with_echoes, series, months, totals).select(
+        *keys,
+        from_ordinal("_ordinal").alias("ano_mes"),
+        *_in_own_month(measures),
+        F.expr("if(_ordinal >= _own, running, 0) AS running"),
+        F.expr(f"if({has_lag}, lagged, NULL) AS lagged"),
     )

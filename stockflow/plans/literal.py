@@ -26,8 +26,9 @@ from stockflow.functions.months import period_text, split_period, year_and_month
 from stockflow.functions.movements import has_counted_education
 from stockflow.functions.wages import MONEY_TOTAL
 from stockflow.operators.grid import Grid, complete_grid, with_zero_rows
+from stockflow.operators.series import running_total
 from stockflow.plans.flows import FLOWS
-from stockflow.plans.panel import opening_entries, stock_columns
+from stockflow.plans.panel import opening_entries
 from stockflow.schema import CANCELLED, CELL, FEEDS, FLOW_KEY, HIRE, LATE, ON_TIME, SEPARATION
 from stockflow.workspace import materialize
 
@@ -130,4 +131,8 @@ def stock_panel(totals: DataFrame, baseline: DataFrame, run: Run) -> DataFrame:
     series = Window.partitionBy(*CELL).orderBy(
         F.asc_nulls_last("ano"), F.asc_nulls_last("mes"), "is_opening"
     )
-    return rows.select("ano", "mes", *CELL, *FLOWS, *stock_columns(series, run))
+    stocks = {
+        "estoque": running_total("saldo", series),
+        run.lag_column: running_total("saldo", series, rows_back=run.lag),
+    }
+    return rows.withColumns(stocks).drop("is_opening")

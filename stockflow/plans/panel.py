@@ -8,13 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.config import Run
 from stockflow.functions.columns import sums, total
 from stockflow.functions.months import year_and_month
-from stockflow.operators.series import fill_months, running_total, series_of
+from stockflow.operators.series import accumulate_months
 from stockflow.plans import census
 from stockflow.plans.flows import FLOWS, counted, with_flows
 from stockflow.schema import CELL, CELL_SCHEMA
@@ -50,12 +50,10 @@ def stock_in(month: int) -> Column:
     return total(F.when(F.col("ano_mes") <= month, F.col("saldo")))
 
 
-def stock_columns(series: WindowSpec, run: Run) -> list[Column]:
-    """The running stock of a series and its value `run.lag` rows earlier."""
-    return [
-        running_total("saldo", series).alias("estoque"),
-        running_total("saldo", series, rows_back=run.lag).alias(run.lag_column),
-    ]
+def closing_stock(filings: DataFrame, links: DataFrame, run: Run) -> DataFrame:
+    """Each cell's `estoque` in the run's last month, without the months before it."""
+    entries = census_ledger(filings, links, run)
+    return entries.groupBy(*CELL).agg(F.sum("saldo").alias("estoque"))
 
 
 def panel_month() -> Column:
@@ -78,8 +76,10 @@ def roll_forward(entries: DataFrame, run: Run, by: Sequence[str] = CELL) -> Data
     quiet one. Stock may be negative: it shows where census and filings disagree.
     """
     monthly = entries.groupBy(*by, "ano_mes").agg(*sums(*FLOWS))
-    return fill_months(monthly, by, run.panel_months).select(
-        *year_and_month("ano_mes"), *by, *FLOWS, *stock_columns(series_of(by), run)
+    return (
+        accumulate_months(monthly, by, run.panel_months, "saldo", run.lag)
+        .select(*year_and_month("ano_mes"), *by, *FLOWS, "running", "lagged")
+        .withColumnsRenamed({"running": "estoque", "lagged": run.lag_column})
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stockflow.config import NATIONAL_RUN, NEW_YEAR_RUN, STATE_RUN, Run
-from stockflow.plans import census, flows, literal, lookups, panel, report
+from stockflow.plans import census, disclosure, flows, literal, lookups, panel, report
 from stockflow.plans.report import Mode
 from stockflow.schema import RELEASE
 from stockflow.sinks.datasets import write_releases
@@ -132,3 +132,10 @@ def workbook_export(spark: SparkSession, data_dir: str, run: Run = STATE_RUN) ->
     """Deliver one state's panel as a spreadsheet per municipality."""
     rows, folder = stock_panel(spark, data_dir, run), new_folder(spark, "export")
     return report.export_workbooks(rows, folder, run)
+
+
+def protected_stock_table(spark: SparkSession, data_dir: str, run: Run = NATIONAL_RUN) -> DataFrame:
+    """Closing stocks fit for the public, without the counts that could identify a worker."""
+    tables = Tables(spark, data_dir)
+    stocks = panel.closing_stock(tables.movements, tables.census_links, run)
+    return disclosure.protect_small_cells(stocks)

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from stockflow.config import Run
 from stockflow.functions.codes import EDUCATION_LEVELS, state_of
-from stockflow.functions.columns import total
+from stockflow.functions.columns import ratio, sums, total
 from stockflow.functions.months import is_month, months_between, year_of
 from stockflow.functions.wages import literal_wage_cents, money, wage_cents
 from stockflow.operators.distribution import percentile, with_cumulative_weight
-from stockflow.operators.series import fill_months, running_total
+from stockflow.operators.series import fill_months, running_total, series_of
 from stockflow.plans.flows import released, with_flows
-from stockflow.schema import ON_TIME, RELEASE
+from stockflow.schema import DEMOGRAPHICS, ON_TIME, RELEASE
 from stockflow.sinks.datasets import write_split
 
 # The codes that the feeds may use.
@@ -91,6 +91,43 @@ def release_coverage(movements: DataFrame, run: Run, thin_share: float = 0.5) ->
     )
 
 
+def release_mix_drift(movements: DataFrame, run: Run) -> DataFrame:
+    """How far each on-time release's mix of codes is from that of the twelve months before it.
+
+    A change of form or of coding shows here before it shows as a trend in the panel. `distance` is
+    the share of the release's records that would need another code to restore the earlier mix, and
+    `code` is the one whose share moved most. A release without records or forerunners has no row.
+    """
+    coded = (*DEMOGRAPHICS, "secao")
+    counts = (
+        released(movements, run)
+        .where(F.col("feed") == ON_TIME)
+        .groupBy("release_month", *coded)
+        .agg(F.count("*").alias("records"))
+        .withColumns({name: F.col(name).cast("string") for name in coded})
+        .unpivot(["release_month", "records"], coded, "field", "code")
+        .groupBy("field", "code", "release_month")
+        .agg(*sums("records"))
+    )
+    year_before = series_of(["field", "code"], "release_month").rowsBetween(-12, -1)
+    release = Window.partitionBy("field", "release_month")
+    share, usual_share = (ratio(name, F.sum(name).over(release)) for name in ("records", "earlier"))
+    moved_most = F.struct(-F.round(F.abs("shift"), 12), "code")
+    return (
+        fill_months(counts, ["field", "code"], run.months, "release_month")
+        .withColumn("earlier", F.sum("records").over(year_before))
+        .withColumn("shift", share - usual_share)
+        .where(F.col("shift").isNotNull())
+        .groupBy("release_month", "field")
+        .agg(
+            *sums("records"),
+            (F.sum(F.abs("shift")) / 2).alias("distance"),
+            F.min_by("code", moved_most).alias("code"),
+            F.min_by("shift", moved_most).alias("share_change"),
+        )
+    )
+
+
 def revision_triangle(movements: DataFrame) -> DataFrame:
     """How each release changed a state's balance for a month, and how much was still to come."""
     subject = Window.partitionBy("sigla_uf", "ano_mes")

@@ -27,6 +27,11 @@ def release_coverage(spark: SparkSession, data_dir: str, run: Run = NATIONAL_RUN
     return filings.release_coverage(Tables(spark, data_dir).movements, run)
 
 
+def release_mix_drift(spark: SparkSession, data_dir: str, run: Run = NATIONAL_RUN) -> DataFrame:
+    """Sudden changes in the on-time releases' mix of education, race, sex and industry codes."""
+    return filings.release_mix_drift(Tables(spark, data_dir).movements, run)
+
+
 def revision_triangle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's monthly balance as it was known after each release."""
     return filings.revision_triangle(Tables(spark, data_dir).movements)

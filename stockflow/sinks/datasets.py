@@ -1,22 +1,38 @@
-"""Writing named datasets into a folder. Each writer returns the rows as they were stored."""
+"""Writing named datasets into a folder. Each writer returns the rows as they were stored.
+
+A job that runs again replaces its own earlier dataset. Anything else that has the same name is
+left alone, and the job fails instead.
+"""
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow import files
 from stockflow.schema import RELEASE
+from stockflow.workspace import qualified
 
+CLAIMS_FOLDER = ".stockflow"
 FORMAT_OPTIONS = {"parquet": {}, "csv": {"header": "true", "sep": ";", "escape": '"'}}
 
 
-def _location(folder: str, name: str) -> str:
+def _claim(spark: SparkSession, folder: str, name: str) -> str:
+    """Mark `<folder>/<name>` as written by this library, which it must be if it exists already."""
     if name in ("", ".", "..") or "/" in name:
         raise ValueError(f"{name!r} is not the name of a dataset inside a folder")
-    return files.join(folder, name)
+    folder = qualified(spark, folder)
+    location = files.join(folder, name)
+    mark = files.join(folder, CLAIMS_FOLDER, hashlib.sha256(name.encode()).hexdigest()[:32])
+    if not files.exists(mark):
+        if files.exists(location):
+            raise FileExistsError(f"{location} was not written by this job; choose another folder")
+        with files.atomic_write(mark) as file:
+            file.write(name.encode())
+    return location
 
 
 def _read_back(frame: DataFrame, location: str, file_format: str = "parquet") -> DataFrame:
@@ -31,8 +47,8 @@ def write_dataset(
     partition_by: Sequence[str] = (),
     file_format: str = "parquet",
 ) -> DataFrame:
-    """Write `<folder>/<name>` in place of an earlier dataset of that name, and of nothing else."""
-    location = _location(folder, name)
+    """Write `<folder>/<name>` as a whole, leaving none of its earlier partitions."""
+    location = _claim(frame.sparkSession, folder, name)
     writer = frame.write.options(partitionOverwriteMode="static", **FORMAT_OPTIONS[file_format])
     writer.save(location, file_format, mode="overwrite", partitionBy=list(partition_by))
     return _read_back(frame, location, file_format)
@@ -40,7 +56,7 @@ def write_dataset(
 
 def write_releases(frame: DataFrame, folder: str, name: str) -> DataFrame:
     """Replace the frame's releases in a dataset split by release, and leave the others alone."""
-    location = _location(folder, name)
+    location = _claim(frame.sparkSession, folder, name)
     writer = frame.write.option("partitionOverwriteMode", "dynamic")
     writer.parquet(location, mode="overwrite", partitionBy=list(RELEASE))
     return _read_back(frame, location)

@@ -44,6 +44,8 @@ MISSING_COLUMN = "missing_column"
 
 _REQUIRED = f"array({', '.join(map(repr, REQUIRED_HEADERS.values()))})"
 _PACKED_BYTES_PER_TASK = 32 << 20
+# A row group is the least that one task can read, and text is slow to parse for its size.
+_SMALL_ROW_GROUPS = {"parquet.block.size": 4 << 20}
 _FAILURES_ECHOED = 10
 
 
@@ -126,7 +128,7 @@ def load_archives(archives: DataFrame, carried: Sequence[str] = ARCHIVE) -> Load
     A damaged archive or one without the required headers is dropped whole. A bad value only
     becomes null, and a short line is padded with nulls.
     """
-    text = materialize(read_text(archives, carried=carried), "staged-text")
+    text = materialize(read_text(archives, carried=carried), "staged-text", _SMALL_ROW_GROUPS)
     return Load(_log_of(text, carried), _records_of(text))
 
 

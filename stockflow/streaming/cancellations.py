@@ -25,8 +25,9 @@ class CancellationStream(StreamJob):
 
     Any filing may be cancelled years later, so all must be remembered: too many for a state store.
     They are appended to the Parquet table `movements` instead. Only contents that were cancelled
-    get a row in `claims`, which counts their filings and their cancellations. A batch reads and
-    rewrites only the years that it names.
+    get a row in `claims`, which counts their filings and their cancellations. A batch rewrites
+    the claims of the years that it names, and searches earlier batches only for the years in
+    which it cancels something.
     """
 
     REPORT_SCHEMA = (
@@ -56,29 +57,34 @@ class CancellationStream(StreamJob):
         log = files.join(self.folder, "movements")
         rows = batch.select("feed", *FILING, _year().alias("year"))
         arrived = write_dataset(rows, log, f"batch={batch_id}", ["year"])
-        years = self.claims.labels_of(arrived)
         is_cancellation = F.col("feed") == CANCELLED
-        claims = self.claims.read(years).unionByName(
-            arrived.where(is_cancellation).select(*FILING, F.lit(1).alias("cancelled")),
-            allowMissingColumns=True,
-        )
+        cancelled_in = dict(arrived.groupBy("year").agg(F.count_if(is_cancellation)).collect())
+        years = set(map(str, cancelled_in))
+        held = self.claims.read(years)
+        new = arrived.where(is_cancellation).select(*FILING, F.lit(1).alias("cancelled"))
+        claims = held.unionByName(new, allowMissingColumns=True)
+
+        is_new = F.col("batch") == batch_id
+        searched = F.col("year").isin([year for year, count in cancelled_in.items() if count])
         # The hash only narrows the search. The grouping below compares the contents themselves.
         claimed = claims.select(row_hash(FILING).alias("hash")).distinct()
+        most_claims = held.count() + sum(cancelled_in.values())
         filings = (
-            self.spark.read.schema(f"feed string, {FILING_SCHEMA}, batch bigint, year string")
+            self.spark.read.schema(f"feed string, {FILING_SCHEMA}, batch bigint, year int")
             .parquet(log)
-            .where(F.col("year").isin(*years) & ~is_cancellation)
+            .where((is_new | searched) & ~is_cancellation)
             .withColumn("hash", row_hash(FILING))
-            .join(broadcast_if_small(claimed, claims.count()), "hash", "semi")
+            .join(broadcast_if_small(claimed, most_claims), "hash", "semi")
             .select(*FILING, "batch")
         )
-        claims = (
+        filed = F.coalesce(F.sum("filed"), F.count_if(~is_new)) + F.count_if(is_new)
+        updated = (
             claims.unionByName(filings, allowMissingColumns=True)
             .groupBy(*FILING)
-            .agg(F.count("batch").alias("filed"), total("cancelled").alias("cancelled"))
+            .agg(filed.alias("filed"), total("cancelled").alias("cancelled"))
             .where(F.col("cancelled") > 0)
         )
-        self.claims.replace(claims, years, batch=batch_id)
+        self.claims.replace(updated, years, batch=batch_id)
 
     def result(self) -> DataFrame:
         return self.report.read()

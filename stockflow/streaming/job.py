@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stockflow import files
 from stockflow.sinks.versioned import VersionedTable
+from stockflow.workspace import temporary_tables
 
 
 def has_merged(table: VersionedTable, batch_id: int) -> bool:
@@ -40,7 +41,7 @@ class StreamJob(ABC):
         return (
             self.prepare(stream)
             .writeStream.outputMode("update")
-            .foreachBatch(self.absorb)
+            .foreachBatch(self._absorb_and_tidy)
             .option("checkpointLocation", files.join(self.folder, "checkpoint"))
             .trigger(**trigger)
             .start()
@@ -50,3 +51,7 @@ class StreamJob(ABC):
         """Process everything that has arrived, and return the result."""
         self.start(stream).awaitTermination()
         return self.result()
+
+    def _absorb_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
+        with temporary_tables():
+            self.absorb(batch, batch_id)

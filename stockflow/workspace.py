@@ -4,11 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager, suppress
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stockflow import files
 
+_temporary: ContextVar[list[str] | None] = ContextVar("temporary_tables", default=None)
+
 
 def qualified(spark: SparkSession, location: str) -> str:
     """Spell out which file system a location is on, so that Spark and task code agree on it."""
@@ -33,13 +38,34 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return files.join(application_folder(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
-def materialize(frame: DataFrame, purpose: str) -> DataFrame:
-    """Compute a frame once into a working table and read it back.
+def materialize(
+    frame: DataFrame, purpose: str, options: Mapping[str, int] | None = None
+) -> DataFrame:
+    """Compute a frame once into a working table and read it back; `options` go to the writer.
 
     Unlike a cache, the table survives the loss of executors. It also tells the planner the true
     size of the data, which is what decides whether a join broadcasts it.
     """
     spark = frame.sparkSession
     folder = new_folder(spark, purpose)
-    frame.write.parquet(folder)
+    if (made := _temporary.get()) is not None:
+        made.append(qualified(spark, folder))
+    frame.write.options(**(options or {})).parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)
+
+
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Remove, when the block ends, the working tables that `materialize` made inside it.
+
+    Frames read their working tables lazily, so use this around work that also stores its results.
+    """
+    made: list[str] = []
+    token = _temporary.set(made)
+    try:
+        yield
+    finally:
+        _temporary.reset(token)
+        for filesystem, path in map(files.locate, made):
+            with suppress(FileNotFoundError):
+                filesystem.delete_dir(path)

@@ -61,7 +61,7 @@ def test_report_from_a_folder_is_ordered_logged_and_single_after_a_rerun(spark,
     (output / REPORT / "part-99999.parquet").write_bytes(b"half a file")
     assert bag(report.stock_report(links, STATE_RUN, source, str(output))) == first
 
-    assert {path.name for path in output.iterdir()} == {REPORT, "landing", "ingest_log"}
+    assert {path.name for path in output.glob("[!.]*")} == {REPORT, "landing", "ingest_log"}
     parts = [pq.read_table(part).to_pylist() for part in sorted((output / REPORT).glob("part-*"))]
     months = [(row["ano"], row["mes"]) for part in parts for row in part]
     assert months == sorted(months)
@@ -129,6 +129,13 @@ def test_a_dataset_cannot_take_the_place_of_its_folder(spark, tmp_path, name):
         write_dataset(spark.range(1), str(tmp_path / "a" / "b"), name)
 
 
+def test_what_others_wrote_is_never_replaced(spark, tmp_path):
+    lay_out(tmp_path, {"movements/precious.txt": b"keep"})
+    with pytest.raises(FileExistsError):
+        write_dataset(spark.range(1), str(tmp_path), "movements")
+    assert (tmp_path / "movements/precious.txt").read_bytes() == b"keep"
+
+
 def test_clean_and_quarantined_rows_add_up_to_the_input(spark, awkward_dir, tmp_path):
     movements = Tables(spark, awkward_dir).movements
     validate_movements(movements, str(tmp_path))
