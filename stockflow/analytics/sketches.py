@@ -58,7 +58,8 @@ def approx_hiring_breadth(movements: DataFrame) -> DataFrame:
     their repetition changes an estimate.
     """
     market = ["id_municipio", "secao", "ocupacao"]
-    twelve_months = Window.partitionBy("sigla_uf").orderBy(to_ordinal("ano_mes")).rangeBetween(-11, 0)
+    months = Window.partitionBy("sigla_uf").orderBy(to_ordinal("ano_mes"))
+    twelve_months = months.rangeBetween(-11, 0)
     year_sketch = F.theta_union_agg("sketch", _LOG_DISTINCT_SKETCH_SIZE).over(twelve_months)
     return (
         movements.where(is_filed_hire() & is_month("ano_mes"))

@@ -48,7 +48,7 @@ class FlowTable:
         # Later runs may add months, but must select their rows in the same way.
         self.selection = [run.months.first, run.state, sorted(run.excluded_education)]
         if self.flows.latest().notes.get("selection", self.selection) != self.selection:
-            raise ValueError(f"{folder} holds the flows of another state, census or education range")
+            raise ValueError(f"{folder} holds flows for another state, census or education")
 
     def releases(self) -> dict[str, str]:
         """Each release that was ever merged, such as 'fora-202402', as 'held' or 'withdrawn'."""

@@ -55,7 +55,7 @@ class PanelStore:
         self.baseline.replace(baseline, covers=[self.run.census_year, self.run.state])
 
     def refresh(self, delivery: DataFrame) -> set[str]:
-        """Let each delivered release replace the stored one; return those that were not the same."""
+        """Let each delivered release replace the stored one; return the new and changed ones."""
         if self.baseline.latest().notes.get("covers") != [self.run.census_year, self.run.state]:
             raise ValueError(f"load the census of {self.run.census_year} for this run first")
         known = self.totals.latest().notes.get("fingerprints", {})
@@ -64,7 +64,8 @@ class PanelStore:
         if changed:
             if len(changed) < len(delivered):
                 delivery = delivery.where(is_release(changed))
-            self.totals.replace(flows.release_totals(delivery), changed, fingerprints=known | delivered)
+            totals = flows.release_totals(delivery)
+            self.totals.replace(totals, changed, fingerprints=known | delivered)
         self._update_panel()
         return changed
 

@@ -57,25 +57,18 @@ def _break_shapes(length: int) -> np.ndarray:
     return np.hstack([np.eye(length), np.tri(length)[:, 2:-1], np.zeros((length, 1))])
 
 
-def _score(model: Model, counts: np.ndarray, extra_days: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pick each series' significant breaks one by one; return its Schwarz criterion and picks."""
-    count, length = counts.shape
-    values = np.log(counts) if model.in_logs else counts
-    whiten = model.whitening(length)
-    design = whiten @ np.hstack(list(model.regressors(extra_days).values()))
-    leftover = (np.eye(length) - design @ np.linalg.pinv(design)) @ whiten
-    shapes, residuals = leftover @ _break_shapes(length), values @ leftover.T
-    # Counts are never steadier than Poisson noise; without this floor each lone hire is a break.
-    mean = np.maximum(np.abs(counts).mean(axis=1), 1.0)
-    least_variance = 1 / mean if model.in_logs else mean
-
+def _find_breaks(
+    residuals: np.ndarray, shapes: np.ndarray, freedom: int, least_variance: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Pick each series' significant shapes, best first; return the picks and the misfit left."""
     overlaps, fits, misfit = shapes.T @ shapes, residuals @ shapes, (residuals**2).sum(axis=1)
-    sizes, picks = np.tile(np.diag(overlaps), (count, 1)), np.full((count, MAX_BREAKS), _NO_BREAK)
-    open_series, removed = np.arange(count), []
+    sizes = np.tile(np.diag(overlaps), (len(residuals), 1))
+    picks = np.full((len(residuals), MAX_BREAKS), _NO_BREAK)
+    open_series, removed = np.arange(len(residuals)), []
     for turn in range(MAX_BREAKS):
         gains = np.where(sizes > 1e-8, fits**2 / np.maximum(sizes, 1e-8), 0.0)
         best, gain = gains.argmax(axis=1), gains.max(axis=1)
-        variance = (misfit[open_series] - gain) / max(length - design.shape[1] - turn - 1, 1)
+        variance = (misfit[open_series] - gain) / max(freedom - turn - 1, 1)
         found = gain > CRITICAL_T**2 * np.maximum(variance, least_variance[open_series])
         open_series, best, fits, sizes = open_series[found], best[found], fits[found], sizes[found]
         picks[open_series, turn] = best
@@ -87,7 +80,23 @@ def _score(model: Model, counts: np.ndarray, extra_days: np.ndarray) -> tuple[np
         unit /= np.sqrt(sizes[at_best])
         fits, sizes = fits - unit * fits[at_best] / np.sqrt(sizes[at_best]), sizes - unit**2
         removed.append(unit)
+    return picks, misfit
+
 
+def _score(
+    model: Model, counts: np.ndarray, extra_days: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each series' Schwarz criterion under a model, and the breaks that it needs there."""
+    length = counts.shape[1]
+    values = np.log(counts) if model.in_logs else counts
+    whiten = model.whitening(length)
+    design = whiten @ np.hstack(list(model.regressors(extra_days).values()))
+    leftover = (np.eye(length) - design @ np.linalg.pinv(design)) @ whiten
+    # Counts are never steadier than Poisson noise; without this floor each lone hire is a break.
+    mean = np.maximum(np.abs(counts).mean(axis=1), 1.0)
+    least_variance = 1 / mean if model.in_logs else mean
+    residuals, shapes = values @ leftover.T, leftover @ _break_shapes(length)
+    picks, misfit = _find_breaks(residuals, shapes, length - design.shape[1], least_variance)
     variance = np.maximum(misfit / length, least_variance)
     parameters = design.shape[1] + bool(model.persistence) + 2 * (picks != _NO_BREAK).sum(axis=1)
     criterion = length * np.log(variance) + misfit / variance + parameters * np.log(length)
@@ -124,7 +133,9 @@ def _components(
     return components | {"trend": left}
 
 
-def decompose(counts: np.ndarray, extra_days: np.ndarray) -> tuple[list[str], dict[str, np.ndarray]]:
+def decompose(
+    counts: np.ndarray, extra_days: np.ndarray
+) -> tuple[list[str], dict[str, np.ndarray]]:
     """Choose a model for each row of `counts`; return its name and components that add up to it."""
     criteria = np.full((len(MODELS), len(counts)), np.inf)
     picks = np.full((*criteria.shape, MAX_BREAKS), _NO_BREAK)

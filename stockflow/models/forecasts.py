@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockflow.config import MonthRange, add_months
 from stockflow.functions.codes import state_of
-from stockflow.functions.columns import total
-from stockflow.functions.months import each_month, is_month, months_between, year_of
+from stockflow.functions.columns import sums, total
+from stockflow.functions.months import each_month, is_month, months_between, year_and_month
 from stockflow.functions.movements import is_on_time_hire
 from stockflow.operators.series import fill_months, series_of
 from stockflow.schema import LATE, MUNICIPALITY, ON_TIME
@@ -16,27 +18,53 @@ from stockflow.workspace import materialize
 
 MAX_DELAY = 12
 
-# Municipal growth rates are taken to scatter around the national one by this much per year.
-_GROWTH_SPREAD = 0.03
-# A state with at least this many hires in a usual month and under a fifth of them is a data gap.
-_GAP_MIN_HIRES, _GAP_SHARE = 20, 0.2
-# Counts at which an observed seasonal pattern or state's lateness is trusted by half.
+# Municipal growth is taken to scatter around national growth by 3 % a year.
+_GROWTH_PRECISION = 0.03**-2
+# Counts at which an observed seasonal pattern or a state's lateness is trusted by half.
 _PRIOR_HIRES = 20.0
 _PRIOR_LATE_FILINGS = 10.0
 
 
-def _seasonal_index(counts: DataFrame) -> Column:
-    """A map from calendar month to national hiring relative to the year's mean month."""
+def _is_gap(count: Column, usual: Column) -> Column:
+    """True where a state has far too few filings for chance, so its release left it out."""
+    return (usual >= 20) & (count < usual / 5)
+
+
+def _seasonal_index(history: DataFrame) -> Column:
+    """National hiring in a row's calendar month relative to its year: the median over years."""
     hires = F.col("hires") + _PRIOR_HIRES
-    return (
-        counts.where(F.col("trained") > 0)
-        .groupBy("ano_mes")
+    by_month = dict(
+        history.groupBy(*year_and_month("ano_mes"))
         .agg(F.sum("trained").alias("hires"))
-        .withColumn("index", hires / F.avg(hires).over(Window.partitionBy(year_of("ano_mes"))))
-        .groupBy((F.col("ano_mes") % 100).alias("mes"))
-        .agg(F.median("index").alias("index"))
-        .agg(F.map_from_entries(F.collect_list(F.struct("mes", "index"))))
-        .scalar()
+        .withColumn("index", hires / F.avg(hires).over(Window.partitionBy("ano")))
+        .groupBy("mes")
+        .agg(F.median("index"))
+        .collect()
+    )
+    return F.lit([by_month.get(month, 1.0) for month in range(1, 13)])[F.col("ano_mes") % 100 - 1]
+
+
+def _municipal_trends(history: DataFrame, training: MonthRange, season: Column) -> DataFrame:
+    """Fit `hires = level * season * (1 + growth * (years - centre))` to each municipality.
+
+    On its own, a municipality's growth would be `rise / precision`.
+    """
+    state_hires = F.col("state_hires")
+    usual = F.median(state_hires).over(Window.partitionBy("id_municipio"))
+    return (
+        fill_months(history, MUNICIPALITY, training)
+        .withColumn("state_hires", F.sum("trained").over(Window.partitionBy(state_of(), "ano_mes")))
+        .withColumn("is_gap", _is_gap(state_hires, usual))
+        .where("NOT is_gap")
+        .withColumns({"season": season, "years": months_between(training.last, "ano_mes") / 12})
+        .groupBy("id_municipio")
+        .agg(
+            F.expr("sum(trained) / sum(season) AS level"),
+            F.expr("sum(season * years) / sum(season) AS centre"),
+            F.expr("sum(trained * years) - centre * sum(trained) AS rise"),
+            F.expr("sum(season * years * years) - centre * centre * sum(season) AS spread"),
+        )
+        .withColumn("precision", F.col("level") * F.col("spread"))
     )
 
 
@@ -45,118 +73,98 @@ def forecast_hires(movements: DataFrame, training: MonthRange) -> DataFrame:
 
     A forecast is the municipality's level, times the national seasonal pattern, times a trend that
     leans on the national one where hires are few. Months that a state's release left out are not
-    taken for months without hiring. `actual` and `last_year` come along for judging the result.
+    taken for months without hiring. `actual` and `last_year` come along for checking the result.
     """
     span = MonthRange(training.first, add_months(training.last, 12))
-    is_past = F.col("ano_mes") <= training.last
+    is_known = F.greatest("ano_mes", "release_month") <= training.last
     counts = materialize(
         movements.where(is_on_time_hire() & is_month("ano_mes", span))
         .where(F.col("id_municipio").isNotNull())
         .groupBy("id_municipio", "ano_mes")
-        .agg(
-            F.count("*").alias("actual"),
-            F.count_if(is_past & (F.col("release_month") <= training.last)).alias("trained"),
-        ),
+        .agg(F.count("*").alias("actual"), F.count_if(is_known).alias("trained")),
         "monthly-hires",
     )
-    state_hires = F.col("state_hires")
-    usual = F.median(F.when(is_past, state_hires)).over(Window.partitionBy("id_municipio"))
-    is_gap = (usual >= _GAP_MIN_HIRES) & (state_hires < usual * _GAP_SHARE)
-
-    def summed(value: Column) -> Column:
-        return F.sum(F.when(F.col("usable"), value)).over(Window.partitionBy("id_municipio"))
-
-    season, trained, offset = F.col("season"), F.col("trained"), F.col("offset")
-    years = months_between(training.last, "ano_mes") / 12
-    series = (
+    history = counts.where(F.col("trained") > 0).drop("actual")
+    season = _seasonal_index(history)
+    trends = materialize(_municipal_trends(history, training, season), "trends")
+
+    national = trends.agg(F.sum("rise") / (F.sum("precision") + _GROWTH_PRECISION)).scalar()
+    own_evidence = F.col("rise") - national * F.col("precision")
+    growth = national + own_evidence / (F.col("precision") + _GROWTH_PRECISION)
+    years_on = months_between(training.last, "ano_mes") / 12 - F.col("centre")
+    forecast = F.col("level") * season * F.greatest(1 + growth * years_on, F.lit(0.0))
+    return (
         fill_months(counts, MUNICIPALITY, span)
-        .withColumn("state_hires", F.sum(trained).over(Window.partitionBy(state_of(), "ano_mes")))
-        .withColumn("season", F.coalesce(_seasonal_index(counts)[F.col("ano_mes") % 100], F.lit(1.0)))
-        .withColumn("usable", is_past & ~is_gap)
-        .withColumn("offset", years - summed(season * years) / summed(season))
-        .withColumn("level", summed(trained) / summed(season))
-        .withColumns(
-            {
-                "rise": summed(trained * offset),
-                "precision": F.col("level") * summed(season * offset * offset),
-                "last_year": F.lag(trained, 12, 0).over(series_of(MUNICIPALITY)),
-                "history": F.sum(trained).over(Window.partitionBy("id_municipio")),
-            }
-        )
+        .withColumn("last_year", F.lag("trained", 12, 0).over(series_of(MUNICIPALITY)))
+        .where(F.col("ano_mes") > training.last)
+        .join(trends, "id_municipio")
+        .select("id_municipio", "ano_mes", "actual", "last_year", forecast.alias("forecast"))
     )
-    ahead = materialize(series.where(~is_past & (F.col("history") > 0)), "forecast-terms")
-    prior = _GROWTH_SPREAD**-2
-    national_growth = ahead.agg(F.sum("rise") / (F.sum("precision") + 12 * prior)).scalar()
-    growth = (F.col("rise") + prior * national_growth) / (F.col("precision") + prior)
-    forecast = F.col("level") * season * F.greatest(1 + growth * offset, F.lit(0.0))
-    return ahead.select("id_municipio", "ano_mes", "actual", "last_year", forecast.alias("forecast"))
 
 
-def nowcast_late_filings(movements: DataFrame, known_through: int) -> DataFrame:
-    """Predict how many late filings each state's last twelve known months will end up with.
+def _rate_due(counts: DataFrame) -> list[float]:
+    """National late filings per on-time filing that have arrived by each age of a month.
 
-    This is the Bornhuetter-Ferguson method. To what has arrived it adds, for each delay still
-    open, the month's on-time volume times the national rate of filings at that delay, scaled by
-    how late the state tends to be. Only delays of up to `MAX_DELAY` months count.
+    The rate at each delay comes from all months that are old enough to have shown it.
     """
-    recent = MonthRange(add_months(known_through, -11), known_through)
-    delays = range(MAX_DELAY + 1)
-    is_known, is_late = F.col("release_month") <= known_through, F.col("feed") == LATE
-    delay, age, on_time = F.col("delay"), F.col("age"), F.col("on_time")
+    late = F.when(F.col("delay") == F.col("at"), F.col("known"))
+    rates = dict(
+        counts.where(F.col("age") >= 0)
+        .withColumn("at", F.explode(F.sequence(F.lit(0), F.least("age", F.lit(MAX_DELAY)))))
+        .groupBy("sigla_uf", "ano_mes", "at")
+        .agg(total(late).alias("late"), F.sum("on_time").alias("on_time"))
+        .where(F.col("on_time") > 0)
+        .groupBy("at")
+        .agg(F.sum("late") / F.sum("on_time"))
+        .collect()
+    )
+    return list(accumulate(rates.get(delay, 0.0) for delay in range(MAX_DELAY + 1)))
 
-    def filings(condition: Column) -> Column:
-        return total(F.when(condition, F.col("count")))
 
-    counts_as_late = is_late & delay.between(0, MAX_DELAY)
-    months = materialize(
+def _filing_counts(movements: DataFrame, known_through: int) -> DataFrame:
+    """Per state, month and delay: the known on-time and late filings, and all late ones."""
+    is_known = F.col("release_month") <= known_through
+    is_late = (F.col("feed") == LATE) & F.col("delay").between(0, MAX_DELAY)
+    return materialize(
         movements.where(F.col("sigla_uf").isNotNull() & is_month("ano_mes"))
-        .groupBy("sigla_uf", "ano_mes", "feed", "release_month")
-        .count()
         .withColumn("delay", months_between("ano_mes", "release_month"))
-        .groupBy("sigla_uf", "ano_mes")
+        .groupBy("sigla_uf", "ano_mes", "delay")
         .agg(
             months_between("ano_mes", known_through).alias("age"),
-            F.bool_or(is_known).alias("is_known"),
-            filings(is_known & (F.col("feed") == ON_TIME)).alias("on_time"),
-            filings(is_known & counts_as_late).alias("known"),
-            filings(counts_as_late).alias("actual"),
-            F.array(*(filings(is_known & is_late & (delay == d)) for d in delays)).alias("by_delay"),
+            F.count_if(is_known & (F.col("feed") == ON_TIME)).alias("on_time"),
+            F.count_if(is_known & is_late).alias("known"),
+            F.count_if(is_late).alias("actual"),
         ),
-        "late-filings",
-    )
-    rates = (
-        months.where(on_time > 0)
-        .select(age, on_time, F.posexplode("by_delay").alias("delay", "late"))
-        .where(delay <= age)
-        .groupBy(delay)
-        .agg((F.sum("late") / F.sum(on_time)).alias("rate"))
-        .agg(F.array_sort(F.collect_list(F.struct(delay, "rate"))))
-        .scalar()
+        "filing-counts",
     )
 
-    def rate_within(months_passed: Column | int) -> Column:
-        due = F.filter("rates", lambda entry: entry["delay"] <= months_passed)
-        return F.aggregate(due, F.lit(0.0), lambda so_far, entry: so_far + entry["rate"])
 
-    arrived = total(F.when(on_time > 0, F.col("known"))) + _PRIOR_LATE_FILINGS
-    expected = F.sum(on_time * rate_within(age)) + _PRIOR_LATE_FILINGS
-    states = (
-        months.withColumn("rates", rates)
-        .where("is_known")
-        .groupBy("sigla_uf")
-        .agg(
-            (arrived / expected).alias("lateness"),
-            F.median(F.when(is_month("ano_mes", recent), on_time)).alias("usual"),
-        )
+def nowcast_late_filings(movements: DataFrame, known_through: int) -> DataFrame:
+    """Predict how many late filings each state's last twelve known months will end up with.
+
+    This is the Bornhuetter-Ferguson method. To what has arrived it adds, for each delay still
+    open, the month's on-time volume times the national rate of filings at that delay, scaled by
+    how late the state tends to be. Only delays of up to `MAX_DELAY` months count.
+    """
+    recent = MonthRange(add_months(known_through, -11), known_through)
+    counts = _filing_counts(movements, known_through)
+    rates = _rate_due(counts)
+    due = F.get(F.lit(rates), F.least(months_between("ano_mes", known_through), F.lit(MAX_DELAY)))
+    months = counts.groupBy("sigla_uf", "ano_mes").agg(
+        F.bool_or(F.col("delay") <= F.col("age")).alias("is_known"),
+        *sums("on_time", "known", "actual"),
+    )
+    on_time, usual = F.col("on_time"), F.col("usual")
+    arrived, expected = total(F.when(on_time > 0, F.col("known"))), total(on_time * due)
+    states = months.where("is_known").groupBy("sigla_uf").agg(
+        ((arrived + _PRIOR_LATE_FILINGS) / (expected + _PRIOR_LATE_FILINGS)).alias("lateness"),
+        F.median(F.when(is_month("ano_mes", recent), on_time)).alias("usual"),
     )
-    usual = F.col("usual")
-    volume = F.when((usual >= _GAP_MIN_HIRES) & (on_time < usual * _GAP_SHARE), usual).otherwise(on_time)
-    open_rate = rate_within(MAX_DELAY) - rate_within(months_between("ano_mes", known_through))
+    volume = F.when(_is_gap(on_time, usual), usual).otherwise(on_time)
     return (
         states.withColumn("ano_mes", each_month(recent))
         .join(months, ["sigla_uf", "ano_mes"], "left")
         .fillna(0, subset=["on_time", "known", "actual"])
-        .withColumn("rates", rates)
-        .withColumn("predicted", F.col("known") + volume * open_rate * F.col("lateness"))
+        .withColumn("predicted", F.col("known") + volume * (rates[-1] - due) * F.col("lateness"))
         .select("sigla_uf", "ano_mes", "known", "actual", "predicted")
     )

@@ -15,6 +15,7 @@ from stockflow.config import MonthRange, Run
 from stockflow.functions.months import month_array, year_and_month
 from stockflow.models.decomposition import EFFECTS, decompose
 from stockflow.plans.panel import panel_month
+from stockflow.workspace import materialize
 
 # Brazil's national holidays as (month, day), and Carnival, Good Friday and Corpus Christi in days
 # from Easter.
@@ -22,6 +23,8 @@ FIXED_HOLIDAYS = ((1, 1), (4, 21), (5, 1), (9, 7), (10, 12), (11, 2), (11, 15),
 MOVING_HOLIDAYS = (-48, -47, -2, 60)
 COMPONENTS = ("trend", *EFFECTS)
 _CALENDAR_CYCLE_YEARS = 28
+# A common season beyond these factors says more about the data than about the year.
+_FACTOR_RANGE = (0.25, 4.0)
 
 
 def working_days(year: int) -> np.ndarray:
@@ -39,37 +42,59 @@ def extra_working_days(months: MonthRange) -> np.ndarray:
     return np.array([(working_days(month // 100) - usual)[month % 100 - 1] for month in months])
 
 
+def _as_arrays(rows: DataFrame, run: Run, by: Sequence[str]) -> DataFrame:
+    """One row per group and `series`, with the run's months of it in the array `observed`."""
+    separations = (-F.col("demitido")).alias("separations")
+    flows = F.struct("ano", "mes", F.col("admitido").alias("hires"), separations)
+    return (
+        rows.where(panel_month() > run.opening_month)
+        .groupBy(*by)
+        .agg(F.sort_array(F.collect_list(flows)).alias("months"))
+        .select(*by, "months.hires", "months.separations")
+        .unpivot(list(by), ["hires", "separations"], "series", "observed")
+    )
+
+
+def _common_factors(series: DataFrame, extra_days: np.ndarray) -> dict[str, np.ndarray]:
+    """The seasonal factors of all groups' hires together, and of all their separations."""
+    months = ", ".join(f"sum(observed[{month}])" for month in range(len(extra_days)))
+    factors = {}
+    for name, totals in series.groupBy("series").agg(F.expr(f"array({months})")).collect():
+        _, parts = decompose(np.array([totals], dtype=float), extra_days)
+        level = np.maximum(parts["trend"] + parts["level_shift"], 1.0)
+        factors[name] = (1 + parts["seasonal"] / level)[0].clip(*_FACTOR_RANGE)
+    return factors
+
+
 def adjust_flows(rows: DataFrame, run: Run, by: Sequence[str]) -> DataFrame:
     """Seasonally adjust the hires and the separations of each group of a panel.
 
-    Each `series` gets the `model` that suits it best: in levels or logs, with or without
-    persistent noise, a season and working days. `observed` is the sum of `trend`, `seasonal`,
-    `working_days`, `outlier`, `irregular` and `level_shift`. `adjusted` leaves out the season and
-    the working days, but keeps outliers and level shifts, which are real events.
+    Most series are too thin to show their own season, so all are first divided by the common one.
+    Each then gets the `model` that suits what is left: in levels or logs, with or without
+    persistent noise, a further season and working days. `observed` is the sum of `trend`,
+    `seasonal`, `working_days`, `outlier`, `irregular` and `level_shift`. `adjusted` leaves out the
+    season and the working days, but keeps outliers and level shifts, which are real events.
     """
     extra_days, length = extra_working_days(run.months), len(run.months)
+    series = materialize(_as_arrays(rows, run, by), "series")
+    factors = _common_factors(series, extra_days)
 
     @F.arrow_udf(", ".join(["model string", *(f"{name} array<double>" for name in COMPONENTS)]))
-    def fit(series: pa.Array) -> pa.Array:
-        counts = series.flatten().to_numpy().reshape(-1, length).astype(float)
-        models, components = decompose(counts, extra_days)
+    def fit(names: pa.Array, observed: pa.Array) -> pa.Array:
+        counts = observed.flatten().to_numpy().reshape(-1, length)
+        own = counts / np.array([factors[name] for name in names.to_pylist()])
+        models, parts = decompose(own, extra_days)
+        parts["seasonal"] += counts - own
         offsets = np.arange(0, counts.size + 1, length, dtype=np.int32)
-        lists = [pa.ListArray.from_arrays(offsets, components[name].ravel()) for name in COMPONENTS]
+        lists = [pa.ListArray.from_arrays(offsets, parts[name].ravel()) for name in COMPONENTS]
         return pa.StructArray.from_arrays([pa.array(models), *lists], ["model", *COMPONENTS])
 
-    flows = F.struct(panel_month(), F.col("admitido"), (-F.col("demitido")).alias("separated"))
-    adjusted = F.col("observed") - F.col("seasonal") - F.col("working_days")
+    results = ("observed", "adjusted", *COMPONENTS, "model")
     return (
-        rows.where(panel_month() > run.opening_month)
-        .groupBy(*by)
-        .agg(F.sort_array(F.collect_list(flows)).alias("months"))
-        .select(*by, F.col("months.admitido").alias("hires"), F.col("months.separated").alias("separations"))
-        .unpivot(list(by), ["hires", "separations"], "series", "observed")
-        .withColumns({"fit": fit("observed"), "ano_mes": month_array(run.months)})
+        series.repartition(rows.sparkSession.sparkContext.defaultParallelism, *by)
+        .withColumns({"fit": fit("series", "observed"), "ano_mes": month_array(run.months)})
         .select(*by, "series", "ano_mes", "observed", "fit.*")
         .select(*by, "series", "model", F.inline(F.arrays_zip("ano_mes", "observed", *COMPONENTS)))
-        .select(
-            *by, "series", *year_and_month("ano_mes"), "observed", adjusted.alias("adjusted"),
-            *COMPONENTS, "model",
-        )
+        .withColumn("adjusted", F.col("observed") - F.col("seasonal") - F.col("working_days"))
+        .select(*by, "series", *year_and_month("ano_mes"), *results)
     )

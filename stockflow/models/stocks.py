@@ -47,7 +47,9 @@ def benchmarked_stock_panel(filings: DataFrame, links: DataFrame, run: Run) -> D
     )
 
 
-def rake_negative_stock(filings: DataFrame, links: DataFrame, run: Run, sweeps: int = 20) -> DataFrame:
+def rake_negative_stock(
+    filings: DataFrame, links: DataFrame, run: Run, sweeps: int = 20
+) -> DataFrame:
     """Each cell's closing stock, and a `raked_stock` that is never negative.
 
     Raking keeps close to each state's totals per demographic group and, as it scales them last,

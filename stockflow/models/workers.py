@@ -57,8 +57,9 @@ def impute_race(movements: DataFrame, known_through: int) -> DataFrame:
 
     def tilted(count: str, share: str) -> Column:
         peers = Window.partitionBy("grau_instrucao", "sexo")
-        expected = F.sum(F.col("seen") * F.col(share)).over(peers)
-        return F.col(share) * (F.sum(count).over(peers) + _PRIOR_FILINGS) / (expected + _PRIOR_FILINGS)
+        found = F.sum(count).over(peers) + _PRIOR_FILINGS
+        expected = F.sum(F.col("seen") * F.col(share)).over(peers) + _PRIOR_FILINGS
+        return F.col(share) * found / expected
 
     for place in (["state"], ["state", "id_municipio"]):
         estimates = estimates.withColumns({p: shrunk(n, p, *place) for n, p in zip(seen, shares)})
@@ -69,7 +70,9 @@ def impute_race(movements: DataFrame, known_through: int) -> DataFrame:
     )
 
 
-def predict_separation_risk(links: DataFrame, directory: DataFrame, training_year: int) -> DataFrame:
+def predict_separation_risk(
+    links: DataFrame, directory: DataFrame, training_year: int
+) -> DataFrame:
     """Learn from one census which links end within the year, and score those of the next census.
 
     It is a linear probability model in state, education, industry section and age.

@@ -51,7 +51,7 @@ class InlineAxis:
 
 
 class TableAxis:
-    """The distinct values of one key as a stored table, however many. Methods as in `InlineAxis`."""
+    """The distinct values of one key, however many, as a table. Works like `InlineAxis`."""
 
     def __init__(self, key: str, numbered: DataFrame, size: int) -> None:
         self.key, self.size = key, size
@@ -81,8 +81,8 @@ class Grid:
         values = rows.groupingSets([[key] for key in keys], *keys).agg(owner.alias("_axis"))
         found = values.take(inline_values + 1)
         if len(found) <= inline_values:
-            of_key = {key: [row[key] for row in found if row["_axis"] == key] for key in keys}
-            return cls({key: InlineAxis(key, of_key[key], rows.schema[key].dataType) for key in keys})
+            own = {key: [row[key] for row in found if row["_axis"] == key] for key in keys}
+            return cls({key: InlineAxis(key, own[key], rows.schema[key].dataType) for key in keys})
         number = F.row_number().over(Window.partitionBy("_axis").orderBy(*keys))
         numbered = materialize(values.withColumn("_number", number), "grid-axes")
         sizes = dict(numbered.groupBy("_axis").count().collect())

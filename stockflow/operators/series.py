@@ -36,10 +36,10 @@ def _spread(
     A series' first row also covers the months before it.
     """
     first, beyond = ordinal(months.first), ordinal(months.last) + 1
-    neighbours = {"_previous": F.lag("_own").over(series), "_next": F.lead("_own", 1, beyond).over(series)}
+    previous, following = F.lag("_own").over(series), F.lead("_own", 1, beyond).over(series)
     span = f"sequence(if(_previous IS NULL, {first}, _own), _next - 1)"
     return (
-        rows.withColumns({**windowed, **neighbours})
+        rows.withColumns({**windowed, "_previous": previous, "_next": following})
         .where("_own < _next")
         .selectExpr("*", f"explode({span}) AS _ordinal")
     )
@@ -68,7 +68,7 @@ def fill_months(
 def accumulate_months(
     sparse: DataFrame, keys: Sequence[str], months: MonthRange, measure: str, lag: int
 ) -> DataFrame:
-    """Like `fill_months`, adding a measure's `running` total and that total `lagged` by some months.
+    """Like `fill_months`, adding a measure's `running` total and its `lagged` value.
 
     Both totals change only where a sparse row lies or where its echo does, `lag` months later. So
     they are summed before the gaps are filled, and the filled rows are never sorted.

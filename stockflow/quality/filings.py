@@ -47,7 +47,8 @@ def validate_movements(movements: DataFrame, folder: str) -> DataFrame:
     broken = F.col("broken_rules")
     judged = movements.withColumn("broken_rules", F.concat_ws(",", *names))
     clean, quarantine = write_split(judged, folder, "movements", "quarantined", broken != "")
-    breaks = {name: F.find_in_set(F.lit(name), broken) > 0 for name in checks} | {"any": broken != ""}
+    breaks = {name: F.find_in_set(F.lit(name), broken) > 0 for name in checks}
+    breaks["any"] = broken != ""
     return (
         clean.unionByName(quarantine)
         .groupBy(*RELEASE)

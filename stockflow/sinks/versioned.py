@@ -78,6 +78,16 @@ class VersionedTable:
             return self.spark.range(0).select(*nulls).limit(0)
         return self.spark.read.schema(self.schema).parquet(*folders)
 
+    def superseded(self) -> list[str]:
+        """The data folders that the current version does not use.
+
+        They can be expired whenever no job is writing the table or reading an older version.
+        """
+        in_use = {folder.split("/")[1] for folder in self.latest().partitions.values()}
+        data = files.join(self.folder, "data")
+        names = sorted(entry.base_name for entry in files.list_folder(data))
+        return [files.join(data, name) for name in names if name not in in_use]
+
     def labels_of(self, rows: DataFrame) -> set[str]:
         """The labels of the partitions that some rows belong to."""
         labels = rows.select(self.partition.cast("string")).distinct()

@@ -37,8 +37,8 @@ def _header_xml(names: Sequence[str]) -> str:
 
 
 def _row_xml(names: Sequence[str]) -> Column:
-    opening, closing, empty = F.lit("<c><v>"), F.lit("</v></c>"), F.lit("<c/>")
-    cells = (F.coalesce(F.concat(opening, F.col(name).cast("string"), closing), empty) for name in names)
+    numbers = (F.concat(F.lit("<c><v>"), F.col(name), F.lit("</v></c>")) for name in names)
+    cells = (F.coalesce(number, F.lit("<c/>")) for number in numbers)
     return F.concat(F.lit("<row>"), *cells, F.lit("</row>"))
 
 

@@ -8,7 +8,6 @@ from functools import partial
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stockflow import files
 from stockflow.config import MonthRange
@@ -16,6 +15,7 @@ from stockflow.functions.months import each_month
 from stockflow.operators.tasks import expand_rows
 from stockflow.sources.releases import (
     ARCHIVE,
+    FEED_TAGS,
     release_archives,
     release_folder,
     with_missing_releases,
@@ -63,7 +63,9 @@ def land_file(read: Callable[[], Iterable[bytes]], size: int | None, location: s
     return {"status": FETCHED, "location": location, **receipt}
 
 
-def _copy_from_mirror(mirror: DataFrame, landing: str, months: MonthRange, prefix: str) -> DataFrame:
+def _copy_from_mirror(
+    mirror: DataFrame, landing: str, months: MonthRange, prefix: str
+) -> DataFrame:
     def land(path: str, content: bytes) -> Iterator[dict]:
         yield land_file(lambda: [content], len(content), files.join(landing, path))
 
@@ -81,16 +83,23 @@ def copy_from_server(
 ) -> DataFrame:
     """List a server's monthly folders and copy their archives, both inside tasks.
 
-    A folder that cannot be listed fails the job, since calling its releases missing would publish
-    wrong figures.
+    If a folder cannot be listed, its three releases are reported as 'unreachable', not 'missing'.
     """
 
     def list_folder(folder: str) -> Iterator[dict]:
-        for name, size in _with_retries(partial(server.sizes, folder)).items():
-            yield {"path": f"{folder}/{name}", "size": size}
+        try:
+            sizes = _with_retries(partial(server.sizes, folder))
+        except SourceError as error:
+            for tag in FEED_TAGS.values():
+                yield {"path": f"{folder}/{prefix}{tag}{folder[-6:]}.7z", "error": str(error)}
+        else:
+            yield from ({"path": f"{folder}/{name}", "size": sizes[name]} for name in sizes)
 
-    def land(path: str, size: int | None) -> Iterator[dict]:
-        yield land_file(partial(server.read, path), size, files.join(landing, path))
+    def land(path: str, size: int | None, error: str | None) -> Iterator[dict]:
+        if error:
+            yield {"status": UNREACHABLE, "message": f"its folder cannot be listed: {error}"}
+        else:
+            yield land_file(partial(server.read, path), size, files.join(landing, path))
 
     connections = connections or spark.sparkContext.defaultParallelism
     folders = (
@@ -99,9 +108,10 @@ def copy_from_server(
         .select(release_folder().alias("folder"))
         .repartition(min(connections, len(months)))
     )
-    listing = expand_rows(folders, list_folder, ["folder"], ["folder"], "path string, size bigint")
+    entry = "path string, size bigint, error string"
+    listing = expand_rows(folders, list_folder, ["folder"], ["folder"], entry)
     archives = release_archives(listing, months, prefix).repartition(connections, "path")
-    return expand_rows(archives, land, ["path", "size"], ARCHIVE, _OUTCOME)
+    return expand_rows(archives, land, ["path", "size", "error"], ARCHIVE, _OUTCOME)
 
 
 def fetch_releases(

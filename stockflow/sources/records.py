@@ -107,12 +107,13 @@ def _fields_of(text: DataFrame) -> DataFrame:
 
 def _records_of(text: DataFrame) -> DataFrame:
     codes = ("ano_mes", *CELL, "saldo_movimentacao")
-    typed = evaluated_once(*map(field_to_integer, codes), unquote("salario"))
+    # The state is typed apart, so that a filter on it spares the work on the other fields.
+    state = field_to_integer("sigla_uf").alias("sigla_uf")
+    others = evaluated_once(*map(field_to_integer, codes), unquote("salario"))
     wage = F.col("salario")
     return (
         _fields_of(text)
-        # The state is typed apart, so that a filter on it spares the work on the other fields.
-        .select(*RELEASE, field_to_integer("sigla_uf").alias("sigla_uf"), typed.alias(*codes, "salario"))
+        .select(*RELEASE, state, others.alias(*codes, "salario"))
         .withColumns(
             {
                 "id_municipio": F.col("id_municipio").cast("bigint"),
@@ -187,5 +188,6 @@ def header_drift(archives: DataFrame) -> DataFrame:
             F.min("release_month").alias("first_release"),
             F.max("release_month").alias("last_release"),
         )
-        .withColumns({"column_count": F.array_size(names), "missing_required": F.array_size(lacking)})
+        .withColumn("column_count", F.array_size(names))
+        .withColumn("missing_required", F.array_size(lacking))
     )

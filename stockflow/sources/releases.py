@@ -7,7 +7,7 @@ A release lies at `{yyyy}/{yyyyMM}/{prefix}{TAG}{yyyyMM}.7z`, or in several arch
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +22,7 @@ ARCHIVE = ("path", *RELEASE)
 MISSING = "missing"
 
 
-def _lookup(keys: Sequence[str], values: Sequence[str], key: Column) -> Column:
+def _lookup(keys: Iterable[str], values: Iterable[str], key: Column) -> Column:
     return F.try_element_at(F.map_from_arrays(F.lit(list(keys)), F.lit(list(values))), key)
 
 
@@ -53,18 +53,15 @@ def release_archives(
     tags = "|".join(FEED_TAGS.values())
     pattern = rf"^([0-9]{{4}})/(\1[0-9]{{2}})/{re.escape(prefix)}({tags})\2(_[0-9]+)?\.7z\z"
     path = F.col("path")
+    month, tag = (F.regexp_extract(path, pattern, group) for group in (2, 3))
     return (
         # Paths sort by month, so this range lets Parquet skip the other months' bytes.
         server_files.where(
             (path > f"{months.first // 100}/{months.first}/")
             & (path < f"{months.last // 100}/{months.last + 1}/")
         )
-        .withColumns(
-            {
-                "feed": _lookup(FEED_TAGS.values(), FEED_TAGS, F.regexp_extract(path, pattern, 3)),
-                "release_month": F.nullif(F.regexp_extract(path, pattern, 2), F.lit("")).cast("int"),
-            }
-        )
+        .withColumn("feed", _lookup(FEED_TAGS.values(), FEED_TAGS, tag))
+        .withColumn("release_month", F.nullif(month, F.lit("")).cast("int"))
         .where(is_month("release_month", months))
     )
 

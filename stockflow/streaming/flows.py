@@ -19,7 +19,7 @@ from stockflow.workspace import materialize
 
 
 class NetFlowStream(StreamJob):
-    """Each municipality's monthly hires and separations, over all releases.
+    """Each municipality's monthly hires and separations, over all states and releases.
 
     Spark's state holds one row per month and municipality, however many movements have passed. A
     batch brings the new totals of the rows that changed, so storing it twice does no harm.
@@ -31,10 +31,13 @@ class NetFlowStream(StreamJob):
         "last_release int"
     )
 
-    def __init__(self, spark: SparkSession, folder: str, excluded_education: tuple[int, ...]) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, excluded_education: tuple[int, ...]
+    ) -> None:
         super().__init__(folder)
         self.excluded_education = excluded_education
-        self.table = VersionedTable(spark, files.join(folder, "flows"), self.SCHEMA, year_of("ano_mes"))
+        location = files.join(folder, "flows")
+        self.table = VersionedTable(spark, location, self.SCHEMA, year_of("ano_mes"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         usable = is_month("ano_mes") & has_counted_education(self.excluded_education)
@@ -74,8 +77,9 @@ class PanelStream(StreamJob):
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         if not has_merged(self.table, batch_id):
-            entries = panel.flow_entries(batch, self.run).groupBy(*CELL, "ano_mes").agg(*sums(*FLOWS))
-            self.table.merge(materialize(entries, "entries"), self._roll_again, batch=batch_id)
+            entries = panel.flow_entries(batch, self.run)
+            monthly = materialize(entries.groupBy(*CELL, "ano_mes").agg(*sums(*FLOWS)), "entries")
+            self.table.merge(monthly, self._roll_again, batch=batch_id)
 
     def _roll_again(self, stored: DataFrame, entries: DataFrame) -> DataFrame:
         # Every cell has an opening row, which keeps it in the panel; idle months carry nothing.

@@ -11,8 +11,8 @@ from tests.tables import link, movement, posted
 MONTHS = list(MonthRange(202110, 202412))
 WAGES = (
     "1500,00", "1.500,00", "2000,50", "950,25", "1412,5", "1412", "1412.50", ",50", "0,005", "0,00",
-    "-10,00", "-0,005", "+5,00", " 12,00", "12,00\n", "1.23,00", "12,", "", "-", ",", "N/D", "١٢,٠٠",
-    "1e3", "999999999999,99", "999999999999,995", "1000000000000", "9" * 30 + ",99",
+    "-10,00", "-0,005", "+5,00", " 12,00", "12,00\n", "1.23,00", "12,", "", "-", ",", "N/D",
+    "١٢,٠٠", "1e3", "999999999999,99", "999999999999,995", "1000000000000", "9" * 30 + ",99",
     "0" * 45 + "7,00", "a combinar " * 500, None,
 )
 # For each column, its usual values and its odd ones.
@@ -144,12 +144,11 @@ def awkward_server() -> dict[str, bytes]:
 
 def awkward_tables() -> dict[str, list[dict]]:
     rng = random.Random(11)
+    label, industry = ("nome_coluna", "chave", "valor"), ("subclasse", "secao", "descricao_secao")
     return {
         "movements": awkward_movements(),
         "census_links": [link(**_draw(rng, LINK_VALUES)) for _ in range(3000)],
         "release_archives": posted(awkward_server()),
-        "code_dictionary": [dict(zip(("nome_coluna", "chave", "valor"), row)) for row in DICTIONARY],
-        "industry_directory": [
-            dict(zip(("subclasse", "secao", "descricao_secao"), row)) for row in DIRECTORY
-        ],
+        "code_dictionary": [dict(zip(label, row)) for row in DICTIONARY],
+        "industry_directory": [dict(zip(industry, row)) for row in DIRECTORY],
     }

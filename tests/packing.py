@@ -53,7 +53,9 @@ def pack(members: Mapping[str, bytes], pack_header: bool = False) -> bytes:
     return with_header(packed, header)
 
 
-def pack_lines(*lines: str, header: str = HEADER, end: str = "\n", encoding: str = "utf-8") -> bytes:
+def pack_lines(
+    *lines: str, header: str = HEADER, end: str = "\n", encoding: str = "utf-8"
+) -> bytes:
     """An archive whose one member is a text file."""
     return pack({"data.txt": end.join([header, *lines]).encode(encoding)})
 

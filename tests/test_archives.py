@@ -103,7 +103,8 @@ def test_unpack_archives(spark, data_dir, found):
             expected[archive.path, "bad_archive", None, None, None, None] += 1
         else:
             name, count, data = archive.member
-            expected[archive.path, "ok", name, count, len(data), hashlib.sha256(data).hexdigest()] += 1
+            digest = hashlib.sha256(data).hexdigest()
+            expected[archive.path, "ok", name, count, len(data), digest] += 1
     assert bag(queries.unpack_archives(spark, data_dir)) == expected
 
 
@@ -113,7 +114,8 @@ def test_staging_holds_exactly_the_sound_members_after_a_rerun(spark, data_dir,
     for _ in range(2):
         log = archives.unpack_archives(source, str(staging))
     staged = {path: path.read_bytes() for path in tmp_path.rglob("*") if path.is_file()}
-    assert staged == {(staging / a.path).with_suffix(".txt"): a.member[2] for a in found if a.member}
+    sound = (archive for archive in found if archive.member)
+    assert staged == {(staging / one.path).with_suffix(".txt"): one.member[2] for one in sound}
     assert all(files.size(row.staged) == row.bytes for row in log.where("status = 'ok'").collect())
 
 
@@ -139,7 +141,8 @@ def test_read_movement_files(spark, data_dir, found):
 def test_header_drift(spark, data_dir, found):
     months = defaultdict(list)
     for archive in filter(lambda archive: archive.member, found):
-        months[archive.feed, archive.header and archive.header.replace('"', "")].append(archive.month)
+        header = archive.header and archive.header.replace('"', "")
+        months[archive.feed, header].append(archive.month)
     expected = Counter()
     for (feed, header), seen in months.items():
         names = (header or "").split(";")

@@ -32,7 +32,11 @@ def test_month_range_lists_both_ends():
 
 @pytest.mark.parametrize(
     ("first", "last", "message"),
-    [(202203, 202202, "follows last month"), (202213, 202301, "not a month"), (2022, 202301, "not a")],
+    [
+        (202203, 202202, "follows last month"),
+        (202213, 202301, "not a month"),
+        (2022, 202301, "not a month"),
+    ],
 )
 def test_bad_month_ranges_are_rejected(first, last, message):
     with pytest.raises(ValueError, match=message):

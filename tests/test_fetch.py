@@ -5,9 +5,11 @@ from __future__ import annotations
 import ftplib
 import hashlib
 import io
+import sys
 from pathlib import Path
 
 import pytest
+from pyspark import cloudpickle
 
 from stockflow import files
 from stockflow.config import MonthRange
@@ -49,6 +51,8 @@ class FakeFtp:
         self.binary = command == "TYPE I"
 
     def nlst(self, folder):
+        if folder.endswith("202112"):
+            raise ftplib.error_temp("421 too many users")
         if names := [path for path in self.files if path.startswith(f"{folder}/")]:
             return names
         raise ftplib.error_perm("550 no such folder")
@@ -79,7 +83,8 @@ def test_fetch_from_a_folder_resumes_and_notices_republished_files(spark, tmp_pa
     first = run()
     assert contents(landing) == WANTED
     assert {row for row in first if row[1] == "fetched"} == {
-        (path, "fetched", len(data), hashlib.sha256(data).hexdigest()) for path, data in WANTED.items()
+        (path, "fetched", len(data), hashlib.sha256(data).hexdigest())
+        for path, data in WANTED.items()
     }
     assert first["2022/202202/XEXC202202.7z", "missing", None, None] == 1
     assert first.total() == 2 + 5
@@ -105,6 +110,22 @@ def test_ftp_server_lists_and_reads_in_binary_mode():
         list(server.read("2022/202202/XMOV202202.7z"))
 
 
+@pytest.fixture
+def stand_in_reaches_tasks():
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    yield
+    cloudpickle.unregister_pickle_by_value(sys.modules[__name__])
+
+
+@pytest.mark.usefixtures("stand_in_reaches_tasks")
+def test_tasks_copy_from_ftp_and_go_on_when_a_folder_cannot_be_listed(spark, tmp_path):
+    server = FtpServer("ftp://files.example.invalid/labour%20data", client=FakeFtp)
+    log = fetch.copy_from_server(spark, server, str(tmp_path), MonthRange(202112, 202202), "X")
+    statuses = bag(log.select("release_month", "status"))
+    assert statuses == {(202112, "unreachable"): 3, (202201, "fetched"): 2}
+    assert contents(tmp_path) == WANTED
+
+
 def test_a_refused_login_is_not_taken_for_an_empty_folder():
     # The account is made up for the test.
     server = FtpServer("ftp://someone:secret@files.example.invalid/", client=FakeFtp)

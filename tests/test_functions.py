@@ -82,7 +82,7 @@ def test_row_hash_tells_where_the_null_is(spark):
 
 
 def test_releases_are_selected_by_label(spark):
-    rows = [movement(feed=feed, release_month=m) for feed in ("mov", "exc") for m in (202201, 202202)]
+    rows = [movement(feed=feed, ano_mes=m) for feed in ("mov", "exc") for m in (202201, 202202)]
     labels = {"mov-202201", "exc-202202"}
     chosen = frame(spark, "movements", rows).where(is_release(labels)).select(release_label())
     assert {row[0] for row in chosen.collect()} == labels

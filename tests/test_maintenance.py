@@ -47,6 +47,13 @@ class TestVersionedTable:
         table.replace(self.rows(spark), {"1"})
         assert table.read().collect() == [(2, 1, "c")]
 
+    def test_only_folders_without_a_live_partition_are_superseded(self, spark, table):
+        table.replace(self.rows(spark, (1, 1, "x")), {"1"})
+        assert table.superseded() == []
+        table.replace(self.rows(spark, (2, 1, "y")), {"2"})
+        (folder,) = table.superseded()
+        assert {row.v for row in spark.read.parquet(folder).collect()} == {"a", "b", "c"}
+
     def test_rows_outside_the_named_partitions_are_refused(self, spark, table):
         with pytest.raises(ValueError, match="outside"):
             table.replace(self.rows(spark, (2, 2, "x")), {"1"}, step=2)
@@ -104,7 +111,8 @@ def test_flow_table_repairs_commute_and_can_be_repeated(spark, tmp_path):
 
     expected = {(202201, 330010, 7, 1, 1, 4, 0, 0): 1, (202201, 330010, 7, None, 1, 1, 0, 0): 1}
     assert bag(one.flows.read()) == bag(other.flows.read()) == expected
-    assert one.releases() == {"mov-202201": "held", "exc-202203": "held", "fora-202302": "withdrawn"}
+    held = {"mov-202201": "held", "exc-202203": "held"}
+    assert one.releases() == held | {"fora-202302": "withdrawn"}
 
     version = one.flows.latest()
     assert merge(one, JANUARY + LATE + CANCELLED) == set()

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from stockflow.config import NATIONAL_RUN, MonthRange
 from stockflow.definitions import definition, standalone
+from stockflow.functions.columns import sums
 from stockflow.models import forecasts, places, queries, seasonal, wages, workers
 from stockflow.models.decomposition import decompose
 from stockflow.schema import CELL, DEMOGRAPHICS
@@ -62,7 +64,8 @@ FROM waged_movements WHERE feed = 'mov' AND saldo_movimentacao = 1 AND release_m
             for rows in (movements, altered_in_2024(movements, "salario", "9000,00"))
         )
         assert_same_table(altered, original)
-        assert set(bag(wages.predict_hiring_wages(movements, 201912).select("predicted"))) == {(None,)}
+        untrained = wages.predict_hiring_wages(movements, 201912)
+        assert set(bag(untrained.select("predicted"))) == {(None,)}
 
 
 class TestRace:
@@ -126,7 +129,8 @@ class TestSeparationRisk:
         flag = F.expr("if(ano = 2022 AND vinculo_ativo_3112 = '1', '0', vinculo_ativo_3112)")
 
         def risks(links):
-            return workers.predict_separation_risk(links, tables.industry_directory, 2021).drop("ended")
+            scored = workers.predict_separation_risk(links, tables.industry_directory, 2021)
+            return scored.drop("ended")
 
         altered = tables.census_links.withColumn("vinculo_ativo_3112", flag)
         assert_same_table(risks(altered).toArrow(), risks(tables.census_links).toArrow())
@@ -214,7 +218,7 @@ WHERE ano = 2021 AND vinculo_ativo_3112 = '1' AND id_municipio IS NOT NULL AND s
                 labels = distances(labels).argmin(axis=1)
             return distances(labels).min(axis=1).sum()
 
-        rows = queries.municipality_clusters(spark, large_dir).toPandas().sort_values("id_municipio")
+        rows = queries.municipality_clusters(spark, large_dir).sort("id_municipio").toPandas()
         assert dict(zip(rows.id_municipio, rows.links)) == counts.sum(axis=1).to_dict()
         names, labels = np.unique(rows.cluster, return_inverse=True)
         assert len(names) == 6 and list(rows.groupby("cluster").id_municipio.min()) == list(names)
@@ -243,7 +247,7 @@ def test_wage_premiums_match_dense_least_squares(spark, awkward_dir):
     of_place, of_job = (pd.get_dummies(hires[name], dtype=float) for name in hires.columns[:2])
     effects = np.linalg.lstsq(np.hstack([of_place, of_job - of_job.mean()]), hires.y)[0]
     plain = hires.groupby("id_municipio").y.agg(["size", "mean"])
-    rows = queries.municipal_wage_premiums(spark, awkward_dir).toPandas().sort_values("id_municipio")
+    rows = queries.municipal_wage_premiums(spark, awkward_dir).sort("id_municipio").toPandas()
     assert dict(zip(rows.id_municipio, rows.hires)) == plain["size"].to_dict()
     np.testing.assert_allclose(rows.mean_log_wage, plain["mean"], atol=1e-9)
     np.testing.assert_allclose(rows.adjusted_log_wage, effects[: len(rows)], atol=1e-7)
@@ -295,6 +299,16 @@ class TestModelBasedAdjustment:
         counts = np.random.default_rng(2).poisson(means, (20, 34)).astype(float)
         assert {name.split()[0] for name in decompose(counts, self.EXTRA_DAYS)[0]} == {"log"}
 
+    def test_thin_series_add_up_to_a_total_without_season(self, spark):
+        means = 0.5 * (1 + 0.4 * np.sin(2 * np.pi * self.MONTHS / 12))
+        counts = np.random.default_rng(3).poisson(means, (3000, 34)).ravel()
+        ano, mes = np.divmod(np.tile(list(NATIONAL_RUN.months), 3000), 100)
+        panel = dict(k=np.arange(3000).repeat(34), ano=ano, mes=mes, admitido=counts, demitido=0)
+        rows = spark.createDataFrame(pa.table(pd.DataFrame(panel)))
+        result = seasonal.adjust_flows(rows, NATIONAL_RUN, ["k"])
+        totals = result.groupBy("ano", "mes").agg(*sums("observed", "adjusted")).toPandas()
+        assert totals["adjusted"].std() <= 0.15 * totals["observed"].std()
+
     def test_covers_every_series_with_parts_that_add_up(self, spark, data_dir):
         result = queries.model_based_seasonal_adjustment(spark, data_dir).toArrow()
         sql = f"""

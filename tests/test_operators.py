@@ -36,7 +36,8 @@ def test_null_keys_match_in_a_null_safe_join(spark):
 
 
 def test_fill_months_fills_before_between_and_after(spark):
-    sparse = spark.createDataFrame([(None, 202212, 5), (None, 202302, 7)], "k int, ano_mes int, n int")
+    rows = [(None, 202212, 5), (None, 202302, 7)]
+    sparse = spark.createDataFrame(rows, "k int, ano_mes int, n int")
     filled = fill_months(sparse, ["k"], MonthRange(202211, 202303))
     expected = zip([None] * 5, (202211, 202212, 202301, 202302, 202303), (0, 5, 0, 7, 0))
     assert bag(filled) == Counter(expected)
@@ -75,7 +76,8 @@ def test_percentiles_and_gini_match_their_definitions(spark, band_width):
     rows = table(spark, [(*key, count) for key, count in histogram.items()], "g v n")
     band = band_width and F.floor(F.col("v") / band_width)
     ranked = with_cumulative_weight(rows, ["g"], ["v"], "n", band)
-    result = ranked.groupBy("g").agg(percentile("v", 10), percentile("v", 90), gini("v", "n")).collect()
+    measures = percentile("v", 10), percentile("v", 90), gini("v", "n")
+    result = ranked.groupBy("g").agg(*measures).collect()
     assert len(result) == len(values)
     for group, low, high, coefficient in result:
         own = sorted(values[group])
@@ -100,7 +102,8 @@ def test_raking_matches_a_plain_loop(spark, in_memory_cells):
     result = rake_to_non_negative(
         table(spark, cells, "s a b n"), "n", "raked", ["s"], [["a"], ["b"]], 3, in_memory_cells
     )
-    assert {row[:4]: row.raked for row in result.collect()} == pytest.approx(dict(zip(cells, raked)))
+    found = {row[:4]: row.raked for row in result.collect()}
+    assert found == pytest.approx(dict(zip(cells, raked)))
 
 
 @pytest.mark.parametrize("broadcast_rows", [joins.BROADCAST_ROWS, 0], ids=["broadcast", "shuffle"])
@@ -126,7 +129,8 @@ def test_two_effects_match_dense_least_squares_in_each_connected_set(
 
 def test_regression_recovers_additive_effects_and_copes_with_unseen_levels(spark):
     effects = {"x": 1.0, "y": -3.0, None: 2.0}
-    rows = [(a, b, t, 5 + effects[a] + b + t / 2) for a, b, t in product(effects, (-1, 1), range(4))]
+    traits = product(effects, (-1, 1), range(4))
+    rows = [(a, b, t, 5 + effects[a] + b + t / 2) for a, b, t in traits]
     training = table(spark, rows, "a b t y")
     model = CategoryRegression.fit(training, F.col("y"), ["a", "b"], [F.col("t")])
     later = table(spark, [(None, 1, 10, 13.0), ("new", None, 0, 5.0)], "a b t y")

@@ -149,7 +149,9 @@ def test_closing_stock_is_the_census_plus_all_net_flows(spark, links, rows):
 @few_examples
 @given(rows=st.lists(filings, min_size=10, max_size=40))
 def test_neither_the_release_nor_summing_it_first_matters(spark, links, rows):
-    moved = [row | {"release_month": 202204, "feed": row["feed"].replace("mov", "fora")} for row in rows]
+    moved = [
+        row | {"release_month": 202204, "feed": row["feed"].replace("mov", "fora")} for row in rows
+    ]
     totals = flows.release_totals(frame(spark, "movements", moved).repartition(3))
     original = panel.stock_panel(frame(spark, "movements", rows), links, RUN)
     assert bag(panel.stock_panel(totals, links, RUN)) == bag(original)

@@ -107,7 +107,7 @@ def test_workbooks_hold_every_row_once_even_after_a_rerun(panel, tmp_path):
 @pytest.mark.parametrize(("count", "lengths"), [(6, [4, 4]), (7, [4, 4, 2])])
 def test_full_sheets_continue_under_the_same_header(spark, tmp_path, count, lengths):
     rows = spark.range(count).withColumn("group", F.lit(1))
-    written = write_workbooks(rows, str(tmp_path), "book", "group", ["id"], F.col("id"), sheet_rows=4)
+    written = write_workbooks(rows, str(tmp_path), "book", "group", ["id"], rows.id, sheet_rows=4)
     sheets = read_workbook(written.first().path)
     assert list(map(len, sheets)) == lengths
     assert {sheet[0] for sheet in sheets} == {("id", "group")}

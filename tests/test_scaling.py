@@ -30,8 +30,8 @@ def operators(plan: str) -> list[str]:
 def test_panel_scans_little_shuffles_twice_and_sorts_once(spark, small_dir, capsys):
     plan = plan_of(QUERIES["stock_panel"](spark, small_dir), capsys)
     assert [operators(plan).count(name) for name in ("Scan", "Exchange", "Sort")] == [2, 2, 1]
-    for pushed in ("EqualTo(sigla_uf,33)", "GreaterThanOrEqual(release_month,202201)", "EqualTo(ano,2021)"):
-        assert pushed in plan
+    assert "EqualTo(sigla_uf,33)" in plan and "EqualTo(ano,2021)" in plan
+    assert "GreaterThanOrEqual(release_month,202201)" in plan
     assert "salario" not in plan
 
 
@@ -65,7 +65,8 @@ def cluster_session(checkpoint_dir: str | None) -> Mock:
 
 
 def test_working_folders_lie_in_the_shared_folder_and_a_cluster_must_name_one():
-    assert workspace.new_folder(cluster_session("hdfs://shared/x"), "a").startswith("hdfs://shared/x/")
+    folder = workspace.new_folder(cluster_session("hdfs://shared/x"), "a")
+    assert folder.startswith("hdfs://shared/x/")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.new_folder(cluster_session(None), "a")
 

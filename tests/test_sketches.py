@@ -66,8 +66,8 @@ def test_hiring_breadth_is_close_to_the_distinct_counts(spark, data_dir):
 def test_repeated_rows_change_no_breadth_estimate(spark, crowded_dir):
     movements = Tables(spark, crowded_dir).movements
     doubled = movements.union(movements.where("idade < 30")).repartition(5)
-    once, twice = (sketches.approx_hiring_breadth(rows).drop("hires") for rows in (movements, doubled))
-    assert bag(once) == bag(twice)
+    once, twice = map(sketches.approx_hiring_breadth, (movements, doubled))
+    assert bag(once.drop("hires")) == bag(twice.drop("hires"))
 
 
 def test_top_niches_miss_no_large_pair_and_report_no_small_one(spark, data_dir):
@@ -87,7 +87,8 @@ def test_top_niches_miss_no_large_pair_and_report_no_small_one(spark, data_dir):
 
 @pytest.mark.parametrize("data_dir", ["medium_dir", "awkward_dir"], indirect=True)
 def test_census_sample_represents_every_stratum(spark, data_dir):
-    links, sample = Tables(spark, data_dir).census_links, queries.census_stratified_sample(spark, data_dir)
+    links = Tables(spark, data_dir).census_links
+    sample = queries.census_stratified_sample(spark, data_dir)
     assert sample.drop("weight").exceptAll(links).isEmpty()
     drawn = sample.groupBy("ano", "id_municipio").agg(F.count("*"), F.round(F.sum("weight"), 6))
     wanted = links.groupBy("ano", "id_municipio").agg(F.ceil(F.count("*") / 100), F.count("*"))
