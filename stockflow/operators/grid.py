@@ -11,9 +11,9 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
+from pyspark.sql.types import ArrayType, StructField
 
 from stockflow.functions.columns import quotient
 from stockflow.operators.joins import join_null_safe
@@ -30,47 +30,54 @@ def _index(key: str) -> str:
     return f"_index_{key}"
 
 
-class InlineAxis:
-    """The few distinct values of one key, numbered by their place in an array; null comes last."""
+def _flag(key: str) -> str:
+    return f"_has_{key}"
 
-    def __init__(self, key: str, values: Sequence, data_type: DataType) -> None:
-        known = sorted(value for value in values if value is not None)
-        self.key, self.size = key, len(values)
-        self.array = F.lit(known).cast(ArrayType(data_type))
-        self.null_index = len(known) if len(known) < len(values) else None
 
-    def with_index(self, rows: DataFrame) -> DataFrame:
-        """Add the number of each row's value; null if the axis lacks it."""
-        place = F.array_position(self.array, F.col(self.key)) - 1
-        index = F.when(F.isnull(self.key), self.null_index).when(place >= 0, place)
-        return rows.withColumn(_index(self.key), index)
+class Axis:
+    """The distinct values of one key, null included, as a table that numbers them from 0."""
+
+    def __init__(self, key: str, table: DataFrame, size: int) -> None:
+        self.key, self.table, self.size = key, table.toDF(_index(key), key), size
+
+    def with_index(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """Add the number of each row's value."""
+        return join_null_safe(rows, self.table, [self.key], how)
+
+    def with_flag(self, rows: DataFrame) -> DataFrame:
+        """Add whether the axis has each row's value."""
+        indexed = self.with_index(rows, "left")
+        return indexed.withColumn(_flag(self.key), F.isnotnull(_index(self.key)))
 
     def with_value(self, rows: DataFrame) -> DataFrame:
         """Add the value that each row's number stands for."""
-        return rows.withColumn(self.key, F.get(self.array, F.col(_index(self.key)).cast("int")))
+        return rows.join(self.table, _index(self.key), "left")
 
 
-class TableAxis:
-    """The distinct values of one key, however many, as a table. Works like `InlineAxis`."""
+class InlineAxis(Axis):
+    """An axis with so few values that they can be written into the plan, which saves joins."""
 
-    def __init__(self, key: str, numbered: DataFrame, size: int) -> None:
-        self.key, self.size = key, size
-        self.table = numbered.where(F.col("_axis") == key).select(
-            key, (F.col("_number") - 1).cast("bigint").alias(_index(key))
-        )
+    def __init__(self, spark: SparkSession, field: StructField, values: Sequence) -> None:
+        known = sorted(value for value in values if value is not None)
+        has_null = len(known) < len(values)
+        key = F.col(field.name)
+        self.has_value = F.when(key.isNull(), has_null).otherwise(key.isin(known))
+        self.array = F.lit(known + [None] * has_null).cast(ArrayType(field.dataType))
+        table = spark.range(1, numPartitions=1).select(F.posexplode(self.array))
+        super().__init__(field.name, F.broadcast(table), len(values))
 
-    def with_index(self, rows: DataFrame) -> DataFrame:
-        return join_null_safe(rows, self.table, [self.key], "left")
+    def with_flag(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(_flag(self.key), self.has_value)
 
     def with_value(self, rows: DataFrame) -> DataFrame:
-        return rows.join(self.table, _index(self.key), "left")
+        return rows.withColumn(self.key, F.get(self.array, F.expr(f"int({_index(self.key)})")))
 
 
 @dataclass(frozen=True)
 class Grid:
     """All combinations of some axes."""
 
-    axes: Mapping[str, InlineAxis | TableAxis]
+    axes: Mapping[str, Axis]
 
     @classmethod
     def observed_in(
@@ -81,12 +88,14 @@ class Grid:
         values = rows.groupingSets([[key] for key in keys], *keys).agg(owner.alias("_axis"))
         found = values.take(inline_values + 1)
         if len(found) <= inline_values:
+            spark, fields = rows.sparkSession, rows.schema
             own = {key: [row[key] for row in found if row["_axis"] == key] for key in keys}
-            return cls({key: InlineAxis(key, own[key], rows.schema[key].dataType) for key in keys})
-        number = F.row_number().over(Window.partitionBy("_axis").orderBy(*keys))
+            return cls({key: InlineAxis(spark, fields[key], own[key]) for key in keys})
+        number = F.row_number().over(Window.partitionBy("_axis").orderBy(*keys)) - 1
         numbered = materialize(values.withColumn("_number", number), "grid-axes")
         sizes = dict(numbered.groupBy("_axis").count().collect())
-        return cls({key: TableAxis(key, numbered, sizes[key]) for key in keys})
+        tables = {key: numbered.where(F.col("_axis") == key).select("_number", key) for key in keys}
+        return cls({key: Axis(key, tables[key], sizes[key]) for key in keys})
 
     @property
     def size(self) -> int:
@@ -99,12 +108,12 @@ class Grid:
 
     def with_stray_key(self, rows: DataFrame, name: str) -> DataFrame:
         """Add a column that names the first key whose value is off the grid; null if none is."""
-        stray = F.coalesce(*(F.when(F.isnull(_index(key)), key) for key in self.axes))
-        return self._indexed(rows).select(*rows.columns, stray.alias(name))
+        stray = F.coalesce(*(F.when(~F.col(_flag(key)), key) for key in self.axes))
+        return self._flagged(rows).select(*rows.columns, stray.alias(name))
 
     def restrict(self, rows: DataFrame) -> DataFrame:
         """Keep the rows that lie on the grid."""
-        return self._located(rows).select(*rows.columns)
+        return self._flagged(rows).where(" AND ".join(map(_flag, self.axes))).select(*rows.columns)
 
     def absent_from(self, rows: DataFrame) -> DataFrame:
         """Return the key columns of each combination that none of the rows has."""
@@ -115,9 +124,10 @@ class Grid:
         strides, stride = {}, 1
         for key, axis in self.axes.items():
             strides[key], stride = stride, stride * axis.size
+            rows = axis.with_index(rows)
 
-        position = F.expr(" + ".join(f"{_index(key)} * {strides[key]}" for key in self.axes))
-        absent = self._unmarked_positions(self._located(rows), position).selectExpr(
+        position = F.expr(" + ".join(f"{_index(key)} * {strides[key]}L" for key in self.axes))
+        absent = self._unmarked_positions(rows, position).selectExpr(
             *(
                 f"position DIV {strides[key]} % {axis.size} AS {_index(key)}"
                 for key, axis in self.axes.items()
@@ -127,14 +137,11 @@ class Grid:
             absent = axis.with_value(absent)
         return absent.select(*self.axes)
 
-    def _indexed(self, rows: DataFrame) -> DataFrame:
+    def _flagged(self, rows: DataFrame) -> DataFrame:
         for axis in self.axes.values():
-            rows = axis.with_index(rows)
+            rows = axis.with_flag(rows)
         return rows
 
-    def _located(self, rows: DataFrame) -> DataFrame:
-        return self._indexed(rows).dropna(subset=[_index(key) for key in self.axes])
-
     def _unmarked_positions(self, rows: DataFrame, position: Column) -> DataFrame:
         spark = rows.sparkSession
         tasks = max(spark.sparkContext.defaultParallelism, self.size // _POSITIONS_PER_TASK)
