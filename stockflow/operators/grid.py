@@ -58,11 +58,11 @@ class InlineAxis(Axis):
     """An axis with so few values that they can be written into the plan, which saves joins."""
 
     def __init__(self, spark: SparkSession, field: StructField, values: Sequence) -> None:
-        known = sorted(value for value in values if value is not None)
+        known = [F.lit(value) for value in sorted(set(values) - {None})]
         has_null = len(known) < len(values)
         key = F.col(field.name)
         self.has_value = F.when(key.isNull(), has_null).otherwise(key.isin(known))
-        self.array = F.lit(known + [None] * has_null).cast(ArrayType(field.dataType))
+        self.array = F.array(known + [F.lit(None)] * has_null).cast(ArrayType(field.dataType))
         table = spark.range(1, numPartitions=1).select(F.posexplode(self.array))
         super().__init__(field.name, F.broadcast(table), len(values))
 

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.functions.columns import ColumnOrName
+from stockflow.operators.joins import broadcast_if_small
 from stockflow.workspace import materialize
 
 _EVERY_ROW = 0
@@ -67,18 +68,19 @@ class CategoryRegression:
             .agg(F.count("*").alias("rows"), F.avg("_target").alias("mean")),
             "level-means",
         )
-        overall = levels.where(F.col("level") == _EVERY_ROW).first()
-        if overall is None:
+        overall = F.max(F.when(F.col("level") == _EVERY_ROW, F.col("mean")))
+        level_count, mean = levels.agg(F.count("*"), overall).first()
+        if level_count == 0:
             return cls(categories, numbers)
-        trust = F.col("rows") / (F.col("rows") + prior_rows)
-        scores = levels.select("level", (F.col("mean") - overall["mean"]) * trust)
+        score = (F.col("mean") - mean) * F.col("rows") / (F.col("rows") + prior_rows)
+        scores = broadcast_if_small(levels.select("level", score), level_count)
 
         scored, features = _with_scores(rows, categories, scores)
-        terms = [*features, *numbers, F.col("_target") - overall["mean"]]
+        terms = [*features, *numbers, F.col("_target") - mean]
         means, covariance = _moments(scored, terms)
         ridge = _RIDGE * np.eye(len(terms) - 1)
         slopes = np.linalg.solve(covariance[:-1, :-1] + ridge, covariance[:-1, -1])
-        intercept = overall["mean"] - float(slopes @ means[:-1])
+        intercept = mean - float(slopes @ means[:-1])
         return cls(categories, numbers, scores, intercept, slopes.tolist())
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:

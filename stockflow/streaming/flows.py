@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from stockflow import files
 from stockflow.config import Run
@@ -25,6 +26,7 @@ class NetFlowStream(StreamJob):
     batch brings the new totals of the rows that changed, so storing it twice does no harm.
     """
 
+    STATE_PARTITIONS = 8
     KEY = ("ano_mes", "id_municipio")
     SCHEMA = (
         "ano_mes int, id_municipio bigint, admitido bigint, demitido bigint, saldo bigint, "
@@ -47,6 +49,17 @@ class NetFlowStream(StreamJob):
             .agg(*sums(*FLOWS), F.max("release_month").alias("last_release"))
         )
 
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        # A query copies the session's settings as it starts and keeps one state store per shuffle
+        # partition for good. This small state should not get the thousands that a cluster uses.
+        settings, name = stream.sparkSession.conf, "spark.sql.shuffle.partitions"
+        usual = settings.get(name)
+        settings.set(name, self.STATE_PARTITIONS)
+        try:
+            return super().start(stream, every)
+        finally:
+            settings.set(name, usual)
+
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         self.table.upsert(materialize(batch, "changed-flows"), self.KEY, batch=batch_id)
 
