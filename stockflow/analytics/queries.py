@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stockflow.analytics import employment, industries, seasonality, sketches, wages
 from stockflow.config import NATIONAL_RUN, Run
 from stockflow.operators.sampling import stratified_sample
+from stockflow.plans.flows import in_state
 from stockflow.sources.tables import Tables
 
 
@@ -123,7 +124,8 @@ def wage_inequality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fixed_mix_wage_index(spark: SparkSession, data_dir: str, run: Run = NATIONAL_RUN) -> DataFrame:
     """A monthly index of each state's hiring wages that changes in who is hired do not move."""
-    return wages.fixed_mix_wage_index(Tables(spark, data_dir).movements, run.months)
+    movements = in_state(Tables(spark, data_dir).movements, run)
+    return wages.fixed_mix_wage_index(movements, run.months)
 
 
 def approx_wage_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,13 +12,15 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from stockflow.catalog import named_queries
-from stockflow.config import STATE_CODES, Run
+from stockflow.config import STATE_CODES, MonthRange, Run
 from stockflow.maintenance.backfill import FlowTable
 from stockflow.maintenance.refresh import PanelStore
+from stockflow.plans.flows import in_state
 from stockflow.plans.report import Mode, export_workbooks, report_name, stock_report
 from stockflow.schema import FEEDS
 from stockflow.session import build_session
-from stockflow.sinks.datasets import FORMAT_OPTIONS, write_dataset
+from stockflow.sinks.datasets import FORMAT_OPTIONS, write_dataset, write_releases
+from stockflow.sources.records import ingest
 from stockflow.sources.tables import Tables, read_table
 from stockflow.streaming.archives import ArchiveStream
 from stockflow.streaming.cancellations import CancellationStream
@@ -48,6 +50,17 @@ def _report(spark: SparkSession, options: Namespace) -> None:
         print(f"wrote {export_workbooks(rows, options.output, run).count()} workbooks")
 
 
+def _ingest(spark: SparkSession, options: Namespace) -> None:
+    """Load the archives of some months into a table of records, split by release."""
+    run = _run(options)
+    months = MonthRange(options.first or run.months.first, options.last or run.months.last)
+    folder = options.output
+    load = ingest(spark, options.source, folder, months, options.prefix, options.connections)
+    write_releases(in_state(load.records, run), folder, "records", options.format)
+    for status, archives in sorted(load.log.groupBy("status").count().collect()):
+        print(f"{status}: {archives}")
+
+
 def _refresh(spark: SparkSession, options: Namespace) -> None:
     """Bring a stored panel up to date with new or republished releases."""
     store = PanelStore(spark, options.store, _run(options))
@@ -75,10 +88,12 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
     """Follow arriving files and keep a stored result current."""
     tables, run, source = Tables(spark, options.tables), _run(options), "movements"
     match options.job:
+        case "archives" | "cancellations" if options.state:
+            raise SystemExit(f"the {options.job} stream takes no state")
         case "archives":
             job, source = ArchiveStream(spark, options.store, options.prefix), "release_archives"
         case "flows":
-            job = NetFlowStream(spark, options.store, run.excluded_education)
+            job = NetFlowStream(spark, options.store, run)
         case "panel":
             job = PanelStream(tables.census_links, options.store, run)
         case _:
@@ -92,11 +107,12 @@ def _query(spark: SparkSession, options: Namespace) -> None:
     """Run a named query, and show or write its result."""
     query = named_queries()[options.name]
     given = {name: value for name in ("run_date", "state") if (value := getattr(options, name))}
-    usual = inspect.signature(query).parameters.get("run")
-    if given and usual is None:
-        raise SystemExit(f"{options.name} covers all rows; it takes no run date or state")
-    arguments = {"run": replace(usual.default, **given)} if given else {}
-    result = query(spark, options.tables, **arguments)
+    parameters = inspect.signature(query).parameters
+    if "run" in parameters:
+        given = {"run": replace(parameters["run"].default, **given)}
+    elif unused := [name.replace("_", " ") for name in given if name not in parameters]:
+        raise SystemExit(f"{options.name} takes no {' or '.join(unused)}")
+    result = query(spark, options.tables, **given)
     if options.output:
         write_dataset(result, options.output, options.name, file_format=options.format)
     else:
@@ -128,14 +144,22 @@ def _parser() -> ArgumentParser:
     tables = "folder of the input tables, or catalog:<database>"
     prefix = "what precedes MOV, FOR or EXC in an archive's name"
 
-    option = command("report", _report, needs_output=True)
-    option("--source", required=True, help="ftp:// address, folder or mirror table of the archives")
+    def fetching(name: str, action: Callable) -> Callable:
+        option = command(name, action, needs_output=True)
+        option("--source", required=True, help="ftp:// address, folder or mirror table")
+        option("--prefix", default="", help=prefix)
+        option("--connections", type=int, help="most tasks that may talk to the source at once")
+        return option
+
+    option = fetching("report", _report)
     option("--census", required=True, help=table)
     option("--mode", type=Mode, choices=list(Mode), default=Mode.CORRECTED)
-    option("--prefix", default="", help=prefix)
-    option("--connections", type=int, help="most tasks that may talk to the source at once")
     option("--workbooks", action="store_true", help="also write a spreadsheet per municipality")
 
+    option = fetching("ingest", _ingest)
+    option("--first", type=int, metavar="yyyyMM", help="first release, if not the run's")
+    option("--last", type=int, metavar="yyyyMM", help="last release, if not the run's")
+
     option = command("refresh", _refresh)
     option("--store", required=True, help="folder of the stored panel")
     option("--delivery", required=True, help=f"movements of whole releases: {table}")

@@ -112,6 +112,7 @@ class Run:
 
 
 # The editions that the named queries describe unless they are given another run.
-STATE_RUN = Run(date(2024, 12, 15), "RJ")
-NATIONAL_RUN = Run(date(2024, 12, 15))
+EDITION_DATE = date(2024, 12, 15)
+STATE_RUN = Run(EDITION_DATE, "RJ")
+NATIONAL_RUN = Run(EDITION_DATE)
 NEW_YEAR_RUN = Run(date(2025, 1, 31), "RJ")

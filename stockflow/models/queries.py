@@ -8,6 +8,8 @@ from stockflow.analytics import industries
 from stockflow.analytics.queries import industry_stock_panel
 from stockflow.config import NATIONAL_RUN, MonthRange, Run, add_months
 from stockflow.models import forecasts, places, seasonal, stocks, wages, workers
+from stockflow.plans import census
+from stockflow.plans.flows import in_state
 from stockflow.sources.tables import Tables
 
 TRAINING_MONTHS = 36
@@ -17,6 +19,10 @@ def _last_december(run: Run) -> int:
     return (run.run_date.year - 1) * 100 + 12
 
 
+def _movements(spark: SparkSession, data_dir: str, run: Run) -> DataFrame:
+    return in_state(Tables(spark, data_dir).movements, run)
+
+
 def benchmarked_stock_panel(
     spark: SparkSession, data_dir: str, run: Run = NATIONAL_RUN
 ) -> DataFrame:
@@ -45,32 +51,31 @@ def municipality_clusters(spark: SparkSession, data_dir: str, run: Run = NATIONA
 
 def hiring_wage_model(spark: SparkSession, data_dir: str, run: Run = NATIONAL_RUN) -> DataFrame:
     """Predicted log wages for this year's hires, including those without a usable wage."""
-    return wages.predict_hiring_wages(Tables(spark, data_dir).movements, _last_december(run))
+    return wages.predict_hiring_wages(_movements(spark, data_dir, run), _last_december(run))
 
 
 def impute_race(spark: SparkSession, data_dir: str, run: Run = NATIONAL_RUN) -> DataFrame:
     """Race probabilities with which to share out this year's filings that declare none."""
-    return workers.impute_race(Tables(spark, data_dir).movements, _last_december(run))
+    return workers.impute_race(_movements(spark, data_dir, run), _last_december(run))
 
 
 def separation_risk_model(spark: SparkSession, data_dir: str, run: Run = NATIONAL_RUN) -> DataFrame:
     """The risk that each link of the next census ends within its year."""
     tables = Tables(spark, data_dir)
-    return workers.predict_separation_risk(
-        tables.census_links, tables.industry_directory, run.census_year
-    )
+    links = census.of_state(tables.census_links, run.state)
+    return workers.predict_separation_risk(links, tables.industry_directory, run.census_year)
 
 
 def hires_forecast(spark: SparkSession, data_dir: str, run: Run = NATIONAL_RUN) -> DataFrame:
     """Each municipality's hires for this year as forecast last December, beside the outcome."""
     last = _last_december(run)
     training = MonthRange(add_months(last, 1 - TRAINING_MONTHS), last)
-    return forecasts.forecast_hires(Tables(spark, data_dir).movements, training)
+    return forecasts.forecast_hires(_movements(spark, data_dir, run), training)
 
 
 def late_filing_nowcast(spark: SparkSession, data_dir: str, run: Run = NATIONAL_RUN) -> DataFrame:
     """The late filings expected for last year's months as of its end, beside the outcome."""
-    return forecasts.nowcast_late_filings(Tables(spark, data_dir).movements, _last_december(run))
+    return forecasts.nowcast_late_filings(_movements(spark, data_dir, run), _last_december(run))
 
 
 def model_based_seasonal_adjustment(

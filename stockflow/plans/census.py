@@ -12,10 +12,15 @@ ACTIVE = "1"
 ENDED = "0"
 
 
+def of_state(links: DataFrame, state: str | None) -> DataFrame:
+    """Keep the links of one state, or all of them for None."""
+    return links.where(F.col("sigla_uf") == state) if state else links
+
+
 def active_links(links: DataFrame, year: int, state: str | None = None) -> DataFrame:
     """Keep the links that were active on 31 December of a year, in one state or in all."""
-    links = links.where((F.col("ano") == year) & (F.col("vinculo_ativo_3112") == ACTIVE))
-    return links.where(F.col("sigla_uf") == state) if state else links
+    is_active = (F.col("ano") == year) & (F.col("vinculo_ativo_3112") == ACTIVE)
+    return of_state(links, state).where(is_active)
 
 
 def jobs(links: DataFrame, year: int, state: str | None = None) -> DataFrame:

@@ -18,10 +18,14 @@ from stockflow.schema import CELL, FLOW_KEY, HIRE, RELEASE, SEPARATION
 FLOWS = ("admitido", "demitido", "saldo")
 
 
+def in_state(filings: DataFrame, run: Run) -> DataFrame:
+    """Keep the filings of the run's state, or all of them in a national run."""
+    return filings.where(F.col("sigla_uf") == run.state_code) if run.state else filings
+
+
 def released(filings: DataFrame, run: Run) -> DataFrame:
     """Keep what the run's releases carry for its state, whatever month it belongs to."""
-    filings = filings.where(is_month("release_month", run.months))
-    return filings.where(F.col("sigla_uf") == run.state_code) if run.state else filings
+    return in_state(filings, run).where(is_month("release_month", run.months))
 
 
 def in_period(filings: DataFrame, run: Run) -> DataFrame:

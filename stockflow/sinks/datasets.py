@@ -17,7 +17,16 @@ from stockflow.schema import RELEASE
 from stockflow.workspace import qualified
 
 CLAIMS_FOLDER = ".stockflow"
-FORMAT_OPTIONS = {"parquet": {}, "csv": {"header": "true", "sep": ";", "escape": '"'}}
+FORMAT_OPTIONS = {
+    "parquet": {},
+    "csv": {
+        "header": "true",
+        "sep": ";",
+        "escape": '"',
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
+    },
+}
 
 
 def _claim(spark: SparkSession, folder: str, name: str) -> str:
@@ -35,9 +44,14 @@ def _claim(spark: SparkSession, folder: str, name: str) -> str:
     return location
 
 
-def _read_back(frame: DataFrame, location: str, file_format: str = "parquet") -> DataFrame:
-    reader = frame.sparkSession.read.schema(frame.schema).options(**FORMAT_OPTIONS[file_format])
-    return reader.load(location, file_format).select(*frame.columns)
+def _save(
+    frame: DataFrame, location: str, file_format: str, partition_by: Sequence[str], scope: str
+) -> DataFrame:
+    options = FORMAT_OPTIONS[file_format]
+    writer = frame.write.options(partitionOverwriteMode=scope, **options)
+    writer.save(location, file_format, mode="overwrite", partitionBy=list(partition_by))
+    reader = frame.sparkSession.read.schema(frame.schema).options(**options)
+    return reader.load(location, file_format).selectExpr(*(f"`{name}`" for name in frame.columns))
 
 
 def write_dataset(
@@ -49,17 +63,14 @@ def write_dataset(
 ) -> DataFrame:
     """Write `<folder>/<name>` as a whole, leaving none of its earlier partitions."""
     location = _claim(frame.sparkSession, folder, name)
-    writer = frame.write.options(partitionOverwriteMode="static", **FORMAT_OPTIONS[file_format])
-    writer.save(location, file_format, mode="overwrite", partitionBy=list(partition_by))
-    return _read_back(frame, location, file_format)
+    return _save(frame, location, file_format, partition_by, "static")
 
 
-def write_releases(frame: DataFrame, folder: str, name: str) -> DataFrame:
+def write_releases(
+    frame: DataFrame, folder: str, name: str, file_format: str = "parquet"
+) -> DataFrame:
     """Replace the frame's releases in a dataset split by release, and leave the others alone."""
-    location = _claim(frame.sparkSession, folder, name)
-    writer = frame.write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(location, mode="overwrite", partitionBy=list(RELEASE))
-    return _read_back(frame, location)
+    return _save(frame, _claim(frame.sparkSession, folder, name), file_format, RELEASE, "dynamic")
 
 
 def write_split(

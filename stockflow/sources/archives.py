@@ -12,6 +12,7 @@ import io
 from collections import deque
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
+from itertools import chain
 from typing import BinaryIO
 
 from pyspark.sql import DataFrame
@@ -86,14 +87,7 @@ def _line_blocks(chunks: Iterable[bytes]) -> Iterator[list[bytes]]:
             yield bytes(pending[:end]).replace(b"\r\n", b"\n").split(b"\n")
             del pending[:end]
             searched = 0
-    yield bytes(pending).replace(b"\r\n", b"\n").split(b"\n")
-
-
-def _decode_header(line: bytes) -> str | None:
-    try:
-        return line.removeprefix(codecs.BOM_UTF8).decode()
-    except UnicodeDecodeError:
-        return None
+    yield bytes(pending + b"\n").replace(b"\r\n", b"\n").split(b"\n")
 
 
 def _read_text(keep_text: bool, in_memory_bytes: int, origin: bytes | str) -> Iterator[dict]:
@@ -104,10 +98,11 @@ def _read_text(keep_text: bool, in_memory_bytes: int, origin: bytes | str) -> It
                 chunks = _checked_first(archive, stream, in_memory_bytes)
             else:
                 chunks = unpack(archive, stream)
-            header, count = None, 0
-            for number, block in enumerate(_line_blocks(chunks)):
-                if number == 0:
-                    header = _decode_header(block.pop(0))
+            blocks = _line_blocks(chunks)
+            first_line, *rest = next(blocks)
+            first_line = first_line.removeprefix(codecs.BOM_UTF8)
+            header, count = first_line.decode(errors="replace"), 0
+            for block in chain([rest], blocks):
                 lines = list(filter(None, block))
                 count += len(lines)
                 if keep_text and lines:
@@ -115,7 +110,8 @@ def _read_text(keep_text: bool, in_memory_bytes: int, origin: bytes | str) -> It
     except BadArchive as damage:
         yield {"status": BAD_ARCHIVE, "message": str(damage)}
     else:
-        yield {"status": OK, "header": header, "lines": count}
+        is_utf8 = header.encode() == first_line
+        yield {"status": OK, "header": header, "is_utf8": is_utf8, "lines": count}
 
 
 def read_text(
@@ -126,12 +122,14 @@ def read_text(
 ) -> DataFrame:
     """Unpack each archive's first member as text with a header line.
 
-    Every archive gives one summary row, which has a `status`: 'ok' with the `header` (null unless
-    it is UTF-8) and the number of non-empty `lines` after it, or 'bad_archive' with a `message`.
-    With `keep_text`, a sound archive also gives those lines in small blocks: rows with `header`
-    and `text` and no status. A member above `in_memory_bytes` is unpacked twice, first only to
-    check it.
+    Every archive gives one summary row, which has a `status`: 'ok' with the `header`, whether that
+    `is_utf8` and the number of non-empty `lines` after it, or 'bad_archive' with a `message`. With
+    `keep_text`, a sound archive also gives those lines in small blocks: rows with `header` and
+    `text` and no status. Bytes that are not UTF-8 become U+FFFD. A member above `in_memory_bytes`
+    is unpacked twice, first only to check it.
     """
-    outcome = "status string, message string, header string, lines bigint, text string"
+    outcome = (
+        "status string, message string, header string, is_utf8 boolean, lines bigint, text string"
+    )
     action = partial(_read_text, keep_text, in_memory_bytes)
     return expand_rows(archives, action, [_origin(archives)], carried, outcome)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from stockflow.config import NATIONAL_RUN, Run
+from stockflow.config import EDITION_DATE, Run
 from stockflow.sinks.datasets import write_releases
 from stockflow.sources import archives, fetch, records, releases
 from stockflow.sources.tables import Tables
@@ -13,16 +15,19 @@ from stockflow.workspace import new_folder
 EXAMPLE_SERVER = "ftp://files.example.invalid/labour%20data"
 
 
-def release_manifest(spark: SparkSession, data_dir: str, run: Run = NATIONAL_RUN) -> DataFrame:
+def release_manifest(
+    spark: SparkSession, data_dir: str, run_date: date = EDITION_DATE
+) -> DataFrame:
     """The releases that a run needs, with their addresses and how many archives each has."""
     mirror = Tables(spark, data_dir).release_archives
-    return releases.release_manifest(mirror, EXAMPLE_SERVER, run.months)
+    return releases.release_manifest(mirror, EXAMPLE_SERVER, Run(run_date).months)
 
 
-def fetch_releases(spark: SparkSession, data_dir: str, run: Run = NATIONAL_RUN) -> DataFrame:
+def fetch_releases(spark: SparkSession, data_dir: str, run_date: date = EDITION_DATE) -> DataFrame:
     """Land a run's archives, with a length and digest for each and a row per missing release."""
     source = Tables(spark, data_dir).location("release_archives")
-    fetched = fetch.fetch_releases(spark, source, new_folder(spark, "landing"), run.months)
+    landing = new_folder(spark, "landing")
+    fetched = fetch.fetch_releases(spark, source, landing, Run(run_date).months)
     return fetched.select(*releases.ARCHIVE, "status", "bytes", "sha256")
 
 
@@ -33,10 +38,11 @@ def unpack_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     return unpacked.select("path", "status", "member", "members", "bytes", "sha256")
 
 
-def ingest_status(spark: SparkSession, data_dir: str, run: Run = NATIONAL_RUN) -> DataFrame:
+def ingest_status(spark: SparkSession, data_dir: str, run_date: date = EDITION_DATE) -> DataFrame:
     """Log for each file of a run how many records it holds, or why it cannot be loaded."""
-    posted = releases.release_archives(Tables(spark, data_dir).release_archives, run.months)
-    return records.write_log(records.check_archives(posted, run.months), new_folder(spark, "log"))
+    months = Run(run_date).months
+    posted = releases.release_archives(Tables(spark, data_dir).release_archives, months)
+    return records.write_log(records.check_archives(posted, months), new_folder(spark, "log"))
 
 
 def read_movement_files(spark: SparkSession, data_dir: str) -> DataFrame:

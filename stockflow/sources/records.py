@@ -64,26 +64,26 @@ def _header_names() -> Column:
 def _unbound_headers() -> Column:
     """The required headers that do not occur exactly once in the array `names`."""
     times_named = "array_size(names) - array_size(array_remove(names, required))"
-    return F.expr(f"filter({_REQUIRED}, required -> {times_named} IS DISTINCT FROM 1)")
+    return F.expr(f"filter({_REQUIRED}, required -> {times_named} <> 1)")
 
 
 def _log_of(text: DataFrame, carried: Sequence[str]) -> DataFrame:
-    unbound = _unbound_headers()
-    complaint = F.when(F.isnull("header"), "the header is not UTF-8").when(
-        F.array_size(unbound) > 0,
-        F.concat(F.lit("the header lacks or repeats "), F.array_join(unbound, ", ")),
+    status, unbound = F.col("status"), F.col("unbound")
+    fault = F.when(F.col("is_utf8"), "the header lacks or repeats").otherwise(
+        "the header is not UTF-8 and lacks"
     )
-    unreadable = (F.col("status") == OK) & F.col("complaint").isNotNull()
+    complaint = F.concat_ws(" ", fault, F.array_join(unbound, ", "))
+    is_unloadable = (status == OK) & (F.array_size(unbound) > 0)
     return (
-        text.where(F.col("status").isNotNull())
-        .withColumn("names", _header_names())
-        .withColumn("complaint", complaint)
-        .withColumn("status", F.when(unreadable, MISSING_COLUMN).otherwise(F.col("status")))
+        text.where(status.isNotNull())
+        .withColumn("names", evaluated_once(_header_names()))
+        .withColumn("unbound", _unbound_headers())
+        .withColumn("status", F.when(is_unloadable, MISSING_COLUMN).otherwise(status))
         .select(
             *carried,
-            "status",
-            F.when(F.col("status") == OK, F.col("lines")).otherwise(0).alias("records"),
-            F.coalesce("message", "complaint").alias("message"),
+            status,
+            F.when(status == OK, F.col("lines")).otherwise(0).alias("records"),
+            F.coalesce("message", F.when(status == MISSING_COLUMN, complaint)).alias("message"),
         )
     )
 
@@ -177,12 +177,13 @@ def ingest(
 
 def header_drift(archives: DataFrame) -> DataFrame:
     """Each header that a feed has used: in how many archives, when, and what it lacks."""
+    header = F.when(F.col("is_utf8"), F.replace("header", F.lit('"'), F.lit("")))
     names = F.split("header", ";")
     lacking = F.array_except(F.expr(_REQUIRED), names)
     return (
         read_text(archives, keep_text=False)
         .where(F.col("status") == OK)
-        .groupBy("feed", F.replace("header", F.lit('"'), F.lit("")).alias("header"))
+        .groupBy("feed", header.alias("header"))
         .agg(
             F.count("*").alias("archives"),
             F.min("release_month").alias("first_release"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stockflow import files
 from stockflow.functions.columns import row_hash, total
 from stockflow.functions.months import is_month, year_of
-from stockflow.operators.joins import broadcast_if_small
+from stockflow.operators.joins import BROADCAST_ROWS
 from stockflow.schema import CANCELLED, FILING, FILING_SCHEMA
 from stockflow.sinks.datasets import write_dataset
 from stockflow.sinks.versioned import VersionedTable
@@ -34,9 +34,12 @@ class CancellationStream(StreamJob):
         "sigla_uf int, ano_mes int, cancellations bigint, matched bigint, unmatched bigint"
     )
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, broadcast_rows: int = BROADCAST_ROWS
+    ) -> None:
         super().__init__(folder)
         self.spark = spark
+        self.broadcast_rows = broadcast_rows
         claims_schema = f"{FILING_SCHEMA}, filed bigint, cancelled bigint"
         self.claims = VersionedTable(spark, files.join(folder, "claims"), claims_schema, _year())
         self.report = VersionedTable(spark, files.join(folder, "report"), self.REPORT_SCHEMA)
@@ -66,17 +69,16 @@ class CancellationStream(StreamJob):
 
         is_new = F.col("batch") == batch_id
         searched = F.col("year").isin([year for year, count in cancelled_in.items() if count])
-        # The hash only narrows the search. The grouping below compares the contents themselves.
-        claimed = claims.select(row_hash(FILING).alias("hash")).distinct()
-        most_claims = held.count() + sum(cancelled_in.values())
         filings = (
             self.spark.read.schema(f"feed string, {FILING_SCHEMA}, batch bigint, year int")
             .parquet(log)
             .where((is_new | searched) & ~is_cancellation)
-            .withColumn("hash", row_hash(FILING))
-            .join(broadcast_if_small(claimed, most_claims), "hash", "semi")
             .select(*FILING, "batch")
         )
+        if held.count() + sum(cancelled_in.values()) <= self.broadcast_rows:
+            # Few claims can screen the filings by hash first. The grouping compares the contents.
+            claimed = claims.select(row_hash(FILING).alias("hash")).distinct()
+            filings = filings.join(F.broadcast(claimed), row_hash(FILING) == F.col("hash"), "semi")
         filed = F.coalesce(F.sum("filed"), F.count_if(~is_new)) + F.count_if(is_new)
         updated = (
             claims.unionByName(filings, allowMissingColumns=True)

@@ -12,7 +12,7 @@ from stockflow.functions.columns import sums
 from stockflow.functions.months import is_month, year_of
 from stockflow.functions.movements import has_counted_education
 from stockflow.plans import census, panel
-from stockflow.plans.flows import FLOWS, with_flows
+from stockflow.plans.flows import FLOWS, in_state, with_flows
 from stockflow.schema import CELL
 from stockflow.sinks.versioned import VersionedTable
 from stockflow.streaming.job import StreamJob, has_merged
@@ -20,7 +20,7 @@ from stockflow.workspace import materialize
 
 
 class NetFlowStream(StreamJob):
-    """Each municipality's monthly hires and separations, over all states and releases.
+    """Each municipality's monthly hires and separations, not limited to the run's months.
 
     Spark's state holds one row per month and municipality, however many movements have passed. A
     batch brings the new totals of the rows that changed, so storing it twice does no harm.
@@ -33,18 +33,16 @@ class NetFlowStream(StreamJob):
         "last_release int"
     )
 
-    def __init__(
-        self, spark: SparkSession, folder: str, excluded_education: tuple[int, ...]
-    ) -> None:
+    def __init__(self, spark: SparkSession, folder: str, run: Run) -> None:
         super().__init__(folder)
-        self.excluded_education = excluded_education
+        self.run = run
         location = files.join(folder, "flows")
         self.table = VersionedTable(spark, location, self.SCHEMA, year_of("ano_mes"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        usable = is_month("ano_mes") & has_counted_education(self.excluded_education)
+        usable = is_month("ano_mes") & has_counted_education(self.run.excluded_education)
         return (
-            with_flows(stream.where(usable))
+            with_flows(in_state(stream, self.run).where(usable))
             .groupBy(*self.KEY)
             .agg(*sums(*FLOWS), F.max("release_month").alias("last_release"))
         )

@@ -20,7 +20,7 @@ def stream_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_net_flows(spark: SparkSession, data_dir: str, run: Run = NATIONAL_RUN) -> DataFrame:
     """Keep each municipality's monthly hires and separations current as filings arrive."""
-    job = NetFlowStream(spark, new_folder(spark, "flow-stream"), run.excluded_education)
+    job = NetFlowStream(spark, new_folder(spark, "flow-stream"), run)
     return job.catch_up(Tables(spark, data_dir).stream("movements"))
 
 

@@ -128,7 +128,7 @@ def awkward_server() -> dict[str, bytes]:
             {"../../../out.txt": f"{HEADER}\n{hire}\xff".encode()[:-1], "b.txt": b"\n33"}, True
         ),
         "2024/202410/FOR202410.7z": sound,
-        "2024/202411/MOV202411.7z": sound,
+        "2024/202411/MOV202411.7z": pack({"a": HEADER.encode() + b";n\xe3o\r\n33;;;;;;;1,00\r"}),
         **dict.fromkeys(
             (
                 "2022/202201/mov202201.7z", "2022/202201/MOV202201.7z.tmp",

@@ -40,7 +40,7 @@ class Archive:
 
     @cached_property
     def lines(self) -> list[bytes]:
-        return re.split(rb"\r?\n", self.member[2])
+        return re.split(rb"\r?\n|\r\Z", self.member[2])
 
     @cached_property
     def header(self) -> str | None:
@@ -49,18 +49,21 @@ class Archive:
         except UnicodeDecodeError:
             return None
 
+    @cached_property
+    def names(self) -> list[str]:
+        return fields(self.lines[0].decode("utf-8-sig", "replace"))
+
     @cached_property
     def status(self) -> str:
         if self.member is None:
             return "bad_archive"
-        names = fields(self.header or "")
-        return "ok" if all(names.count(name) == 1 for name in REQUIRED) else "missing_column"
+        return "ok" if all(self.names.count(name) == 1 for name in REQUIRED) else "missing_column"
 
     @cached_property
     def records(self) -> list[tuple]:
         found = []
         for line in filter(None, self.lines[1:]) if self.status == "ok" else ():
-            row = dict(zip(fields(self.header), fields(line.decode(errors="replace"))))
+            row = dict(zip(self.names, fields(line.decode(errors="replace"))))
             *codes, wage = (row.get(name, "") for name in REQUIRED)
             numbers = (int(c) if re.fullmatch(" *[+-]?[0-9]{1,9} *", c) else None for c in codes)
             found.append((self.feed, self.month, *numbers, None if wage in ("", "NA") else wage))

@@ -43,6 +43,18 @@ def test_report_with_workbooks(run, tmp_path, capsys):
     assert len(list(tmp_path.glob("out/*_xlsx/*.xlsx"))) == 2
 
 
+def test_ingested_releases_feed_a_stored_panel(run, tmp_path, capsys):
+    archive = pack_lines("33;202201;330010;7;1;1;1;1500,00")
+    lay_out(tmp_path / "server", {f"2022/{m}/FOR{m}.7z": archive for m in (202202, 202203)})
+    run("ingest --source {here}/server --first 202203 --last 202203")
+    assert capsys.readouterr().out == "missing: 2\nok: 1\n"
+    run(
+        "refresh --store {here}/store --delivery {here}/out/records "
+        "--census {tables}/census_links.parquet"
+    )
+    assert set(pq.read_table(tmp_path / "out/panel")["estoque"].to_pylist()) == {1, 2}
+
+
 def test_query_takes_another_state(run, tmp_path):
     run("query monthly_flows --tables {tables} --state SP")
     assert pq.read_table(tmp_path / "out/monthly_flows")["admitido"].to_pylist() == [1]

@@ -38,9 +38,9 @@ def test_panel_scans_little_shuffles_twice_and_sorts_once(spark, small_dir, caps
 @pytest.mark.parametrize(
     "name",
     [
-        "stock_panel_national", "complete_grid", "stock_panel_literal", "panel_restatement",
-        "negative_stock_spells", "census_benchmark_gap", "demographic_cube", "seasonal_adjustment",
-        "hiring_wage_gaps", "wage_inequality", "fixed_mix_wage_index",
+        "stock_panel_national", "panel_restatement", "negative_stock_spells",
+        "census_benchmark_gap", "demographic_cube", "seasonal_adjustment", "hiring_wage_gaps",
+        "wage_inequality", "fixed_mix_wage_index",
     ],
 )
 def test_no_join_no_python_and_no_single_task(spark, small_dir, capsys, name):
@@ -49,6 +49,18 @@ def test_no_join_no_python_and_no_single_task(spark, small_dir, capsys, name):
     assert "SinglePartition" not in plan
 
 
+@pytest.mark.parametrize("name", ["complete_grid", "stock_panel_literal"])
+def test_grids_only_look_up_their_axes_and_join_nothing_once_unfolded(
+    spark, small_dir, capsys, name
+):
+    plan = plan_of(QUERIES[name](spark, small_dir), capsys)
+    before, _, after = " ".join(operators(plan)).rpartition("Generate")
+    assert set(re.findall(r"\w*Join", before)) == {"BroadcastHashJoin"}
+    assert "Join" not in after
+    assert not re.search("Cartesian|Python|Arrow|Pandas", before + after)
+    assert "SinglePartition" not in plan
+
+
 def test_task_code_runs_where_the_package_is_not_installed(tmp_path):
     script = "import pickle, sys; pickle.load(sys.stdin.buffer)(lambda: [b'abc'], 3, 'landed')"
     pickled = cloudpickle.dumps(land_file)

@@ -6,6 +6,7 @@ import pytest
 
 from stockflow.config import NATIONAL_RUN, STATE_RUN
 from stockflow.definitions import definition
+from stockflow.operators.joins import BROADCAST_ROWS
 from stockflow.sources import queries as sources
 from stockflow.sources.tables import Tables
 from stockflow.streaming import queries
@@ -35,7 +36,7 @@ def follow(spark, job, table, folder, name, rows):
 
 
 def test_net_flows(spark, awkward_dir, tmp_path):
-    job = NetFlowStream(spark, str(tmp_path / "job"), NATIONAL_RUN.excluded_education)
+    job = NetFlowStream(spark, str(tmp_path / "job"), NATIONAL_RUN)
     result = follow(spark, job, job.table, tmp_path, "movements", awkward_movements())
     assert_matches_sql(result, definition("stream_net_flows"), awkward_dir)
 
@@ -51,8 +52,9 @@ def test_stock_panel(spark, awkward_dir, tmp_path):
         PanelStream(links, job.folder, NATIONAL_RUN, buckets=4)
 
 
-def test_unmatched_cancellations(spark, awkward_dir, tmp_path):
-    job = CancellationStream(spark, str(tmp_path / "job"))
+@pytest.mark.parametrize("broadcast_rows", [BROADCAST_ROWS, 0], ids=["screened", "unscreened"])
+def test_unmatched_cancellations(spark, awkward_dir, tmp_path, broadcast_rows):
+    job = CancellationStream(spark, str(tmp_path / "job"), broadcast_rows)
     result = follow(spark, job, job.claims, tmp_path, "movements", awkward_movements())
     assert_matches_sql(result, definition("stream_unmatched_cancellations"), awkward_dir)
 
