@@ -10,7 +10,8 @@ import os
 import posixpath
 import uuid
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
+from dataclasses import dataclass
 
 from pyarrow import NativeFile, fs
 
@@ -85,14 +86,15 @@ def receipt(chunks: Iterable[bytes], write: Callable[[bytes], object] | None = N
 
 
 @contextmanager
-def atomic_write(location: str) -> Iterator[NativeFile]:
+def atomic_write(location: str, drafts: str | None = None) -> Iterator[NativeFile]:
     """Write a file that appears under its name only when it is complete.
 
-    Each attempt writes a hidden draft of its own, so retried and speculative tasks cannot collide.
+    Each attempt writes a hidden draft of its own, beside the file or in the folder `drafts`, so
+    retried and speculative tasks cannot collide.
     """
     filesystem, path = locate(location)
-    folder, name = posixpath.split(path)
-    draft = f"{folder}/.{name}.{uuid.uuid4().hex}.draft"
+    folder = posixpath.dirname(path)
+    draft = join(locate(drafts)[1] if drafts else folder, f".{uuid.uuid4().hex}.draft")
     filesystem.create_dir(folder)
     stream = filesystem.open_output_stream(draft, compression=None)
     try:
@@ -102,3 +104,31 @@ def atomic_write(location: str) -> Iterator[NativeFile]:
         filesystem.delete_file(draft)
         raise
     filesystem.move(draft, path)
+
+
+@dataclass(frozen=True)
+class Target:
+    """A folder into which the tasks of one job write files."""
+
+    folder: str
+    drafts: str
+
+    def location(self, path: str) -> str:
+        """Where a file with this path below the folder lies."""
+        return join(self.folder, path)
+
+    def write(self, path: str) -> AbstractContextManager[NativeFile]:
+        """Write a file below the folder atomically."""
+        return atomic_write(self.location(path), self.drafts)
+
+
+@contextmanager
+def writing_into(folder: str) -> Iterator[Target]:
+    """Give a job a drafts folder of its own, and remove it with whatever lost tasks left there."""
+    target = Target(folder, join(folder, f".drafts-{uuid.uuid4().hex}"))
+    filesystem, drafts = locate(target.drafts)
+    filesystem.create_dir(drafts)
+    try:
+        yield target
+    finally:
+        filesystem.delete_dir(drafts)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stockflow.functions.columns import ColumnOrName, column
 
 # The word "Água" as the industry directory garbles it, and as it should be.
-BROKEN_WORD = "��gua"
+BROKEN_WORD = "\ufffd\ufffdgua"
 REPAIRED_WORD = "Água"
 
 _INTEGER = r" *[+-]?[0-9]{1,9} *"

@@ -9,13 +9,16 @@ from __future__ import annotations
 import io
 import zipfile
 from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
 from itertools import chain, groupby, islice
 from operator import itemgetter
+from typing import BinaryIO
 from xml.sax.saxutils import escape
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from stockflow import files
 from stockflow.workspace import materialize, qualified
@@ -74,13 +77,10 @@ def _index_parts(sheet_count: int) -> dict[str, str]:
 
 
 def _write_workbook(
-    location: str, header: str, rows: Iterator[tuple[int | None, str, int]], sheet_rows: int
+    stream: BinaryIO, header: str, rows: Iterator[tuple[int | None, str, int]], sheet_rows: int
 ) -> dict:
     sheet_count = row_count = control_total = 0
-    with (
-        files.atomic_write(location) as stream,
-        zipfile.ZipFile(stream, "w", zipfile.ZIP_DEFLATED, compresslevel=3) as book,
-    ):
+    with zipfile.ZipFile(stream, "w", zipfile.ZIP_DEFLATED, compresslevel=3) as book:
         for first in rows:
             sheet_count += 1
             part = book.open(f"xl/worksheets/sheet{sheet_count}.xml", "w")
@@ -111,23 +111,24 @@ def write_workbooks(
     workbook, its code, `row_count`, `path` and the `control_total`: the sum of the integer
     expression `control` over the rows that were written.
     """
-    target = qualified(frame.sparkSession, folder)
     header = _header_xml(frame.columns)
     numbers = ("code", "row_count", "control_total")
     summary = pa.schema([*((field, pa.int64()) for field in numbers), ("path", pa.string())])
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def write(target: files.Target, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
         for code, group in groupby(rows, itemgetter(0)):
             file_name = f"{name}_{'unknown' if code is None else code}.xlsx"
-            written = _write_workbook(files.join(target, file_name), header, group, sheet_rows)
+            with target.write(file_name) as stream:
+                written = _write_workbook(stream, header, group, sheet_rows)
             row = {"code": code, "path": files.join(folder, file_name), **written}
             yield pa.RecordBatch.from_pylist([row], summary)
 
-    written = (
+    rendered = (
         frame.repartition(per)
         .sortWithinPartitions(per, *order_by)
         .select(per, _row_xml(frame.columns).alias("xml"), F.coalesce(control, F.lit(0)))
-        .mapInArrow(write, "code bigint, row_count bigint, control_total bigint, path string")
     )
-    return materialize(written.withColumnRenamed("code", per), "workbooks")
+    with files.writing_into(qualified(frame.sparkSession, folder)) as target:
+        log = rendered.mapInArrow(partial(write, target), from_arrow_schema(summary))
+        return materialize(log.withColumnRenamed("code", per), "workbooks")

@@ -38,19 +38,19 @@ def _open(origin: bytes | str) -> BinaryIO:
     return files.open_file(origin) if isinstance(origin, str) else io.BytesIO(origin)
 
 
-def _stage(staging: str, path: str, origin: bytes | str) -> Iterator[dict]:
+def _stage(staging: files.Target, path: str, origin: bytes | str) -> Iterator[dict]:
     # The name comes from the archive's checked path. A member's own name could point anywhere.
-    location = files.join(staging, path.removesuffix(".7z") + ".txt")
+    name = path.removesuffix(".7z") + ".txt"
     try:
         with _open(origin) as archive:
             member = first_member(archive)
-            with files.atomic_write(location) as staged:
+            with staging.write(name) as staged:
                 receipt = files.receipt(unpack(archive, member.stream), staged.write)
     except BadArchive as damage:
         yield {"status": BAD_ARCHIVE, "message": str(damage)}
     else:
-        described = {"member": member.name, "members": member.count, "staged": location}
-        yield {"status": OK, **described, **receipt}
+        described = {"member": member.name, "members": member.count}
+        yield {"status": OK, "staged": staging.location(name), **described, **receipt}
 
 
 def unpack_archives(archives: DataFrame, staging_folder: str) -> DataFrame:
@@ -59,14 +59,14 @@ def unpack_archives(archives: DataFrame, staging_folder: str) -> DataFrame:
     Returns one row per archive with its `status` and, if that is 'ok', the member's name, length,
     digest and `staged` location, and the number of members.
     """
-    staging = qualified(archives.sparkSession, staging_folder)
     outcome = (
         "status string, member string, members int, bytes bigint, sha256 string, "
         "staged string, message string"
     )
     arguments = ["path", _origin(archives)]
-    staged = expand_rows(archives, partial(_stage, staging), arguments, ARCHIVE, outcome)
-    return materialize(staged, "unpacked")
+    with files.writing_into(qualified(archives.sparkSession, staging_folder)) as staging:
+        staged = expand_rows(archives, partial(_stage, staging), arguments, ARCHIVE, outcome)
+        return materialize(staged, "unpacked")
 
 
 def _checked_first(archive: BinaryIO, stream: Stream, in_memory_bytes: int) -> Iterable[bytes]:

@@ -31,6 +31,8 @@ _OUTCOME = "status string, bytes bigint, sha256 string, location string, message
 _RETRY_PAUSES_SECONDS = (1, 4)
 
 T = TypeVar("T")
+# Starts a transfer anew each time that it is called.
+Reader = Callable[[], Iterable[bytes]]
 
 
 def _with_retries(attempt: Callable[[], T]) -> T:
@@ -42,32 +44,33 @@ def _with_retries(attempt: Callable[[], T]) -> T:
     return attempt()
 
 
-def _copy(read: Callable[[], Iterable[bytes]], size: int | None, location: str) -> dict:
-    with files.atomic_write(location) as landed:
+def _copy(read: Reader, size: int | None, landing: files.Target, path: str) -> dict:
+    with landing.write(path) as landed:
         receipt = files.receipt(read(), landed.write)
         if size not in (None, receipt["bytes"]):
             raise SourceError(f"received {receipt['bytes']} of {size} bytes")
     return receipt
 
 
-def land_file(read: Callable[[], Iterable[bytes]], size: int | None, location: str) -> dict:
+def land_file(read: Reader, size: int | None, landing: files.Target, path: str) -> dict:
     """Copy one archive, unless it has landed before and the source's copy has the same length."""
+    location = landing.location(path)
     landed_size = files.size(location)
     try:
         if landed_size is not None and size in (None, landed_size):
             receipt = files.receipt(files.read_chunks(location))
         else:
-            receipt = _with_retries(partial(_copy, read, size, location))
+            receipt = _with_retries(partial(_copy, read, size, landing, path))
     except SourceError as error:
         return {"status": UNREACHABLE, "message": str(error)}
     return {"status": FETCHED, "location": location, **receipt}
 
 
 def _copy_from_mirror(
-    mirror: DataFrame, landing: str, months: MonthRange, prefix: str
+    mirror: DataFrame, landing: files.Target, months: MonthRange, prefix: str
 ) -> DataFrame:
     def land(path: str, content: bytes) -> Iterator[dict]:
-        yield land_file(lambda: [content], len(content), files.join(landing, path))
+        yield land_file(lambda: [content], len(content), landing, path)
 
     archives = release_archives(mirror, months, prefix)
     return expand_rows(archives, land, ["path", "content"], ARCHIVE, _OUTCOME)
@@ -76,7 +79,7 @@ def _copy_from_mirror(
 def copy_from_server(
     spark: SparkSession,
     server: Server,
-    landing: str,
+    landing: files.Target,
     months: MonthRange,
     prefix: str = "",
     connections: int | None = None,
@@ -99,7 +102,7 @@ def copy_from_server(
         if error:
             yield {"status": UNREACHABLE, "message": f"its folder cannot be listed: {error}"}
         else:
-            yield land_file(partial(server.read, path), size, files.join(landing, path))
+            yield land_file(partial(server.read, path), size, landing, path)
 
     connections = connections or spark.sparkContext.defaultParallelism
     folders = (
@@ -114,6 +117,10 @@ def copy_from_server(
     return expand_rows(archives, land, ["path", "size", "error"], ARCHIVE, _OUTCOME)
 
 
+def _server_at(spark: SparkSession, root: str) -> Server:
+    return FtpServer(root) if root.startswith("ftp://") else FolderServer(qualified(spark, root))
+
+
 def fetch_releases(
     spark: SparkSession,
     source_root: str,
@@ -134,12 +141,11 @@ def fetch_releases(
         One row per archive with its `status`, `bytes`, `sha256` and landed `location`, and one
         per release without any archive. `message` explains a status other than 'fetched'.
     """
-    landing = qualified(spark, landing_folder)
-    if source_root.startswith(CATALOG) or source_root.rstrip("/").endswith(".parquet"):
-        mirror = read_table(spark, source_root, "release_archives")
-        copied = _copy_from_mirror(mirror, landing, months, prefix)
-    else:
-        is_ftp = source_root.startswith("ftp://")
-        server = FtpServer(source_root) if is_ftp else FolderServer(qualified(spark, source_root))
-        copied = copy_from_server(spark, server, landing, months, prefix, connections)
-    return with_missing_releases(materialize(copied, "fetched"), months, prefix)
+    with files.writing_into(qualified(spark, landing_folder)) as landing:
+        if source_root.startswith(CATALOG) or source_root.rstrip("/").endswith(".parquet"):
+            mirror = read_table(spark, source_root, "release_archives")
+            copied = _copy_from_mirror(mirror, landing, months, prefix)
+        else:
+            server = _server_at(spark, source_root)
+            copied = copy_from_server(spark, server, landing, months, prefix, connections)
+        return with_missing_releases(materialize(copied, "fetched"), months, prefix)

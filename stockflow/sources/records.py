@@ -169,7 +169,7 @@ def ingest(
     landed = fetched.where(has_landed)
     packed_bytes = landed.agg(total("bytes")).first()[0]
     tasks = max(spark.sparkContext.defaultParallelism, packed_bytes // _PACKED_BYTES_PER_TASK)
-    load = load_archives(landed.repartition(tasks, "path"))
+    load = load_archives(landed.repartition(tasks))
     not_landed = fetched.where(~has_landed).withColumn("records", F.lit(0))
     log = load.log.unionByName(not_landed.select(*load.log.columns))
     return Load(write_log(log, folder), load.records)

@@ -60,8 +60,8 @@ DICTIONARY = [
     ("id_municipio", "ignorado", None), ("idade", "1", "Jovem"),
 ]
 DIRECTORY = [
-    ("0100001", "A", "��gua e ��gua"), ("0100001", "C", "Indústria"),
-    ("0100002", "A", "Água e Água"), ("0100003", "A", "Agro"), ("0100004", "A", "�gua"),
+    ("0100001", "A", "\ufffd\ufffdgua e \ufffd\ufffdgua"), ("0100001", "C", "Indústria"),
+    ("0100002", "A", "Água e Água"), ("0100003", "A", "Agro"), ("0100004", "A", "\ufffdgua"),
     ("0200002", "C", "Indústria "), ("0200002", "C", None), ("0200002", "C", None),
     ("0200002", None, "Sem seção"), ("0300003", None, None), ("0400004", "K", None),
     (None, "B", "Minas"),
@@ -105,7 +105,7 @@ def awkward_server() -> dict[str, bytes]:
         "2021/202112/MOV202112.7z": sound,
         "2022/202201/MOV202201.7z": sound,
         "2022/202201/MOV202201_2.7z": sound,
-        "2022/202201/EXC202201_007.7z": pack_lines(hire, header="﻿" + HEADER),
+        "2022/202201/EXC202201_007.7z": pack_lines(hire, header="\ufeff" + HEADER),
         "2022/202202/MOV202202.7z": odd_values,
         "2022/202202/FOR202202.7z": pack_lines(
             f"{remark};900,00;1;1;1;7;330010;202201;33", header=reordered

@@ -120,8 +120,9 @@ def stand_in_reaches_tasks():
 @pytest.mark.usefixtures("stand_in_reaches_tasks")
 def test_tasks_copy_from_ftp_and_go_on_when_a_folder_cannot_be_listed(spark, tmp_path):
     server = FtpServer("ftp://files.example.invalid/labour%20data", client=FakeFtp)
-    log = fetch.copy_from_server(spark, server, str(tmp_path), MonthRange(202112, 202202), "X")
-    statuses = bag(log.select("release_month", "status"))
+    with files.writing_into(str(tmp_path)) as landing:
+        log = fetch.copy_from_server(spark, server, landing, MonthRange(202112, 202202), "X")
+        statuses = bag(log.select("release_month", "status"))
     assert statuses == {(202112, "unreachable"): 3, (202201, "fetched"): 2}
     assert contents(tmp_path) == WANTED
 
@@ -137,9 +138,9 @@ def test_a_refused_login_is_not_taken_for_an_empty_folder():
 def test_broken_transfers_are_retried_and_leave_no_file(tmp_path, monkeypatch, failures, status):
     monkeypatch.setattr(fetch.time, "sleep", lambda seconds: None)
     attempts = iter([[b"cut"]] * failures + [[b"who", b"le"]])
-    outcome = fetch.land_file(lambda: next(attempts), 5, str(tmp_path / "a.7z"))
-    assert outcome["status"] == status
-    assert contents(tmp_path) == ({"a.7z": b"whole"} if status == "fetched" else {})
+    with files.writing_into(str(tmp_path)) as landing:
+        assert fetch.land_file(lambda: next(attempts), 5, landing, "a.7z")["status"] == status
+        assert contents(tmp_path) == ({"a.7z": b"whole"} if status == "fetched" else {})
 
 
 def test_a_file_has_no_name_until_it_is_complete(tmp_path):
@@ -150,6 +151,12 @@ def test_a_file_has_no_name_until_it_is_complete(tmp_path):
     assert contents(tmp_path) == {"new/file.gz": b"as it is"}
 
 
+def test_a_job_clears_the_drafts_of_its_lost_tasks_and_nothing_else(tmp_path):
+    with files.writing_into(lay_out(tmp_path, {"earlier.7z": b"keep"})) as target:
+        lay_out(Path(target.drafts), {".lost.draft": b"half"})
+    assert contents(tmp_path) == {"earlier.7z": b"keep"}
+
+
 def test_manifest_ignores_unknown_feeds(spark):
     mirror = frame(spark, "release_archives", posted(SERVER))
     manifest = release_manifest(mirror, "ftp://host/a%20b/", MONTHS, ["other", "mov"], "X")

@@ -13,6 +13,7 @@ from stockflow.functions.columns import row_hash
 from stockflow.functions.movements import is_release, movement_label, release_label
 from tests.tables import frame, movement
 
+# The malformed and garbled texts are made up for the test.
 CASES = {
     wages.wage_cents: {
         "1.500,00": 150000, "2000,50": 200050, ",50": 50, "-10,00": -1000, "1412,5": 141250,
@@ -33,7 +34,9 @@ CASES = {
         "a;;b;": ["a", "", "b", ""], '"a;b";"c ""d;""";': ['"a;b"', '"c ""d;"""', ""], "": [""],
     },
     text.unquote: {'"a ""b"""': 'a "b"', '""': "", 'a"b': 'a"b', " a ": " a "},
-    text.repair_encoding: {"��gua, ��gua": "Água, Água", "�gua": "�gua"},
+    text.repair_encoding: {
+        "\ufffd\ufffdgua, \ufffd\ufffdgua": "Água, Água", "\ufffdgua": "\ufffdgua",
+    },
     codes.municipality_code: {
         "3300100": 330010, "330010": 330010, "0330010": 33001, "33001 7": 33001, "-1": -1,
         "33001\t": None, "3e5": None, "ignorado": None, "": None,

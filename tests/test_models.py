@@ -197,13 +197,14 @@ class TestForecasts:
 
 
 class TestClusters:
-    def test_are_about_as_tight_as_the_best_of_ten_plain_runs(self, spark, large_dir):
-        sql = """
+    LINKS = standalone("""
 -- uses: recoded_links, subclass_sections
 SELECT id_municipio, secao FROM recoded_links JOIN subclass_sections USING (cnae_2_subclasse)
 WHERE ano = 2021 AND vinculo_ativo_3112 = '1' AND id_municipio IS NOT NULL AND secao IS NOT NULL
-"""
-        links = duck(large_dir).sql(standalone(sql)).df()
+""")
+
+    def test_are_about_as_tight_as_the_best_of_ten_plain_runs(self, spark, large_dir):
+        links = duck(large_dir).sql(self.LINKS).df()
         counts = pd.crosstab(links.id_municipio, links.secao).loc[lambda c: c.sum(axis=1) >= 20]
         profiles = counts.div(counts.sum(axis=1), axis=0)
 
@@ -226,6 +227,14 @@ WHERE ano = 2021 AND vinculo_ativo_3112 = '1' AND id_municipio IS NOT NULL AND s
         assert (distances(labels).argmin(axis=1) == labels).mean() >= 0.95
         assert rows.distance.sum() <= 1.5 * min(map(plain_run, range(10)))
 
+    def test_leave_out_links_without_municipality_or_section(self, spark, awkward_dir):
+        sql = f"""
+            SELECT id_municipio, count(*) AS links FROM ({self.LINKS})
+            GROUP BY id_municipio HAVING links >= 20
+        """
+        result = queries.municipality_clusters(spark, awkward_dir)
+        assert_matches_sql(result.select("id_municipio", "links"), sql, awkward_dir)
+
     @pytest.mark.parametrize("kinds", [1, 3, 7])
     def test_number_six_or_one_per_profile_whatever_the_row_order(self, spark, kinds):
         baseline = spark.range(84).selectExpr(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import subprocess
 import sys
+from functools import partial
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -62,9 +63,10 @@ def test_grids_only_look_up_their_axes_and_join_nothing_once_unfolded(
 
 
 def test_task_code_runs_where_the_package_is_not_installed(tmp_path):
-    script = "import pickle, sys; pickle.load(sys.stdin.buffer)(lambda: [b'abc'], 3, 'landed')"
-    pickled = cloudpickle.dumps(land_file)
-    subprocess.run([sys.executable, "-I", "-c", script], input=pickled, cwd=tmp_path, check=True)
+    script = "import pickle, sys; pickle.load(sys.stdin.buffer)()"
+    with files.writing_into(str(tmp_path)) as landing:
+        task = cloudpickle.dumps(partial(land_file, partial(list, [b"abc"]), 3, landing, "landed"))
+        subprocess.run([sys.executable, "-I", "-c", script], input=task, cwd=tmp_path, check=True)
     assert (tmp_path / "landed").read_bytes() == b"abc"
 
 
