@@ -95,7 +95,8 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
         case "flows":
             job = NetFlowStream(spark, options.store, run)
         case "panel":
-            job = PanelStream(tables.census_links, options.store, run)
+            job = PanelStream(spark, options.store, run)
+            job.open_with(tables.census_links)
         case _:
             job = CancellationStream(spark, options.store)
     job.start(tables.stream(source, options.files_per_batch), options.every).awaitTermination()

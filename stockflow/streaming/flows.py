@@ -72,24 +72,31 @@ class PanelStream(StreamJob):
     buckets that it touches from their stored flows and its own.
     """
 
-    def __init__(self, links: DataFrame, folder: str, run: Run, buckets: int = 16) -> None:
+    def __init__(self, spark: SparkSession, folder: str, run: Run, buckets: int = 16) -> None:
         super().__init__(folder)
         self.run = run
+        self.layout = [run.scope, buckets]
         bucket = F.pmod(F.xxhash64(*CELL), F.lit(buckets))
         location, schema = files.join(folder, "panel"), panel.panel_schema(run)
-        self.table = VersionedTable(links.sparkSession, location, schema, bucket, gather=True)
-        layout = [run.scope, buckets]
-        if self.table.latest().version == 0:
-            stock = census.jobs(links, run.census_year, run.state)
-            opening = panel.opening_entries(stock, run.opening_month)
-            self.table.replace(panel.roll_forward(opening, run), layout=layout)
-        elif self.table.latest().notes["layout"] != layout:
+        self.table = VersionedTable(spark, location, schema, bucket, gather=True)
+        if self.table.latest().notes.get("layout", self.layout) != self.layout:
             raise ValueError(f"{folder} was opened for another run or number of buckets")
 
+    def open_with(self, links: DataFrame) -> None:
+        """Store the panel of the census alone, unless the panel was opened before."""
+        if self.table.latest().version == 0:
+            stock = census.jobs(links, self.run.census_year, self.run.state)
+            opening = panel.opening_entries(stock, self.run.opening_month)
+            self.table.replace(panel.roll_forward(opening, self.run), layout=self.layout)
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        if self.table.latest().version == 0:
+            raise ValueError("open the panel with the census before starting the stream")
+        return panel.flow_entries(stream, self.run)
+
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         if not has_merged(self.table, batch_id):
-            entries = panel.flow_entries(batch, self.run)
-            monthly = materialize(entries.groupBy(*CELL, "ano_mes").agg(*sums(*FLOWS)), "entries")
+            monthly = materialize(batch.groupBy(*CELL, "ano_mes").agg(*sums(*FLOWS)), "entries")
             self.table.merge(monthly, self._roll_again, batch=batch_id)
 
     def _roll_again(self, stored: DataFrame, entries: DataFrame) -> DataFrame:

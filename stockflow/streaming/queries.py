@@ -27,7 +27,8 @@ def stream_net_flows(spark: SparkSession, data_dir: str, run: Run = NATIONAL_RUN
 def stream_stock_panel(spark: SparkSession, data_dir: str, run: Run = STATE_RUN) -> DataFrame:
     """Keep one state's panel current, carrying each correction through all later months."""
     tables = Tables(spark, data_dir)
-    job = PanelStream(tables.census_links, new_folder(spark, "panel-stream"), run)
+    job = PanelStream(spark, new_folder(spark, "panel-stream"), run)
+    job.open_with(tables.census_links)
     return job.catch_up(tables.stream("movements"))
 
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 import pytest
 
 from stockflow.catalog import named_queries
@@ -10,6 +13,7 @@ from tests.comparison import assert_matches_sql
 
 QUERIES = named_queries()
 DEFINED = [name for name in QUERIES if name in defined_names()]
+MANUAL = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
 # These list the releases that a run expects, whether or not anything was delivered.
 ROWS_WITHOUT_INPUT = {"release_manifest": 102, "fetch_releases": 102, "ingest_status": 102}
 
@@ -25,5 +29,8 @@ def test_matches_sql_on_awkward_tables(spark, awkward_dir, name):
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_survives_empty_tables(spark, empty_dir, name):
-    assert len(QUERIES[name](spark, empty_dir).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
+def test_has_its_documented_columns_even_on_empty_tables(spark, empty_dir, name):
+    result = QUERIES[name](spark, empty_dir)
+    documented = re.search(rf"### `{name}`.*?Columns: (.*?)\.$", MANUAL, re.DOTALL | re.MULTILINE)
+    assert result.dtypes == re.findall(r"`(\w+) (\S+)`", documented[1])
+    assert len(result.collect()) == ROWS_WITHOUT_INPUT.get(name, 0)

@@ -43,13 +43,17 @@ def test_net_flows(spark, awkward_dir, tmp_path):
 
 def test_stock_panel(spark, awkward_dir, tmp_path):
     links = Tables(spark, awkward_dir).census_links
-    job = PanelStream(links, str(tmp_path / "job"), STATE_RUN, buckets=4)
+    job = PanelStream(spark, str(tmp_path / "job"), STATE_RUN, buckets=4)
+    with pytest.raises(ValueError, match="open the panel"):
+        job.catch_up(Tables(spark, awkward_dir).stream("movements"))
+    job.open_with(links)
     assert job.result().where("admitido <> 0").isEmpty() and not job.result().isEmpty()
     follow(spark, job, job.table, tmp_path, "movements", awkward_movements())
-    reopened = PanelStream(links, job.folder, STATE_RUN, buckets=4)
+    reopened = PanelStream(spark, job.folder, STATE_RUN, buckets=4)
+    reopened.open_with(links)
     assert_matches_sql(reopened.result(), definition("stock_panel"), awkward_dir)
     with pytest.raises(ValueError, match="another run"):
-        PanelStream(links, job.folder, NATIONAL_RUN, buckets=4)
+        PanelStream(spark, job.folder, NATIONAL_RUN, buckets=4)
 
 
 @pytest.mark.parametrize("broadcast_rows", [BROADCAST_ROWS, 0], ids=["screened", "unscreened"])
