@@ -11,6 +11,7 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
+from stockflow import files
 from stockflow.catalog import named_queries
 from stockflow.config import STATE_CODES, MonthRange, Run
 from stockflow.maintenance.backfill import FlowTable
@@ -113,6 +114,8 @@ def _query(spark: SparkSession, options: Namespace) -> None:
         given = {"run": replace(parameters["run"].default, **given)}
     elif unused := [name.replace("_", " ") for name in given if name not in parameters]:
         raise SystemExit(f"{options.name} takes no {' or '.join(unused)}")
+    if "folder" in parameters and options.output:
+        given["folder"] = files.join(options.output, f"{options.name}_files")
     result = query(spark, options.tables, **given)
     if options.output:
         write_dataset(result, options.output, options.name, file_format=options.format)

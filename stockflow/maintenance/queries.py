@@ -16,8 +16,8 @@ def panel_restatement(spark: SparkSession, data_dir: str, run: Run = NATIONAL_RU
     return restatement.panel_restatement(tables.movements, tables.census_links, run)
 
 
-def surviving_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+def surviving_movements(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The filings that remain once each cancellation has removed one that it matches."""
-    movements, folder = Tables(spark, data_dir).movements, new_folder(spark, "microdata")
+    movements, folder = Tables(spark, data_dir).movements, folder or new_folder(spark, "microdata")
     surviving, _ = cancellations.apply_cancellations(movements, folder)
     return surviving

@@ -1,4 +1,7 @@
-"""Named queries for the panel and its stages. Files go to fresh working folders."""
+"""Named queries for the panel and its stages.
+
+Those that write files put them in `folder`, or else in a fresh working folder.
+"""
 
 from __future__ import annotations
 
@@ -18,33 +21,40 @@ SPOT_CHECK_MONTH = 202408
 SPOT_CHECK_CELL = (330010, 1, 1, 1)
 
 
-def _report(tables: Tables, run: Run, mode: Mode) -> DataFrame:
-    source, output = tables.location("release_archives"), new_folder(tables.spark, "report")
-    return report.stock_report(tables.census_links, run, source, output, mode)
+def _report(tables: Tables, run: Run, mode: Mode, folder: str | None) -> DataFrame:
+    source = tables.location("release_archives")
+    folder = folder or new_folder(tables.spark, "report")
+    return report.stock_report(tables.census_links, run, source, folder, mode)
 
 
-def stock_report(spark: SparkSession, data_dir: str, run: Run = STATE_RUN) -> DataFrame:
+def stock_report(
+    spark: SparkSession, data_dir: str, run: Run = STATE_RUN, folder: str | None = None
+) -> DataFrame:
     """Run the whole job from the archives and return the published panel."""
-    return _report(Tables(spark, data_dir), run, Mode.CORRECTED)
+    return _report(Tables(spark, data_dir), run, Mode.CORRECTED, folder)
 
 
-def stock_report_literal(spark: SparkSession, data_dir: str, run: Run = STATE_RUN) -> DataFrame:
+def stock_report_literal(
+    spark: SparkSession, data_dir: str, run: Run = STATE_RUN, folder: str | None = None
+) -> DataFrame:
     """Run the whole job in literal mode, to reproduce figures that were published with it."""
-    return _report(Tables(spark, data_dir), run, Mode.LITERAL)
+    return _report(Tables(spark, data_dir), run, Mode.LITERAL, folder)
 
 
-def ingest_feeds(spark: SparkSession, data_dir: str, run: Run = STATE_RUN) -> DataFrame:
+def ingest_feeds(
+    spark: SparkSession, data_dir: str, run: Run = STATE_RUN, folder: str | None = None
+) -> DataFrame:
     """Reduce a run's archives to head counts and wage totals per release, skipping bad files."""
     source = Tables(spark, data_dir).location("release_archives")
-    load = ingest(spark, source, new_folder(spark, "ingest"), run.months)
+    load = ingest(spark, source, folder or new_folder(spark, "ingest"), run.months)
     totals = flows.run_totals(load.records, run).drop("records")
     return totals.drop("sigla_uf") if run.state else totals
 
 
-def release_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def release_totals(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Store all releases' totals, from which any panel or earlier edition can be rebuilt."""
     totals = flows.release_totals(Tables(spark, data_dir).movements).drop("salario_literal")
-    folder = new_folder(spark, "totals")
+    folder = folder or new_folder(spark, "totals")
     return write_releases(totals.hint("rebalance", *RELEASE), folder, "release_totals")
 
 
@@ -122,15 +132,19 @@ def industry_sections(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookups.industry_sections(Tables(spark, data_dir).industry_directory)
 
 
-def panel_export(spark: SparkSession, data_dir: str, run: Run = NATIONAL_RUN) -> DataFrame:
+def panel_export(
+    spark: SparkSession, data_dir: str, run: Run = NATIONAL_RUN, folder: str | None = None
+) -> DataFrame:
     """Publish the national panel split by year, and return control totals read from the files."""
-    rows, folder = stock_panel(spark, data_dir, run), new_folder(spark, "export")
+    rows, folder = stock_panel(spark, data_dir, run), folder or new_folder(spark, "export")
     return report.export_by_year(rows, folder, run.census_year, run.run_date)
 
 
-def workbook_export(spark: SparkSession, data_dir: str, run: Run = STATE_RUN) -> DataFrame:
+def workbook_export(
+    spark: SparkSession, data_dir: str, run: Run = STATE_RUN, folder: str | None = None
+) -> DataFrame:
     """Deliver one state's panel as a spreadsheet per municipality."""
-    rows, folder = stock_panel(spark, data_dir, run), new_folder(spark, "export")
+    rows, folder = stock_panel(spark, data_dir, run), folder or new_folder(spark, "export")
     return report.export_workbooks(rows, folder, run)
 
 

@@ -11,10 +11,10 @@ from stockflow.sources.tables import Tables
 from stockflow.workspace import new_folder
 
 
-def movement_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def movement_validation(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Quarantine the movements that break a rule, and count violations per release."""
     movements = Tables(spark, data_dir).movements
-    return filings.validate_movements(movements, new_folder(spark, "validation"))
+    return filings.validate_movements(movements, folder or new_folder(spark, "validation"))
 
 
 def wage_readings(spark: SparkSession, data_dir: str) -> DataFrame:

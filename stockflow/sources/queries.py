@@ -1,4 +1,7 @@
-"""Named queries over the mirror of the publisher's server. Files go to fresh working folders."""
+"""Named queries over the mirror of the publisher's server.
+
+Those that write files put them in `folder`, or else in a fresh working folder.
+"""
 
 from __future__ import annotations
 
@@ -23,33 +26,38 @@ def release_manifest(
     return releases.release_manifest(mirror, EXAMPLE_SERVER, Run(run_date).months)
 
 
-def fetch_releases(spark: SparkSession, data_dir: str, run_date: date = EDITION_DATE) -> DataFrame:
+def fetch_releases(
+    spark: SparkSession, data_dir: str, run_date: date = EDITION_DATE, folder: str | None = None
+) -> DataFrame:
     """Land a run's archives, with a length and digest for each and a row per missing release."""
     source = Tables(spark, data_dir).location("release_archives")
-    landing = new_folder(spark, "landing")
+    landing = folder or new_folder(spark, "landing")
     fetched = fetch.fetch_releases(spark, source, landing, Run(run_date).months)
     return fetched.select(*releases.ARCHIVE, "status", "bytes", "sha256")
 
 
-def unpack_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+def unpack_archives(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Stage the first member of every archive as a file, and tell which archives are damaged."""
     posted = releases.release_archives(Tables(spark, data_dir).release_archives)
-    unpacked = archives.unpack_archives(posted, new_folder(spark, "staging"))
+    unpacked = archives.unpack_archives(posted, folder or new_folder(spark, "staging"))
     return unpacked.select("path", "status", "member", "members", "bytes", "sha256")
 
 
-def ingest_status(spark: SparkSession, data_dir: str, run_date: date = EDITION_DATE) -> DataFrame:
+def ingest_status(
+    spark: SparkSession, data_dir: str, run_date: date = EDITION_DATE, folder: str | None = None
+) -> DataFrame:
     """Log for each file of a run how many records it holds, or why it cannot be loaded."""
     months = Run(run_date).months
     posted = releases.release_archives(Tables(spark, data_dir).release_archives, months)
-    return records.write_log(records.check_archives(posted, months), new_folder(spark, "log"))
+    log = records.check_archives(posted, months)
+    return records.write_log(log, folder or new_folder(spark, "log"))
 
 
-def read_movement_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_movement_files(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Load all sound archives into one table of typed records, split by release."""
     posted = releases.release_archives(Tables(spark, data_dir).release_archives)
     loaded = records.load_archives(posted).records
-    return write_releases(loaded, new_folder(spark, "records"), "records")
+    return write_releases(loaded, folder or new_folder(spark, "records"), "records")
 
 
 def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,6 +60,12 @@ def test_query_takes_another_state(run, tmp_path):
     assert pq.read_table(tmp_path / "out/monthly_flows")["admitido"].to_pylist() == [1]
 
 
+def test_query_puts_its_files_beside_its_result(run, tmp_path):
+    run("query panel_export --tables {tables}")
+    assert pq.read_table(tmp_path / "out/panel_export").num_rows == 4
+    assert len(list(tmp_path.glob("out/panel_export_files/Estoque_*/ano=*"))) == 4
+
+
 def test_query_refuses_settings_that_it_would_ignore(run):
     with pytest.raises(SystemExit, match="takes no run date"):
         run("query wage_readings --tables {tables}")
