@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stockflow.config import Run
 from stockflow.functions.columns import total
 from stockflow.functions.months import year_and_month
-from stockflow.operators.series import fill_months, running_total, series_of
+from stockflow.operators.series import fill_months
 from stockflow.plans import census, panel
 from stockflow.schema import CELL
 
@@ -48,17 +48,10 @@ def panel_restatement(filings: DataFrame, links: DataFrame, run: Run) -> DataFra
         .where("is_revised")
         .drop("is_revised")
     )
+    stocks = {"old_estoque": "old_saldo", "new_estoque": "new_saldo"}
+    changes = ("admitido_change", "demitido_change")
     return (
-        fill_months(revised_cells, (*CELL, "new_cell"), run.panel_months)
-        .where(was_published)
-        .select(
-            *year_and_month("ano_mes"),
-            *CELL,
-            "admitido_change",
-            "demitido_change",
-            running_total("old_saldo", series_of(CELL)).alias("old_estoque"),
-            running_total("new_saldo", series_of(CELL)).alias("new_estoque"),
-            "new_cell",
-        )
-        .where(flows_differ | (F.col("old_estoque") != F.col("new_estoque")))
+        fill_months(revised_cells, (*CELL, "new_cell"), run.panel_months, running=stocks)
+        .where(was_published & (flows_differ | (F.col("old_estoque") != F.col("new_estoque"))))
+        .select(*year_and_month("ano_mes"), *CELL, *changes, *stocks, "new_cell")
     )

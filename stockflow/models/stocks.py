@@ -10,7 +10,7 @@ from stockflow.functions.codes import state_of
 from stockflow.functions.columns import total
 from stockflow.functions.months import months_between, year_and_month
 from stockflow.operators.raking import rake_to_non_negative
-from stockflow.operators.series import accumulate_months
+from stockflow.operators.series import fill_months
 from stockflow.plans import census, panel
 from stockflow.schema import CELL, DEMOGRAPHICS, MUNICIPALITY
 
@@ -39,11 +39,10 @@ def benchmarked_stock_panel(filings: DataFrame, links: DataFrame, run: Run) -> D
         .withColumn("miss", F.sum("miss").over(Window.partitionBy(*CELL)))
     )
     twelfths = F.least(months_between(run.opening_month, "ano_mes"), F.lit(12))
-    return accumulate_months(monthly, (*CELL, "miss"), run.panel_months, "saldo", run.lag).select(
-        *year_and_month("ano_mes"),
-        *CELL,
-        F.col("running").alias("estoque"),
-        (F.col("running") + F.col("miss") * twelfths / 12).alias("benchmarked_stock"),
+    benchmarked = F.col("estoque") + F.col("miss") * twelfths / 12
+    rows = fill_months(monthly, (*CELL, "miss"), run.panel_months, running={"estoque": "saldo"})
+    return rows.select(
+        *year_and_month("ano_mes"), *CELL, "estoque", benchmarked.alias("benchmarked_stock")
     )
 
 

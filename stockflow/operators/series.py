@@ -29,40 +29,51 @@ def moving_total(measure: ColumnOrName, series: WindowSpec, first: int, last: in
 
 
 def _spread(
-    rows: DataFrame, series: WindowSpec, months: MonthRange, windowed: Mapping[str, Column]
+    rows: DataFrame,
+    series: WindowSpec,
+    months: MonthRange,
+    measures: Sequence[str],
+    running: Mapping[str, str],
 ) -> DataFrame:
     """Repeat each row, as `_ordinal`, from its `_own` month until the next row takes over.
 
-    A series' first row also covers the months before it.
+    A series' first row also covers the months before it. Measures show in a row's own month only,
+    while running totals last from there on.
     """
     first, beyond = ordinal(months.first), ordinal(months.last) + 1
+    totals = {name: running_total(measure, series) for name, measure in running.items()}
     previous, following = F.lag("_own").over(series), F.lead("_own", 1, beyond).over(series)
     span = f"sequence(if(_previous IS NULL, {first}, _own), _next - 1)"
+    shown = {name: F.expr(f"if(_ordinal = _own, `{name}`, 0)") for name in measures}
+    shown |= {name: F.expr(f"if(_ordinal >= _own, `{name}`, 0)") for name in running}
     return (
-        rows.withColumns({**windowed, "_previous": previous, "_next": following})
+        rows.withColumns({**totals, "_previous": previous, "_next": following})
         .where("_own < _next")
         .selectExpr("*", f"explode({span}) AS _ordinal")
+        .withColumns(shown)
     )
 
 
-def _in_own_month(measures: Sequence[str]) -> list[Column]:
-    return [F.expr(f"if(_ordinal = _own, `{name}`, 0) AS `{name}`") for name in measures]
-
-
 def fill_months(
-    sparse: DataFrame, keys: Sequence[str], months: MonthRange, month: str = "ano_mes"
+    sparse: DataFrame,
+    keys: Sequence[str],
+    months: MonthRange,
+    month: str = "ano_mes",
+    running: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Give every key a row for every month, with 0 in all other columns of the new rows.
 
-    `sparse` has at most one row per key and month, all within `months`. Each row fills the gap up
-    to its successor, so only the sparse rows are shuffled, and windows over the same keys that
-    follow need no further shuffle.
+    `sparse` has at most one row per key and month, all within `months`. `running` names new
+    columns and the measure whose running total each holds.
+
+    Each row fills the gap up to its successor, so only the sparse rows are shuffled and sorted.
+    Windows over the same keys that follow need no further shuffle.
     """
+    running = running or {}
     measures = [name for name in sparse.columns if name not in (*keys, month)]
     numbered = sparse.withColumn("_own", to_ordinal(month))
-    return _spread(numbered, series_of(keys, "_own"), months, {}).select(
-        *keys, from_ordinal("_ordinal").alias(month), *_in_own_month(measures)
-    )
+    filled = _spread(numbered, series_of(keys, "_own"), months, measures, running)
+    return filled.select(*keys, from_ordinal("_ordinal").alias(month), *measures, *running)
 
 
 def accumulate_months(
@@ -70,8 +81,8 @@ def accumulate_months(
 ) -> DataFrame:
     """Like `fill_months`, adding a measure's `running` total and its `lagged` value.
 
-    Both totals change only where a sparse row lies or where its echo does, `lag` months later. So
-    they are summed before the gaps are filled, and the filled rows are never sorted.
+    The lagged total is the running total of echoes, which repeat each row `lag` months later. So
+    it too is summed before the gaps are filled, and the filled rows are never sorted.
     """
     measures = [name for name in sparse.columns if name not in (*keys, "ano_mes")]
     with_echoes = (
@@ -87,12 +98,7 @@ def accumulate_months(
     )
     # Where an echo and a row share a month, the row comes last and so is the one that is kept.
     series = Window.partitionBy(*keys).orderBy("_own", F.desc("_delay"))
-    totals = {"running": running_total(measure, series), "lagged": running_total("_echo", series)}
-    has_lag = f"_ordinal >= {ordinal(months.first) + lag}"
-    return _spread(with_echoes, series, months, totals).select(
-        *keys,
-        from_ordinal("_ordinal").alias("ano_mes"),
-        *_in_own_month(measures),
-        F.expr("if(_ordinal >= _own, running, 0) AS running"),
-        F.expr(f"if({has_lag}, lagged, NULL) AS lagged"),
-    )
+    filled = _spread(with_echoes, series, months, measures, {"running": measure, "lagged": "_echo"})
+    lagged = F.expr(f"if(_ordinal >= {ordinal(months.first) + lag}, lagged, NULL) AS lagged")
+    month = from_ordinal("_ordinal").alias("ano_mes")
+    return filled.select(*keys, month, *measures, "running", lagged)

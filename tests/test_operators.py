@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter, defaultdict
-from itertools import product
+from itertools import accumulate, product
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,7 @@ from stockflow.operators.grid import INLINE_VALUES, Grid, complete_grid
 from stockflow.operators.raking import IN_MEMORY_CELLS, rake_to_non_negative
 from stockflow.operators.regression import CategoryRegression
 from stockflow.operators.sampling import stratified_sample
-from stockflow.operators.series import fill_months
+from stockflow.operators.series import accumulate_months, fill_months
 from tests.comparison import bag
 
 
@@ -43,6 +43,18 @@ def test_fill_months_fills_before_between_and_after(spark):
     assert bag(filled) == Counter(expected)
 
 
+@pytest.mark.parametrize("lag", [1, 3, 9])
+def test_accumulation_is_right_for_every_pattern_of_gaps(spark, lag):
+    months, rows, expected = MonthRange(202210, 202303), [], []
+    for key in range(1, 2 ** len(months)):
+        amounts = [key & 2**place for place in range(len(months))]
+        rows += [(key, month, amount) for month, amount in zip(months, amounts) if amount]
+        totals = list(accumulate(amounts))
+        expected += [(key, *row) for row in zip(months, amounts, totals, [None] * lag + totals)]
+    sparse = spark.createDataFrame(rows, "k int, ano_mes int, n int")
+    assert bag(accumulate_months(sparse, ["k"], months, "n", lag)) == Counter(expected)
+
+
 @pytest.mark.parametrize("inline_values", [INLINE_VALUES, 0], ids=["inline", "tables"])
 def test_grid_knows_its_absent_combinations_and_stray_rows(spark, inline_values):
     rng = random.Random(1)
