@@ -16,7 +16,9 @@ SETTINGS = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # A table with a handful of partitions is written without sorting the rows by partition first.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
-    # Recording the Python call site of every column expression triples the time to build a plan.
+    # The jobs share much of their generated code, but the default cache forgets it too soon.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column expression makes large plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -16,7 +16,7 @@ from stockflow.streaming.flows import NetFlowStream, PanelStream
 from tests.awkward import awkward_movements, awkward_server
 from tests.comparison import assert_matches_sql, bag
 from tests.failures import stopping_after_commit, stopping_before_commit
-from tests.tables import deliver, movement, posted
+from tests.tables import deliver, frame, movement, posted
 
 
 def follow(spark, job, table, folder, name, rows):
@@ -85,3 +85,21 @@ def test_archives_are_loaded_exactly_once(spark, awkward_dir, tmp_path):
     assert bag(records) == bag(sources.read_movement_files(spark, awkward_dir))
     log = spark.read.parquet(f"{job.folder}/ingest_log")
     assert log.count() == log.select("path").distinct().count() == 21
+
+
+def test_a_running_stream_follows_a_catalog_table(spark, tmp_path):
+    def append(**changes):
+        frame(spark, "movements", [movement(**changes)]).write.saveAsTable(table, mode="append")
+
+    spark.sql("CREATE DATABASE arriving")
+    table = "arriving.movements"
+    append()
+    job = NetFlowStream(spark, str(tmp_path), NATIONAL_RUN)
+    query = job.start(Tables(spark, "catalog:arriving").stream("movements"), every="1 second")
+    try:
+        query.processAllAvailable()
+        append(feed="exc", release_month=202411)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert job.result().collect() == [(202201, 330010, 0, 0, 0, 202411)]
