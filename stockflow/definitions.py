@@ -2,6 +2,7 @@
 
 Each package keeps `sql/<name>.sql` beside its code. The SQL states the rules in the most direct
 way and pays no regard to scale. A line `-- uses: a, b` makes other definitions available as tables.
+For a query that estimates, the SQL states the exact figures or the rows that it is checked against.
 """
 
 from __future__ import annotations

@@ -14,7 +14,7 @@ import pytest
 
 from stockflow import files
 from stockflow.config import NATIONAL_RUN
-from stockflow.definitions import definition, standalone
+from stockflow.definitions import definition
 from stockflow.plans import queries as plans
 from stockflow.sources import archives, queries, records, releases
 from stockflow.sources.tables import Tables
@@ -166,16 +166,8 @@ def test_stream_archive_ingest(spark, data_dir, found):
 
 
 def test_ingest_feeds(spark, data_dir, records_dir):
-    sql = """
--- uses: waged_movements
-SELECT feed, release_month, ano_mes, id_municipio, grau_instrucao, raca, sexo, movimentacao,
-       coalesce(sum(saldo_movimentacao), 0)::BIGINT AS saldo_movimentacao,
-       coalesce(sum(wage), 0)::DECIMAL(28, 2) AS salario,
-       coalesce(sum(wage_literal), 0)::DECIMAL(28, 2) AS salario_literal
-FROM waged_movements WHERE sigla_uf = 33 AND release_month BETWEEN 202201 AND 202410
-GROUP BY ALL
-"""
-    assert_matches_sql(plans.ingest_feeds(spark, data_dir), standalone(sql), records_dir)
+    totals = plans.ingest_feeds(spark, data_dir)
+    assert_matches_sql(totals, definition("ingested_totals"), records_dir)
 
 
 def test_stock_report(spark, data_dir, records_dir):

@@ -9,11 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockflow.config import NATIONAL_RUN, MonthRange
-from stockflow.definitions import definition, standalone
+from stockflow.definitions import definition
 from stockflow.functions.columns import sums
 from stockflow.models import forecasts, places, queries, seasonal, wages, workers
 from stockflow.models.decomposition import decompose
-from stockflow.schema import CELL, DEMOGRAPHICS
+from stockflow.schema import DEMOGRAPHICS
 from stockflow.sources.tables import Tables
 from tests.comparison import assert_matches_sql, assert_same_table, bag, duck
 
@@ -38,21 +38,13 @@ def altered_in_2024(movements, name: str, value):
 class TestHiringWages:
     def test_returns_every_later_hire_with_a_finite_prediction(self, spark, data_dir):
         result = queries.hiring_wage_model(spark, data_dir)
-        sql = """
--- uses: waged_movements
-SELECT release_month, sigla_uf, id_municipio, grau_instrucao, raca, sexo, secao, ocupacao, idade,
-       horas, ln(if(wage BETWEEN 300 AND 200000, wage, NULL)) AS log_wage
-FROM waged_movements WHERE feed = 'mov' AND saldo_movimentacao = 1 AND release_month > 202312
-"""
-        assert_matches_sql(result.drop("predicted"), standalone(sql), data_dir)
+        later = duck(data_dir).sql(definition("on_time_hires")).filter("release_month > 202312")
+        assert_same_table(result.drop("predicted").toArrow(), later.to_arrow_table())
         assert np.isfinite(result.toPandas().predicted).all()
 
     def test_beats_the_training_mean(self, spark, medium_dir):
-        (mean,) = duck(medium_dir).sql(f"""
-            SELECT avg(ln(wage)) FROM ({definition("waged_movements")})
-            WHERE feed = 'mov' AND saldo_movimentacao = 1 AND release_month <= 202312
-              AND wage BETWEEN 300 AND 200000
-        """).fetchall()[0]
+        hires = duck(medium_dir).sql(definition("on_time_hires")).df()
+        mean = hires.log_wage[hires.release_month <= 202312].mean()
         rows = queries.hiring_wage_model(spark, medium_dir).toPandas().dropna(subset="log_wage")
         norm = np.linalg.norm
         assert norm(rows.predicted - rows.log_wage) <= 0.75 * norm(mean - rows.log_wage)
@@ -71,13 +63,7 @@ FROM waged_movements WHERE feed = 'mov' AND saldo_movimentacao = 1 AND release_m
 class TestRace:
     def test_gives_every_later_group_a_distribution(self, spark, data_dir):
         result = queries.impute_race(spark, data_dir)
-        sql = """
-            SELECT id_municipio, grau_instrucao, sexo,
-                   count(*) FILTER (raca BETWEEN 1 AND 5) AS declared,
-                   count(*) - declared AS undeclared
-            FROM movements WHERE feed = 'mov' AND release_month > 202312 GROUP BY 1, 2, 3
-        """
-        assert_matches_sql(result.drop(*SHARES), sql, data_dir)
+        assert_matches_sql(result.drop(*SHARES), definition("race_declarations"), data_dir)
         shares = result.toPandas()[SHARES].to_numpy()
         assert (shares > 0).all() and np.allclose(shares.sum(axis=1), 1, atol=1e-9)
 
@@ -109,12 +95,7 @@ class TestRace:
 class TestSeparationRisk:
     def test_scores_every_link_of_the_next_census(self, spark, data_dir):
         result = queries.separation_risk_model(spark, data_dir)
-        sql = """
-            SELECT sigla_uf, grau_instrucao_apos_2005, cnae_2_subclasse, idade,
-                   vinculo_ativo_3112 = '0' AS ended
-            FROM census_links WHERE ano = 2022 AND vinculo_ativo_3112 IN ('0', '1')
-        """
-        assert_matches_sql(result.drop("risk"), sql, data_dir)
+        assert_matches_sql(result.drop("risk"), definition("links_to_score"), data_dir)
         assert result.toPandas().risk.between(0, 1).all()
 
     def test_ranks_better_than_chance_and_is_calibrated(self, spark, medium_dir):
@@ -140,16 +121,7 @@ class TestSeparationRisk:
 class TestForecasts:
     def test_hires_come_with_their_outcome_and_last_year(self, spark, data_dir):
         result = queries.hires_forecast(spark, data_dir)
-        sql = """
-            SELECT id_municipio, m::INT AS ano_mes, count(*) FILTER (h.ano_mes = m) AS actual,
-                   count(*) FILTER (h.ano_mes = m - 100 AND release_month <= 202312) AS last_year
-            FROM movements h, range(202401, 202413) AS months(m)
-            WHERE feed = 'mov' AND saldo_movimentacao = 1 AND id_municipio IS NOT NULL
-              AND h.ano_mes % 100 BETWEEN 1 AND 12
-            GROUP BY id_municipio, m
-            HAVING bool_or(h.ano_mes BETWEEN 202101 AND 202312 AND release_month <= 202312)
-        """
-        assert_matches_sql(result.drop("forecast"), sql, data_dir)
+        assert_matches_sql(result.drop("forecast"), definition("hires_to_forecast"), data_dir)
         assert result.toPandas().forecast.between(0, 1e9).all()
 
     @pytest.mark.parametrize("data_dir", ["medium_dir", "large_dir"], indirect=True)
@@ -159,17 +131,7 @@ class TestForecasts:
 
     def test_late_filings_come_with_what_is_known_and_their_outcome(self, spark, data_dir):
         result = queries.late_filing_nowcast(spark, data_dir)
-        sql = """
-            SELECT sigla_uf, m::INT AS ano_mes,
-                   count(*) FILTER (is_late AND f.ano_mes = m AND release_month <= 202312) AS known,
-                   count(*) FILTER (is_late AND f.ano_mes = m) AS actual
-            FROM (SELECT *, feed = 'fora' AND release_month - ano_mes BETWEEN 0 AND 100 AS is_late
-                  FROM movements WHERE sigla_uf IS NOT NULL AND ano_mes BETWEEN 100001 AND 999912
-                                   AND ano_mes % 100 BETWEEN 1 AND 12) f,
-                 range(202301, 202313) AS months(m)
-            GROUP BY sigla_uf, m HAVING min(release_month) <= 202312
-        """
-        assert_matches_sql(result.drop("predicted"), sql, data_dir)
+        assert_matches_sql(result.drop("predicted"), definition("late_filing_counts"), data_dir)
         rows = result.toPandas()
         assert (rows.predicted - rows.known).between(0, 1e9).all()
 
@@ -197,14 +159,8 @@ class TestForecasts:
 
 
 class TestClusters:
-    LINKS = standalone("""
--- uses: recoded_links, subclass_sections
-SELECT id_municipio, secao FROM recoded_links JOIN subclass_sections USING (cnae_2_subclasse)
-WHERE ano = 2021 AND vinculo_ativo_3112 = '1' AND id_municipio IS NOT NULL AND secao IS NOT NULL
-""")
-
     def test_are_about_as_tight_as_the_best_of_ten_plain_runs(self, spark, large_dir):
-        links = duck(large_dir).sql(self.LINKS).df()
+        links = duck(large_dir).sql(definition("sectioned_links")).df()
         counts = pd.crosstab(links.id_municipio, links.secao).loc[lambda c: c.sum(axis=1) >= 20]
         profiles = counts.div(counts.sum(axis=1), axis=0)
 
@@ -228,12 +184,10 @@ WHERE ano = 2021 AND vinculo_ativo_3112 = '1' AND id_municipio IS NOT NULL AND s
         assert rows.distance.sum() <= 1.5 * min(map(plain_run, range(10)))
 
     def test_leave_out_links_without_municipality_or_section(self, spark, awkward_dir):
-        sql = f"""
-            SELECT id_municipio, count(*) AS links FROM ({self.LINKS})
-            GROUP BY id_municipio HAVING links >= 20
-        """
-        result = queries.municipality_clusters(spark, awkward_dir)
-        assert_matches_sql(result.select("id_municipio", "links"), sql, awkward_dir)
+        links = duck(awkward_dir).sql(definition("sectioned_links")).df()
+        counts = links.id_municipio.value_counts()
+        result = queries.municipality_clusters(spark, awkward_dir).select("id_municipio", "links")
+        assert dict(result.collect()) == counts[counts >= 20].to_dict()
 
     @pytest.mark.parametrize("kinds", [1, 3, 7])
     def test_number_six_or_one_per_profile_whatever_the_row_order(self, spark, kinds):
@@ -248,14 +202,10 @@ WHERE ano = 2021 AND vinculo_ativo_3112 = '1' AND id_municipio IS NOT NULL AND s
 
 
 def test_wage_premiums_match_dense_least_squares(spark, awkward_dir):
-    hires = duck(awkward_dir).sql(f"""
-        SELECT id_municipio, ocupacao, ln(wage) AS y FROM ({definition("waged_movements")})
-        WHERE feed <> 'exc' AND saldo_movimentacao = 1 AND wage > 0
-          AND id_municipio IS NOT NULL AND ocupacao IS NOT NULL
-    """).df()
+    hires = duck(awkward_dir).sql(definition("placed_log_wages")).df()
     of_place, of_job = (pd.get_dummies(hires[name], dtype=float) for name in hires.columns[:2])
-    effects = np.linalg.lstsq(np.hstack([of_place, of_job - of_job.mean()]), hires.y)[0]
-    plain = hires.groupby("id_municipio").y.agg(["size", "mean"])
+    effects = np.linalg.lstsq(np.hstack([of_place, of_job - of_job.mean()]), hires.log_wage)[0]
+    plain = hires.groupby("id_municipio").log_wage.agg(["size", "mean"])
     rows = queries.municipal_wage_premiums(spark, awkward_dir).sort("id_municipio").toPandas()
     assert dict(zip(rows.id_municipio, rows.hires)) == plain["size"].to_dict()
     np.testing.assert_allclose(rows.mean_log_wage, plain["mean"], atol=1e-9)
@@ -263,11 +213,7 @@ def test_wage_premiums_match_dense_least_squares(spark, awkward_dir):
 
 
 def test_raked_stock_matches_twenty_plain_sweeps(spark, data_dir):
-    closing = f"""
-        SELECT {", ".join(CELL)}, estoque FROM ({definition("stock_panel_national")})
-        WHERE ano = 2024 AND mes = 10
-    """
-    expected = duck(data_dir).sql(closing).to_arrow_table()
+    expected = duck(data_dir).sql(definition("closing_stocks")).to_arrow_table()
     cells = expected.to_pandas().assign(state=lambda rows: rows.id_municipio // 10000)
     cells["raked"] = cells.estoque.clip(lower=0).astype(float)
     for margin in (["state", *DEMOGRAPHICS], ["id_municipio"]) * 20:
@@ -320,12 +266,8 @@ class TestModelBasedAdjustment:
 
     def test_covers_every_series_with_parts_that_add_up(self, spark, data_dir):
         result = queries.model_based_seasonal_adjustment(spark, data_dir).toArrow()
-        sql = f"""
-            SELECT id_municipio, secao, unnest(['hires', 'separations']) AS series, ano, mes,
-                   unnest([admitido, -demitido]) AS observed
-            FROM ({definition("industry_stock_panel")}) WHERE ano > 2021
-        """
-        assert_same_table(result.select(range(6)), duck(data_dir).sql(sql).to_arrow_table())
+        observed = duck(data_dir).sql(definition("industry_flow_series")).to_arrow_table()
+        assert_same_table(result.select(range(6)), observed)
         rows = result.to_pandas()
         parts = rows[list(seasonal.COMPONENTS)]
         assert np.isfinite(parts).all(axis=None)

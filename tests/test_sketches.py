@@ -12,8 +12,6 @@ from stockflow.sources.tables import Tables
 from tests.comparison import bag, duck
 from tests.tables import write_tables
 
-HIRES = "SELECT * FROM movements WHERE feed <> 'exc' AND saldo_movimentacao = 1"
-
 
 @pytest.fixture(scope="module")
 def crowded_dir(tmp_path_factory, large_dir) -> str:
@@ -30,10 +28,7 @@ def data_dir(request) -> str:
 
 
 def test_wage_quantiles_are_within_their_rank_error(spark, data_dir):
-    exact = duck(data_dir).sql(f"""
-        SELECT if(grouping(secao), 'all', 'section'), ano, secao, list((wage * 100)::BIGINT)
-        FROM ({definition("paid_hires")}) GROUP BY ano, ROLLUP (secao)
-    """)
+    exact = duck(data_dir).sql(definition("hiring_wage_lists"))
     wages = {row[:3]: np.array(row[3]) for row in exact.fetchall()}
     result = queries.approx_wage_quantiles(spark, data_dir).collect()
     assert {row[:3]: row.hires for row in result} == {key: len(own) for key, own in wages.items()}
@@ -47,15 +42,7 @@ def test_wage_quantiles_are_within_their_rank_error(spark, data_dir):
 
 
 def test_hiring_breadth_is_close_to_the_distinct_counts(spark, data_dir):
-    exact = duck(data_dir).sql(f"""
-        SELECT DISTINCT sigla_uf, ano_mes, count(*) OVER month, count(DISTINCT market) OVER month,
-               count(DISTINCT market) OVER (PARTITION BY sigla_uf ORDER BY ano_mes
-                                            RANGE BETWEEN 99 PRECEDING AND CURRENT ROW)
-        FROM (SELECT *, id_municipio || '|' || secao || '|' || ocupacao AS market FROM ({HIRES}))
-        WHERE market IS NOT NULL
-          AND ano_mes BETWEEN 100001 AND 999912 AND ano_mes % 100 BETWEEN 1 AND 12
-        WINDOW month AS (PARTITION BY sigla_uf, ano_mes)
-    """)
+    exact = duck(data_dir).sql(definition("exact_hiring_breadth"))
     counts = {row[:2]: row[2:] for row in exact.fetchall()}
     result = queries.approx_hiring_breadth(spark, data_dir).collect()
     assert {row[:2]: row.hires for row in result} == {key: own[0] for key, own in counts.items()}
@@ -71,10 +58,7 @@ def test_repeated_rows_change_no_breadth_estimate(spark, crowded_dir):
 
 
 def test_top_niches_miss_no_large_pair_and_report_no_small_one(spark, data_dir):
-    exact = duck(data_dir).sql(f"""
-        SELECT id_municipio, ocupacao, count(*) FROM ({HIRES})
-        WHERE id_municipio IS NOT NULL AND ocupacao IS NOT NULL GROUP BY ALL
-    """)
+    exact = duck(data_dir).sql(definition("exact_hiring_niches"))
     counts = {row[:2]: row[2] for row in exact.fetchall()}
     total = sum(counts.values())
     result = queries.approx_top_hiring_niches(spark, data_dir).collect()
