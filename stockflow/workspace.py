@@ -46,14 +46,41 @@ def materialize(
     Unlike a cache, the table survives the loss of executors. It also tells the planner the true
     size of the data, which is what decides whether a join broadcasts it.
     """
+    return _write(frame, new_folder(frame.sparkSession, purpose), options)
+
+
+def _write(frame: DataFrame, folder: str, options: Mapping[str, int] | None = None) -> DataFrame:
     spark = frame.sparkSession
-    folder = new_folder(spark, purpose)
     if (made := _temporary.get()) is not None:
         made.append(qualified(spark, folder))
     frame.write.options(**(options or {})).parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)
 
 
+def _remove(folder: str) -> None:
+    filesystem, path = files.locate(folder)
+    with suppress(FileNotFoundError):
+        filesystem.delete_dir(path)
+
+
+class IterationTable:
+    """The working table of a loop. Each state is written anew, and the one before it is removed."""
+
+    def __init__(self, purpose: str):
+        self._purpose = purpose
+        self._folder: str | None = None
+
+    def advance(self, frame: DataFrame) -> DataFrame:
+        """Store the next state. Frames that read the previous one can no longer be used."""
+        spark = frame.sparkSession
+        folder = qualified(spark, new_folder(spark, self._purpose))
+        stored = _write(frame, folder)
+        if self._folder:
+            _remove(self._folder)
+        self._folder = folder
+        return stored
+
+
 @contextmanager
 def temporary_tables() -> Iterator[None]:
     """Remove, when the block ends, the working tables that `materialize` made inside it.
@@ -66,6 +93,5 @@ def temporary_tables() -> Iterator[None]:
         yield
     finally:
         _temporary.reset(token)
-        for filesystem, path in map(files.locate, made):
-            with suppress(FileNotFoundError):
-                filesystem.delete_dir(path)
+        for folder in made:
+            _remove(folder)
