@@ -16,12 +16,14 @@ from stockflow.catalog import named_queries
 from stockflow.config import STATE_CODES, MonthRange, Run
 from stockflow.maintenance.backfill import FlowTable
 from stockflow.maintenance.refresh import PanelStore
-from stockflow.plans.flows import in_state
+from stockflow.maintenance.reload import RecordTable
 from stockflow.plans.report import Mode, export_workbooks, report_name, stock_report
 from stockflow.schema import FEEDS
 from stockflow.session import build_session
 from stockflow.sinks.datasets import FORMAT_OPTIONS, write_dataset, write_releases
-from stockflow.sources.records import ingest
+from stockflow.sinks.versioned import superseded
+from stockflow.sources.records import LOG_NAME, ingest
+from stockflow.sources.summary import summarise_source
 from stockflow.sources.tables import Tables, read_table
 from stockflow.streaming.archives import ArchiveStream
 from stockflow.streaming.cancellations import CancellationStream
@@ -33,6 +35,22 @@ def _run(options: Namespace) -> Run:
     return Run(options.run_date or date.today(), options.state)
 
 
+def _months(options: Namespace) -> MonthRange:
+    months = _run(options).months
+    return MonthRange(options.first or months.first, options.last or months.last)
+
+
+def _account(spark: SparkSession, options: Namespace) -> None:
+    """Store a summary of every file on the source, and show how many have each status."""
+    log = spark.read.parquet(files.join(options.output, LOG_NAME))
+    summary = summarise_source(
+        log, options.source, _months(options), options.prefix, options.connections, options.feeds
+    )
+    stored = write_dataset(summary, options.output, "source_summary")
+    for status, entries in sorted(stored.groupBy("status").sum("entries").collect()):
+        print(f"{status}: {entries}")
+
+
 def _report(spark: SparkSession, options: Namespace) -> None:
     """Fetch the archives, build the panel and publish it under a dated name."""
     run, links = _run(options), read_table(spark, options.census, "census_links")
@@ -46,6 +64,7 @@ def _report(spark: SparkSession, options: Namespace) -> None:
         options.prefix,
         options.connections,
     )
+    _account(spark, options)
     print(f"published {report_name(run.census_year, run.run_date)} with {rows.count()} rows")
     if options.workbooks:
         print(f"wrote {export_workbooks(rows, options.output, run).count()} workbooks")
@@ -53,13 +72,29 @@ def _report(spark: SparkSession, options: Namespace) -> None:
 
 def _ingest(spark: SparkSession, options: Namespace) -> None:
     """Load the archives of some months into a table of records, split by release."""
-    run = _run(options)
-    months = MonthRange(options.first or run.months.first, options.last or run.months.last)
-    folder = options.output
-    load = ingest(spark, options.source, folder, months, options.prefix, options.connections)
-    write_releases(in_state(load.records, run), folder, "records", options.format)
-    for status, archives in sorted(load.log.groupBy("status").count().collect()):
-        print(f"{status}: {archives}")
+    request = _months(options), options.prefix, options.connections, options.feeds
+    load = ingest(spark, options.source, options.output, *request, _run(options).state_code)
+    write_releases(load.records, options.output, "records", options.format)
+    _account(spark, options)
+
+
+def _reload(spark: SparkSession, options: Namespace) -> None:
+    """Make some feeds of a stored table of records equal what the source now holds."""
+    if options.state:
+        raise SystemExit("the stored records are those of all states")
+    table = RecordTable(spark, options.store)
+    replaced = table.reload(
+        options.source, _months(options), options.prefix, options.connections, options.feeds
+    )
+    print(f"replaced {len(replaced)} releases")
+    if options.output:
+        write_dataset(table.records.read(replaced), options.output, "reloaded", (), options.format)
+
+
+def _superseded(spark: SparkSession, options: Namespace) -> None:
+    """List the folders of a stored table that its current version no longer needs."""
+    for folder in superseded(spark, options.table):
+        print(folder)
 
 
 def _refresh(spark: SparkSession, options: Namespace) -> None:
@@ -94,13 +129,14 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
         case "archives":
             job, source = ArchiveStream(spark, options.store, options.prefix), "release_archives"
         case "flows":
-            job = NetFlowStream(spark, options.store, run)
+            job = NetFlowStream(spark, options.store, run, options.state_partitions)
         case "panel":
             job = PanelStream(spark, options.store, run)
             job.open_with(tables.census_links)
         case _:
             job = CancellationStream(spark, options.store)
-    job.start(tables.stream(source, options.files_per_batch), options.every).awaitTermination()
+    arrivals = tables.stream(source, options.files_per_batch, options.bytes_per_batch)
+    job.start(arrivals, options.every).awaitTermination()
     if options.output:
         write_dataset(job.result(), options.output, options.job, file_format=options.format)
 
@@ -148,21 +184,33 @@ def _parser() -> ArgumentParser:
     tables = "folder of the input tables, or catalog:<database>"
     prefix = "what precedes MOV, FOR or EXC in an archive's name"
 
-    def fetching(name: str, action: Callable) -> Callable:
-        option = command(name, action, needs_output=True)
+    def fetching(name: str, action: Callable, needs_output: bool = True) -> Callable:
+        option = command(name, action, needs_output)
         option("--source", required=True, help="ftp:// address, folder or mirror table")
         option("--prefix", default="", help=prefix)
         option("--connections", type=int, help="most tasks that may talk to the source at once")
         return option
 
+    def choose_releases(option: Callable) -> None:
+        option("--first", type=int, metavar="yyyyMM", help="first release, if not the run's")
+        option("--last", type=int, metavar="yyyyMM", help="last release, if not the run's")
+        option("--feeds", nargs="+", choices=FEEDS, default=FEEDS, help="all three, if not given")
+
+    parser.set_defaults(first=None, last=None, feeds=FEEDS)
     option = fetching("report", _report)
     option("--census", required=True, help=table)
     option("--mode", type=Mode, choices=list(Mode), default=Mode.CORRECTED)
     option("--workbooks", action="store_true", help="also write a spreadsheet per municipality")
 
-    option = fetching("ingest", _ingest)
-    option("--first", type=int, metavar="yyyyMM", help="first release, if not the run's")
-    option("--last", type=int, metavar="yyyyMM", help="last release, if not the run's")
+    choose_releases(fetching("ingest", _ingest))
+
+    option = fetching("reload", _reload, needs_output=False)
+    option("--store", required=True, help="folder of the stored records")
+    choose_releases(option)
+
+    listing = commands.add_parser("superseded", help=_superseded.__doc__)
+    listing.set_defaults(action=_superseded)
+    listing.add_argument("table", help="folder of one table of a store, such as <store>/panel")
 
     option = command("refresh", _refresh)
     option("--store", required=True, help="folder of the stored panel")
@@ -180,7 +228,9 @@ def _parser() -> ArgumentParser:
     option("--tables", required=True, help=tables)
     option("--store", required=True, help="folder of the job's tables and checkpoint")
     option("--every", help="keep running and look this often, such as '10 minutes'")
-    option("--files-per-batch", type=int)
+    option("--files-per-batch", type=int, help="most files in a batch; the others wait")
+    option("--bytes-per-batch", type=int, help="the same limit in bytes")
+    option("--state-partitions", type=int, help="of the flows stream; one per core if not given")
     option("--prefix", default="", help=prefix)
 
     option = command("query", _query)

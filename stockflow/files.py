@@ -53,6 +53,20 @@ def size(location: str) -> int | None:
     return info.size if info.is_file else None
 
 
+def stamp(location: str) -> list[int] | None:
+    """A file's length and time of writing, which change when it does; None if there is no file."""
+    filesystem, path = locate(location)
+    info = filesystem.get_file_info(path)
+    return [info.size, info.mtime_ns] if info.is_file else None
+
+
+def move(location: str, destination: str) -> None:
+    """Give a file another place on the same file system."""
+    filesystem, path = locate(destination)
+    filesystem.create_dir(posixpath.dirname(path))
+    filesystem.move(locate(location)[1], path)
+
+
 def list_folder(location: str) -> list[fs.FileInfo]:
     """List what lies directly in a folder; a folder that does not exist is empty."""
     filesystem, path = locate(location)

@@ -1,8 +1,9 @@
-"""Joins in which a null code is a value like any other."""
+"""Joins that match null codes, and broadcasts whose size is known to be bounded."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +28,29 @@ def broadcast_if_small(frame: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(frame) if rows <= BROADCAST_ROWS else frame
 
 
+def screen(
+    rows: DataFrame, key: Column, wanted: DataFrame, words: int = BROADCAST_ROWS
+) -> DataFrame:
+    """Drop, without a shuffle, most rows whose 64-bit hash `key` is not in the column of `wanted`.
+
+    What is broadcast is a Bloom filter of at most `words` longs, however many keys are wanted. With
+    ten keys to a word it passes about a sixteenth of the other rows, so an exact step must follow.
+    """
+
+    def word(of: Column) -> Column:
+        return F.pmod(F.shiftright(of, 18), F.lit(words))
+
+    def bits(of: Column) -> Column:
+        places = (F.shiftright(of, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12))
+        ones = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
+        return reduce(lambda left, right: left.bitwiseOR(right), ones)
+
+    hashes, own = wanted.toDF("_key"), F.col("_key")
+    bloom = hashes.groupBy(word(own).alias("_word")).agg(F.bit_or(bits(own)).alias("_bits"))
+    is_set = (word(key) == F.col("_word")) & (bits(key).bitwiseAND(F.col("_bits")) == bits(key))
+    return rows.join(F.broadcast(bloom), is_set, "semi")
+
+
 def grand_total(frame: DataFrame, measure: str) -> Column:
     """The sum of a column over the whole frame, usable on every row.
 

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from stockflow.config import NATIONAL_RUN, NEW_YEAR_RUN, STATE_RUN, Run
 from stockflow.plans import census, disclosure, flows, literal, lookups, panel, report
 from stockflow.plans.report import Mode
-from stockflow.schema import RELEASE
 from stockflow.sinks.datasets import write_releases
 from stockflow.sources.records import ingest
 from stockflow.sources.tables import Tables
@@ -46,7 +45,8 @@ def ingest_feeds(
 ) -> DataFrame:
     """Reduce a run's archives to head counts and wage totals per release, skipping bad files."""
     source = Tables(spark, data_dir).location("release_archives")
-    load = ingest(spark, source, folder or new_folder(spark, "ingest"), run.months)
+    folder = folder or new_folder(spark, "ingest")
+    load = ingest(spark, source, folder, run.months, state_code=run.state_code)
     totals = flows.run_totals(load.records, run).drop("records")
     return totals.drop("sigla_uf") if run.state else totals
 
@@ -55,7 +55,7 @@ def release_totals(spark: SparkSession, data_dir: str, folder: str | None = None
     """Store all releases' totals, from which any panel or earlier edition can be rebuilt."""
     totals = flows.release_totals(Tables(spark, data_dir).movements).drop("salario_literal")
     folder = folder or new_folder(spark, "totals")
-    return write_releases(totals.hint("rebalance", *RELEASE), folder, "release_totals")
+    return write_releases(totals, folder, "release_totals")
 
 
 def reconcile_feeds(spark: SparkSession, data_dir: str, run: Run = STATE_RUN) -> DataFrame:
@@ -149,7 +149,7 @@ def workbook_export(
 
 
 def protected_stock_table(spark: SparkSession, data_dir: str, run: Run = NATIONAL_RUN) -> DataFrame:
-    """Closing stocks fit for the public, without the counts that could identify a worker."""
+    """Closing stocks and municipal totals for the public, without counts that identify workers."""
     tables = Tables(spark, data_dir)
     stocks = panel.closing_stock(tables.movements, tables.census_links, run)
     return disclosure.protect_small_cells(stocks)

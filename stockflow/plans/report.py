@@ -12,7 +12,7 @@ from stockflow import files
 from stockflow.config import Run
 from stockflow.functions.columns import sums
 from stockflow.plans import census, flows, literal, panel
-from stockflow.schema import CELL
+from stockflow.schema import CELL, FEEDS
 from stockflow.sinks.datasets import write_dataset
 from stockflow.sinks.workbooks import write_workbooks
 from stockflow.sources.records import ingest
@@ -61,10 +61,11 @@ def stock_report(
     """Fetch a run's archives, build its panel and publish it in order of year and month.
 
     The output folder receives the landed archives, the log of their fate and the dated report.
-    Running again fetches only what has not landed and replaces that one report. See
-    `fetch_releases` for `source_root`, `prefix` and `connections`. Returns the written rows.
+    Running again fetches only what is new, republished or damaged and replaces that one report.
+    See `fetch_releases` for `source_root`, `prefix` and `connections`. Returns the written rows.
     """
-    load = ingest(links.sparkSession, source_root, output_folder, run.months, prefix, connections)
+    spark, state = links.sparkSession, run.state_code
+    load = ingest(spark, source_root, output_folder, run.months, prefix, connections, FEEDS, state)
     rows = build_panel(load.records, links, run, mode).orderBy(*PANEL_ORDER)
     name = report_name(run.census_year, run.run_date)
     return write_dataset(rows, output_folder, name, file_format=file_format)

@@ -43,4 +43,5 @@ TABLE_SCHEMAS = {
     "industry_directory": (
         "subclasse string, descricao_subclasse string, secao string, descricao_secao string"
     ),
+    "holidays": "data date, id_municipio bigint, nome string",
 }

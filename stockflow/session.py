@@ -16,6 +16,8 @@ SETTINGS = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # A table with a handful of partitions is written without sorting the rows by partition first.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # Listing a few years of monthly folders is quicker on the spot than as a job of its own.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # The jobs share much of their generated code, but the default cache forgets it too soon.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression makes large plans slow to build.

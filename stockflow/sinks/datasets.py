@@ -70,7 +70,8 @@ def write_releases(
     frame: DataFrame, folder: str, name: str, file_format: str = "parquet"
 ) -> DataFrame:
     """Replace the frame's releases in a dataset split by release, and leave the others alone."""
-    return _save(frame, _claim(frame.sparkSession, folder, name), file_format, RELEASE, "dynamic")
+    location = _claim(frame.sparkSession, folder, name)
+    return _save(frame.hint("rebalance", *RELEASE), location, file_format, RELEASE, "dynamic")
 
 
 def write_split(

@@ -5,12 +5,15 @@ if the job stopped halfway. Here new partitions are written beside the old ones
 when a small commit file that names them appears. The commit also carries the writer's notes, such
 as the last batch merged, so the data and the record of what it holds can never disagree.
 
-A table has one writer at a time. Superseded files are kept, and readers in progress stay valid.
+Of two writers that start from the same version, the second gets an error. A writer removes the
+files that it wrote itself once the last few versions have all done without them, so a stream that
+runs for months stays bounded. Files of earlier runs are only listed, by `superseded`.
 """
 
 from __future__ import annotations
 
 import json
+import posixpath
 import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
@@ -22,7 +25,10 @@ from pyspark.sql.types import StructType
 
 from stockflow import files
 from stockflow.operators.joins import join_null_safe
-from stockflow.workspace import qualified
+from stockflow.workspace import create_exclusively, qualified, remove_own_folder
+
+# A reader of any of this many newest versions can finish undisturbed.
+KEPT_VERSIONS = 3
 
 _PART = "part"
 
@@ -35,6 +41,31 @@ class Commit:
     partitions: Mapping[str, str] = field(default_factory=dict)
     notes: Mapping[str, Any] = field(default_factory=dict)
 
+    def writes(self) -> set[str]:
+        """The folders, one for each write, that hold this version's partitions."""
+        return {posixpath.dirname(folder) for folder in self.partitions.values()}
+
+
+def _latest(table_folder: str) -> Commit:
+    commits = files.join(table_folder, "commits")
+    names = [entry.base_name for entry in files.list_folder(commits)]
+    newest = max((name for name in names if name.endswith(".json")), default=None)
+    if newest is None:
+        return Commit()
+    return Commit(**json.loads(b"".join(files.read_chunks(files.join(commits, newest)))))
+
+
+def superseded(spark: SparkSession, table_folder: str) -> list[str]:
+    """The data folders that a table's current version does not use; none if it has no version.
+
+    They can be expired whenever no job is writing the table or reading an older version.
+    """
+    folder = qualified(spark, table_folder)
+    current = _latest(folder)
+    entries = files.list_folder(files.join(folder, "data")) if current.version else []
+    unused = {f"data/{entry.base_name}" for entry in entries} - current.writes()
+    return [files.join(folder, name) for name in sorted(unused)]
+
 
 class VersionedTable:
     """A table in `folder`, optionally split by an expression that gives each row a plain label.
@@ -56,15 +87,12 @@ class VersionedTable:
         self.schema = StructType.fromDDL(schema)
         self.partition = F.lit("all") if partition is None else partition
         self.gather = gather
+        # The folders that this writer made, each with the last version that needed it.
+        self._own_writes: dict[str, int] = {}
 
     def latest(self) -> Commit:
         """The current version; number 0 if nothing was committed yet."""
-        commits = files.join(self.folder, "commits")
-        names = [entry.base_name for entry in files.list_folder(commits)]
-        newest = max((name for name in names if name.endswith(".json")), default=None)
-        if newest is None:
-            return Commit()
-        return Commit(**json.loads(b"".join(files.read_chunks(files.join(commits, newest)))))
+        return _latest(self.folder)
 
     def read(self, labels: Collection[str] | None = None) -> DataFrame:
         """The current rows of all partitions, or of those with the given labels."""
@@ -78,16 +106,6 @@ class VersionedTable:
             return self.spark.range(0).select(*nulls).limit(0)
         return self.spark.read.schema(self.schema).parquet(*folders)
 
-    def superseded(self) -> list[str]:
-        """The data folders that the current version does not use.
-
-        They can be expired whenever no job is writing the table or reading an older version.
-        """
-        in_use = {folder.split("/")[1] for folder in self.latest().partitions.values()}
-        data = files.join(self.folder, "data")
-        names = sorted(entry.base_name for entry in files.list_folder(data))
-        return [files.join(data, name) for name in names if name not in in_use]
-
     def labels_of(self, rows: DataFrame) -> set[str]:
         """The labels of the partitions that some rows belong to."""
         labels = rows.select(self.partition.cast("string")).distinct()
@@ -98,10 +116,7 @@ class VersionedTable:
 
         A named partition that gets no rows is dropped. Notes that are not given stay as they are.
         """
-        before, written = self.latest(), self._write(rows)
-        if labels is not None and (stray := written.keys() - labels):
-            raise ValueError(f"rows fall outside the partitions to replace: {sorted(stray)}")
-        self._commit(before, written, before.partitions if labels is None else labels, notes)
+        self._replace(self.latest(), rows, labels, notes)
 
     def replace_present(self, rows: DataFrame, **notes: Any) -> set[str]:
         """Replace the partitions for which there are rows, and return their labels."""
@@ -117,8 +132,8 @@ class VersionedTable:
 
         The changes are read more than once, so they should come from a stored table.
         """
-        labels = self.labels_of(changes)
-        self.replace(combine(self.read(labels), changes), labels, **notes)
+        before, labels = self.latest(), self.labels_of(changes)
+        self._replace(before, combine(self.read(labels), changes), labels, notes)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], **notes: Any) -> None:
         """Insert rows, replacing the stored ones that have the same keys."""
@@ -128,6 +143,14 @@ class VersionedTable:
 
         self.merge(rows, combine, **notes)
 
+    def _replace(
+        self, before: Commit, rows: DataFrame, labels: Collection[str] | None, notes: dict
+    ) -> None:
+        written = self._write(rows)
+        if labels is not None and (stray := written.keys() - labels):
+            raise ValueError(f"rows fall outside the partitions to replace: {sorted(stray)}")
+        self._commit(before, written, before.partitions if labels is None else labels, notes)
+
     def _write(self, rows: DataFrame) -> dict[str, str]:
         """Write rows where no reader looks yet; return the folder of each partition."""
         data = f"data/{uuid.uuid4().hex}"
@@ -147,8 +170,16 @@ class VersionedTable:
     ) -> None:
         kept = {label: old for label, old in before.partitions.items() if label not in dropped}
         commit = Commit(before.version + 1, kept | written, {**before.notes, **notes})
-        location = files.join(self.folder, "commits", f"{commit.version:08d}.json")
-        if files.size(location) is not None:
-            raise RuntimeError(f"another writer changed {self.folder} meanwhile; run again")
-        with files.atomic_write(location) as file:
-            file.write(json.dumps(asdict(commit), indent=1, sort_keys=True).encode())
+        commits, name = files.join(self.folder, "commits"), f"{commit.version:08d}.json"
+        content = json.dumps(asdict(commit), indent=1, sort_keys=True).encode()
+        try:
+            create_exclusively(self.spark, commits, name, content)
+        except FileExistsError:
+            raise RuntimeError(f"another writer changed {self.folder}; run again") from None
+
+        needed = commit.writes() & {*self._own_writes, *map(posixpath.dirname, written.values())}
+        self._own_writes |= dict.fromkeys(needed, commit.version)
+        for folder, version in list(self._own_writes.items()):
+            if version <= commit.version - KEPT_VERSIONS:
+                remove_own_folder(self.spark, files.join(self.folder, folder))
+                del self._own_writes[folder]

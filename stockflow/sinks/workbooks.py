@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from stockflow import files
+from stockflow.sinks.manifests import retire_stale_files
 from stockflow.workspace import materialize, qualified
 
 SHEET_ROWS = 1_048_576
@@ -109,7 +110,8 @@ def write_workbooks(
 
     Rows that do not fit on a sheet continue on the next, under the same header. Returns, for each
     workbook, its code, `row_count`, `path` and the `control_total`: the sum of the integer
-    expression `control` over the rows that were written.
+    expression `control` over the rows that were written. An earlier run's workbook of the same
+    `name` whose code no longer occurs is retired.
     """
     header = _header_xml(frame.columns)
     numbers = ("code", "row_count", "control_total")
@@ -131,4 +133,6 @@ def write_workbooks(
     )
     with files.writing_into(qualified(frame.sparkSession, folder)) as target:
         log = rendered.mapInArrow(partial(write, target), from_arrow_schema(summary))
-        return materialize(log.withColumnRenamed("code", per), "workbooks")
+        log = materialize(log.withColumnRenamed("code", per), "workbooks")
+    retire_stale_files(log.select(F.substring_index("path", "/", -1)), folder, name)
+    return log

@@ -9,25 +9,25 @@ from __future__ import annotations
 
 import codecs
 import io
-from collections import deque
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from itertools import chain
 from typing import BinaryIO
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stockflow import files
 from stockflow.operators.tasks import expand_rows
+from stockflow.sinks.manifests import retire_stale_files
 from stockflow.sources.releases import ARCHIVE
-from stockflow.sources.sevenzip import BadArchive, Stream, first_member, unpack
+from stockflow.sources.sevenzip import BadArchive, first_member, unpack
 from stockflow.workspace import materialize, qualified
 
 OK = "ok"
 BAD_ARCHIVE = "bad_archive"
 
 BLOCK_BYTES = 32 << 10
-IN_MEMORY_BYTES = 64 << 20
 
 
 def _origin(archives: DataFrame) -> str:
@@ -57,7 +57,8 @@ def unpack_archives(archives: DataFrame, staging_folder: str) -> DataFrame:
     """Write each sound archive's first member, unchanged, to a file of its own.
 
     Returns one row per archive with its `status` and, if that is 'ok', the member's name, length,
-    digest and `staged` location, and the number of members.
+    digest and `staged` location, and the number of members. What an earlier run staged for an
+    archive that is now damaged or gone is retired.
     """
     outcome = (
         "status string, member string, members int, bytes bigint, sha256 string, "
@@ -66,15 +67,10 @@ def unpack_archives(archives: DataFrame, staging_folder: str) -> DataFrame:
     arguments = ["path", _origin(archives)]
     with files.writing_into(qualified(archives.sparkSession, staging_folder)) as staging:
         staged = expand_rows(archives, partial(_stage, staging), arguments, ARCHIVE, outcome)
-        return materialize(staged, "unpacked")
-
-
-def _checked_first(archive: BinaryIO, stream: Stream, in_memory_bytes: int) -> Iterable[bytes]:
-    """A stream's chunks, none of which is released before the checksum of all has passed."""
-    if stream.size <= in_memory_bytes:
-        return list(unpack(archive, stream))
-    deque(unpack(archive, stream), maxlen=0)
-    return unpack(archive, stream)
+        log = materialize(staged, "unpacked")
+    below_folder = F.substr("staged", F.lit(len(staging.location("")) + 1))
+    retire_stale_files(log.select(below_folder).dropna(), staging_folder, "members")
+    return log
 
 
 def _line_blocks(chunks: Iterable[bytes]) -> Iterator[list[bytes]]:
@@ -90,15 +86,10 @@ def _line_blocks(chunks: Iterable[bytes]) -> Iterator[list[bytes]]:
     yield bytes(pending + b"\n").replace(b"\r\n", b"\n").split(b"\n")
 
 
-def _read_text(keep_text: bool, in_memory_bytes: int, origin: bytes | str) -> Iterator[dict]:
+def _read_text(keep_text: bool, origin: bytes | str) -> Iterator[dict]:
     try:
         with _open(origin) as archive:
-            stream = first_member(archive).stream
-            if keep_text:
-                chunks = _checked_first(archive, stream, in_memory_bytes)
-            else:
-                chunks = unpack(archive, stream)
-            blocks = _line_blocks(chunks)
+            blocks = _line_blocks(unpack(archive, first_member(archive).stream))
             first_line, *rest = next(blocks)
             first_line = first_line.removeprefix(codecs.BOM_UTF8)
             header, count = first_line.decode(errors="replace"), 0
@@ -115,21 +106,18 @@ def _read_text(keep_text: bool, in_memory_bytes: int, origin: bytes | str) -> It
 
 
 def read_text(
-    archives: DataFrame,
-    keep_text: bool = True,
-    carried: Sequence[str] = ARCHIVE,
-    in_memory_bytes: int = IN_MEMORY_BYTES,
+    archives: DataFrame, keep_text: bool = True, carried: Sequence[str] = ARCHIVE
 ) -> DataFrame:
-    """Unpack each archive's first member as text with a header line.
+    """Unpack each archive's first member, once, as text with a header line.
 
     Every archive gives one summary row, which has a `status`: 'ok' with the `header`, whether that
     `is_utf8` and the number of non-empty `lines` after it, or 'bad_archive' with a `message`. With
-    `keep_text`, a sound archive also gives those lines in small blocks: rows with `header` and
-    `text` and no status. Bytes that are not UTF-8 become U+FFFD. A member above `in_memory_bytes`
-    is unpacked twice, first only to check it.
+    `keep_text`, it also gives those lines in small blocks: rows with `header` and `text` and no
+    status. Bytes that are not UTF-8 become U+FFFD. A checksum fails only at a member's end, so the
+    caller must drop the blocks of the archives whose summary is not 'ok'.
     """
     outcome = (
         "status string, message string, header string, is_utf8 boolean, lines bigint, text string"
     )
-    action = partial(_read_text, keep_text, in_memory_bytes)
+    action = partial(_read_text, keep_text)
     return expand_rows(archives, action, [_origin(archives)], carried, outcome)

@@ -1,31 +1,42 @@
-"""Landing a run's archives on shared storage, in parallel and resumably."""
+"""Landing a run's archives on shared storage, in parallel and resumably.
+
+Each landed archive has a receipt that says which posting it copies and how it was left. A later
+run trusts the copy only while both still hold, and then neither transfers nor reads it.
+"""
 
 from __future__ import annotations
 
+import hashlib
+import json
+import posixpath
 import time
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from typing import TypeVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from stockflow import files
 from stockflow.config import MonthRange
 from stockflow.functions.months import each_month
 from stockflow.operators.tasks import expand_rows
+from stockflow.schema import FEEDS
 from stockflow.sources.releases import (
     ARCHIVE,
     FEED_TAGS,
     release_archives,
     release_folder,
+    warn_of_other_prefixes,
     with_missing_releases,
 )
-from stockflow.sources.servers import FolderServer, FtpServer, Server, SourceError
+from stockflow.sources.servers import Entry, FolderServer, FtpServer, Server, SourceError
 from stockflow.sources.tables import CATALOG, read_table
 from stockflow.workspace import materialize, qualified
 
 FETCHED = "fetched"
 UNREACHABLE = "unreachable"
+RECEIPTS_FOLDER = "_receipts"
 
 _OUTCOME = "status string, bytes bigint, sha256 string, location string, message string"
 _RETRY_PAUSES_SECONDS = (1, 4)
@@ -44,35 +55,66 @@ def _with_retries(attempt: Callable[[], T]) -> T:
     return attempt()
 
 
-def _copy(read: Reader, size: int | None, landing: files.Target, path: str) -> dict:
+def _receipt_path(path: str) -> str:
+    return f"{RECEIPTS_FOLDER}/{path}.json"
+
+
+def _valid_receipt(posting: list, landing: files.Target, path: str) -> dict | None:
+    location = landing.location(_receipt_path(path))
+    kept = json.loads(b"".join(files.read_chunks(location))) if files.size(location) else {}
+    if kept.get("posting") == posting and kept["copy"] == files.stamp(landing.location(path)):
+        return kept["contents"]
+    return None
+
+
+def _copy(read: Reader, posting: list, landing: files.Target, path: str) -> dict:
+    size, _ = posting
     with landing.write(path) as landed:
-        receipt = files.receipt(read(), landed.write)
-        if size not in (None, receipt["bytes"]):
-            raise SourceError(f"received {receipt['bytes']} of {size} bytes")
-    return receipt
+        contents = files.receipt(read(), landed.write)
+        if size not in (None, contents["bytes"]):
+            raise SourceError(f"received {contents['bytes']} of {size} bytes")
+    kept = {"posting": posting, "copy": files.stamp(landing.location(path)), "contents": contents}
+    with landing.write(_receipt_path(path)) as receipt:
+        receipt.write(json.dumps(kept).encode())
+    return contents
+
 
+def land_file(
+    read: Reader, size: int | None, version: str | None, landing: files.Target, path: str
+) -> dict:
+    """Copy one archive, unless this `version` of it has landed and the copy is as it was left.
 
-def land_file(read: Reader, size: int | None, landing: files.Target, path: str) -> dict:
-    """Copy one archive, unless it has landed before and the source's copy has the same length."""
-    location = landing.location(path)
-    landed_size = files.size(location)
+    Where the source tells no version, such as the time of posting, it is copied every time.
+    """
+    posting = [size, version]
+    contents = version and _valid_receipt(posting, landing, path)
     try:
-        if landed_size is not None and size in (None, landed_size):
-            receipt = files.receipt(files.read_chunks(location))
-        else:
-            receipt = _with_retries(partial(_copy, read, size, landing, path))
+        contents = contents or _with_retries(partial(_copy, read, posting, landing, path))
     except SourceError as error:
         return {"status": UNREACHABLE, "message": str(error)}
-    return {"status": FETCHED, "location": location, **receipt}
+    return {"status": FETCHED, "location": landing.location(path), **contents}
+
+
+def void_receipts(archives: DataFrame, landing_folder: str) -> None:
+    """Have the next run fetch the archive at each `path` again, whatever the source says of it."""
+    folder = qualified(archives.sparkSession, landing_folder)
+
+    def void(archive: Row) -> None:
+        with files.atomic_write(files.join(folder, _receipt_path(archive.path))) as receipt:
+            receipt.write(b"{}")
+
+    archives.select("path").foreach(void)
 
 
 def _copy_from_mirror(
-    mirror: DataFrame, landing: files.Target, months: MonthRange, prefix: str
+    mirror: DataFrame, landing: files.Target, months: MonthRange, prefix: str, feeds: Sequence[str]
 ) -> DataFrame:
     def land(path: str, content: bytes) -> Iterator[dict]:
-        yield land_file(lambda: [content], len(content), landing, path)
+        version = hashlib.sha256(content).hexdigest()
+        yield land_file(lambda: [content], len(content), version, landing, path)
 
-    archives = release_archives(mirror, months, prefix)
+    warn_of_other_prefixes(mirror, months, prefix, feeds)
+    archives = release_archives(mirror, months, prefix, feeds)
     return expand_rows(archives, land, ["path", "content"], ARCHIVE, _OUTCOME)
 
 
@@ -83,26 +125,29 @@ def copy_from_server(
     months: MonthRange,
     prefix: str = "",
     connections: int | None = None,
+    feeds: Sequence[str] = FEEDS,
 ) -> DataFrame:
     """List a server's monthly folders and copy their archives, both inside tasks.
 
-    If a folder cannot be listed, its three releases are reported as 'unreachable', not 'missing'.
+    If a folder cannot be listed, its releases are reported as 'unreachable', not 'missing'.
     """
 
     def list_folder(folder: str) -> Iterator[dict]:
         try:
-            sizes = _with_retries(partial(server.sizes, folder))
+            entries = _with_retries(partial(server.entries, folder))
         except SourceError as error:
             for tag in FEED_TAGS.values():
                 yield {"path": f"{folder}/{prefix}{tag}{folder[-6:]}.7z", "error": str(error)}
         else:
-            yield from ({"path": f"{folder}/{name}", "size": sizes[name]} for name in sizes)
+            for name, size, posted, is_folder in entries:
+                if not is_folder:
+                    yield {"path": f"{folder}/{name}", "size": size, "posted": posted}
 
-    def land(path: str, size: int | None, error: str | None) -> Iterator[dict]:
+    def land(path: str, size: int | None, posted: str | None, error: str | None) -> Iterator[dict]:
         if error:
             yield {"status": UNREACHABLE, "message": f"its folder cannot be listed: {error}"}
         else:
-            yield land_file(partial(server.read, path), size, landing, path)
+            yield land_file(partial(server.read, path), size, posted, landing, path)
 
     connections = connections or spark.sparkContext.defaultParallelism
     folders = (
@@ -111,16 +156,52 @@ def copy_from_server(
         .select(release_folder().alias("folder"))
         .repartition(min(connections, len(months)))
     )
-    entry = "path string, size bigint, error string"
-    listing = expand_rows(folders, list_folder, ["folder"], ["folder"], entry)
-    archives = release_archives(listing, months, prefix).repartition(connections, "path")
-    return expand_rows(archives, land, ["path", "size", "error"], ARCHIVE, _OUTCOME)
+    entry = "path string, size bigint, posted string, error string"
+    listing = expand_rows(folders, list_folder, ["folder"], ["folder"], entry).drop("folder")
+    listing = materialize(listing, "listing")
+    warn_of_other_prefixes(listing, months, prefix, feeds)
+    archives = release_archives(listing, months, prefix, feeds).repartition(connections, "path")
+    return expand_rows(archives, land, listing.columns, ARCHIVE, _OUTCOME)
+
+
+def _is_mirror(root: str) -> bool:
+    return root.startswith(CATALOG) or root.rstrip("/").endswith(".parquet")
 
 
 def _server_at(spark: SparkSession, root: str) -> Server:
     return FtpServer(root) if root.startswith("ftp://") else FolderServer(qualified(spark, root))
 
 
+def list_source(spark: SparkSession, source_root: str, connections: int | None = None) -> DataFrame:
+    """The `path` and `bytes` of every file below a root. Tasks walk one top folder each.
+
+    A folder that cannot be listed adds nothing here; a run's log shows it as 'unreachable'.
+    """
+    if _is_mirror(source_root):
+        mirror = read_table(spark, source_root, "release_archives")
+        return mirror.select("path", F.length("content").cast("bigint").alias("bytes"))
+    server = _server_at(spark, source_root)
+
+    def listed(folder: str) -> list[Entry]:
+        try:
+            return _with_retries(partial(server.entries, folder))
+        except SourceError:
+            return []
+
+    def walk(path: str, size: int | None, is_folder: bool) -> Iterator[dict]:
+        if not is_folder:
+            yield {"path": path, "bytes": size}
+            return
+        for entry in listed(path):
+            yield from walk(posixpath.join(path, entry.name), entry.size, entry.is_folder)
+
+    columns = "name string, size bigint, posted string, is_folder boolean"
+    top = spark.createDataFrame(listed(""), columns)
+    top = top.coalesce(connections or spark.sparkContext.defaultParallelism)
+    arguments = ["name", "size", "is_folder"]
+    return expand_rows(top, walk, arguments, ["name"], "path string, bytes bigint").drop("name")
+
+
 def fetch_releases(
     spark: SparkSession,
     source_root: str,
@@ -128,24 +209,27 @@ def fetch_releases(
     months: MonthRange,
     prefix: str = "",
     connections: int | None = None,
+    feeds: Sequence[str] = FEEDS,
 ) -> DataFrame:
     """Copy the archives of some months, byte for byte, each to its own path in `landing_folder`.
 
     Args:
         source_root: An `ftp://` address, a folder, or a mirror table with one row per file
             (a location that ends in `.parquet` or starts with `catalog:`).
-        prefix: What the publisher puts before the feed's tag in a file name.
+        prefix: What the publisher puts before the feed's tag in a file name. Archives that are
+            left out only for another prefix cause a warning.
         connections: How many tasks may talk to a server at once.
+        feeds: The feeds to fetch.
 
     Returns:
         One row per archive with its `status`, `bytes`, `sha256` and landed `location`, and one
         per release without any archive. `message` explains a status other than 'fetched'.
     """
     with files.writing_into(qualified(spark, landing_folder)) as landing:
-        if source_root.startswith(CATALOG) or source_root.rstrip("/").endswith(".parquet"):
+        if _is_mirror(source_root):
             mirror = read_table(spark, source_root, "release_archives")
-            copied = _copy_from_mirror(mirror, landing, months, prefix)
+            copied = _copy_from_mirror(mirror, landing, months, prefix, feeds)
         else:
             server = _server_at(spark, source_root)
-            copied = copy_from_server(spark, server, landing, months, prefix, connections)
-        return with_missing_releases(materialize(copied, "fetched"), months, prefix)
+            copied = copy_from_server(spark, server, landing, months, prefix, connections, feeds)
+        return with_missing_releases(materialize(copied, "fetched"), months, prefix, feeds)

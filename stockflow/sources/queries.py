@@ -5,13 +5,16 @@ Those that write files put them in `folder`, or else in a fresh working folder.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stockflow.config import EDITION_DATE, Run
+from stockflow.schema import FEEDS
 from stockflow.sinks.datasets import write_releases
 from stockflow.sources import archives, fetch, records, releases
+from stockflow.sources.summary import summarise_source
 from stockflow.sources.tables import Tables
 from stockflow.workspace import new_folder
 
@@ -53,6 +56,21 @@ def ingest_status(
     return records.write_log(log, folder or new_folder(spark, "log"))
 
 
+def source_summary(
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = EDITION_DATE,
+    prefix: str = "",
+    feeds: Sequence[str] = FEEDS,
+) -> DataFrame:
+    """Account for every file on the server, and reveal archives ignored only for their prefix."""
+    tables, months = Tables(spark, data_dir), Run(run_date).months
+    releases.warn_of_other_prefixes(tables.release_archives, months, prefix, feeds)
+    posted = releases.release_archives(tables.release_archives, months, prefix, feeds)
+    log = records.check_archives(posted, months, prefix, feeds)
+    return summarise_source(log, tables.location("release_archives"), months, prefix, feeds=feeds)
+
+
 def read_movement_files(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Load all sound archives into one table of typed records, split by release."""
     posted = releases.release_archives(Tables(spark, data_dir).release_archives)

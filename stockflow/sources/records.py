@@ -1,9 +1,9 @@
 """From archived text to typed movement records.
 
 The publisher reorders columns from file to file, and Spark's CSV source binds them by position.
-So the text is staged in blocks that carry their file's header, and one scan binds every block by
-name, however many layouts there are. The staged table also evens out the archives: it packs the
-many small ones together and lets the few large ones be parsed by many tasks.
+So the text leaves the archives in blocks that carry their file's header, and each block is bound by
+name, however many layouts there are. Only the wanted state's lines and the eight required fields
+are staged. The staged table evens out the archives for the slower work of typing those fields.
 """
 
 from __future__ import annotations
@@ -11,18 +11,20 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockflow import files
 from stockflow.config import MonthRange
-from stockflow.functions.columns import evaluated_once, total
+from stockflow.functions.columns import evaluated_once
 from stockflow.functions.text import field_to_integer, split_fields, unquote
-from stockflow.schema import CELL, RELEASE
+from stockflow.operators.joins import broadcast_if_small
+from stockflow.schema import CELL, FEEDS, RELEASE
 from stockflow.sinks.datasets import write_dataset
-from stockflow.sources.archives import OK, read_text
-from stockflow.sources.fetch import FETCHED, fetch_releases
+from stockflow.sources.archives import BAD_ARCHIVE, OK, read_text
+from stockflow.sources.fetch import FETCHED, fetch_releases, void_receipts
 from stockflow.sources.releases import ARCHIVE, with_missing_releases
 from stockflow.workspace import materialize
 
@@ -41,10 +43,15 @@ REQUIRED_HEADERS = {
 }
 NULL_FIELDS = ("", "NA")
 MISSING_COLUMN = "missing_column"
+LANDING_FOLDER = "landing"
+LOG_NAME = "ingest_log"
 
 _REQUIRED = f"array({', '.join(map(repr, REQUIRED_HEADERS.values()))})"
+_SUMMARY = ("status", "message", "header", "is_utf8", "lines")
 _PACKED_BYTES_PER_TASK = 32 << 20
-# A row group is the least that one task can read, and text is slow to parse for its size.
+# Opening an archive takes about as long as unpacking this many bytes.
+_BYTES_TO_OPEN = 4 << 10
+# A row group is the least that one task can read, and fields are slow to type for their size.
 _SMALL_ROW_GROUPS = {"parquet.block.size": 4 << 20}
 _FAILURES_ECHOED = 10
 
@@ -88,58 +95,72 @@ def _log_of(text: DataFrame, carried: Sequence[str]) -> DataFrame:
     )
 
 
-def _fields_of(text: DataFrame) -> DataFrame:
-    """One row per line of a loadable file, with the raw field of each record column."""
+def _fields_of(text: DataFrame, carried: Sequence[str], state_code: int | None) -> DataFrame:
+    """Turn blocks into a row of raw fields for each wanted line; summary rows pass through."""
+    is_summary = F.col("status").isNotNull()
     positions = (
-        f"int(array_position(names, '{header}')) - 1 AS {name}"
+        f"nullif(int(array_position(names, '{header}')), 0) - 1 AS {name}"
         for name, header in REQUIRED_HEADERS.items()
     )
-    return (
-        text.where(F.isnull("status"))
-        .withColumn("names", evaluated_once(_header_names()))
-        .where(F.array_size(_unbound_headers()) == 0)
-        .selectExpr(*RELEASE, *positions, "text")
-        .withColumn("line", F.explode(F.split("text", "\n")))
-        .withColumn("fields", evaluated_once(split_fields("line")))
-        .selectExpr(*RELEASE, *(f"get(fields, {name}) AS {name}" for name in REQUIRED_HEADERS))
+    lines = (
+        text.withColumn("names", evaluated_once(_header_names()))
+        .where(is_summary | (F.array_size(_unbound_headers()) == 0))
+        .withColumn("header", F.when(is_summary, F.col("header")))
+        .selectExpr(*carried, *_SUMMARY, *positions, "text")
+        .withColumn("line", F.explode_outer(F.split("text", "\n")))
+    )
+    if state_code is not None:
+        # Most lines of other states lack these digits altogether and need not be split.
+        lines = lines.where(is_summary | F.col("line").contains(str(state_code)))
+    fields = lines.withColumn("fields", evaluated_once(split_fields("line"))).selectExpr(
+        *carried, *_SUMMARY, *(f"get(fields, {name}) AS {name}" for name in REQUIRED_HEADERS)
     )
+    if state_code is None:
+        return fields
+    return fields.where(is_summary | (field_to_integer("sigla_uf") == state_code))
 
 
-def _records_of(text: DataFrame) -> DataFrame:
-    codes = ("ano_mes", *CELL, "saldo_movimentacao")
-    # The state is typed apart, so that a filter on it spares the work on the other fields.
-    state = field_to_integer("sigla_uf").alias("sigla_uf")
-    others = evaluated_once(*map(field_to_integer, codes), unquote("salario"))
+def _records_of(fields: DataFrame) -> DataFrame:
+    codes = ("sigla_uf", "ano_mes", *CELL, "saldo_movimentacao")
+    typed = evaluated_once(*map(field_to_integer, codes), unquote("salario"))
     wage = F.col("salario")
-    return (
-        _fields_of(text)
-        .select(*RELEASE, state, others.alias(*codes, "salario"))
-        .withColumns(
-            {
-                "id_municipio": F.col("id_municipio").cast("bigint"),
-                "salario": F.when(~wage.isin(*NULL_FIELDS), wage),
-            }
-        )
+    return fields.select(*RELEASE, typed.alias(*codes, "salario")).withColumns(
+        {
+            "id_municipio": F.col("id_municipio").cast("bigint"),
+            "salario": F.when(~wage.isin(*NULL_FIELDS), wage),
+        }
     )
 
 
-def load_archives(archives: DataFrame, carried: Sequence[str] = ARCHIVE) -> Load:
-    """Unpack archives once, and read their log and their records from the staged text.
+def load_archives(
+    archives: DataFrame, carried: Sequence[str] = ARCHIVE, state_code: int | None = None
+) -> Load:
+    """Unpack archives once, and read their log and their records from the staged fields.
 
     A damaged archive or one without the required headers is dropped whole. A bad value only
-    becomes null, and a short line is padded with nulls.
+    becomes null, and a short line is padded with nulls. With a `state_code`, only that state's
+    records are kept, but the log still counts all.
     """
-    text = materialize(read_text(archives, carried=carried), "staged-text", _SMALL_ROW_GROUPS)
-    return Load(_log_of(text, carried), _records_of(text))
-
-
-def check_archives(archives: DataFrame, months: MonthRange) -> DataFrame:
+    fields = _fields_of(read_text(archives, carried=carried), carried, state_code)
+    is_damaged, damaged = F.col("status") == BAD_ARCHIVE, Observation()
+    fields = fields.observe(damaged, F.count_if(is_damaged).alias("archives"))
+    staged = materialize(fields, "staged-fields", _SMALL_ROW_GROUPS)
+    lines = staged.where(F.isnull("status"))
+    if count := damaged.get["archives"]:
+        paths = broadcast_if_small(staged.where(is_damaged).select("path"), count)
+        lines = lines.join(paths, "path", "anti")
+    return Load(_log_of(staged, carried), _records_of(lines))
+
+
+def check_archives(
+    archives: DataFrame, months: MonthRange, prefix: str = "", feeds: Sequence[str] = FEEDS
+) -> DataFrame:
     """The log that loading these months would give, missing releases included, without loading."""
-    summaries = materialize(read_text(archives, keep_text=False), "checked")
-    return with_missing_releases(_log_of(summaries, ARCHIVE), months).fillna({"records": 0})
+    log = _log_of(materialize(read_text(archives, keep_text=False), "checked"), ARCHIVE)
+    return with_missing_releases(log, months, prefix, feeds).fillna({"records": 0})
 
 
-def write_log(log: DataFrame, folder: str, name: str = "ingest_log") -> DataFrame:
+def write_log(log: DataFrame, folder: str, name: str = LOG_NAME) -> DataFrame:
     """Store a log of archives, and echo the first of its failures as warnings."""
     stored = write_dataset(log, folder, name)
     failures = stored.where(F.col("status") != OK).orderBy("path").take(_FAILURES_ECHOED + 1)
@@ -150,6 +171,35 @@ def write_log(log: DataFrame, folder: str, name: str = "ingest_log") -> DataFram
     return stored
 
 
+def dealt_by_size(archives: DataFrame) -> DataFrame:
+    """Partition archives so that each task gets about the same number of `bytes` to unpack."""
+    weight = F.col("bytes") + _BYTES_TO_OPEN
+    monthly = dict(archives.groupBy("release_month").agg(F.sum(weight)).collect())
+    if not monthly:
+        return archives
+    *starts, whole = accumulate(monthly.values(), initial=0)
+    cores = archives.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, whole // _PACKED_BYTES_PER_TASK)
+    # The archives are laid end to end, and each goes to the task in whose share its middle lies.
+    pairs = ", ".join(f"{month}, {start}L" for month, start in zip(monthly, starts))
+    in_month = F.sum(weight).over(Window.partitionBy("release_month").orderBy("path"))
+    middle = F.expr(f"map({pairs})[release_month]") + in_month - weight / 2
+    numbered = archives.withColumn("task", (middle / whole * tasks).cast("int"))
+    return numbered.repartitionById(tasks, "task").drop("task")
+
+
+def load_fetched(fetched: DataFrame, landing_folder: str, state_code: int | None = None) -> Load:
+    """Load what `fetch_releases` landed, and log what it could not.
+
+    A damaged archive may have been garbled on its way, so the next run fetches it again.
+    """
+    has_landed = F.col("status") == FETCHED
+    load = load_archives(dealt_by_size(fetched.where(has_landed)), state_code=state_code)
+    void_receipts(load.log.where(F.col("status") == BAD_ARCHIVE), landing_folder)
+    not_landed = fetched.where(~has_landed).withColumn("records", F.lit(0))
+    return Load(load.log.unionByName(not_landed.select(*load.log.columns)), load.records)
+
+
 def ingest(
     spark: SparkSession,
     source_root: str,
@@ -157,22 +207,18 @@ def ingest(
     months: MonthRange,
     prefix: str = "",
     connections: int | None = None,
+    feeds: Sequence[str] = FEEDS,
+    state_code: int | None = None,
 ) -> Load:
-    """Fetch, unpack and read the three feeds' releases of some months.
+    """Fetch, unpack and read some feeds' releases of some months, for one state or for all.
 
     The archives land in `<folder>/landing`, where a later run finds them, and the fate of each is
     logged in `<folder>/ingest_log`. No missing or failed archive stops the run.
     """
-    landing = files.join(folder, "landing")
-    fetched = fetch_releases(spark, source_root, landing, months, prefix, connections)
-    has_landed = F.col("status") == FETCHED
-    landed = fetched.where(has_landed)
-    packed_bytes = landed.agg(total("bytes")).first()[0]
-    tasks = max(spark.sparkContext.defaultParallelism, packed_bytes // _PACKED_BYTES_PER_TASK)
-    load = load_archives(landed.repartition(tasks))
-    not_landed = fetched.where(~has_landed).withColumn("records", F.lit(0))
-    log = load.log.unionByName(not_landed.select(*load.log.columns))
-    return Load(write_log(log, folder), load.records)
+    landing = files.join(folder, LANDING_FOLDER)
+    fetched = fetch_releases(spark, source_root, landing, months, prefix, connections, feeds)
+    load = load_fetched(fetched, landing, state_code)
+    return Load(write_log(load.log, folder), load.records)
 
 
 def header_drift(archives: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ A release lies at `{yyyy}/{yyyyMM}/{prefix}{TAG}{yyyyMM}.7z`, or in several arch
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Iterable, Sequence
 
@@ -13,14 +14,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.config import MonthRange
-from stockflow.functions.months import ALL_MONTHS, each_month, is_month, year_of
+from stockflow.functions.months import ALL_MONTHS, each_month, year_of
 from stockflow.schema import CANCELLED, FEEDS, LATE, ON_TIME, RELEASE
 
+logger = logging.getLogger(__name__)
+
 FEED_TAGS = {ON_TIME: "MOV", LATE: "FOR", CANCELLED: "EXC"}
 # What identifies an archive in every log.
 ARCHIVE = ("path", *RELEASE)
 MISSING = "missing"
 
+_PREFIXES_ECHOED = 20
+
 
 def _lookup(keys: Iterable[str], values: Iterable[str], key: Column) -> Column:
     return F.try_element_at(F.map_from_arrays(F.lit(list(keys)), F.lit(list(values))), key)
@@ -46,30 +51,61 @@ def expected_releases(
     )
 
 
-def release_archives(
-    server_files: DataFrame, months: MonthRange = ALL_MONTHS, prefix: str = ""
+def with_release(server_files: DataFrame, prefix: str = "") -> DataFrame:
+    """Add the `feed`, `release_month` and `prefix` that a `path` names; all are null for a stray.
+
+    A name is recognised with the given prefix, and with any other that is only ASCII letters.
+    """
+    tags, prefixes = "|".join(FEED_TAGS.values()), f"{re.escape(prefix)}|[A-Za-z]*"
+    pattern = rf"^([1-9][0-9]{{3}})/(\1(?:0[1-9]|1[0-2]))/({prefixes})({tags})\2(_[0-9]+)?\.7z\z"
+    month, own_prefix, tag = (F.regexp_extract("path", pattern, group) for group in (2, 3, 4))
+    return server_files.withColumns(
+        {
+            "feed": _lookup(FEED_TAGS.values(), FEED_TAGS, tag),
+            "release_month": F.nullif(month, F.lit("")).cast("int"),
+            "prefix": F.when(tag != "", own_prefix),
+        }
+    )
+
+
+def _of_releases(
+    server_files: DataFrame, months: MonthRange, prefix: str, feeds: Sequence[str]
 ) -> DataFrame:
-    """Keep the files whose `path` is an archive of those months, and add which release it is."""
-    tags = "|".join(FEED_TAGS.values())
-    pattern = rf"^([0-9]{{4}})/(\1[0-9]{{2}})/{re.escape(prefix)}({tags})\2(_[0-9]+)?\.7z\z"
-    path = F.col("path")
-    month, tag = (F.regexp_extract(path, pattern, group) for group in (2, 3))
-    return (
-        # Paths sort by month, so this range lets Parquet skip the other months' bytes.
-        server_files.where(
-            (path > f"{months.first // 100}/{months.first}/")
-            & (path < f"{months.last // 100}/{months.last + 1}/")
-        )
-        .withColumn("feed", _lookup(FEED_TAGS.values(), FEED_TAGS, tag))
-        .withColumn("release_month", F.nullif(month, F.lit("")).cast("int"))
-        .where(is_month("release_month", months))
+    # Paths sort by month, so this range lets Parquet skip the other months' bytes.
+    in_range = server_files.where(
+        (F.col("path") > f"{months.first // 100}/{months.first}/")
+        & (F.col("path") < f"{months.last // 100}/{months.last + 1}/")
     )
+    return with_release(in_range, prefix).where(F.col("feed").isin(list(feeds)))
+
 
+def release_archives(
+    server_files: DataFrame,
+    months: MonthRange = ALL_MONTHS,
+    prefix: str = "",
+    feeds: Sequence[str] = FEEDS,
+) -> DataFrame:
+    """Keep the files whose `path` is an archive of those months and feeds, and add its release."""
+    archives = _of_releases(server_files, months, prefix, feeds)
+    return archives.where(F.col("prefix") == prefix).drop("prefix")
 
-def with_missing_releases(log: DataFrame, months: MonthRange, prefix: str = "") -> DataFrame:
+
+def warn_of_other_prefixes(
+    server_files: DataFrame, months: MonthRange, prefix: str = "", feeds: Sequence[str] = FEEDS
+) -> None:
+    """Log the commonest prefixes of the archives that a run leaves out only for their prefix."""
+    ignored = _of_releases(server_files, months, prefix, feeds).where(F.col("prefix") != prefix)
+    counts = ignored.groupBy("prefix").count().orderBy(F.desc("count"), "prefix")
+    for other, count in counts.take(_PREFIXES_ECHOED):
+        logger.warning("ignored %d archives only for their prefix %r, not %r", count, other, prefix)
+
+
+def with_missing_releases(
+    log: DataFrame, months: MonthRange, prefix: str = "", feeds: Sequence[str] = FEEDS
+) -> DataFrame:
     """Append a row to a log of archives for each expected release that has no archive at all."""
     missing = (
-        expected_releases(log.sparkSession, months, prefix=prefix)
+        expected_releases(log.sparkSession, months, feeds, prefix)
         .join(log.select(*RELEASE).distinct(), list(RELEASE), "anti")
         .withColumns({"status": F.lit(MISSING), "message": F.lit("the release has no archive")})
     )

@@ -7,6 +7,7 @@ import posixpath
 from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
 from dataclasses import dataclass
+from typing import NamedTuple
 from urllib.parse import unquote, urlsplit
 
 from stockflow import files
@@ -18,6 +19,15 @@ class SourceError(Exception):
     """The source did not deliver. Unlike a failure of our own storage, it never stops a run."""
 
 
+class Entry(NamedTuple):
+    """What lies in a server's folder, with its length and time of posting if the server tells."""
+
+    name: str
+    size: int | None
+    posted: str | None
+    is_folder: bool = False
+
+
 @contextmanager
 def _blaming_the_source() -> Iterator[None]:
     try:
@@ -26,17 +36,24 @@ def _blaming_the_source() -> Iterator[None]:
         raise SourceError(str(error) or type(error).__name__) from error
 
 
+def _unless_refused(request: Callable, argument: str):
+    try:
+        return request(argument)
+    except ftplib.error_perm:
+        return None
+
+
 @dataclass(frozen=True)
 class FolderServer:
     """A copy of the publisher's tree on shared storage."""
 
     root: str
 
-    def sizes(self, folder: str) -> dict[str, int | None]:
-        """The name and length of each file in a folder below the root."""
+    def entries(self, folder: str) -> list[Entry]:
+        """List a folder below the root."""
         with _blaming_the_source():
-            entries = files.list_folder(files.join(self.root, folder))
-        return {entry.base_name: entry.size for entry in entries if entry.is_file}
+            found = files.list_folder(files.join(self.root, folder))
+        return [Entry(one.base_name, one.size, str(one.mtime_ns), not one.is_file) for one in found]
 
     def read(self, path: str) -> Iterator[bytes]:
         """Stream a file below the root."""
@@ -65,8 +82,8 @@ class FtpServer:
     def _remote(self, path: str) -> str:
         return files.join(unquote(urlsplit(self.root).path, encoding="latin-1"), path)
 
-    def sizes(self, folder: str) -> dict[str, int | None]:
-        """The name of each entry of a folder below the root, and its length if the server tells."""
+    def entries(self, folder: str) -> list[Entry]:
+        """List a folder below the root."""
         with self._session() as ftp:
             try:
                 names = [posixpath.basename(name) for name in ftp.nlst(self._remote(folder))]
@@ -75,13 +92,13 @@ class FtpServer:
                     raise
                 names = []
             ftp.voidcmd("TYPE I")
-            return {name: self._size(ftp, f"{folder}/{name}") for name in names}
+            return [self._describe(ftp, folder, name) for name in names if name.strip(".")]
 
-    def _size(self, ftp: ftplib.FTP, path: str) -> int | None:
-        try:
-            return ftp.size(self._remote(path))
-        except ftplib.error_perm:
-            return None
+    def _describe(self, ftp: ftplib.FTP, folder: str, name: str) -> Entry:
+        remote = self._remote(posixpath.join(folder, name))
+        size = _unless_refused(ftp.size, remote)
+        is_folder = size is None and _unless_refused(ftp.cwd, remote) is not None
+        return Entry(name, size, _unless_refused(ftp.sendcmd, f"MDTM {remote}"), is_folder)
 
     def read(self, path: str) -> Iterator[bytes]:
         """Stream a file below the root, in binary mode."""

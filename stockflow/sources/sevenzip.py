@@ -21,7 +21,6 @@ _SIZES, _CHECKSUMS, _BLOCKS, _BLOCK_SIZES, _MEMBER_COUNTS, _EMPTY = 9, 10, 11, 1
 _NAMES, _PACKED_HEADER = 17, 23
 
 _PREAMBLE_BYTES = 32
-_LARGEST_WINDOW = 1536 << 20
 _CHUNK_BYTES = 1 << 20
 
 
@@ -179,7 +178,8 @@ def _decompressor(stream: Stream) -> lzma.LZMADecompressor:
         options = {"id": lzma.FILTER_LZMA1, "lc": bits % 9, "lp": bits // 9 % 5, "pb": bits // 45}
     else:
         raise BadArchive(f"packing method {stream.method.hex()} is not supported")
-    options["dict_size"] = max(4096, min(window, stream.size, _LARGEST_WINDOW))
+    # The format writes its largest window, one byte short of 4 GiB, as if it were a power of two.
+    options["dict_size"] = max(4096, min(window, stream.size, 2**32 - 1))
     return lzma.LZMADecompressor(lzma.FORMAT_RAW, filters=[options])
 
 

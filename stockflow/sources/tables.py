@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockflow import files
 from stockflow.schema import TABLE_SCHEMAS
+from stockflow.workspace import is_folder
 
 CATALOG = "catalog:"
 
@@ -36,16 +37,24 @@ class Tables:
         """Read one table."""
         return read_table(self.spark, self.location(name), name)
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """Follow the files that arrive in one table."""
-        reader = self.spark.readStream
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        if self.root.startswith(CATALOG):
-            return reader.table(self.location(name).removeprefix(CATALOG))
-        # A stream takes a folder or a pattern. The braces make a table of one file a pattern.
-        pattern = files.join(self.root, f"{{{name}.parquet}}")
-        return reader.schema(TABLE_SCHEMAS[name]).parquet(pattern)
+    def stream(
+        self, name: str, files_per_batch: int | None = None, bytes_per_batch: int | None = None
+    ) -> DataFrame:
+        """Follow the files that arrive in one table, which may be split into partition folders.
+
+        Either limit spreads a backlog over several batches; files wait, and none is dropped.
+        """
+        if files_per_batch and bytes_per_batch:
+            raise ValueError("limit a batch by files or by bytes, not by both")
+        limits = {"maxFilesPerTrigger": files_per_batch, "maxBytesPerTrigger": bytes_per_batch}
+        reader = self.spark.readStream.options(**{key: n for key, n in limits.items() if n})
+        location = self.location(name)
+        if location.startswith(CATALOG):
+            return reader.table(location.removeprefix(CATALOG))
+        if not is_folder(self.spark, location):
+            # A stream takes a folder or a pattern. The braces make a table of one file a pattern.
+            location = files.join(self.root, f"{{{name}.parquet}}")
+        return reader.schema(TABLE_SCHEMAS[name]).parquet(location)
 
     @property
     def movements(self) -> DataFrame:
@@ -71,3 +80,8 @@ class Tables:
     def industry_directory(self) -> DataFrame:
         """Industry subclasses and their sections."""
         return self.read("industry_directory")
+
+    @property
+    def holidays(self) -> DataFrame:
+        """National and municipal days off."""
+        return self.read("holidays")

@@ -7,27 +7,29 @@ from pyspark.sql import functions as F
 
 from stockflow import files
 from stockflow.functions.columns import row_hash, total
-from stockflow.functions.months import is_month, year_of
-from stockflow.operators.joins import BROADCAST_ROWS
+from stockflow.functions.months import is_month
+from stockflow.operators.joins import BROADCAST_ROWS, join_null_safe, screen
 from stockflow.schema import CANCELLED, FILING, FILING_SCHEMA
-from stockflow.sinks.datasets import write_dataset
 from stockflow.sinks.versioned import VersionedTable
 from stockflow.streaming.job import StreamJob, has_merged
+from stockflow.workspace import materialize
 
 
-def _year() -> Column:
-    """The year of a movement's month, or 0 if the month is not valid."""
-    return F.when(is_month("ano_mes"), year_of("ano_mes")).otherwise(0)
+def _month() -> Column:
+    """A movement's month as a label, or '0' if the month is not valid."""
+    return F.when(is_month("ano_mes"), F.col("ano_mes")).otherwise(0).cast("string")
 
 
 class CancellationStream(StreamJob):
     """Reports per state and month how many cancellations still cancel nothing.
 
     Any filing may be cancelled years later, so all must be remembered: too many for a state store.
-    They are appended to the Parquet table `movements` instead. Only contents that were cancelled
-    get a row in `claims`, which counts their filings and their cancellations. A batch rewrites
-    the claims of the years that it names, and searches earlier batches only for the years in
-    which it cancels something.
+    They are appended to the table `movements` instead, split by month. Only contents that were
+    cancelled get a row in `claims`, which counts their filings and their cancellations.
+
+    A batch rewrites the claims and the report of the months that it names. It searches earlier
+    batches only for contents that are cancelled for the first time, and only in their months. A
+    Bloom filter of at most `screen_words` keeps nearly all other filings out of the shuffle.
     """
 
     REPORT_SCHEMA = (
@@ -35,58 +37,73 @@ class CancellationStream(StreamJob):
     )
 
     def __init__(
-        self, spark: SparkSession, folder: str, broadcast_rows: int = BROADCAST_ROWS
+        self, spark: SparkSession, folder: str, screen_words: int = BROADCAST_ROWS
     ) -> None:
         super().__init__(folder)
-        self.spark = spark
-        self.broadcast_rows = broadcast_rows
+        self.screen_words = screen_words
+        self.movements = VersionedTable(
+            spark,
+            files.join(folder, "movements"),
+            f"feed string, {FILING_SCHEMA}, batch bigint",
+            F.concat_ws("-", _month(), "batch"),
+        )
         claims_schema = f"{FILING_SCHEMA}, filed bigint, cancelled bigint"
-        self.claims = VersionedTable(spark, files.join(folder, "claims"), claims_schema, _year())
+        self.claims = VersionedTable(
+            spark, files.join(folder, "claims"), claims_schema, _month(), gather=True
+        )
         self.report = VersionedTable(spark, files.join(folder, "report"), self.REPORT_SCHEMA)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
+        if not has_merged(self.movements, batch_id):
+            numbered = batch.withColumn("batch", F.lit(batch_id))
+            self.movements.replace_present(numbered, batch=batch_id)
         if not has_merged(self.claims, batch_id):
-            self._update_claims(batch, batch_id)
+            self._update_claims(batch_id)
         if not has_merged(self.report, batch_id):
-            matched = F.sum(F.least("filed", "cancelled"))
-            report = self.claims.read().groupBy("sigla_uf", "ano_mes").agg(
-                F.sum("cancelled").alias("cancellations"),
-                matched.alias("matched"),
-                (F.sum("cancelled") - matched).alias("unmatched"),
-            )
-            self.report.replace(report, batch=batch_id)
-
-    def _update_claims(self, batch: DataFrame, batch_id: int) -> None:
-        log = files.join(self.folder, "movements")
-        rows = batch.select("feed", *FILING, _year().alias("year"))
-        arrived = write_dataset(rows, log, f"batch={batch_id}", ["year"])
-        is_cancellation = F.col("feed") == CANCELLED
-        cancelled_in = dict(arrived.groupBy("year").agg(F.count_if(is_cancellation)).collect())
-        years = set(map(str, cancelled_in))
-        held = self.claims.read(years)
-        new = arrived.where(is_cancellation).select(*FILING, F.lit(1).alias("cancelled"))
-        claims = held.unionByName(new, allowMissingColumns=True)
-
-        is_new = F.col("batch") == batch_id
-        searched = F.col("year").isin([year for year, count in cancelled_in.items() if count])
-        filings = (
-            self.spark.read.schema(f"feed string, {FILING_SCHEMA}, batch bigint, year int")
-            .parquet(log)
-            .where((is_new | searched) & ~is_cancellation)
-            .select(*FILING, "batch")
-        )
-        if held.count() + sum(cancelled_in.values()) <= self.broadcast_rows:
-            # Few claims can screen the filings by hash first. The grouping compares the contents.
-            claimed = claims.select(row_hash(FILING).alias("hash")).distinct()
-            filings = filings.join(F.broadcast(claimed), row_hash(FILING) == F.col("hash"), "semi")
-        filed = F.coalesce(F.sum("filed"), F.count_if(~is_new)) + F.count_if(is_new)
+            self._update_report(batch_id)
+
+    def _filings_like(self, contents: DataFrame, movements: DataFrame, tally: str) -> DataFrame:
+        filings = movements.where(F.col("feed") != CANCELLED).select(*FILING, F.lit(1).alias(tally))
+        key = row_hash(FILING)
+        return screen(filings, key, contents.select(key), self.screen_words)
+
+    def _update_claims(self, batch_id: int) -> None:
+        month_of = {part: part.partition("-")[0] for part in self.movements.latest().partitions}
+        newest = {part for part in month_of if part.endswith(f"-{batch_id}")}
+        months = sorted(month_of.pop(part) for part in newest)
+        arrived, held = self.movements.read(newest), self.claims.read(months)
+        cancelled = arrived.where(F.col("feed") == CANCELLED).selectExpr(*FILING, "1L AS cancelled")
+        rows = held.unionByName(cancelled, allowMissingColumns=True)
+        rows = rows.unionByName(self._filings_like(rows, arrived, "new"), allowMissingColumns=True)
+
+        filed_before = total("filed")
+        if month_of:
+            first_claims = join_null_safe(cancelled, held.select(*FILING), FILING, "anti")
+            first_claims = materialize(first_claims, "first-claims")
+            searched = self.claims.labels_of(first_claims)
+            earlier = self.movements.read({part for part in month_of if month_of[part] in searched})
+            earlier = self._filings_like(first_claims, earlier, "earlier")
+            rows = rows.unionByName(earlier, allowMissingColumns=True)
+            # A held claim has counted its earlier filings, even if some pass the screen by chance.
+            filed_before = F.coalesce(F.sum("filed"), total("earlier"))
+        filed = filed_before + total("new")
         updated = (
-            claims.unionByName(filings, allowMissingColumns=True)
-            .groupBy(*FILING)
+            rows.groupBy(*FILING)
             .agg(filed.alias("filed"), total("cancelled").alias("cancelled"))
             .where(F.col("cancelled") > 0)
         )
-        self.claims.replace(updated, years, batch=batch_id)
+        self.claims.replace(updated, months, batch=batch_id, months=months)
+
+    def _update_report(self, batch_id: int) -> None:
+        months = self.claims.latest().notes["months"]
+        matched = F.sum(F.least("filed", "cancelled"))
+        changed = self.claims.read(months).groupBy("sigla_uf", "ano_mes").agg(
+            F.sum("cancelled").alias("cancellations"),
+            matched.alias("matched"),
+            (F.sum("cancelled") - matched).alias("unmatched"),
+        )
+        unchanged = self.report.read().where(~_month().isin(months))
+        self.report.replace(unchanged.unionByName(changed).hint("rebalance"), batch=batch_id)
 
     def result(self) -> DataFrame:
         return self.report.read()

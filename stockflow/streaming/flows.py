@@ -15,7 +15,7 @@ from stockflow.plans import census, panel
 from stockflow.plans.flows import FLOWS, in_state, with_flows
 from stockflow.schema import CELL
 from stockflow.sinks.versioned import VersionedTable
-from stockflow.streaming.job import StreamJob, has_merged
+from stockflow.streaming.job import StreamJob, has_merged, with_state_partitions
 from stockflow.workspace import materialize
 
 
@@ -23,19 +23,22 @@ class NetFlowStream(StreamJob):
     """Each municipality's monthly hires and separations, not limited to the run's months.
 
     Spark's state holds one row per month and municipality, however many movements have passed. A
-    batch brings the new totals of the rows that changed, so storing it twice does no harm.
+    batch brings the new totals of the rows that changed, so storing it twice does no harm. The
+    state has one partition per core unless told otherwise, and keeps the number of its first start.
     """
 
-    STATE_PARTITIONS = 8
     KEY = ("ano_mes", "id_municipio")
     SCHEMA = (
         "ano_mes int, id_municipio bigint, admitido bigint, demitido bigint, saldo bigint, "
         "last_release int"
     )
 
-    def __init__(self, spark: SparkSession, folder: str, run: Run) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, run: Run, state_partitions: int | None = None
+    ) -> None:
         super().__init__(folder)
         self.run = run
+        self.state_partitions = state_partitions or spark.sparkContext.defaultParallelism
         location = files.join(folder, "flows")
         self.table = VersionedTable(spark, location, self.SCHEMA, year_of("ano_mes"))
 
@@ -48,15 +51,7 @@ class NetFlowStream(StreamJob):
         )
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        # A query copies the session's settings as it starts and keeps one state store per shuffle
-        # partition for good. This small state should not get the thousands that a cluster uses.
-        settings, name = stream.sparkSession.conf, "spark.sql.shuffle.partitions"
-        usual = settings.get(name)
-        settings.set(name, self.STATE_PARTITIONS)
-        try:
-            return super().start(stream, every)
-        finally:
-            settings.set(name, usual)
+        return super().start(with_state_partitions(stream, self.state_partitions), every)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         self.table.upsert(materialize(batch, "changed-flows"), self.KEY, batch=batch_id)

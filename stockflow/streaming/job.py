@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
@@ -17,6 +18,21 @@ def has_merged(table: VersionedTable, batch_id: int) -> bool:
     return table.latest().notes.get("batch", -1) >= batch_id
 
 
+def with_state_partitions(stream: DataFrame, partitions: int) -> DataFrame:
+    """The same stream in a session of its own, whose queries keep this many state stores."""
+    shared, own = stream.sparkSession, stream.sparkSession.newSession()
+    for name, value in shared.conf.getAll.items():
+        if own.conf.isModifiable(name):
+            own.conf.set(name, value)
+    own.conf.set("spark.sql.shuffle.partitions", partitions)
+    view = f"stream_{uuid.uuid4().hex}"
+    stream.createGlobalTempView(view)
+    try:
+        return own.table(f"{shared.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        shared.catalog.dropGlobalTempView(view)
+
+
 class StreamJob(ABC):
     """A job that keeps its tables and its stream's checkpoint together in one folder."""
 

@@ -11,28 +11,35 @@ from stockflow.streaming.cancellations import CancellationStream
 from stockflow.streaming.flows import NetFlowStream, PanelStream
 from stockflow.workspace import new_folder
 
+# A longer backlog is taken in several batches, so that a stop loses the work of one at most.
+BYTES_PER_CORE_AND_BATCH = 512 << 20
+
+
+def _follow(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    limit = BYTES_PER_CORE_AND_BATCH * spark.sparkContext.defaultParallelism
+    return Tables(spark, data_dir).stream(table, bytes_per_batch=limit)
+
 
 def stream_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load archives as they are posted, each once, and keep totals per release."""
     job = ArchiveStream(spark, new_folder(spark, "archive-stream"))
-    return job.catch_up(Tables(spark, data_dir).stream("release_archives"))
+    return job.catch_up(_follow(spark, data_dir, "release_archives"))
 
 
 def stream_net_flows(spark: SparkSession, data_dir: str, run: Run = NATIONAL_RUN) -> DataFrame:
     """Keep each municipality's monthly hires and separations current as filings arrive."""
     job = NetFlowStream(spark, new_folder(spark, "flow-stream"), run)
-    return job.catch_up(Tables(spark, data_dir).stream("movements"))
+    return job.catch_up(_follow(spark, data_dir, "movements"))
 
 
 def stream_stock_panel(spark: SparkSession, data_dir: str, run: Run = STATE_RUN) -> DataFrame:
     """Keep one state's panel current, carrying each correction through all later months."""
-    tables = Tables(spark, data_dir)
     job = PanelStream(spark, new_folder(spark, "panel-stream"), run)
-    job.open_with(tables.census_links)
-    return job.catch_up(tables.stream("movements"))
+    job.open_with(Tables(spark, data_dir).census_links)
+    return job.catch_up(_follow(spark, data_dir, "movements"))
 
 
 def stream_unmatched_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match cancellations to filings as both arrive, and count those still without one."""
     job = CancellationStream(spark, new_folder(spark, "cancellation-stream"))
-    return job.catch_up(Tables(spark, data_dir).stream("movements"))
+    return job.catch_up(_follow(spark, data_dir, "movements"))

@@ -2,23 +2,65 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager, suppress
+from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stockflow import files
 
-_temporary: ContextVar[list[str] | None] = ContextVar("temporary_tables", default=None)
+_temporary: ContextVar[list | None] = ContextVar("temporary_tables", default=None)
+
+
+def _on_storage(spark: SparkSession, location: str) -> tuple:
+    """Spark's own file system for a location, and the path in it."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
 def qualified(spark: SparkSession, location: str) -> str:
     """Spell out which file system a location is on, so that Spark and task code agree on it."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
+    filesystem, path = _on_storage(spark, location)
+    return filesystem.makeQualified(path).toString()
+
+
+def is_folder(spark: SparkSession, location: str) -> bool:
+    """Whether Spark finds a folder at a location."""
+    filesystem, path = _on_storage(spark, location)
+    return filesystem.isDirectory(path)
+
+
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that this very run has named and written."""
+    filesystem, path = _on_storage(spark, folder)
+    filesystem.delete(path, True)
+
+
+def create_exclusively(spark: SparkSession, folder: str, name: str, content: bytes) -> None:
+    """Make a complete file appear, or raise `FileExistsError` if another writer was first.
+
+    This is atomic on mounted folders and HDFS. Object stores only check before they copy.
+    """
+    with files.writing_into(folder) as target:
+        draft, location = files.join(target.drafts, name), target.location(name)
+        with files.atomic_write(draft) as file:
+            file.write(content)
+        filesystem, path = _on_storage(spark, draft)
+        if filesystem.getScheme() == "file":
+            os.link(files.locate(draft)[1], files.locate(location)[1])
+        elif not filesystem.rename(path, _on_storage(spark, location)[1]):
+            raise FileExistsError(location)
+
+
+@cache
+def _single_machine_root() -> tempfile.TemporaryDirectory:
+    """A folder that lasts until the process ends."""
+    return tempfile.TemporaryDirectory(prefix="stockflow-", ignore_cleanup_errors=True)
 
 
 def application_folder(spark: SparkSession) -> str:
@@ -28,8 +70,7 @@ def application_folder(spark: SparkSession) -> str:
     if not root:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="stockflow-"))
-        root = context.getCheckpointDir()
+        root = f"file:{_single_machine_root().name}"
     return files.join(root, f"stockflow-{context.applicationId}")
 
 
@@ -52,17 +93,11 @@ def materialize(
 def _write(frame: DataFrame, folder: str, options: Mapping[str, int] | None = None) -> DataFrame:
     spark = frame.sparkSession
     if (made := _temporary.get()) is not None:
-        made.append(qualified(spark, folder))
+        made.append((spark, folder))
     frame.write.options(**(options or {})).parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)
 
 
-def _remove(folder: str) -> None:
-    filesystem, path = files.locate(folder)
-    with suppress(FileNotFoundError):
-        filesystem.delete_dir(path)
-
-
 class IterationTable:
     """The working table of a loop. Each state is written anew, and the one before it is removed."""
 
@@ -73,10 +108,10 @@ class IterationTable:
     def advance(self, frame: DataFrame) -> DataFrame:
         """Store the next state. Frames that read the previous one can no longer be used."""
         spark = frame.sparkSession
-        folder = qualified(spark, new_folder(spark, self._purpose))
+        folder = new_folder(spark, self._purpose)
         stored = _write(frame, folder)
         if self._folder:
-            _remove(self._folder)
+            remove_own_folder(spark, self._folder)
         self._folder = folder
         return stored
 
@@ -87,11 +122,11 @@ def temporary_tables() -> Iterator[None]:
 
     Frames read their working tables lazily, so use this around work that also stores its results.
     """
-    made: list[str] = []
+    made: list[tuple[SparkSession, str]] = []
     token = _temporary.set(made)
     try:
         yield
     finally:
         _temporary.reset(token)
-        for folder in made:
-            _remove(folder)
+        for spark, folder in made:
+            remove_own_folder(spark, folder)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from datetime import date
 
 from stockflow.config import MonthRange
 from tests.packing import HEADER, flip, pack, pack_lines
@@ -51,6 +52,11 @@ LINK_VALUES = {
         (0.0, -4.0, float("inf"), float("-inf"), float("nan"), None),
     ),
 }
+# A repeated Monday, also named by a municipality; a Saturday; two local weekdays; no day at all.
+HOLIDAYS = [
+    (date(2023, 5, 1), None), (date(2023, 5, 1), None), (date(2023, 5, 1), 330010),
+    (date(2023, 6, 3), None), (date(2022, 3, 1), 330010), (date(2022, 3, 2), 330010), (None, None),
+]
 DICTIONARY = [
     ("sexo", "1", "Masculino"), ("sexo", "1", "Masculino"), ("sexo", "1", "Homem"),
     ("sexo", "2", None), ("sexo", "9", "Ignorado"), ("sexo", None, "Sem código"),
@@ -151,4 +157,5 @@ def awkward_tables() -> dict[str, list[dict]]:
         "release_archives": posted(awkward_server()),
         "code_dictionary": [dict(zip(label, row)) for row in DICTIONARY],
         "industry_directory": [dict(zip(industry, row)) for row in DIRECTORY],
+        "holidays": [dict(data=day, id_municipio=place) for day, place in HOLIDAYS],
     }

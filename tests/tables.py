@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -18,6 +18,7 @@ _TYPES = {
     "bigint": pa.int64(),
     "double": pa.float64(),
     "binary": pa.binary(),
+    "date": pa.date32(),
     "timestamp": pa.timestamp("us", "UTC"),
 }
 
@@ -69,11 +70,9 @@ def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
-def deliver(folder: Path, name: str, rows: Iterable[Mapping]) -> None:
-    """Add one more file to a table that is a folder."""
-    table = folder / f"{name}.parquet"
-    table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), table / f"{len(list(table.iterdir()))}.parquet")
+def deliver(folder: Path, name: str, rows: Iterable[Mapping], split_by: Sequence[str] = ()) -> None:
+    """Add one more file to a table that is a folder, or one to each partition that gets rows."""
+    pq.write_to_dataset(arrow_table(name, rows), folder / f"{name}.parquet", list(split_by))
 
 
 def lay_out(root: Path, server: Mapping[str, bytes]) -> str:

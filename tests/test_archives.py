@@ -8,20 +8,24 @@ import re
 from collections import Counter, defaultdict
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import product
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from stockflow import files
 from stockflow.config import NATIONAL_RUN
 from stockflow.definitions import definition
 from stockflow.plans import queries as plans
+from stockflow.sinks.manifests import MANIFESTS_FOLDER, RETIRED_FOLDER
 from stockflow.sources import archives, queries, records, releases
 from stockflow.sources.tables import Tables
 from stockflow.streaming.queries import stream_archive_ingest
 from tests.comparison import assert_matches_sql, bag
 from tests.packing import HEADER, flip, pack_lines, unpack_in_java
-from tests.tables import frame, posted, write_tables
+from tests.tables import frame, lay_out, posted, write_tables
 
 FEEDS = {"MOV": "mov", "FOR": "fora", "EXC": "exc"}
 REQUIRED = HEADER.split(";")
@@ -70,6 +74,10 @@ class Archive:
         return found
 
 
+def is_staged(path: Path) -> bool:
+    return path.is_file() and not {MANIFESTS_FOLDER, RETIRED_FOLDER} & set(path.parts)
+
+
 def fields(line: str) -> list[str]:
     return next(csv.reader([line], delimiter=";"))
 
@@ -116,7 +124,7 @@ def test_staging_holds_exactly_the_sound_members_after_a_rerun(spark, data_dir,
     staging = tmp_path / "a" / "b" / "staging"
     for _ in range(2):
         log = archives.unpack_archives(source, str(staging))
-    staged = {path: path.read_bytes() for path in tmp_path.rglob("*") if path.is_file()}
+    staged = {path: path.read_bytes() for path in tmp_path.rglob("*") if is_staged(path)}
     sound = (archive for archive in found if archive.member)
     assert staged == {(staging / one.path).with_suffix(".txt"): one.member[2] for one in sound}
     assert all(files.size(row.staged) == row.bytes for row in log.where("status = 'ok'").collect())
@@ -179,15 +187,71 @@ def test_stock_report_literal(spark, data_dir, records_dir):
     assert_matches_sql(report, definition("stock_panel_literal"), records_dir)
 
 
-def test_member_too_large_for_memory_is_checked_before_any_line_is_released(spark):
-    lines = [f"33;202201;330010;7;1;1;1;{n * 7919 % 10**6},00" for n in range(90_000)]
-    sound = pack_lines(*lines)
-    server = {"2022/202201/MOV202201.7z": sound, "2022/202201/FOR202201.7z": flip(sound, -400)}
-    source = releases.release_archives(frame(spark, "release_archives", posted(server)))
-    rows = archives.read_text(source, in_memory_bytes=1000).collect()
-    blocks = [row for row in rows if row.text]
-    assert {row.feed for row in blocks} == {"mov"}
+def archives_of(spark, server: dict[str, bytes]):
+    return releases.release_archives(frame(spark, "release_archives", posted(server)))
+
+
+def test_a_checksum_that_fails_at_the_end_of_a_large_member_drops_all_of_it(spark):
+    wages = [f"{n * 7919 % 10**6},00" for n in range(90_000)]
+    sound = pack_lines(*(f"33;202201;330010;7;1;1;1;{wage}" for wage in wages))
+    server = {"2022/202201/MOV202201.7z": sound, "2022/202201/MOV202201_2.7z": flip(sound, -400)}
+    blocks = archives.read_text(archives_of(spark, server)).dropna(subset="text").collect()
+    assert {row.path for row in blocks} == set(server)
     assert max(len(row.text) for row in blocks) < archives.BLOCK_BYTES + 100
-    assert "\n".join(row.text for row in blocks).split("\n") == lines
-    summaries = {row.feed: (row.status, row.lines) for row in rows if row.status}
-    assert summaries == {"mov": ("ok", 90_000), "fora": ("bad_archive", None)}
+
+    load = records.load_archives(archives_of(spark, server))
+    assert bag(load.records.select("salario")) == Counter(zip(wages))
+    assert set(bag(load.log.select("status", "records"))) == {("ok", 90_000), ("bad_archive", 0)}
+
+
+def test_a_run_for_one_state_stages_only_its_lines(spark):
+    lines = [f"{n % 20 + 21};202201;330010;7;1;1;1;{n * 7919 % 10**6},33" for n in range(40_000)]
+    lines += [f"{state};202201;330010;7;1;1;1;1,00" for state in ('"33"', " 033", "+33", "-33")]
+    source = archives_of(spark, {"2022/202201/MOV202201.7z": pack_lines(*lines)})
+    national, state = (records.load_archives(source, state_code=code) for code in (None, 33))
+    assert bag(state.records) == bag(national.records.where("sigla_uf = 33"))
+    assert state.records.count() == 2003 and bag(state.log) == bag(national.log)
+    staged = [sum(map(files.size, load.records.inputFiles())) for load in (national, state)]
+    assert staged[1] < staged[0] / 8
+
+
+def test_archives_are_dealt_to_tasks_by_their_size(spark):
+    sizes = [100 << 20] * 4 + [1 << 20] * 400
+    rows = [(f"{n * 37 % 404:03}", 202201 + n % 3, size) for n, size in enumerate(sizes)]
+    listed = spark.createDataFrame(rows, "path string, release_month int, bytes bigint")
+    tasks = records.dealt_by_size(listed).groupBy(F.spark_partition_id()).sum("bytes").collect()
+    assert sum(size for _, size in tasks) == sum(sizes)
+    assert [size for _, size in tasks if size > 35 << 20] == sizes[:4]
+
+
+def test_a_rerun_retires_the_members_of_archives_that_are_damaged_or_gone(spark, tmp_path):
+    server = {f"2022/202201/{tag}202201.7z": pack_lines() for tag in FEEDS}
+    staging = lay_out(tmp_path, {"2022/202201/notes.txt": b"keep"})
+    archives.unpack_archives(archives_of(spark, server), staging)
+    del server["2022/202201/EXC202201.7z"]
+    server["2022/202201/FOR202201.7z"] = b""
+    archives.unpack_archives(archives_of(spark, server), staging)
+    left = {path.name for path in tmp_path.rglob("*") if is_staged(path)}
+    assert left == {"MOV202201.txt", "notes.txt"}
+    retired = {path.name for path in (tmp_path / RETIRED_FOLDER).rglob("*.txt")}
+    assert retired == {"FOR202201.txt", "EXC202201.txt"}
+
+
+def test_source_summary(spark, data_dir, found, caplog):
+    judged, entries = {archive.path: archive.status for archive in found}, defaultdict(list)
+    for row in pq.read_table(f"{data_dir}/release_archives.parquet").to_pylist():
+        name = re.fullmatch(r"(\d{4})/(\1\d\d)/([A-Za-z]*)(MOV|FOR|EXC)\2(_\d+)?\.7z", row["path"])
+        key, month = (None, None, "stray"), None
+        if name and 1 <= int(name[2]) % 100 <= 12:
+            month, status = int(name[2]), judged.get(row["path"], "other_prefix")
+            key = FEEDS[name[4]], name[3], status if month in NATIONAL_RUN.months else "other_month"
+        entries[key].append((len(row["content"]), month))
+    held = {(archive.feed, archive.month) for archive in found}
+    for feed, month in set(product(FEEDS.values(), NATIONAL_RUN.months)) - held:
+        entries[feed, "", "missing"].append((0, month))
+    expected = Counter()
+    for key, own in entries.items():
+        sizes, months = zip(*own)
+        expected[*key, len(own), sum(sizes), min(set(months)), max(set(months))] += 1
+    assert bag(queries.source_summary(spark, data_dir)) == expected
+    assert "only for their prefix 'PREV'" in caplog.text

@@ -43,11 +43,31 @@ def test_report_with_workbooks(run, tmp_path, capsys):
     assert len(list(tmp_path.glob("out/*_xlsx/*.xlsx"))) == 2
 
 
+def test_report_shows_every_status_and_names_a_forgotten_prefix(run, tmp_path, capsys, caplog):
+    names = ("2022/202201/JOBSMOV202201.7z", "2022/202201/old/MOV202201.7z", "readme.txt")
+    lay_out(tmp_path / "server", dict.fromkeys(names, pack_lines()))
+    run("report --source {here}/server --census {tables}/census_links.parquet")
+    assert capsys.readouterr().out.startswith("missing: 102\nother_prefix: 1\nstray: 2\npublished")
+    assert "ignored 1 archives only for their prefix 'JOBS', not ''" in caplog.messages
+
+
+@pytest.mark.parametrize(
+    ("command", "said"),
+    [("ingest", "ok: 1\nother_feed: 1\n"), ("reload --store {here}/out", "replaced 1 releases\n")],
+)
+def test_one_feed_is_loaded_without_fetching_the_others(run, tmp_path, capsys, command, said):
+    archive = pack_lines("33;202201;330010;7;1;1;1;1500,00")
+    lay_out(tmp_path / "server", {f"2022/202201/{tag}202201.7z": archive for tag in ("MOV", "EXC")})
+    run(command + " --source {here}/server --last 202201 --feeds exc")
+    assert capsys.readouterr().out == said
+    assert [path.name for path in tmp_path.glob("out/**/*.7z")] == ["EXC202201.7z"]
+
+
 def test_ingested_releases_feed_a_stored_panel(run, tmp_path, capsys):
     archive = pack_lines("33;202201;330010;7;1;1;1;1500,00")
     lay_out(tmp_path / "server", {f"2022/{m}/FOR{m}.7z": archive for m in (202202, 202203)})
     run("ingest --source {here}/server --first 202203 --last 202203")
-    assert capsys.readouterr().out == "missing: 2\nok: 1\n"
+    assert capsys.readouterr().out == "missing: 2\nok: 1\nother_month: 1\n"
     run(
         "refresh --store {here}/store --delivery {here}/out/records "
         "--census {tables}/census_links.parquet"
@@ -79,9 +99,11 @@ def test_refresh(run, tmp_path):
     assert set(pq.read_table(tmp_path / "out/panel")["estoque"].to_pylist()) == {1, 3}
 
 
-def test_repair(run, tmp_path):
+def test_repair_and_the_version_that_it_supersedes(run, tmp_path, capsys):
     run("repair --store {here}/store --delivery {tables}/movements.parquet --withdraw fora-202203")
     assert pq.read_table(tmp_path / "out/flows")["records"].to_pylist() == [1]
+    main(["superseded", f"{tmp_path}/store/flows"])
+    assert capsys.readouterr().out.count("/store/flows/data/") == 1
 
 
 def test_stream(run, tmp_path):

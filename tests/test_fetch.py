@@ -5,7 +5,9 @@ from __future__ import annotations
 import ftplib
 import hashlib
 import io
+import os
 import sys
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -14,18 +16,21 @@ from pyspark import cloudpickle
 from stockflow import files
 from stockflow.config import MonthRange
 from stockflow.sources import fetch
+from stockflow.sources.records import ingest
 from stockflow.sources.releases import release_manifest
-from stockflow.sources.servers import FtpServer, SourceError
+from stockflow.sources.servers import Entry, FtpServer, SourceError
 from tests.comparison import bag
+from tests.packing import flip, pack_lines
 from tests.tables import frame, lay_out, posted
 
 MONTHS = MonthRange(202201, 202202)
 WANTED = {"2022/202201/XMOV202201.7z": b"first", "2022/202201/XMOV202201_2.7z": b""}
+POSTED = "213 20220428120000"
 SERVER = WANTED | {"2022/202201/MOV202201.7z": b"stray", "2022/202203/XMOV202203.7z": b"later"}
 
 
 def contents(folder: Path) -> dict[str, bytes]:
-    paths = (path for path in folder.rglob("*") if path.is_file())
+    paths = (path for path in folder.rglob("*") if path.is_file() and path.suffix != ".json")
     return {str(path.relative_to(folder)): path.read_bytes() for path in paths}
 
 
@@ -60,6 +65,10 @@ class FakeFtp:
     def size(self, path):
         return len(self.files[path])
 
+    def sendcmd(self, command):
+        assert command.removeprefix("MDTM ") in self.files
+        return POSTED
+
     def transfercmd(self, command):
         assert self.binary
         if (path := command.removeprefix("RETR ")) not in self.files:
@@ -96,15 +105,45 @@ def test_fetch_from_a_folder_resumes_and_notices_republished_files(spark, tmp_pa
     assert contents(landing) == WANTED
     assert (kept.stat().st_ino, kept.stat().st_mtime_ns) == untouched
 
-    lay_out(Path(source), {"2022/202201/XMOV202201.7z": b"republished"})
+    lay_out(Path(source), {"2022/202201/XMOV202201.7z": b"FIRST"})
+    run()
+    assert kept.read_bytes() == b"FIRST"
+
+    # The copy is garbled on purpose, keeping its length.
+    kept.write_bytes(b"FxRST")
     run()
-    assert kept.read_bytes() == b"republished"
+    assert kept.read_bytes() == b"FIRST"
+
+
+@pytest.mark.parametrize(("version", "landed"), [("monday", b"AAAA"), (None, b"BBBBBBBB")])
+def test_a_copy_is_reused_only_if_the_source_vouches_for_it(tmp_path, version, landed):
+    with files.writing_into(str(tmp_path)) as landing:
+        for content in (b"AAAA", b"BBBBBBBB"):
+            outcome = fetch.land_file(partial(list, [content]), None, version, landing, "a.7z")
+    assert contents(tmp_path) == {"a.7z": landed}
+    assert outcome["sha256"] == hashlib.sha256(landed).hexdigest()
+
+
+def test_a_copy_that_proved_damaged_is_fetched_again_although_it_looks_untouched(spark, tmp_path):
+    path, sound = "2022/202201/EXC202201.7z", pack_lines("33;202201;330010;7;1;1;1;1,00")
+    source, landed = lay_out(tmp_path / "source", {path: sound}), tmp_path / "landing" / path
+
+    def statuses():
+        load = ingest(spark, source, str(tmp_path), MonthRange(202201, 202201), feeds=["exc"])
+        return [row.status for row in load.log.collect()]
+
+    assert statuses() == ["ok"]
+    before = landed.stat()
+    landed.write_bytes(flip(sound, 40))
+    os.utime(landed, ns=(before.st_atime_ns, before.st_mtime_ns))
+    assert statuses() == ["bad_archive"]
+    assert statuses() == ["ok"]
 
 
 def test_ftp_server_lists_and_reads_in_binary_mode():
     server = FtpServer("ftp://files.example.invalid/labour%20data", client=FakeFtp)
-    assert server.sizes("2022/202203") == {"XMOV202203.7z": 5}
-    assert server.sizes("2022/202202") == {}
+    assert server.entries("2022/202203") == [Entry("XMOV202203.7z", 5, POSTED)]
+    assert server.entries("2022/202202") == []
     assert b"".join(server.read("2022/202203/XMOV202203.7z")) == b"later"
     with pytest.raises(SourceError, match="550"):
         list(server.read("2022/202202/XMOV202202.7z"))
@@ -131,7 +170,7 @@ def test_a_refused_login_is_not_taken_for_an_empty_folder():
     # The account is made up for the test.
     server = FtpServer("ftp://someone:secret@files.example.invalid/", client=FakeFtp)
     with pytest.raises(SourceError, match="530"):
-        server.sizes("2022/202201")
+        server.entries("2022/202201")
 
 
 @pytest.mark.parametrize(("failures", "status"), [(2, "fetched"), (3, "unreachable")])
@@ -139,7 +178,7 @@ def test_broken_transfers_are_retried_and_leave_no_file(tmp_path, monkeypatch, f
     monkeypatch.setattr(fetch.time, "sleep", lambda seconds: None)
     attempts = iter([[b"cut"]] * failures + [[b"who", b"le"]])
     with files.writing_into(str(tmp_path)) as landing:
-        assert fetch.land_file(lambda: next(attempts), 5, landing, "a.7z")["status"] == status
+        assert fetch.land_file(attempts.__next__, 5, None, landing, "a.7z")["status"] == status
         assert contents(tmp_path) == ({"a.7z": b"whole"} if status == "fetched" else {})
 
 

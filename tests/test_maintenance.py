@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
 
-from stockflow.config import NATIONAL_RUN, STATE_RUN
+from stockflow.config import NATIONAL_RUN, STATE_RUN, MonthRange
 from stockflow.maintenance.backfill import FlowTable
 from stockflow.maintenance.refresh import PanelStore
+from stockflow.maintenance.reload import RecordTable
 from stockflow.plans.panel import stock_panel
-from stockflow.sinks.versioned import VersionedTable
+from stockflow.sinks.versioned import KEPT_VERSIONS, VersionedTable, superseded
 from tests.comparison import bag
 from tests.failures import stopping_before_commit
-from tests.tables import frame, link, movement
+from tests.packing import pack_lines
+from tests.tables import frame, lay_out, link, movement
 
 JANUARY = [movement(), movement(), movement(raca=None, saldo_movimentacao=None)]
 LATE = [
@@ -49,11 +53,34 @@ class TestVersionedTable:
 
     def test_only_folders_without_a_live_partition_are_superseded(self, spark, table):
         table.replace(self.rows(spark, (1, 1, "x")), {"1"})
-        assert table.superseded() == []
+        assert superseded(spark, table.folder) == []
         table.replace(self.rows(spark, (2, 1, "y")), {"2"})
-        (folder,) = table.superseded()
+        (folder,) = superseded(spark, table.folder)
         assert {row.v for row in spark.read.parquet(folder).collect()} == {"a", "b", "c"}
 
+    def test_a_writer_expires_its_own_old_versions_but_not_those_of_others(self, spark, table):
+        (foreign,) = table.latest().writes()
+        later = VersionedTable(spark, table.folder, "p int, k int, v string", F.col("p"))
+        later.replace(self.rows(spark, (2, 1, "stays")))
+        for step in range(KEPT_VERSIONS + 2):
+            later.replace(self.rows(spark, (1, step, "x")), {"1"})
+        unused = superseded(spark, table.folder)
+        assert len(unused) == KEPT_VERSIONS and f"{table.folder}/{foreign}" in unused
+        assert set(bag(later.read())) == {(1, KEPT_VERSIONS + 1, "x"), (2, 1, "stays")}
+
+    def test_of_writers_that_race_for_a_version_exactly_one_wins(self, table):
+        before, start = table.latest(), Barrier(8)
+
+        def commit(writer):
+            start.wait()
+            table._commit(before, {}, (), {"writer": writer})
+
+        with ThreadPoolExecutor(8) as pool:
+            attempts = [pool.submit(commit, writer) for writer in range(8)]
+        errors = [attempt.exception() for attempt in attempts]
+        assert sum("another writer" in str(error) for error in errors) == 7
+        assert table.latest().notes["writer"] == errors.index(None)
+
     def test_rows_outside_the_named_partitions_are_refused(self, spark, table):
         with pytest.raises(ValueError, match="outside"):
             table.replace(self.rows(spark, (2, 2, "x")), {"1"}, step=2)
@@ -123,3 +150,29 @@ def test_flow_table_repairs_commute_and_can_be_repeated(spark, tmp_path):
     assert one.flows.read().count() == 3
     with pytest.raises(ValueError, match="another state"):
         FlowTable(spark, str(tmp_path / "a"), STATE_RUN)
+
+
+def test_reloading_a_feed_replaces_its_records_and_touches_no_other(spark, tmp_path):
+    def post(archives):
+        server = {f"2022/{name[3:9]}/{name}.7z": content for name, content in archives.items()}
+        return lay_out(tmp_path / "server", server)
+
+    def reload(**options):
+        return table.reload(source, MonthRange(202201, 202202), **options)
+
+    old, new = (pack_lines(f"33;202201;330010;7;1;1;1;{wage}") for wage in ("1,00", "2,00"))
+    source = post({"MOV202201": old, "EXC202201": old, "EXC202201_2": old, "EXC202202": old})
+    table = RecordTable(spark, str(tmp_path / "store"))
+    reload()
+    on_time = table.records.latest().partitions["mov-202201"]
+
+    post({"MOV202201": new, "EXC202201": new, "EXC202202": old[::-1]})
+    with stopping_before_commit(table.records):
+        reload(feeds=["exc"])
+    assert reload(feeds=["exc"]) == {"exc-202201", "exc-202202"}
+    assert reload(feeds=["exc"]) == {"exc-202202"}
+    stored = bag(table.records.read().select("feed", "release_month", "salario"))
+    expected = [("mov", 202201, "1,00"), ("exc", 202201, "1,00"), ("exc", 202201, "2,00")]
+    assert stored == dict.fromkeys(expected, 1)
+    assert table.records.latest().partitions["mov-202201"] == on_time
+    assert (tmp_path / "store/landing/2022/202201/MOV202201.7z").read_bytes() == old

@@ -89,7 +89,7 @@ def test_export_cuts_years_after_the_roll_and_leaves_no_stale_year(panel, tmp_pa
 def test_workbooks_hold_every_row_once_even_after_a_rerun(panel, tmp_path):
     for _ in range(2):
         written = report.export_workbooks(panel, str(tmp_path), STATE_RUN).collect()
-    assert {Path(row.path) for row in written} == set(tmp_path.glob("*/*"))
+    assert {Path(row.path) for row in written} == set(tmp_path.glob("*/[!_]*"))
     assert None in {row.id_municipio for row in written}
     found = Counter()
     for municipality, row_count, closing_stock, path in written:
@@ -104,6 +104,14 @@ def test_workbooks_hold_every_row_once_even_after_a_rerun(panel, tmp_path):
     assert found == bag(panel)
 
 
+def test_a_rerun_retires_only_its_own_workbooks_of_codes_that_are_gone(spark, tmp_path):
+    folder = lay_out(tmp_path, {"book_7.xlsx": b"by hand"})
+    for name, codes in (("other", 1), ("book", 2), ("book", 1)):
+        write_workbooks(spark.range(codes), folder, name, "id", [], F.lit(0))
+    names = {path.name for path in tmp_path.glob("*.xlsx")}
+    assert names == {"other_0.xlsx", "book_0.xlsx", "book_7.xlsx"}
+
+
 @pytest.mark.parametrize(("count", "lengths"), [(6, [4, 4]), (7, [4, 4, 2])])
 def test_full_sheets_continue_under_the_same_header(spark, tmp_path, count, lengths):
     rows = spark.range(count).withColumn("group", F.lit(1))

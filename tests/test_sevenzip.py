@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import io
 import random
+from unittest.mock import patch
 
 import pytest
 
-from stockflow.sources.sevenzip import BadArchive, first_member, unpack
+from stockflow.sources.sevenzip import BadArchive, Stream, first_member, unpack
 from tests.packing import flip, pack, pack_in_java, unpack_in_java, with_header
 
 TEXT = "competência;município\n".encode() * 40
@@ -48,6 +49,15 @@ def test_large_members_come_in_bounded_chunks():
     assert max(map(len, chunks)) <= 1 << 20
 
 
+@pytest.mark.parametrize(("code", "window"), [(39, 3 << 30), (40, 2**32 - 1)])
+def test_a_huge_member_gets_its_whole_window_and_lack_of_memory_is_no_damage(code, window):
+    stream = Stream(0, 0, b"\x21", bytes([code]), 8 << 30, None)
+    with patch("lzma.LZMADecompressor", side_effect=MemoryError) as decoder:
+        with pytest.raises(MemoryError):
+            next(unpack(io.BytesIO(), stream))
+    assert decoder.call_args.kwargs["filters"][0]["dict_size"] == window
+
+
 def test_unsupported_and_memberless_archives_are_reported(spark):
     with pytest.raises(BadArchive, match="not supported"):
         read(pack_in_java(spark, {"a": TEXT}, "BZIP2"))

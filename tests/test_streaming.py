@@ -7,6 +7,7 @@ import pytest
 from stockflow.config import NATIONAL_RUN, STATE_RUN
 from stockflow.definitions import definition
 from stockflow.operators.joins import BROADCAST_ROWS
+from stockflow.schema import RELEASE
 from stockflow.sources import queries as sources
 from stockflow.sources.tables import Tables
 from stockflow.streaming import queries
@@ -16,7 +17,8 @@ from stockflow.streaming.flows import NetFlowStream, PanelStream
 from tests.awkward import awkward_movements, awkward_server
 from tests.comparison import assert_matches_sql, bag
 from tests.failures import stopping_after_commit, stopping_before_commit
-from tests.tables import deliver, frame, movement, posted
+from tests.packing import pack_lines
+from tests.tables import deliver, frame, link, movement, posted, write_tables
 
 
 def follow(spark, job, table, folder, name, rows):
@@ -56,9 +58,9 @@ def test_stock_panel(spark, awkward_dir, tmp_path):
         PanelStream(spark, job.folder, NATIONAL_RUN, buckets=4)
 
 
-@pytest.mark.parametrize("broadcast_rows", [BROADCAST_ROWS, 0], ids=["screened", "unscreened"])
-def test_unmatched_cancellations(spark, awkward_dir, tmp_path, broadcast_rows):
-    job = CancellationStream(spark, str(tmp_path / "job"), broadcast_rows)
+@pytest.mark.parametrize("screen_words", [BROADCAST_ROWS, 1], ids=["roomy", "saturated"])
+def test_unmatched_cancellations(spark, awkward_dir, tmp_path, screen_words):
+    job = CancellationStream(spark, str(tmp_path / "job"), screen_words)
     result = follow(spark, job, job.claims, tmp_path, "movements", awkward_movements())
     assert_matches_sql(result, definition("stream_unmatched_cancellations"), awkward_dir)
 
@@ -77,6 +79,64 @@ def test_a_cancellation_waits_for_its_filing(spark, tmp_path):
         assert report.collect() == [(33, 202201, *expected)]
 
 
+def test_a_batch_reads_only_the_months_in_which_it_claims_something_new(spark, tmp_path):
+    def absorb(*rows):
+        deliver(tmp_path, "movements", rows)
+        return set(bag(job.catch_up(Tables(spark, str(tmp_path)).stream("movements"))))
+
+    job = CancellationStream(spark, str(tmp_path / "job"), screen_words=1)
+    for month in range(202201, 202205):
+        absorb(movement(ano_mes=month), movement(), movement(feed="exc"))
+    # The history of all other months is overwritten on purpose, so reading any of it would fail.
+    for part in (tmp_path / "job/movements").rglob("*.parquet"):
+        if not part.parent.name.startswith("part=202203"):
+            part.write_bytes(b"unreadable")
+    report = absorb(movement(feed="exc", ano_mes=202203), *[movement(feed="exc")] * 2)
+    assert report == {(33, 202201, 6, 5, 1), (33, 202203, 1, 1, 0)}
+
+
+@pytest.mark.parametrize(
+    "name", ["stream_net_flows", "stream_stock_panel", "stream_unmatched_cancellations"]
+)
+def test_a_table_split_by_release_gains_a_partition_between_starts(spark, tmp_path, name):
+    early = [movement(), movement(), movement(feed="fora", release_month=202203, sexo=3)]
+    late = [movement(feed="exc", release_month=202204), movement(feed="exc", idade=None)]
+    whole = write_tables(tmp_path / "whole", movements=early + late, census_links=[link()])
+    folder = str(tmp_path / "job")
+    job = {
+        "stream_net_flows": NetFlowStream(spark, folder, NATIONAL_RUN),
+        "stream_stock_panel": PanelStream(spark, folder, STATE_RUN),
+        "stream_unmatched_cancellations": CancellationStream(spark, folder),
+    }[name]
+    if isinstance(job, PanelStream):
+        job.open_with(Tables(spark, whole).census_links)
+    for rows in (early, late):
+        deliver(tmp_path, "movements", rows, split_by=RELEASE)
+        result = job.catch_up(Tables(spark, str(tmp_path)).stream("movements"))
+    assert_matches_sql(result, definition(name), whole)
+
+
+def test_a_mirror_split_by_time_of_posting_gains_a_partition_between_starts(spark, tmp_path):
+    archive = pack_lines("33;202201;330010;7;1;1;1;1500,00")
+    job = ArchiveStream(spark, str(tmp_path / "job"))
+    for row in posted({f"2022/202201/MOV202201_{n}.7z": archive for n in range(2)}):
+        writer = frame(spark, "release_archives", [row]).write.partitionBy("modified_at")
+        writer.parquet(f"{tmp_path}/release_archives.parquet", mode="append")
+        result = job.catch_up(Tables(spark, str(tmp_path)).stream("release_archives"))
+    assert bag(result) == {("mov", 202201, 2, 0, 2, 2, row["modified_at"]): 1}
+
+
+def test_state_partitions_and_batch_size_are_chosen_without_changing_the_session(spark, tmp_path):
+    for _ in range(2):
+        deliver(tmp_path, "movements", [movement()])
+    job = NetFlowStream(spark, str(tmp_path / "job"), NATIONAL_RUN, state_partitions=3)
+    stream = Tables(spark, str(tmp_path)).stream("movements", bytes_per_batch=1)
+    with patch.object(spark.conf, "set", side_effect=AssertionError):
+        assert job.catch_up(stream).first().admitido == 2
+    assert len(list(tmp_path.glob("job/checkpoint/state/0/[0-9]*"))) == 3
+    assert job.table.latest().notes["batch"] == 1
+
+
 def test_archives_are_loaded_exactly_once(spark, awkward_dir, tmp_path):
     job = ArchiveStream(spark, str(tmp_path / "job"))
     result = follow(spark, job, job.totals, tmp_path, "release_archives", posted(awkward_server()))
