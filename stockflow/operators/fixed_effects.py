@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from stockflow.functions.columns import sums, total
 from stockflow.operators.joins import broadcast_if_small
-from stockflow.workspace import materialize
+from stockflow.workspace import IterationTable, materialize
 
 # Floating-point error alone leaves a squared residual of about this much per row.
 _NOISE_PER_ROW = 1e-26
@@ -23,7 +23,9 @@ _NOISE_PER_ROW = 1e-26
 _CANCELLATION = 1e-15
 
 
-def _step(state: DataFrame, image: DataFrame, good_enough: float) -> tuple[DataFrame, float]:
+def _step(
+    table: IterationTable, state: DataFrame, image: DataFrame, good_enough: float
+) -> tuple[DataFrame, float]:
     """Take one conjugate-gradient step, given the terms of the matrix times the direction.
 
     Returns the new state and a bound on its misfit. The write that cuts the lineage also measures
@@ -31,7 +33,7 @@ def _step(state: DataFrame, image: DataFrame, good_enough: float) -> tuple[DataF
     """
     level, *vectors = state.columns
     observation = Observation()
-    state = materialize(
+    state = table.advance(
         state.unionByName(image, allowMissingColumns=True)
         .groupBy(level)
         .agg(*sums(*vectors, "image"))
@@ -41,8 +43,7 @@ def _step(state: DataFrame, image: DataFrame, good_enough: float) -> tuple[DataF
             F.expr("sum(direction * image) AS curvature"),
             F.expr("sum(residual * image / rows) AS overlap"),
             F.expr("sum(image * image / rows) AS stretch"),
-        ),
-        "effects",
+        )
     )
     dots = observation.get
     if dots["misfit"] <= good_enough:
@@ -94,12 +95,12 @@ def first_factor_effects(
             second, weight, (weight * (F.col(name) - F.col("explained"))).alias("unexplained")
         )
 
-    state = materialize(
+    table = IterationTable("effects")
+    state = table.advance(
         unexplained(pairs, "mean")
         .groupBy(second)
         .agg(*sums("rows"), F.sum("unexplained").alias("residual"))
-        .selectExpr("*", "0D AS effect", "residual / rows AS direction"),
-        "effects",
+        .selectExpr("*", "0D AS effect", "residual / rows AS direction")
     )
     good_enough = tolerance**2 + row_count * _NOISE_PER_ROW
     steps, misfit = 0, math.inf if row_count else 0.0
@@ -107,6 +108,7 @@ def first_factor_effects(
         if (steps := steps + 1) > max_steps:
             raise RuntimeError(f"the effects did not converge in {max_steps} steps")
         image = unexplained(on_pairs(state, "direction"), "direction")
-        state, misfit = _step(state, image.selectExpr(second, "unexplained AS image"), good_enough)
+        image = image.selectExpr(second, "unexplained AS image")
+        state, misfit = _step(table, state, image, good_enough)
     fitted = mean_by_first(on_pairs(state, "effect"), "mean", "effect")
     return fitted.withColumn("effect", F.col("mean") - F.col("effect"))

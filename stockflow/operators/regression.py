@@ -28,11 +28,11 @@ def _level_keys(categories: Sequence[ColumnOrName]) -> list[Column]:
 
 
 def _with_scores(
-    rows: DataFrame, categories: Sequence[ColumnOrName], scores: DataFrame
+    rows: DataFrame, categories: Sequence[ColumnOrName], scores: Sequence[DataFrame]
 ) -> tuple[DataFrame, list[Column]]:
     """Look up each category's score; a level that training never saw scores 0."""
     for number, key in enumerate(_level_keys(categories)):
-        lookup = scores.toDF(f"_level{number}", f"_score{number}")
+        lookup = scores[number].toDF(f"_level{number}", f"_score{number}")
         rows = rows.join(lookup, key == F.col(f"_level{number}"), "left")
     return rows, [F.coalesce(f"_score{number}", F.lit(0.0)) for number in range(len(categories))]
 
@@ -43,7 +43,7 @@ class CategoryRegression:
 
     categories: Sequence[ColumnOrName]
     numbers: Sequence[Column]
-    scores: DataFrame | None = None
+    scores: Sequence[DataFrame] = ()
     intercept: float | None = None
     slopes: Sequence[float] = ()
 
@@ -61,19 +61,23 @@ class CategoryRegression:
         A level with `prior_rows` rows is trusted by half.
         """
         rows = rows.withColumn("_target", target)
-        keys = F.explode(F.array(F.lit(_EVERY_ROW), *_level_keys(categories)))
+        keys = F.posexplode(F.array(F.lit(_EVERY_ROW), *_level_keys(categories)))
         levels = materialize(
-            rows.select(keys.alias("level"), "_target")
-            .groupBy("level")
+            rows.select(keys.alias("category", "level"), "_target")
+            .groupBy("category", "level")
             .agg(F.count("*").alias("rows"), F.avg("_target").alias("mean")),
             "level-means",
         )
-        overall = F.max(F.when(F.col("level") == _EVERY_ROW, F.col("mean")))
-        level_count, mean = levels.agg(F.count("*"), overall).first()
-        if level_count == 0:
+        sizes = sorted(levels.groupBy("category").agg(F.count("*"), F.max("mean")).collect())
+        if not sizes:
             return cls(categories, numbers)
+        *_, mean = sizes.pop(_EVERY_ROW)
         score = (F.col("mean") - mean) * F.col("rows") / (F.col("rows") + prior_rows)
-        scores = broadcast_if_small(levels.select("level", score), level_count)
+        # Each lookup is sized apart, as shuffling on a category with few levels would skew badly.
+        scores = [
+            broadcast_if_small(levels.where(F.col("category") == own).select("level", score), size)
+            for own, size, _ in sizes
+        ]
 
         scored, features = _with_scores(rows, categories, scores)
         terms = [*features, *numbers, F.col("_target") - mean]

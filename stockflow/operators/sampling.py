@@ -3,6 +3,7 @@
 Every row gets a random number from its contents, and a stratum's lowest numbers win. Following
 Meng, "Scalable Simple Random Sampling and Stratified Sampling" (2013), rows whose number is too
 high to have a chance are set aside first, so only about as many rows as are drawn get sorted.
+The draw works on strata and 128-bit digests alone; a second scan fetches the rows that won.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from stockflow.functions.columns import quotient, row_hash
 from stockflow.operators.distribution import with_cumulative_weight
-from stockflow.operators.joins import join_null_safe
+from stockflow.operators.joins import join_null_safe, screen
 from stockflow.workspace import materialize
 
 # A stratum runs short of candidates with a probability below exp(-40); the job then fails.
@@ -42,24 +43,30 @@ def stratified_sample(
         .withColumn("_cutoff", (quota + margin) / size),
         "sample-quotas",
     )
+    digest = ["_hash", "_check"]
+    hashed = rows.withColumns(
+        {"_hash": row_hash(rows.columns, seed), "_check": row_hash(rows.columns[::-1], ~seed)}
+    )
     # Equal rows are counted and then numbered, in slices, since one row may have very many copies.
-    distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    distinct = hashed.groupBy(*strata, *digest).agg(F.count("*").alias("_copies"))
     copies, first = F.col("_copies"), F.col("_first_copy")
     last = F.least(first + _ROWS_PER_SLICE - 1, copies)
     candidates = materialize(
         join_null_safe(distinct, quotas, strata, "left")
-        .withColumn("_hash", row_hash(rows.columns, seed))
         .where((copies > 1) | (_random_number(F.lit(1)) < F.col("_cutoff")))
         .withColumn("_first_copy", F.explode(F.sequence(F.lit(1), copies, F.lit(_ROWS_PER_SLICE))))
         .repartition(rows.sparkSession.sparkContext.defaultParallelism, "_hash", first)
         .withColumn("_copy", F.explode(F.sequence(first, last)))
         .withColumn("_number", _random_number(F.col("_copy")))
         .where(F.col("_number") < F.col("_cutoff"))
-        .select(*rows.columns, size, quota, "_number", "_hash", F.lit(1).alias("_one")),
+        .select(*strata, *digest, size, quota, "_number", F.lit(1).alias("_one")),
         "sample-candidates",
     )
     band = F.floor(F.col("_number") * size / _ROWS_PER_SLICE)
     ranked = with_cumulative_weight(candidates, strata, ["_number", "_hash"], "_one", band)
     ran_short = F.raise_error("a stratum has too few candidates; use another seed")
     is_drawn = F.when(F.col("total") < quota, ran_short).otherwise(F.col("cumulative") <= quota)
-    return ranked.where(is_drawn).select(*rows.columns, (size / quota).alias("weight"))
+    drawn = ranked.where(is_drawn).select(*digest, (size / quota).alias("weight"))
+    drawn = materialize(drawn, "sample-digests")
+    contents = screen(hashed, F.col("_check"), drawn.select("_check")).distinct()
+    return contents.join(drawn, digest).select(*rows.columns, "weight")

@@ -10,14 +10,16 @@ from stockflow.functions.columns import sums, total
 from stockflow.operators.grid import Grid
 from stockflow.plans import flows, literal
 from stockflow.schema import FLOW_KEY, ON_TIME
+from stockflow.workspace import materialize
 
 
 def double_count_audit(movements: DataFrame, run: Run) -> DataFrame:
     """Corrected and literal flows side by side, per month and municipality."""
-    corrected = flows.monthly_flows(movements, run, by=("id_municipio",))
-    legacy = literal.monthly_flows(
-        flows.run_totals(movements, run), run, by=("id_municipio", "grau_instrucao")
-    ).withColumnsRenamed({name: f"{name}_literal" for name in flows.FLOWS})
+    totals = flows.run_totals(movements, run).drop("records", "salario", "salario_literal")
+    totals = materialize(totals, "run-totals")
+    corrected = flows.monthly_flows(totals, run, by=("id_municipio",))
+    legacy = literal.monthly_flows(totals, run, by=("id_municipio", "grau_instrucao"))
+    legacy = legacy.withColumnsRenamed({name: f"{name}_literal" for name in flows.FLOWS})
     shown = ("admitido", "demitido", "admitido_literal", "demitido_literal")
     return (
         corrected.unionByName(legacy, allowMissingColumns=True)

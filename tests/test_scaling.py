@@ -7,13 +7,15 @@ import subprocess
 import sys
 from functools import partial
 from pathlib import Path
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pytest
 from pyspark import cloudpickle
 
 from stockflow import files, workspace
 from stockflow.catalog import named_queries
+from stockflow.operators import joins, sampling
+from stockflow.operators.regression import CategoryRegression
 from stockflow.sources.fetch import land_file
 
 QUERIES = named_queries()
@@ -62,10 +64,32 @@ def test_grids_only_look_up_their_axes_and_join_nothing_once_unfolded(
     assert "SinglePartition" not in plan
 
 
+def test_the_sample_shuffles_whole_rows_only_after_screening_them(spark, medium_dir):
+    plans = []
+
+    def recording(frame, purpose):
+        plans.append(frame._jdf.queryExecution().executedPlan().toString())
+        return workspace.materialize(frame, purpose)
+
+    with patch.object(sampling, "materialize", recording):
+        sample = QUERIES["census_stratified_sample"](spark, medium_dir)
+    _, below_screen = sample._jdf.queryExecution().executedPlan().toString().split("LeftSemi")
+    assert not re.search("(Exchange|Aggregate).*cnae_2_subclasse", "".join([*plans, below_screen]))
+
+
+def test_a_category_with_many_levels_does_not_make_the_others_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 10)
+    rows = spark.range(100).selectExpr("id AS many", "id % 2 AS few")
+    model = CategoryRegression.fit(rows, rows.few * 1.0, ["many", "few"])
+    plans = [lookup._jdf.queryExecution().analyzed().toString() for lookup in model.scores]
+    assert ["broadcast" in plan for plan in plans] == [False, True]
+
+
 def test_task_code_runs_where_the_package_is_not_installed(tmp_path):
     script = "import pickle, sys; pickle.load(sys.stdin.buffer)()"
     with files.writing_into(str(tmp_path)) as landing:
-        task = cloudpickle.dumps(partial(land_file, partial(list, [b"abc"]), 3, landing, "landed"))
+        read = partial(list, [b"abc"])
+        task = cloudpickle.dumps(partial(land_file, read, 3, None, landing, "landed"))
         subprocess.run([sys.executable, "-I", "-c", script], input=task, cwd=tmp_path, check=True)
     assert (tmp_path / "landed").read_bytes() == b"abc"
 
