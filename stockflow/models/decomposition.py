@@ -2,8 +2,8 @@
 
 It follows the pre-adjustment step of official seasonal adjustment (Findley and others, "New
 Capabilities and Methods of the X-12-ARIMA Seasonal-Adjustment Program", 1998), with a menu of
-models small enough for three years of data. All series share one calendar, so each step is a
-matrix product over the whole batch.
+models small enough for two or three years of data. All series share their months and differ only in
+their working days, so each step is a matrix product over the whole batch.
 """
 
 from __future__ import annotations
@@ -14,7 +14,6 @@ from typing import NamedTuple
 import numpy as np
 
 EFFECTS = ("seasonal", "working_days", "outlier", "irregular", "level_shift")
-MAX_BREAKS = 3
 CRITICAL_T = 4.0
 _NO_BREAK = -1
 
@@ -32,16 +31,20 @@ class Model(NamedTuple):
         days = " working-days" if self.working_days else ""
         return f"{scale} ar={self.persistence} harmonics={self.harmonics}{days}"
 
-    def regressors(self, extra_days: np.ndarray) -> dict[str, np.ndarray]:
-        """The model's columns, by the component that they make up."""
-        time = np.arange(len(extra_days))[:, None]
+    def regressors(self, length: int) -> dict[str, np.ndarray]:
+        """The columns that all series share, by the component that they make up."""
+        time = np.arange(length)[:, None]
         angles = 2 * np.pi * time * np.arange(1, self.harmonics + 1) / 12
         return {
             "trend": np.hstack([np.ones_like(time), time / 12]),
             "seasonal": np.hstack([np.cos(angles), np.sin(angles)[:, :5]]),
-            "working_days": extra_days[:, None][:, : int(self.working_days)],
         }
 
+    def freedom(self, length: int) -> int:
+        """The degrees of freedom that the model leaves in a series, before any break."""
+        shared = sum(block.shape[1] for block in self.regressors(length).values())
+        return length - shared - self.working_days - bool(self.persistence)
+
     def whitening(self, length: int) -> np.ndarray:
         """The matrix that makes the model's noise uncorrelated."""
         matrix = np.eye(length) - self.persistence * np.eye(length, k=-1)
@@ -58,21 +61,30 @@ def _break_shapes(length: int) -> np.ndarray:
 
 
 def _find_breaks(
-    residuals: np.ndarray, shapes: np.ndarray, freedom: int, least_variance: np.ndarray
+    residuals: np.ndarray, own: np.ndarray, shapes: np.ndarray, freedom: int, floor: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Pick each series' significant shapes, best first; return the picks and the misfit left."""
+    """Fit each series' `own` regressor and pick its breaks; return the picks and the misfit left.
+
+    Several breaks inflate the variance and so hide each other. The search therefore goes on while a
+    shape stands out from the `floor` of the variance, and keeps the picks up to the last one that is
+    significant against what remains (Rosner, 1983). Breaks may take half the degrees of freedom;
+    beyond that they would be the rule, not the exception.
+    """
+    own = own / np.maximum(np.linalg.norm(own, axis=1, keepdims=True), 1e-4)
+    residuals = residuals - own * (residuals * own).sum(axis=1, keepdims=True)
     overlaps, fits, misfit = shapes.T @ shapes, residuals @ shapes, (residuals**2).sum(axis=1)
-    sizes = np.tile(np.diag(overlaps), (len(residuals), 1))
-    picks = np.full((len(residuals), MAX_BREAKS), _NO_BREAK)
-    open_series, removed = np.arange(len(residuals)), []
-    for turn in range(MAX_BREAKS):
+    open_series, removed, left = np.arange(len(residuals)), [own @ shapes], misfit.copy()
+    sizes = np.diag(overlaps) - removed[0] ** 2
+    tried, picks = np.full((2, len(residuals), residuals.shape[1] // 2), _NO_BREAK, np.int16)
+    for turn in range(freedom // 2):
         gains = np.where(sizes > 1e-8, fits**2 / np.maximum(sizes, 1e-8), 0.0)
+        found = gains.max(axis=1) > CRITICAL_T**2 * floor[open_series]
+        open_series, gains, fits, sizes = (each[found] for each in (open_series, gains, fits, sizes))
         best, gain = gains.argmax(axis=1), gains.max(axis=1)
-        variance = (misfit[open_series] - gain) / max(freedom - turn - 1, 1)
-        found = gain > CRITICAL_T**2 * np.maximum(variance, least_variance[open_series])
-        open_series, best, fits, sizes = open_series[found], best[found], fits[found], sizes[found]
-        picks[open_series, turn] = best
-        misfit[open_series] -= gain[found]
+        tried[open_series, turn] = best
+        left[open_series] -= gain
+        proven = open_series[gain > CRITICAL_T**2 * left[open_series] / (freedom - turn - 1)]
+        picks[proven], misfit[proven] = tried[proven], left[proven]
         # Take the picked shape out of the remaining ones, as Gram-Schmidt would.
         at_best = (np.arange(len(best)), best, None)
         removed = [earlier[found] for earlier in removed]
@@ -87,19 +99,20 @@ def _score(
     model: Model, counts: np.ndarray, extra_days: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each series' Schwarz criterion under a model, and the breaks that it needs there."""
-    length = counts.shape[1]
+    length, freedom = counts.shape[1], model.freedom(counts.shape[1])
     values = np.log(counts) if model.in_logs else counts
     whiten = model.whitening(length)
-    design = whiten @ np.hstack(list(model.regressors(extra_days).values()))
+    design = whiten @ np.hstack(list(model.regressors(length).values()))
     leftover = (np.eye(length) - design @ np.linalg.pinv(design)) @ whiten
     # Counts are never steadier than Poisson noise; without this floor each lone hire is a break.
     mean = np.maximum(np.abs(counts).mean(axis=1), 1.0)
-    least_variance = 1 / mean if model.in_logs else mean
-    residuals, shapes = values @ leftover.T, leftover @ _break_shapes(length)
-    picks, misfit = _find_breaks(residuals, shapes, length - design.shape[1], least_variance)
-    variance = np.maximum(misfit / length, least_variance)
-    parameters = design.shape[1] + bool(model.persistence) + 2 * (picks != _NO_BREAK).sum(axis=1)
-    criterion = length * np.log(variance) + misfit / variance + parameters * np.log(length)
+    floor = 1 / mean if model.in_logs else mean
+    days, shapes = model.working_days * extra_days @ leftover.T, leftover @ _break_shapes(length)
+    picks, misfit = _find_breaks(values @ leftover.T, days, shapes, freedom, floor)
+    variance, breaks = np.maximum(misfit / length, floor), (picks != _NO_BREAK).sum(axis=1)
+    # A break has a date and a size. Parameters cost more as the freedom runs out (McQuarrie, 1999).
+    penalty = (length - freedom + 2 * breaks) * np.log(length) * length / (freedom - breaks)
+    criterion = length * np.log(variance) + misfit / variance + penalty
     change_of_scale = 2 * values.sum(axis=1) if model.in_logs else 0.0
     return criterion + change_of_scale - np.log(1 - model.persistence**2), picks
 
@@ -108,12 +121,13 @@ def _components(
     model: Model, counts: np.ndarray, extra_days: np.ndarray, picks: np.ndarray
 ) -> dict[str, np.ndarray]:
     """Fit a model with its breaks, and express each effect in heads by taking it out in turn."""
-    length = counts.shape[1]
+    length, picks = counts.shape[1], picks[:, (picks != _NO_BREAK).any(axis=0)]
     values = np.log(counts) if model.in_logs else counts
     blocks = {
         name: np.broadcast_to(block, (len(counts), *block.shape))
-        for name, block in model.regressors(extra_days).items()
+        for name, block in model.regressors(length).items()
     }
+    blocks["working_days"] = extra_days[..., None][..., : int(model.working_days)]
     breaks, is_spike = _break_shapes(length).T[picks].swapaxes(1, 2), (picks < length)[:, None]
     blocks |= {"outlier": breaks * is_spike, "level_shift": breaks * ~is_spike}
     whiten = model.whitening(length)
@@ -136,18 +150,24 @@ def _components(
 def decompose(
     counts: np.ndarray, extra_days: np.ndarray
 ) -> tuple[list[str], dict[str, np.ndarray]]:
-    """Choose a model for each row of `counts`; return its name and components that add up to it."""
+    """Choose a model for each row of `counts`; return its name and components that add up to it.
+
+    `extra_days` has one row for all series, or one for each. Every model that leaves a degree of
+    freedom competes; a series too short for any is all trend.
+    """
+    length, extra_days = counts.shape[1], np.broadcast_to(extra_days, counts.shape)
     criteria = np.full((len(MODELS), len(counts)), np.inf)
-    picks = np.full((*criteria.shape, MAX_BREAKS), _NO_BREAK)
+    picks = np.full((*criteria.shape, length // 2), _NO_BREAK, np.int16)
     for number, model in enumerate(MODELS):
-        if model.harmonics == 0 or counts.shape[1] >= 24:
+        if model.freedom(length) > 0:
             rows = (counts > 0).all(axis=1) | (not model.in_logs)
-            criteria[number, rows], picks[number, rows] = _score(model, counts[rows], extra_days)
+            scored = _score(model, counts[rows], extra_days[rows])
+            criteria[number, rows], picks[number, rows] = scored
     chosen = criteria.argmin(axis=0)
     components = {name: np.zeros(counts.shape) for name in ("trend", *EFFECTS)}
     for number in np.unique(chosen):
         rows = chosen == number
-        fitted = _components(MODELS[number], counts[rows], extra_days, picks[number, rows])
+        fitted = _components(MODELS[number], counts[rows], extra_days[rows], picks[number, rows])
         for name, component in fitted.items():
             components[name][rows] = component
     return [str(MODELS[number]) for number in chosen], components

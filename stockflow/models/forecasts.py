@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from itertools import accumulate
+from math import log
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,11 +24,18 @@ _GROWTH_PRECISION = 0.03**-2
 # Counts at which an observed seasonal pattern or a state's lateness is trusted by half.
 _PRIOR_HIRES = 20.0
 _PRIOR_LATE_FILINGS = 10.0
+# No real month falls below this share of the usual one, and chance is ruled out at this level.
+_LEANEST_MONTH = 0.2
+_GAP_SIGNIFICANCE = 0.01
 
 
 def _is_gap(count: Column, usual: Column) -> Column:
-    """True where a state has far too few filings for chance, so its release left it out."""
-    return (usual >= 20) & (count < usual / 5)
+    """True where a state has far too few filings for chance, so its release left it out.
+
+    Chernoff's bound on the lower tail of a Poisson count judges small and large states alike.
+    """
+    log_chance = count - usual + F.when(count > 0, count * F.log(usual / count)).otherwise(0.0)
+    return (count < usual * _LEANEST_MONTH) & (log_chance < log(_GAP_SIGNIFICANCE))
 
 
 def _seasonal_index(history: DataFrame) -> Column:

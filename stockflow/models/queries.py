@@ -82,5 +82,5 @@ def model_based_seasonal_adjustment(
     spark: SparkSession, data_dir: str, run: Run = NATIONAL_RUN
 ) -> DataFrame:
     """Hires and separations of every municipality and section, net of season and working days."""
-    rows = industry_stock_panel(spark, data_dir, run)
-    return seasonal.adjust_flows(rows, run, industries.LOCAL_INDUSTRY)
+    rows, holidays = industry_stock_panel(spark, data_dir, run), Tables(spark, data_dir).holidays
+    return seasonal.adjust_flows(rows, run, industries.LOCAL_INDUSTRY, holidays)

@@ -3,43 +3,54 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date, timedelta
 
 import numpy as np
 import pyarrow as pa
-from dateutil.easter import easter
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.config import MonthRange, Run
 from stockflow.functions.months import month_array, year_and_month
 from stockflow.models.decomposition import EFFECTS, decompose
 from stockflow.plans.panel import panel_month
+from stockflow.schema import MUNICIPALITY
 from stockflow.workspace import materialize
 
-# Brazil's national holidays as (month, day), and Carnival, Good Friday and Corpus Christi in days
-# from Easter.
-FIXED_HOLIDAYS = ((1, 1), (4, 21), (5, 1), (9, 7), (10, 12), (11, 2), (11, 15), (12, 25))
-MOVING_HOLIDAYS = (-48, -47, -2, 60)
 COMPONENTS = ("trend", *EFFECTS)
 _CALENDAR_CYCLE_YEARS = 28
-# A common season beyond these factors says more about the data than about the year.
-_FACTOR_RANGE = (0.25, 4.0)
+_SATURDAY = 5
 
 
-def working_days(year: int) -> np.ndarray:
-    """The number of working days in each month of a year."""
-    holidays = [date(year, month, day) for month, day in FIXED_HOLIDAYS]
-    holidays += [easter(year) + timedelta(days) for days in MOVING_HOLIDAYS]
-    starts = [*(date(year, month, 1) for month in range(1, 13)), date(year + 1, 1, 1)]
-    return np.busday_count(starts[:-1], starts[1:], holidays=holidays)
+def _extra_weekdays(months: MonthRange) -> np.ndarray:
+    """How many more days from Monday to Friday each month has than is usual for it."""
+    own = np.array([f"{month // 100}-{month % 100:02}" for month in months], "datetime64[M]")
+    cycle = own[:, None] - 12 * np.arange(_CALENDAR_CYCLE_YEARS)
+    weekdays = np.busday_count(cycle.astype("datetime64[D]"), (cycle + 1).astype("datetime64[D]"))
+    return weekdays[:, 0] - weekdays.mean(axis=1)
 
 
-def extra_working_days(months: MonthRange) -> np.ndarray:
-    """How many more working days each month has than its calendar month usually does."""
-    last_year = months.last // 100
-    usual = np.mean([working_days(last_year - back) for back in range(_CALENDAR_CYCLE_YEARS)], 0)
-    return np.array([(working_days(month // 100) - usual)[month % 100 - 1] for month in months])
+def extra_working_days(holidays: DataFrame, months: MonthRange) -> tuple[np.ndarray, DataFrame]:
+    """How many more working days each month has than its calendar month usually does.
+
+    Returns the national figures, and what each municipality's own holidays add to them in the array
+    `local_days`. A day off counts once, and only from Monday to Friday. A year for which the
+    calendar lists no such day is taken to have the usual ones.
+    """
+    days = holidays.where(F.weekday("data") < _SATURDAY).select(*MUNICIPALITY, "data").distinct()
+    national = days.where(F.isnull("id_municipio"))
+    days = materialize(national.unionByName(days.join(national, "data", "anti")), "days-off")
+    years = {year for (year,) in days.select(F.year("data")).distinct().collect()}
+
+    def spared(month: int) -> Column:
+        if month // 100 not in years:
+            return F.lit(0.0)
+        in_month = F.month("data") == month % 100
+        taken = F.count_if(in_month & (F.year("data") == month // 100))
+        return F.count_if(in_month) / len(years) - taken
+
+    places = days.groupBy(*MUNICIPALITY).agg(F.array(*map(spared, months)).alias("local_days"))
+    everywhere = places.where(F.isnull("id_municipio")).first()
+    return _extra_weekdays(months) + (everywhere.local_days if everywhere else 0), places.dropna()
 
 
 def _as_arrays(rows: DataFrame, run: Run, by: Sequence[str]) -> DataFrame:
@@ -60,13 +71,14 @@ def _common_factors(series: DataFrame, extra_days: np.ndarray) -> dict[str, np.n
     months = ", ".join(f"sum(observed[{month}])" for month in range(len(extra_days)))
     factors = {}
     for name, totals in series.groupBy("series").agg(F.expr(f"array({months})")).collect():
-        _, parts = decompose(np.array([totals], dtype=float), extra_days)
-        level = np.maximum(parts["trend"] + parts["level_shift"], 1.0)
-        factors[name] = (1 + parts["seasonal"] / level)[0].clip(*_FACTOR_RANGE)
+        observed = np.array([totals], dtype=float)
+        adjusted = observed - decompose(observed, extra_days)[1]["seasonal"]
+        # The added head keeps the factor positive in a month without any movement.
+        factors[name] = ((observed.clip(0) + 1) / (adjusted.clip(0) + 1))[0]
     return factors
 
 
-def adjust_flows(rows: DataFrame, run: Run, by: Sequence[str]) -> DataFrame:
+def adjust_flows(rows: DataFrame, run: Run, by: Sequence[str], holidays: DataFrame) -> DataFrame:
     """Seasonally adjust the hires and the separations of each group of a panel.
 
     Most series are too thin to show their own season, so all are first divided by the common one.
@@ -74,16 +86,21 @@ def adjust_flows(rows: DataFrame, run: Run, by: Sequence[str]) -> DataFrame:
     persistent noise, a further season and working days. `observed` is the sum of `trend`,
     `seasonal`, `working_days`, `outlier`, `irregular` and `level_shift`. `adjusted` leaves out the
     season and the working days, but keeps outliers and level shifts, which are real events.
+    Municipal holidays count if the groups are split by municipality.
     """
-    extra_days, length = extra_working_days(run.months), len(run.months)
-    series = materialize(_as_arrays(rows, run, by), "series")
-    factors = _common_factors(series, extra_days)
+    national_days, local_days = extra_working_days(holidays, run.months)
+    series, length = materialize(_as_arrays(rows, run, by), "series"), len(run.months)
+    factors = _common_factors(series, national_days)
+    own_days = F.array_repeat(F.lit(0.0), length)
+    if "id_municipio" in by:
+        series = series.join(local_days, "id_municipio", "left")
+        own_days = F.coalesce("local_days", own_days)
 
     @F.arrow_udf(", ".join(["model string", *(f"{name} array<double>" for name in COMPONENTS)]))
-    def fit(names: pa.Array, observed: pa.Array) -> pa.Array:
-        counts = observed.flatten().to_numpy().reshape(-1, length)
+    def fit(names: pa.Array, observed: pa.Array, local: pa.Array) -> pa.Array:
+        counts, days = (each.flatten().to_numpy().reshape(-1, length) for each in (observed, local))
         own = counts / np.array([factors[name] for name in names.to_pylist()])
-        models, parts = decompose(own, extra_days)
+        models, parts = decompose(own, national_days + days)
         parts["seasonal"] += counts - own
         offsets = np.arange(0, counts.size + 1, length, dtype=np.int32)
         lists = [pa.ListArray.from_arrays(offsets, parts[name].ravel()) for name in COMPONENTS]
@@ -92,7 +109,8 @@ def adjust_flows(rows: DataFrame, run: Run, by: Sequence[str]) -> DataFrame:
     results = ("observed", "adjusted", *COMPONENTS, "model")
     return (
         series.repartition(rows.sparkSession.sparkContext.defaultParallelism, *by)
-        .withColumns({"fit": fit("series", "observed"), "ano_mes": month_array(run.months)})
+        .withColumn("fit", fit("series", "observed", own_days))
+        .withColumn("ano_mes", month_array(run.months))
         .select(*by, "series", "ano_mes", "observed", "fit.*")
         .select(*by, "series", "model", F.inline(F.arrays_zip("ano_mes", "observed", *COMPONENTS)))
         .withColumn("adjusted", F.col("observed") - F.col("seasonal") - F.col("working_days"))

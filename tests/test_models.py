@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from stockflow.config import NATIONAL_RUN, MonthRange
+from stockflow.config import NATIONAL_RUN, NEW_YEAR_RUN, MonthRange
 from stockflow.definitions import definition
 from stockflow.functions.columns import sums
 from stockflow.models import forecasts, places, queries, seasonal, wages, workers
@@ -16,6 +16,7 @@ from stockflow.models.decomposition import decompose
 from stockflow.schema import DEMOGRAPHICS
 from stockflow.sources.tables import Tables
 from tests.comparison import assert_matches_sql, assert_same_table, bag, duck
+from tests.tables import frame, movement
 
 SHARES = ["p1", "p2", "p3", "p4", "p5"]
 
@@ -158,6 +159,14 @@ class TestForecasts:
         assert_same_table(without, with_future)
 
 
+@pytest.mark.parametrize("monthly", [6, 60])
+def test_a_release_that_leaves_out_a_state_is_a_gap_whatever_its_size(spark, monthly):
+    training = MonthRange(202101, 202312)
+    rows = [movement(ano_mes=month) for month in training if month != 202311] * monthly
+    result = forecasts.forecast_hires(frame(spark, "movements", rows), training)
+    assert [row.forecast for row in result.collect()] == pytest.approx([monthly] * 12)
+
+
 class TestClusters:
     def test_are_about_as_tight_as_the_best_of_ten_plain_runs(self, spark, large_dir):
         links = duck(large_dir).sql(definition("sectioned_links")).df()
@@ -225,10 +234,44 @@ def test_raked_stock_matches_twenty_plain_sweeps(spark, data_dir):
 
 class TestModelBasedAdjustment:
     MONTHS = np.arange(34)
-    EXTRA_DAYS = seasonal.extra_working_days(NATIONAL_RUN.months)
-
-    def test_counts_working_days(self):
-        assert seasonal.working_days(2023)[:4].tolist() == [22, 18, 23, 18]
+    EXTRA_DAYS = np.random.default_rng(4).integers(-1, 2, 34).astype(float)
+
+    def test_counts_each_weekday_off_once_and_only_where_it_holds(self, spark, awkward_dir):
+        holidays, months = Tables(spark, awkward_dir).holidays, MonthRange(202203, 202405)
+        national, local = seasonal.extra_working_days(holidays, months)
+        weekdays, _ = seasonal.extra_working_days(holidays.limit(0), months)
+
+        def by_month(days):
+            return {month: extra for month, extra in zip(months, np.round(days, 9)) if extra}
+
+        assert weekdays[0] == pytest.approx(23 - 31 * 5 / 7)
+        assert by_month(national - weekdays) == {202205: 0.5, 202305: -0.5}
+        own = {place: by_month(days) for place, days in local.collect()}
+        assert own == {330010: {202203: -1, 202303: 1}}
+
+    @pytest.mark.parametrize("length", [14, 23, 24])
+    def test_finds_a_season_in_under_two_years(self, length):
+        season = 400 * np.sin(2 * np.pi * self.MONTHS[:length] / 12)
+        counts = np.random.default_rng(5).poisson(1000 + season, (50, length)).astype(float)
+        _, found = decompose(counts, self.EXTRA_DAYS[:length])
+        assert error(found["seasonal"], season) <= 0.15 * 50 * np.abs(season).sum()
+
+    @pytest.mark.parametrize("length", [23, 34])
+    def test_finds_five_equal_spikes_although_they_hide_each_other(self, length):
+        spikes = 600.0 * np.isin(self.MONTHS[:length], [2, 7, 11, 16, 20])
+        counts = np.random.default_rng(6).poisson(1000 + spikes, (50, length)).astype(float)
+        _, found = decompose(counts, self.EXTRA_DAYS[:length])
+        assert ((found["outlier"] > 300) == (spikes > 0)).all()
+
+    @pytest.mark.parametrize("length", [1, 2, 3, 5])
+    def test_very_short_series_still_add_up(self, length):
+        counts = np.random.default_rng(7).poisson([[0.0], [2.0], [900.0]], (3, length)) * 1.0
+        np.testing.assert_allclose(sum(decompose(counts, np.ones(length))[1].values()), counts)
+
+    def test_each_series_follows_its_own_working_days(self):
+        days = np.random.default_rng(8).integers(-2, 3, (50, 34)).astype(float)
+        _, found = decompose(np.random.default_rng(9).poisson(2000 + 90 * days) * 1.0, days)
+        assert error(found["working_days"], 90 * days) <= 0.1 * np.abs(90 * days).sum()
 
     def test_recovers_planted_effects(self):
         planted = {
@@ -254,13 +297,15 @@ class TestModelBasedAdjustment:
         counts = np.random.default_rng(2).poisson(means, (20, 34)).astype(float)
         assert {name.split()[0] for name in decompose(counts, self.EXTRA_DAYS)[0]} == {"log"}
 
-    def test_thin_series_add_up_to_a_total_without_season(self, spark):
-        means = 0.5 * (1 + 0.4 * np.sin(2 * np.pi * self.MONTHS / 12))
-        counts = np.random.default_rng(3).poisson(means, (3000, 34)).ravel()
-        ano, mes = np.divmod(np.tile(list(NATIONAL_RUN.months), 3000), 100)
-        panel = dict(k=np.arange(3000).repeat(34), ano=ano, mes=mes, admitido=counts, demitido=0)
-        rows = spark.createDataFrame(pa.table(pd.DataFrame(panel)))
-        result = seasonal.adjust_flows(rows, NATIONAL_RUN, ["k"])
+    @pytest.mark.parametrize("run", [NATIONAL_RUN, NEW_YEAR_RUN], ids=["december", "january"])
+    def test_thin_series_add_up_to_a_total_without_season(self, spark, run):
+        length = len(run.months)
+        means = 0.5 * (1 + 0.4 * np.sin(2 * np.pi * self.MONTHS[:length] / 12))
+        counts = np.random.default_rng(3).poisson(means, (3000, length)).ravel()
+        ano, mes = np.divmod(np.tile(list(run.months), 3000), 100)
+        panel = dict(k=np.arange(3000).repeat(length), ano=ano, mes=mes, admitido=counts)
+        rows = spark.createDataFrame(pa.table(panel)).withColumn("demitido", F.lit(0))
+        result = seasonal.adjust_flows(rows, run, ["k"], frame(spark, "holidays", []))
         totals = result.groupBy("ano", "mes").agg(*sums("observed", "adjusted")).toPandas()
         assert totals["adjusted"].std() <= 0.15 * totals["observed"].std()
 
