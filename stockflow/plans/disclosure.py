@@ -5,22 +5,44 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockflow.schema import CELL, DEMOGRAPHICS
+from stockflow.schema import CELL, MUNICIPALITY
 
 
-def protect_small_cells(stocks: DataFrame, threshold: int = 5) -> DataFrame:
-    """Blank the `estoque` of the cells that may not be published, and say why in `withheld`.
+def protect_small_cells(stocks: DataFrame, threshold: int = 5, spread: int = 3) -> DataFrame:
+    """Each cell's and municipality's `estoque`, as told by `level`; null where it is `withheld`.
 
-    A cell is 'small' if its stock is not zero but nearer to it than `threshold`. A municipality's
-    only small cell could be worked out from its published total, so its next smallest cell is then
-    withheld as 'cover'. This guards against municipal totals, not against other margins.
+    A stock is small if it is not zero but nearer to it than `threshold`. Where a municipality has a
+    small cell, its cells are withheld from the smallest up, until all small ones are and two of the
+    withheld stocks differ by `spread`. If its cells run out first, its total is withheld too.
+
+    The rule looks at stocks only, never at codes, and gives no reasons. So the withheld stocks could
+    be swapped among their cells without changing the result, and even a reader who knows the rule
+    cannot narrow one down to less than `spread`. Publish no other margins of the same cells.
     """
-    size = F.abs("estoque")
+    if spread < 1:
+        raise ValueError("the spread must be at least 1")
+    stock, size = F.nullif("estoque", F.lit(0)), F.abs("estoque")
     is_small = size.between(1, threshold - 1)
-    municipality = Window.partitionBy("id_municipio")
-    place = F.row_number().over(municipality.orderBy(size == 0, size, *DEMOGRAPHICS))
-    is_cover = (F.count_if(is_small).over(municipality) == 1) & (place == 2)
-    withheld = F.col("withheld")
-    return stocks.withColumn("withheld", F.when(is_small, "small").when(is_cover, "cover")).select(
-        *CELL, F.when(withheld.isNull(), F.col("estoque")).alias("estoque"), withheld
+    municipality = Window.partitionBy(*MUNICIPALITY)
+    smaller = municipality.orderBy(size).rangeBetween(Window.unboundedPreceding, -1)
+    spread_so_far = F.coalesce(F.max(stock).over(smaller) - F.min(stock).over(smaller), F.lit(0))
+    is_cover = F.bool_or(is_small).over(municipality) & (size > 0) & (spread_so_far < spread)
+
+    is_cell, hides = F.col("level") == "cell", F.col("hides")
+    withheld = (hides & (is_cell | (F.col("spread") < spread))) | is_small
+    return (
+        stocks.withColumn("hides", is_small | is_cover)
+        .groupingSets([CELL, MUNICIPALITY], *CELL)
+        .agg(
+            F.when(F.grouping_id() == 0, "cell").otherwise("municipality").alias("level"),
+            F.bool_or("hides").alias("hides"),
+            (F.max(stock) - F.min(stock)).alias("spread"),
+            F.sum("estoque").alias("estoque"),
+        )
+        .select(
+            "level",
+            *CELL,
+            F.when(~withheld, F.col("estoque")).alias("estoque"),
+            withheld.alias("withheld"),
+        )
     )

@@ -1,12 +1,31 @@
 -- uses: stock_panel_national
-WITH judged AS (
-    SELECT id_municipio, grau_instrucao, raca, sexo, estoque,
-           CASE WHEN abs(estoque) BETWEEN 1 AND 4 THEN 'small'
-                WHEN count(*) FILTER (abs(estoque) BETWEEN 1 AND 4) OVER municipality = 1
-                 AND row_number() OVER (municipality ORDER BY nullif(abs(estoque), 0) NULLS LAST,
-                         grau_instrucao NULLS FIRST, raca NULLS FIRST, sexo NULLS FIRST) = 2
-                THEN 'cover' END AS withheld
+WITH cells AS (
+    SELECT id_municipio, grau_instrucao, raca, sexo, estoque
     FROM stock_panel_national WHERE ano = 2024 AND mes = 10
-    WINDOW municipality AS (PARTITION BY id_municipio)
+),
+-- The sizes up to which a municipality with a small cell could withhold its cells.
+cuts AS (
+    SELECT cut.id_municipio, greatest(abs(cut.estoque), 4) AS up_to,
+           max(other.estoque) - min(other.estoque) >= 3 AS is_enough
+    FROM cells AS cut JOIN cells AS other
+      ON other.id_municipio IS NOT DISTINCT FROM cut.id_municipio
+     AND abs(other.estoque) BETWEEN 1 AND greatest(abs(cut.estoque), 4)
+    GROUP BY ALL HAVING min(abs(other.estoque)) <= 4
+),
+judged AS (
+    SELECT cells.*, coalesce(exposed, false) AS exposed,
+           coalesce(estoque <> 0 AND (exposed OR abs(estoque) <= up_to), false) AS withheld
+    FROM cells LEFT JOIN (
+        SELECT id_municipio, min(up_to) FILTER (is_enough) AS up_to,
+               NOT bool_or(is_enough) AS exposed
+        FROM cuts GROUP BY ALL
+    ) AS chosen ON chosen.id_municipio IS NOT DISTINCT FROM cells.id_municipio
+),
+both_levels AS (
+    SELECT 'cell' AS level, * EXCLUDE (exposed) FROM judged
+    UNION ALL
+    SELECT 'municipality', id_municipio, NULL, NULL, NULL, sum(estoque)::BIGINT,
+           bool_or(exposed) OR abs(sum(estoque)) BETWEEN 1 AND 4
+    FROM judged GROUP BY id_municipio
 )
-SELECT * REPLACE (if(withheld IS NULL, estoque, NULL) AS estoque) FROM judged
+SELECT * REPLACE (if(withheld, NULL, estoque) AS estoque) FROM both_levels

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import inspect
 import re
+from dataclasses import replace
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -15,7 +18,14 @@ QUERIES = named_queries()
 DEFINED = [name for name in QUERIES if name in defined_names()]
 MANUAL = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
 # These list the releases that a run expects, whether or not anything was delivered.
-ROWS_WITHOUT_INPUT = {"release_manifest": 102, "fetch_releases": 102, "ingest_status": 102}
+ROWS_WITHOUT_INPUT = {
+    "release_manifest": 102, "fetch_releases": 102, "ingest_status": 102, "source_summary": 3,
+}
+USUAL_RUNS = {
+    name: parameters["run"].default
+    for name, query in QUERIES.items()
+    if "run" in (parameters := inspect.signature(query).parameters)
+}
 
 
 @pytest.mark.parametrize("name", DEFINED)
@@ -34,3 +44,10 @@ def test_has_its_documented_columns_even_on_empty_tables(spark, empty_dir, name)
     documented = re.search(rf"### `{name}`.*?Columns: (.*?)\.$", MANUAL, re.DOTALL | re.MULTILINE)
     assert result.dtypes == re.findall(r"`(\w+) (\S+)`", documented[1])
     assert len(result.collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
+
+
+@pytest.mark.parametrize("name", USUAL_RUNS)
+def test_gives_rows_in_a_january_edition_which_has_only_23_months(spark, small_dir, name):
+    run = replace(USUAL_RUNS[name], run_date=date(2024, 1, 31))
+    options = {"month": 202308} if name == "cell_lookup" else {}
+    assert QUERIES[name](spark, small_dir, run, **options).toArrow().num_rows > 0
