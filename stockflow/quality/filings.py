@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockflow.config import Run
+from stockflow.config import MonthRange, Run, add_months
 from stockflow.functions.codes import EDUCATION_LEVELS, state_of
 from stockflow.functions.columns import ratio, sums, total
 from stockflow.functions.months import is_month, months_between, year_of
 from stockflow.functions.wages import literal_wage_cents, money, wage_cents
 from stockflow.operators.distribution import percentile, with_cumulative_weight
 from stockflow.operators.series import fill_months, running_total, series_of
-from stockflow.plans.flows import released, with_flows
+from stockflow.plans.flows import in_state, released, with_flows
 from stockflow.schema import DEMOGRAPHICS, ON_TIME, RELEASE
 from stockflow.sinks.datasets import write_split
 
@@ -97,12 +97,14 @@ def release_mix_drift(movements: DataFrame, run: Run) -> DataFrame:
 
     A change of form or of coding shows here before it shows as a trend in the panel. `distance` is
     the share of the release's records that would need another code to restore the earlier mix, and
-    `code` is the one whose share moved most. A release without records or forerunners has no row.
+    `code` is the one whose share moved most. Forerunners count even if they precede the run. A
+    release without records or forerunners has no row.
     """
     coded = (*DEMOGRAPHICS, "secao")
+    with_forerunners = MonthRange(add_months(run.months.first, -12), run.months.last)
     counts = (
-        released(movements, run)
-        .where(F.col("feed") == ON_TIME)
+        in_state(movements, run)
+        .where(is_month("release_month", with_forerunners) & (F.col("feed") == ON_TIME))
         .groupBy("release_month", *coded)
         .agg(F.count("*").alias("records"))
         .withColumns({name: F.col(name).cast("string") for name in coded})
@@ -115,10 +117,10 @@ def release_mix_drift(movements: DataFrame, run: Run) -> DataFrame:
     share, usual_share = (ratio(name, F.sum(name).over(release)) for name in ("records", "earlier"))
     moved_most = F.struct(-F.round(F.abs("shift"), 12), "code")
     return (
-        fill_months(counts, ["field", "code"], run.months, "release_month")
+        fill_months(counts, ["field", "code"], with_forerunners, "release_month")
         .withColumn("earlier", F.sum("records").over(year_before))
         .withColumn("shift", share - usual_share)
-        .where(F.col("shift").isNotNull())
+        .where(F.col("shift").isNotNull() & is_month("release_month", run.months))
         .groupBy("release_month", "field")
         .agg(
             *sums("records"),

@@ -4,7 +4,7 @@ WITH counts AS (
     FROM (
         SELECT release_month, unnest(['grau_instrucao', 'raca', 'sexo', 'secao']) AS field,
                unnest([grau_instrucao::VARCHAR, raca::VARCHAR, sexo::VARCHAR, secao]) AS code
-        FROM movements WHERE feed = 'mov' AND release_month BETWEEN 202201 AND 202410
+        FROM movements WHERE feed = 'mov'
     )
     GROUP BY ALL
 ),
