@@ -58,8 +58,13 @@ def map_texts(function: Callable[[bytes], Any], returns: str) -> Column:
     return map_blocks(lambda texts: [function(text) for text in texts], returns)
 
 
+def unused_name(documents: DataFrame) -> str:
+    """A name for a working column that clashes with none of a frame's."""
+    return "_" * (1 + max(map(len, documents.columns)))
+
+
 def with_fields(documents: DataFrame, result: Column, fields: str) -> DataFrame:
     """Add the fields of a struct, given in DDL form, as columns."""
-    spare = "_" * (1 + max(map(len, documents.columns)))
+    spare = unused_name(documents)
     added = {name: F.col(spare)[name] for name in StructType.fromDDL(fields).names}
     return documents.withColumn(spare, result).withColumns(added).drop(spare)

@@ -7,38 +7,102 @@ once. Matches are mapped back to positions in the original text.
 from __future__ import annotations
 
 import string
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
-from functools import cached_property
-
-import ahocorasick
-from pyspark.sql import Column, DataFrame
+from functools import partial
+from itertools import chain, count, pairwise, repeat
+from typing import Any, NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.llm import phrases
-from stockflow.llm.blocks import map_blocks, with_fields
+from stockflow.llm.arrays import offsets, ranges
+from stockflow.llm.blocks import map_blocks, unused_name, with_fields
+from stockflow.llm.word_automaton import UNKNOWN, WordAutomaton
+from stockflow.workspace import materialize
 
 WINDOW_WORDS = 10
-MAX_BENCHMARK_BYTES = 64 << 20
+# This many states take 160 MB, and hold the ten-word windows of a million words.
+AUTOMATON_STATES = 10_000_000
 
-_BYTES_PER_ITEM = 100
-_BLOCK_BYTES = 16 << 20
+_RANGES = "array<struct<start: long, end: long>>"
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 _NORMALISED = bytes.maketrans(
     string.ascii_uppercase.encode() + _SEPARATORS,
     string.ascii_lowercase.encode() + b" " * len(_SEPARATORS),
 )
 
+# The id and the words of a question or an answer.
+_Item = tuple[Any, list[bytes]]
+
 
 def _words(text: bytes) -> list[bytes]:
     return text.translate(_NORMALISED).split()
 
 
+class _Index(NamedTuple):
+    """Some items in plain values: their words' numbers, their automaton and each window's owners."""
+
+    item_ids: list
+    numbers: dict[bytes, int]
+    automaton: tuple
+    windows: np.ndarray
+    owners: np.ndarray
+
+    @classmethod
+    def of(cls, items: Sequence[_Item], window_words: int) -> _Index:
+        numbers = defaultdict(count().__next__)
+        spelled = chain.from_iterable(words for _, words in items)
+        words = np.fromiter(map(numbers.__getitem__, spelled), np.int32)
+        sizes = np.array([len(words) for _, words in items], np.int64)
+        lengths = np.minimum(sizes, window_words)
+        owners = np.repeat(np.arange(len(items)), sizes - lengths + 1)
+        starts = ranges(offsets(sizes)[:-1], sizes - lengths + 1)
+        automaton, windows = WordAutomaton.compile(words, starts, lengths[owners])
+        item_ids, order = [item_id for item_id, _ in items], np.argsort(windows)
+        return cls(item_ids, dict(numbers), tuple(automaton), windows[order], owners[order])
+
+    def search(self, texts: Sequence[bytes]) -> Iterator[tuple[int, np.ndarray, set]]:
+        """For each text: its number of words, the ranges of words that match, and the items."""
+        # An unknown word after each text keeps matches from running into the next.
+        numbered = [
+            np.fromiter(map(self.numbers.get, (*_words(text), None), repeat(UNKNOWN)), np.int32)
+            for text in texts
+        ]
+        starts = offsets(list(map(len, numbered)))
+        found = WordAutomaton(*self.automaton).find(np.concatenate(numbered))
+        for own, start, rows in zip(numbered, starts, pairwise(found[:, 1].searchsorted(starts))):
+            matches = found[slice(*rows)]
+            items = self._items_with(matches[:, 2]) if len(matches) else set()
+            yield len(own) - 1, matches[:, :2] - start, items
+
+    def _items_with(self, windows: np.ndarray) -> set:
+        first, end = (self.windows.searchsorted(np.unique(windows) + step) for step in (0, 1))
+        owners = np.unique(self.owners[ranges(first, end - first)])
+        return {self.item_ids[owner] for owner in owners}
+
+
+def _parts(items: Iterable[_Item], words: int) -> Iterator[list[_Item]]:
+    part, room = [], words
+    for item in items:
+        if part and len(item[1]) > room:
+            yield part
+            part, room = [], words
+        part.append(item)
+        room -= len(item[1])
+    yield part
+
+
 class Benchmark:
     """The test items to look for: `item_id` and one or more text columns.
 
     Each text, such as a question or its answer, has windows of its own. One with fewer words than a
-    window is a single window, and one without words has none. Items are broadcast, so their size is
-    checked first. If their windows exceed `automaton_states`, tasks compile them in parts.
+    window is a single window, and one without words has none. The automaton is broadcast, so items
+    beyond `automaton_states` go into further ones, each of which takes a pass over the documents.
     """
 
     def __init__(
@@ -46,75 +110,65 @@ class Benchmark:
         items: DataFrame,
         text_columns: Sequence[str] = ("text",),
         window_words: int = WINDOW_WORDS,
-        automaton_states: int = phrases.AUTOMATON_STATES,
+        automaton_states: int = AUTOMATON_STATES,
     ):
         if window_words < 1:
             raise ValueError("a window has at least one word")
         columns = F.array(*(F.col(name).cast("string").cast("binary") for name in text_columns))
-        text = F.explode(F.array_compact(columns)).alias("text")
-        texts = items.select("item_id", text).distinct()
-        size = texts.agg(F.sum(F.length("text") + _BYTES_PER_ITEM)).first()[0] or 0
-        if size > MAX_BENCHMARK_BYTES:
-            raise ValueError(f"the benchmark takes {size} bytes; screen against it in parts")
+        texts = items.select("item_id", F.explode(F.array_compact(columns))).toLocalIterator()
+        split = ((item_id, words) for item_id, text in texts if (words := _words(bytes(text))))
+        self.indexes = [
+            items.sparkSession.sparkContext.broadcast(tuple(_Index.of(part, window_words)))
+            for part in _parts(split, automaton_states // window_words)
+        ]
         self.fields = (
             f"n_words long, n_hit long, item_ids array<{dict(items.dtypes)['item_id']}>, "
-            "hit_spans array<struct<start: long, end: long>>"
-        )
-        self._items = items.sparkSession.sparkContext.broadcast(
-            [(item_id, bytes(text)) for item_id, text in texts.collect()]
+            f"hit_words {_RANGES}, hit_spans {_RANGES}"
         )
-        self._window_words = window_words
-        self._automaton_states = automaton_states
-
-    def _windows(self) -> Iterator[tuple[str, object]]:
-        for item_id, text in self._items.value:
-            words = _words(text)
-            length = min(self._window_words, len(words))
-            for start in range(len(words) - length + 1 if words else 0):
-                yield phrases.spaced(words[start : start + length]), item_id
-
-    def _compile(self) -> Iterator[ahocorasick.Automaton]:
-        return phrases.compile_automata(self._windows(), self._automaton_states)
-
-    @cached_property
-    def _whole(self) -> list[ahocorasick.Automaton]:
-        """The automaton that a task keeps for all its blocks, if one is enough."""
-        fits = sum(len(window) for window, _ in self._windows()) <= self._automaton_states
-        return list(self._compile()) if fits else []
-
-    def _scan(self, texts: Sequence[bytes]) -> Iterable[tuple]:
-        normalised = [phrases.spaced(_words(text)) for text in texts]
-        found = [([], set()) for _ in texts]
-        for automaton in self._whole or self._compile():
-            for text, (matches, items) in zip(normalised, found):
-                for last, (length, item_ids) in automaton.iter(text):
-                    matches.append((last, length))
-                    items |= item_ids
-        for text, spaced, (matches, items) in zip(texts, normalised, found):
-            n_words = spaced.count(" ") - 1
-            if not matches:
-                yield n_words, 0, [], []
-                continue
-            hit = phrases.covered_words(spaced, matches)
-            places = phrases.byte_ranges(text.translate(_NORMALISED), hit)
-            n_hit = int((hit[:, 1] - hit[:, 0]).sum())
-            yield n_words, n_hit, sorted(items - {None}), phrases.character_spans(text, places)
-
-    def hits(self) -> Column:
-        """What the benchmark has in common with `text`, as a struct of `fields`."""
-        return map_blocks(self._scan, self.fields, block_bytes=_BLOCK_BYTES)
+
+
+def _scan(index: Broadcast, texts: Sequence[bytes], earlier: pa.Array) -> Iterator[tuple]:
+    """Each text's hits in one automaton, together with those of the `earlier` passes."""
+    searched = zip(texts, _Index(*index.value).search(texts), earlier.to_pylist())
+    for text, (n_words, matches, items), before in searched:
+        if before and before["n_hit"]:
+            matches = np.vstack([matches, [tuple(hit.values()) for hit in before["hit_words"]]])
+            items.update(before["item_ids"])
+        if not len(matches):
+            yield n_words, 0, [], [], []
+            continue
+        hit = phrases.merged(matches)
+        spans = phrases.character_spans(text, phrases.byte_ranges(text.translate(_NORMALISED), hit))
+        yield n_words, np.diff(hit).sum(), sorted(items - {None}), list(map(tuple, hit)), spans
+
+
+def _with_hits(documents: DataFrame, benchmark: Benchmark, name: str) -> DataFrame:
+    found = documents.withColumn(name, F.lit(None).cast(f"struct<{benchmark.fields}>"))
+    for number, index in enumerate(benchmark.indexes):
+        # Ending the stage here means that a task never holds more than one automaton.
+        found = materialize(found, "screened") if number else found
+        hits = map_blocks(partial(_scan, index), benchmark.fields, F.col(name))
+        found = found.withColumn(name, hits)
+    return found
 
 
 def find_contamination(documents: DataFrame, benchmark: Benchmark) -> DataFrame:
-    """Add `n_words`, `n_hit`, `item_ids` and `hit_spans`, in one scan without a shuffle.
+    """Add `n_words`, `n_hit`, `item_ids`, `hit_words` and `hit_spans`, without a shuffle.
+
+    Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z lower-cased; null and
+    empty texts have none. A word inside any occurrence of a window is hit. `hit_words` are ranges of
+    word numbers and `hit_spans` the same in code points of the original text, zero-based and
+    half-open. An id is listed once; an item without one hits words but is not listed.
 
-    Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z lower-cased. A word
-    inside any occurrence of a window is hit. Spans are zero-based, half-open ranges of code points
-    in the original text. An id is listed once; an item without one hits words but is not listed.
+    Every row gives one row, however long or repeated. Other columns pass through, nulls included,
+    except those that a result of the same name replaces. Without items nothing is hit.
     """
-    return with_fields(documents, benchmark.hits(), benchmark.fields)
+    name = unused_name(documents)
+    found = _with_hits(documents, benchmark, name)
+    return with_fields(found, F.col(name), benchmark.fields).drop(name)
 
 
 def drop_contaminated(documents: DataFrame, benchmark: Benchmark) -> DataFrame:
     """Keep, with all their columns unchanged, the documents in which no window occurs."""
-    return documents.where(benchmark.hits()["n_hit"] == 0)
+    name = unused_name(documents)
+    return _with_hits(documents, benchmark, name).where(F.col(name)["n_hit"] == 0).drop(name)

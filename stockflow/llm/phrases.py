@@ -45,10 +45,12 @@ def covered_words(text: str, matches: Sequence[tuple[int, int]]) -> np.ndarray:
     """Merge matches in a spaced text, as last character and length, into ranges of word numbers."""
     spaces = np.flatnonzero(np.frombuffer(text.encode("latin-1"), np.uint8) == ord(" "))
     last, length = np.array(matches).T
-    opened, closed = (
-        np.bincount(spaces.searchsorted(edge), minlength=len(spaces))
-        for edge in (last - length + 1, last)
-    )
+    return merged(spaces.searchsorted(np.column_stack([last - length + 1, last])))
+
+
+def merged(ranges: np.ndarray) -> np.ndarray:
+    """Join the rows of start and end that overlap or touch."""
+    opened, closed = (np.bincount(edge, minlength=ranges.max() + 1) for edge in ranges.T)
     return runs(np.cumsum(opened - closed) > 0)
 
 

@@ -6,11 +6,12 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from stockflow.llm import decontamination
 from stockflow.llm.decontamination import Benchmark, drop_contaminated, find_contamination
+from stockflow.llm.word_automaton import UNKNOWN, WordAutomaton
 from tests.llm.corpus import ODD_ROWS, prose, texts
 
 
@@ -62,7 +63,24 @@ def test_questions_and_answers_are_found_at_their_original_offsets(spark):
     assert drop_contaminated(documents, benchmark).drop("text").collect() == [(2, "mine")]
 
 
-def test_a_benchmark_too_large_to_broadcast_is_refused(spark, monkeypatch):
-    monkeypatch.setattr(decontamination, "MAX_BENCHMARK_BYTES", 200)
-    with pytest.raises(ValueError, match="in parts"):
-        Benchmark(spark.createDataFrame([(1, prose(1))], "item_id long, text string"))
+def test_the_automaton_finds_nested_and_overlapping_phrases_across_its_lanes():
+    chance = np.random.default_rng(0)
+    source, text = chance.integers(3, size=200), chance.integers(UNKNOWN, 3, size=1000)
+    text[120:320] = source
+    starts, lengths = chance.integers(180, size=60), chance.integers(1, 20, size=60)
+    automaton, states = WordAutomaton.compile(source, starts, lengths)
+    expected = {
+        (place, place + length, state)
+        for start, length, state in zip(starts, lengths, states)
+        for place in range(len(text))
+        if np.array_equal(text[place : place + length], source[start : start + length])
+    }
+    assert sorted(map(tuple, automaton.find(text))) == sorted(expected)
+
+
+def test_a_benchmark_takes_one_automaton_unless_that_would_be_too_large_to_broadcast(spark):
+    items = spark.createDataFrame([(n, prose(n, 100)) for n in range(2000)], ["item_id", "text"])
+    assert len(Benchmark(items).indexes) == 1
+    parts = Benchmark(items, automaton_states=500_000).indexes
+    assert len(parts) == 4
+    assert all(len(edges) <= 500_000 for _, _, (edges, *_), *_ in (part.value for part in parts))
