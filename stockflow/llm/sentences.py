@@ -5,7 +5,8 @@ from __future__ import annotations
 import re
 import string
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from functools import cached_property
 from itertools import chain, pairwise
 from math import log
 
@@ -20,22 +21,54 @@ Sentence = tuple[str, ...]
 
 LONGEST_SENTENCE = 32
 
-_NOT_LETTERS = (string.punctuation + string.digits).encode()
-_SPELLED_OUT = re.compile(r" \S \S \S(?: \S)+(?!\S)")
+# Digits and signs that are commonly written in place of letters.
+_LOOK_ALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s"}
+_AS_LETTERS = bytes.maketrans(*("".join(side).encode() for side in zip(*_LOOK_ALIKES.items())))
+_NOT_LETTERS = "".join(set(string.punctuation + string.digits) - set(_LOOK_ALIKES)).encode()
+_SPELLED_OUT = re.compile(r" \w \w \w(?: \w)+(?!\S)")
 # Log likelihood ratio above which a word's lean towards flagged documents is no mere chance.
 _SIGNIFICANT = 12.0
 _STEM_LETTERS = (3, 4, 5, 6, 7, 8)
 
 
 def _plain(text: bytes) -> str:
-    """A text without digits and punctuation, except for a full stop before each sentence."""
+    """A text in letters only, with two full stops before it and one before each later sentence."""
     for ending in (b"\n", b". ", b"! ", b"? "):
         text = text.replace(ending, b"\n ")
-    plain = ". " + text.translate(None, _NOT_LETTERS).decode(errors="replace")
+    plain = ". . " + text.translate(_AS_LETTERS, _NOT_LETTERS).decode(errors="replace")
     plain = _SPELLED_OUT.sub(lambda match: " " + match[0].replace(" ", ""), plain)
     return plain.rstrip().replace("\n", " .")
 
 
+class Mender:
+    """Joins the given words again where spaces or full stops have broken them up."""
+
+    def __init__(self, words: Collection[str] = (), ordinary: Collection[str] = ()):
+        self._whole = set(words)
+        self._starts = {word[:end] for word in words for end in range(1, len(word))}
+        inner = {part[n:] for part in self._starts | self._whole for n in range(1, len(part))}
+        self._inner = {".", *inner}
+        self._ordinary = {".", *(part for part in self._starts | inner if part in ordinary)}
+
+    def mend(self, vocabulary: list[str], words: np.ndarray) -> None:
+        """Put each such word in place of its first part, unless all parts are ordinary words."""
+        opens, goes_on = (
+            np.fromiter(map(known.__contains__, vocabulary), bool)[words]
+            for known in (self._starts, self._inner)
+        )
+        for place in np.flatnonzero(opens[:-1] & goes_on[1:]).tolist():
+            parts = []
+            for word in words[place:]:
+                parts.append(vocabulary[word])
+                joined = "".join(parts).replace(".", "")
+                if joined in self._whole and not self._ordinary.issuperset(parts):
+                    words[place] = len(vocabulary)
+                    vocabulary.append(joined)
+                # Two full stops begin the next text.
+                if joined not in self._starts or parts[-2:] == [".", "."]:
+                    break
+
+
 class Sentences:
     """The sentences of some texts, as indices into a vocabulary of lower-case words.
 
@@ -43,17 +76,22 @@ class Sentences:
     counts once per sentence. Every text has at least one sentence, if only the full stop.
     """
 
-    def __init__(self, texts: Sequence[bytes]):
+    def __init__(self, texts: Sequence[bytes], mender: Mender | None = None):
         plain = pc.utf8_lower(pa.array(map(_plain, texts), pa.large_string()))
         by_text = pc.utf8_split_whitespace(plain)
         encoded = by_text.flatten().dictionary_encode()
-        words = encoded.indices.to_numpy()
-        sentence = np.cumsum(places_in_runs(words == 0) % LONGEST_SENTENCE == 0) - 1
+        self.vocabulary: list[str] = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        words = encoded.indices.to_numpy().copy()
+        if mender:
+            mender.mend(self.vocabulary, words)
+        first_words = by_text.offsets.to_numpy()[:-1]
+        opens = (words == 0) & changes(words)
+        opens[first_words] = True
+        sentence = np.cumsum(places_in_runs(opens) % LONGEST_SENTENCE == 0) - 1
         pairs = np.sort(sentence << 32 | words)
         pairs = pairs[changes(pairs)]
 
-        self.vocabulary: list[str] = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        self.first_of_text = sentence[by_text.offsets.to_numpy()[:-1]]
+        self.first_of_text = sentence[first_words]
         self._words = pairs.astype(np.int32)
         self._starts = np.flatnonzero(changes(pairs >> 32))
 
@@ -61,6 +99,7 @@ class Sentences:
         """For each sentence, the sum of a value given for each word of the vocabulary."""
         return np.add.reduceat(by_word[self._words], self._starts)
 
+    @cached_property
     def by_text(self) -> list[list[Sentence]]:
         """Each text's sentences, spelled out."""
         words = np.array(self.vocabulary, object)[self._words].tolist()
@@ -94,7 +133,7 @@ def _suspicion(in_flagged: Counter[str], in_clean: Counter[str]) -> dict[str, fl
 
 
 def label_sentences(
-    documents: Sequence[Sequence[Sentence]], is_flagged: Sequence[bool]
+    flagged: Sequence[Sequence[Sentence]], clean: Sequence[Sequence[Sentence]]
 ) -> tuple[list[Sentence], Counter[str]]:
     """Find the sentences for which documents were flagged, and count the words that mark them.
 
@@ -103,15 +142,17 @@ def label_sentences(
     """
     seen: dict[Sentence, bool] = {}
     counts = {True: Counter(), False: Counter()}
-    # A sentence counts once, so that copies of a document do not make its words look typical.
-    for document, flagged in sorted(zip(documents, is_flagged), key=lambda pair: pair[1]):
-        new = [sentence for sentence in document if sentence not in seen]
-        counts[flagged].update(dict.fromkeys(chain.from_iterable(new)).keys())
-        seen.update(dict.fromkeys(new, flagged))
+    for is_flagged, documents in ((False, clean), (True, flagged)):
+        for document in documents:
+            new = [sentence for sentence in document if sentence not in seen]
+            # A near copy adds only its new sentences, or its words would look typical of its label.
+            counted = document if 2 * len(new) >= len(document) else new
+            counts[is_flagged].update(dict.fromkeys(chain.from_iterable(counted)).keys())
+            seen.update(dict.fromkeys(new, is_flagged))
     suspicion = _suspicion(counts[True], counts[False])
 
     marked, suspects = {}, Counter()
-    for document in documents:
+    for document in flagged:
         own = [sentence for sentence in document if seen[sentence]]
         evidence = {word: suspicion.get(word, 0) for word in chain.from_iterable(own)}
         found = [word for word, value in evidence.items() if value >= _SIGNIFICANT]

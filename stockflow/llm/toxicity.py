@@ -2,8 +2,8 @@
 
 The kernel of two sentences is the sum of the subsequence kernels of their words, approximated
 through Nyström landmarks. A sentence's margin is therefore a sum over its words, and a task
-computes the kernel once for each word that it meets. A document's score follows from its worst
-sentence and from how many of its sentences are toxic.
+computes the kernel once for each word that it meets. A document's score follows from its two worst
+sentences and from how many of its sentences are toxic.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from stockflow.llm.arrays import offsets
 from stockflow.llm.blocks import map_blocks
 from stockflow.llm.linear import fit_linear, logistic, sigmoid, squared_hinge
-from stockflow.llm.sentences import Sentence, Sentences, label_sentences
+from stockflow.llm.sentences import Mender, Sentence, Sentences, label_sentences
 from stockflow.llm.string_kernel import Landmarks
 from stockflow.llm.training import Example, SampleBound, labelled_sample
 
@@ -29,7 +29,10 @@ _WORD_LETTERS = 24
 _REMEMBERED_WORDS = 500_000
 _SENTENCES_PER_ROUND = 4000
 _MINING_ROUNDS = 2
-_SENTENCE_COST = 3.0
+_ATTESTED_DOCUMENTS = 3
+_INSERTIONS = (1, 1, 2)
+_UNSEEN_SHARE = 0.4
+_SENTENCE_COST = 10.0
 _DOCUMENT_COST = 30.0
 
 
@@ -86,11 +89,12 @@ class SentenceMachine:
 
 
 def _summaries(margins: np.ndarray, first_of_text: np.ndarray) -> np.ndarray:
-    """Each text as its worst margin, on a scale that levels off, and its share of toxic ones."""
-    worst = np.maximum.reduceat(margins, first_of_text)
-    toxic = np.add.reduceat(margins > 0, first_of_text)
+    """Each text as its two worst margins, on a scale that levels off, and its toxic share."""
     sizes = np.diff(first_of_text, append=len(margins))
-    return np.column_stack([np.arcsinh(worst), np.sqrt(toxic / (sizes + 1))])
+    ranked = margins[np.lexsort((-margins, np.repeat(first_of_text, sizes)))]
+    worst = np.arcsinh([ranked[first_of_text], ranked[first_of_text + (sizes > 1)]])
+    toxic = np.add.reduceat(margins > 0, first_of_text)
+    return np.column_stack([*worst, np.sqrt(toxic / (sizes + 1))])
 
 
 @dataclass(frozen=True)
@@ -98,6 +102,7 @@ class ToxicityModel:
     """The sentence machine, and the logistic model that turns its margins into a score."""
 
     machine: SentenceMachine | None = None
+    mender: Mender | None = None
     weights: np.ndarray | None = None
     bias: float = 0.0
 
@@ -105,7 +110,7 @@ class ToxicityModel:
         """How likely each whole text is toxic."""
         if self.machine is None:
             return np.zeros(len(texts))
-        sentences = Sentences(texts)
+        sentences = Sentences(texts, self.mender)
         summaries = _summaries(self.machine.margins(sentences), sentences.first_of_text)
         # Rounding hides the order of summation, which depends on the other texts of the block.
         return sigmoid(summaries @ self.weights + self.bias).round(9)
@@ -122,13 +127,14 @@ def _choose_landmarks(suspects: Counter[str], clean: Counter[str], count: int) -
 
 
 def _disguise(sentence: Sentence, suspects: Counter[str], chance: random.Random) -> Sentence:
-    """Insert a letter into each suspect word."""
-    words = list(sentence)
-    for index in (index for index, word in enumerate(sentence) if word in suspects):
-        word = words[index]
+    """Keep only one of a sentence's well-attested insults, and insert a letter or two into it."""
+    if not (insults := [word for word in sentence if suspects[word] >= _ATTESTED_DOCUMENTS]):
+        return sentence
+    word = chance.choice(insults)
+    for _ in range(chance.choice(_INSERTIONS)):
         place = chance.randint(1, max(1, len(word) - 1))
-        words[index] = word[:place] + chance.choice(string.ascii_lowercase + word) + word[place:]
-    return tuple(words)
+        word = word[:place] + chance.choice(string.ascii_lowercase + word) + word[place:]
+    return (*(other for other in sentence if other not in suspects), word)
 
 
 def _train_machine(
@@ -137,7 +143,7 @@ def _train_machine(
     """Start with a part of the clean sentences, then add those left inside the margin."""
     nystrom = landmarks.nystrom_map()
     features = _sentence_kernel(landmarks, toxic, nystrom)
-    spelled = list(chain.from_iterable(clean.by_text()))
+    spelled = list(chain.from_iterable(clean.by_text))
     unused = np.ones(len(spelled), bool)
     added = chance.sample(range(len(spelled)), min(len(spelled), 2 * _SENTENCES_PER_ROUND))
     for rounds_left in range(_MINING_ROUNDS, -1, -1):
@@ -157,32 +163,37 @@ def _train_machine(
 def train_toxicity(examples: Sequence[Example], landmarks: int) -> ToxicityModel:
     """Train the machine on labelled sentences, then fit whole documents' scores to their labels.
 
-    Both see the toxic sentences twice: as written, and with a letter inserted into each insult.
+    Both see the toxic sentences twice: as written, and with letters inserted into an insult.
     """
-    labels = [example.label == 1 for example in examples]
-    if all(labels) or not any(labels):
+    if len({label == 1 for _, label in examples}) < 2:
         return ToxicityModel()
-    sentences = Sentences([example.text for example in examples])
-    documents = sentences.by_text()
-    toxic, suspects = label_sentences(documents, labels)
+    flagged = Sentences([text for text, label in examples if label == 1])
+    clean = Sentences([text for text, label in examples if label != 1])
+    toxic, suspects = label_sentences(flagged.by_text, clean.by_text)
     if not toxic:
         return ToxicityModel()
 
     chance = random.Random(0)
-    clean = Sentences([example.text for example in examples if example.label != 1])
-    clean_words = Counter(chain.from_iterable(chain.from_iterable(clean.by_text())))
+    clean_words = Counter(chain.from_iterable(chain.from_iterable(clean.by_text)))
     basis = _choose_landmarks(suspects, clean_words, landmarks)
     toxic = chance.sample(toxic, min(len(toxic), _SENTENCES_PER_ROUND))
     disguised = [_disguise(sentence, suspects, chance) for sentence in toxic]
     machine = _train_machine(basis, toxic + disguised, clean, chance)
 
-    margins = machine.margins(sentences)
+    as_written = machine.margins(flagged)
     lowered = _sentence_kernel(basis, disguised, machine.coefficients) + machine.bias
     changed = dict(zip(toxic, lowered))
-    in_disguise = np.array(list(map(changed.get, chain.from_iterable(documents), margins)))
-    summaries = [_summaries(each, sentences.first_of_text) for each in (margins, in_disguise)]
-    weights, bias = fit_linear(np.vstack(summaries), np.array(labels * 2), logistic, _DOCUMENT_COST)
-    return ToxicityModel(machine, weights, bias)
+    in_disguise = map(changed.get, chain.from_iterable(flagged.by_text), as_written)
+    summaries = np.vstack(
+        [
+            _summaries(as_written, flagged.first_of_text),
+            _summaries(np.fromiter(in_disguise, float), flagged.first_of_text),
+            _summaries(machine.margins(clean), clean.first_of_text).repeat(2, axis=0),
+        ]
+    )
+    is_toxic = np.arange(len(summaries)) < 2 * len(flagged.by_text)
+    weights, bias = fit_linear(summaries, is_toxic, logistic, _DOCUMENT_COST)
+    return ToxicityModel(machine, Mender(suspects.keys() & basis.words, clean_words), weights, bias)
 
 
 def fit_toxicity(
@@ -202,7 +213,9 @@ def fit_toxicity(
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add `score`, the probability that the text is toxic, in one scan without a shuffle.
 
-    Null and empty texts have no toxic sentence and score like any clean text.
+    Null and empty texts have no toxic sentence and score like any clean text, and every sentence of
+    a long one counts. The score depends on the text alone, so repeated rows get the same. Other
+    columns pass through, nulls included; an earlier `score` is replaced.
     """
     return documents.withColumn("score", map_blocks(model.probabilities, "double"))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 import zlib
 from collections import Counter
 from itertools import combinations
@@ -18,7 +19,7 @@ from stockflow.llm.quality_network import QualityNetwork, chunks, score_quality,
 from stockflow.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
 from stockflow.llm.training import Example, SampleBound, labelled_sample
 from tests.comparison import bag
-from tests.llm.corpus import ODD_ROWS, prose, read_rows, texts, write_corpus
+from tests.llm.corpus import ODD_ROWS, prose, read_rows, read_texts, texts, write_corpus
 
 # Made-up insults.
 INSULTS = ("dunderhead", "nitwit", "clodhopper")
@@ -131,13 +132,29 @@ def insult_model():
 
 @pytest.mark.parametrize(
     "spelling",
-    ["NITWIT!", "nit-wit", "n.i.t.w.i.t", "n i t w i t", "nit​wit", "dunderrhead", "clodxhopper"],
+    [
+        "NITWIT!", "nit-wit", "n.i.t.w.i.t", "n i t w i t", "n. i. t. w. i. t", "ni tw it",
+        "nit\u200bwit", "n1tw1t", "dunderrhead", "clodxhopper", "duxnderheqad",
+    ],
 )
 def test_insults_are_found_through_gaps_and_insertions(insult_model, spelling):
     clean, toxic = (f"{prose(500, 5)} {word} mozo".encode() for word in ("kera", spelling))
     assert insult_model.probabilities([clean, toxic]).round().tolist() == [0, 1]
 
 
+def test_a_broken_word_is_not_mended_across_texts(insult_model):
+    assert insult_model.probabilities([b"kera nit", b"wit mozo"]).round().tolist() == [0, 0]
+
+
+def test_supplied_toxic_documents_stay_toxic_when_their_insults_are_disguised(spark, medium_dir):
+    model = queries.standard_toxicity_model(spark, medium_dir)
+    insult = re.compile("|".join(model.machine.landmarks.words[:10]))
+    toxic = [text for _, text in read_texts(medium_dir) if len(insult.findall(text)) > 1]
+    for filler in (" ", "x", "*", ". "):
+        broken = [insult.sub(lambda word: word[0][:2] + filler + word[0][2:], own) for own in toxic]
+        assert model.probabilities(list(map(str.encode, broken))).round().mean() >= 0.95
+
+
 def test_one_insult_at_the_end_of_a_long_text_counts_and_odd_rows_are_clean(spark, insult_model):
     rows = [(1, prose(1, 20_000) + " nitwit"), *ODD_ROWS]
     documents = texts(spark, rows).withColumn("score", F.lit("mine"))
