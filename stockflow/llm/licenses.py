@@ -22,6 +22,8 @@ MAX_TEMPLATE_CHARACTERS = 1 << 20
 
 # What separates paragraphs, lines and sentences. Comment marks may stand on a blank line.
 _SEPARATORS = (r"\n[^\p{L}\p{N}\n]*\n", r"\n", r"[.!?]\s")
+# Four bigrams in a row that no template has end a stretch; a name of two words makes only three.
+_OTHER_WORDING = r"(?:,\?[^,]*+){4,}+"
 _TEMPLATE_SETS = "array<struct<license: string, bigrams: array<string>>>"
 _FOUND = "array<struct<license: string, dice: double>>"
 
@@ -48,8 +50,19 @@ def _template_sets(spark: SparkSession, templates: Mapping[str, Sequence[str]])
 
 
 def _passages(text: Column) -> Column:
-    """The whole text, and each of its paragraphs, lines and sentences."""
-    return F.array_distinct(F.concat(F.array(text), *(F.split(text, by) for by in _SEPARATORS)))
+    """The bigrams of the whole text, and those of each of its paragraphs, lines and sentences."""
+    parts = F.concat(F.array(text), *(F.split(text, by) for by in _SEPARATORS))
+    return F.transform(F.array_distinct(parts), lambda part: _bigrams(part))
+
+
+def _stretches(text: Column, vocabulary: Sequence[str]) -> Column:
+    """The bigrams of each run of licence wording, however the text around it is laid out."""
+
+    def marked(bigram: Column) -> Column:
+        return F.when(bigram.isin(vocabulary), bigram).otherwise(F.concat(F.lit("?"), bigram))
+
+    listed = F.concat(F.lit(","), F.array_join(F.transform(_bigrams(text), marked), ","))
+    return F.transform(F.split(listed, _OTHER_WORDING), lambda run: matches(run, "[^,]+"))
 
 
 def _large_enough(part: Column, whole: Column, threshold: float) -> Column:
@@ -87,9 +100,13 @@ def scan_licenses(
 ) -> DataFrame:
     """Add `licenses`: each `license` that some passage matches, with its best `dice`, best first.
 
-    `templates` gives each licence's wordings, from one-line notices to full texts. A passage counts
-    for its closest template only, and ties go to the licence that sorts first. Null texts, empty
-    ones and those without a match get an empty list.
+    `templates` gives each licence's wordings, from one-line notices to full texts. Passages are the
+    whole text, its paragraphs, lines and sentences, and its stretches of template wording, so a
+    licence is found anywhere in a text of any length. A passage counts for its closest template
+    only, and ties go to the licence that sorts first.
+
+    Null texts, empty ones and those without a match get an empty list. Every row gives one row,
+    repeated or not. Other columns pass through, nulls included; an earlier `licenses` is replaced.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
@@ -106,7 +123,8 @@ def scan_licenses(
         return F.filter(constant(sets, _TEMPLATE_SETS), covered)
 
     def search(remaining: Column) -> Column:
-        sets_of_passages = F.transform(_passages(text), lambda own: F.array_distinct(_bigrams(own)))
+        passages = F.concat(_passages(text), _stretches(text, vocabulary))
+        sets_of_passages = F.transform(passages, lambda own: F.array_distinct(own))
         scores = F.transform(sets_of_passages, lambda own: _closest(own, remaining, threshold))
         found = bind(F.sort_array(F.array_compact(scores)), _best_per_license)
         return F.when(F.size(remaining) > 0, found).otherwise(constant([], _FOUND))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 import textwrap
+from itertools import groupby, pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,19 +16,33 @@ from stockflow.llm.queries import license_matches
 from tests.llm.corpus import ODD_ROWS, plan_of, prose, read_texts, texts
 
 
+def in_order(text: str) -> list:
+    return list(pairwise(re.findall(r"[^\W_]+", text.lower().replace("licenc", "licens"))))
+
+
 def bigrams(text: str) -> set:
-    words = re.findall(r"[^\W_]+", text.lower().replace("licenc", "licens"))
-    return set(zip(words, words[1:]))
+    return set(in_order(text))
 
 
 SETS = [(name, bigrams(wording)) for name, wordings in TEMPLATES.items() for wording in wordings]
+KNOWN = set().union(*(own for _, own in SETS))
+
+
+def stretches(text: str) -> list[set]:
+    found = [set()]
+    for is_known, run in groupby(in_order(text), KNOWN.__contains__):
+        if len(run := list(run)) < 4 or is_known:
+            found[-1].update(run)
+        else:
+            found.append(set())
+    return found
 
 
 def plain_scan(text: str | None, threshold: float) -> list[tuple[str, float]]:
     separators = (r"\n(?:[^\w\n]|_)*\n", r"\n", r"[.!?][\x20\x09-\x0D]")
     passages = [text or "", *(part for by in separators for part in re.split(by, text or ""))]
     best = {}
-    for own in map(bigrams, passages):
+    for own in (*map(bigrams, passages), *stretches(text or "")):
         negated, name = min((-2 * len(own & s) / (len(own) + len(s)), name) for name, s in SETS)
         if -negated >= threshold:
             best[name] = max(best.get(name, 0), -negated)
@@ -54,10 +69,12 @@ def test_wrapped_headers_and_close_relatives_are_told_apart(spark):
         (1, f"/* A made-up tool\n *\n{header}\n */\nint main() {{ return 0; }}"),
         (2, f"{prose(2, 24)} LICENCED under CC BY-NC 4.0! {prose(3)}"),
         (3, "The rights of all were reserved under the license."),
+        (4, f"{prose(4, 20_005)} released under the MIT license {prose(5, 6)}"),
+        (5, "\n\n".join([prose(5, 900), *TEMPLATES["BSD-2-Clause"][1].split("."), prose(6)])),
     ]
     documents = texts(spark, rows).withColumn("licenses", F.lit("old"))
     found = [row[0] for row in scan_licenses(documents).select("licenses.license").collect()]
-    assert found == [["GPL-2.0"], ["CC-BY-NC-4.0"], []]
+    assert found == [["GPL-2.0"], ["CC-BY-NC-4.0"], [], ["MIT"], ["BSD-2-Clause"]]
 
 
 def test_own_templates_with_a_tie_and_none_at_all(spark):
