@@ -99,7 +99,10 @@ class Tokenizer:
 def encode(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Add `token_ids`, in one scan without a shuffle. Null and empty texts have no tokens.
 
-    There are no special tokens: a marker such as `<|endoftext|>` is encoded as ordinary text.
+    There are no special tokens: a marker such as `<|endoftext|>` is encoded as ordinary text. Of
+    pairs with equal rank the leftmost merges first, and neither texts nor pre-tokens have a limit.
+    Every row gives one row, repeated or not. Other columns pass through, nulls included; an earlier
+    `token_ids` is replaced.
     """
     ids = map_blocks(tokenizer.encode, "array<int>", block_bytes=BLOCK_BYTES)
     return documents.withColumn("token_ids", ids)
@@ -109,6 +112,7 @@ def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Add `decoded`, the bytes of `token_ids`; part of a text may end inside a character.
 
     The result is null if the list is null or holds an id that is null or not in the vocabulary.
+    An empty list gives no bytes. Rows and other columns are treated as by `encode`.
     """
 
     def to_bytes(ids: pa.Array) -> pa.Array:

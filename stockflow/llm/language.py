@@ -168,6 +168,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Add `lang_pred`, its `score` from 0 to 1 and its `family`, in one scan without a shuffle.
 
     A text that is null or has no letter is `und` with score 0 and no family, and so is every text
-    if the model had no examples. A full tie goes to the name that sorts first.
+    if the model had no examples. All of a long text counts, and a full tie goes to the name that
+    sorts first. Every row gives one row, repeated or not. Other columns pass through, nulls
+    included, except those that a result of the same name replaces.
     """
     return with_fields(documents, map_blocks(model.predict, _FIELDS), _FIELDS)

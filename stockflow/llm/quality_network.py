@@ -155,7 +155,8 @@ def fit_quality(
 def score_quality(documents: DataFrame, network: QualityNetwork) -> DataFrame:
     """Add `score`, the probability of good quality, in one scan without a shuffle.
 
-    The score depends on the text alone. Null and empty texts score as a blank chunk, and a long
-    text is convolved a few chunks at a time.
+    The score depends on the text alone, so repeated rows get the same. Null and empty texts score
+    as a blank chunk, and a long text is convolved whole, a few chunks at a time. Other columns pass
+    through, nulls included; an earlier `score` is replaced. An empty table stays empty.
     """
     return documents.withColumn("score", map_texts(network.probability, "double"))

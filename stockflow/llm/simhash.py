@@ -148,6 +148,8 @@ def near_duplicates(documents: DataFrame, settings: SimHash = SimHash()) -> Data
     Words are lower-cased in A-Z. A text with fewer words than a shingle is one shingle; one without
     words, or null, has the fingerprint zero and links like any other. `component_id` is the
     smallest id that links reach. Rows without an id link too; a group of only such rows has none.
+    A bit set in exactly half the hashes is 0, and all shingles of a long text vote. Repeated rows
+    each give a row, other input columns are ignored, and an empty table gives no rows.
     """
     return _leaders(documents, settings).select(
         "doc_id",
@@ -159,8 +161,9 @@ def near_duplicates(documents: DataFrame, settings: SimHash = SimHash()) -> Data
 def drop_near_duplicates(documents: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
     """Keep exactly one row of each group, the one with the smallest `doc_id`, unchanged.
 
-    Where rows of a group share that id, the text that sorts first stays. Texts are shuffled only if
-    the ids to drop are too many to broadcast.
+    Groups are those of `near_duplicates`, so all null and empty texts form one. Where rows of a
+    group share that id, the text that sorts first stays. All columns pass through, whatever their
+    names. Texts are shuffled only if the ids to drop are too many to broadcast.
     """
     rows = _leaders(documents, settings)
     leads = F.col("doc_id").eqNullSafe(F.col("leader.doc_id")) & (

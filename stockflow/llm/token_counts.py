@@ -138,7 +138,12 @@ class _Draft:
 
 
 def count_tokens(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Add `n_tokens` and the `token_tree` that `apply_edits` needs. Null texts have no tokens."""
+    """Add `n_tokens` and the `token_tree` that `apply_edits` needs, without a shuffle.
+
+    Null and empty texts have no tokens, and long ones are counted whole. Every row gives one row,
+    repeated or not. Other columns pass through, nulls included, except those that a result of the
+    same name replaces.
+    """
 
     def count_block(texts: Sequence[bytes]) -> Iterator[tuple[int, bytes]]:
         split = (tokenizer.split(text.decode(errors="replace")) for text in texts)
@@ -155,7 +160,8 @@ def apply_edits(counted: DataFrame, tokenizer: Tokenizer, edits: str = "edits")
     Edits apply in order, each to the text that the one before left. `start` and `length` count code
     points from zero and are clipped to the text. A null list, edit or start changes nothing, and a
     null text, length or replacement counts as empty. `n_reencoded` is the number of characters that
-    were encoded again. A text without a tree of its length is counted anew.
+    were encoded again. A text without a tree of its length is counted anew. Rows and other columns
+    are treated as by `count_tokens`.
     """
     if tokenizer.pattern.pattern != SPLIT_PATTERN:
         raise ValueError("the context that an edit can affect is known only for SPLIT_PATTERN")
