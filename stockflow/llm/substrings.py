@@ -1,6 +1,6 @@
 """Substring deduplication: cutting passages that an earlier document already holds.
 
-The corpus is dealt by hash into small shards, once; all later steps read that one shuffle.
+The corpus is dealt into small shards, once; all later steps read that one shuffle.
 
 1. Equal windows have equal anchors, and neighbouring windows mostly share theirs. Counting anchors
    therefore rules out most of the text at a fraction of the cost of counting windows.
@@ -24,12 +24,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from stockflow.functions.columns import total
 from stockflow.llm import phrases
 from stockflow.llm.shards import POSITION_BITS, Shard, utf8_texts
+from stockflow.operators.joins import broadcast_if_small
+from stockflow.workspace import materialize
 
 WINDOW_WORDS = 13
 SHARD_BYTES = 2 << 20
 
+_OPENING_CHARACTERS = 32
+_BYTES_PER_ROW = 64
 _RESULT = (
     "text string, n_words long, n_removed long, removed_spans array<struct<start: long, end: long>>"
 )
@@ -140,21 +145,40 @@ class _Corpus:
         return wanted.join(texts, ["place", "mask"]).select("shard", "holder", "passage")
 
 
+def _deal(documents: DataFrame, shard_bytes: int) -> tuple[DataFrame, int]:
+    """Give each row a `shard`; also return the size of the corpus. No result depends on the deal.
+
+    Texts that open alike are often copies. They go to the same shard, which then reports their
+    windows only once. A family too large for that is salted into parts of an eighth of a shard.
+    """
+    text = F.col("text").cast("string")
+    rows = documents.select(
+        F.xxhash64(F.substring(text, 1, _OPENING_CHARACTERS)).alias("family"),
+        F.col("doc_id").cast("long"),
+        text,
+        F.struct("*").withField("text", F.lit(None).cast("string")).alias("row"),
+    )
+    weight = F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _BYTES_PER_ROW)
+    parts = F.least(F.ceil(8 * weight / shard_bytes), F.count("*"))
+    families = rows.groupBy("family").agg(weight.alias("bytes"), parts.alias("parts"))
+    families, is_large = materialize(families, "text-families"), F.col("parts") > 1
+    size, large = families.agg(total("bytes"), F.count_if(is_large)).first()
+    salted = broadcast_if_small(families.where(is_large).drop("bytes"), large)
+
+    count = max(size // shard_bytes + 1, documents.sparkSession.sparkContext.defaultParallelism)
+    salt = F.pmod(F.xxhash64("doc_id", "text"), F.col("parts"))
+    shard = F.pmod(F.xxhash64("family", salt), count).cast("int").alias("shard")
+    dealt = rows.join(salted, "family", "left").select(shard, "doc_id", "text", "row")
+    return dealt.repartition("shard"), size
+
+
 def _cut_documents(
     documents: DataFrame, window_words: int, shard_bytes: int, automaton_states: int
 ) -> DataFrame:
     """Each input `row` beside its `result`, as two structs so that no names can clash."""
     if window_words < 1:
         raise ValueError("a window has at least one word")
-    text = F.col("text").cast("string")
-    size = documents.agg(F.sum(F.coalesce(F.octet_length(text), F.lit(0)) + 64)).first()[0] or 0
-    count = max(size // shard_bytes + 1, documents.sparkSession.sparkContext.defaultParallelism)
-    dealt = documents.select(
-        F.pmod(F.xxhash64("doc_id", text), count).cast("int").alias("shard"),
-        F.col("doc_id").cast("long"),
-        text,
-        F.struct("*").withField("text", F.lit(None).cast("string")).alias("row"),
-    ).repartition("shard")
+    dealt, size = _deal(documents, shard_bytes)
     # With this many bits, under one anchor in a hundred seems shared by chance, which is harmless.
     corpus = _Corpus(dealt.groupBy("shard"), window_words, min(63, size.bit_length() + 2))
     wanted = corpus.wanted_passages(corpus.shared_anchors())
