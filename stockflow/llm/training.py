@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
+from math import inf
 from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from stockflow.llm.expressions import text_or_empty
-from stockflow.operators.joins import broadcast_if_small
 from stockflow.workspace import materialize, temporary_tables
 
 MAX_CLASSES = 1000
@@ -35,7 +36,7 @@ def in_fold(folds: int, fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
 
 
-def _draw(labels: DataFrame, rows: int) -> DataFrame:
+def _draw(labels: DataFrame, rows: int) -> list[Row]:
     """Pick ids by hash. Scaling the hash by the size of its class lets all classes take turns."""
     sizes = labels.groupBy("label").count().limit(MAX_CLASSES + 1).collect()
     if len(sizes) > MAX_CLASSES:
@@ -44,7 +45,13 @@ def _draw(labels: DataFrame, rows: int) -> DataFrame:
     turn = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / 2.0**53 * size
     # The filter only spares the top-k from gathering `rows` candidates from every partition.
     early = labels.withColumn("turn", turn).where(F.col("turn") <= 2 * rows + 100)
-    return early.distinct().orderBy("turn", "doc_id", "label").limit(rows)
+    return early.distinct().orderBy("turn", "doc_id", "label").take(rows)
+
+
+def _has_id_of(rows: Iterable[Row]) -> Column:
+    """Unlike a join, this list reaches the scan, which can then skip most of a large corpus."""
+    ids = ", ".join(f"{row.doc_id:d}L" for row in rows)
+    return F.expr(f"doc_id IN ({ids or 'NULL'})")
 
 
 def labelled_sample(
@@ -56,19 +63,16 @@ def labelled_sample(
     or partitioning. Rows without an id or a label are no examples. Of several texts under one id,
     the one that sorts first is taken. A text that would overrun the byte bound is passed over.
     """
-    known = labels.select("doc_id", F.col(label).alias("label")).dropna()
-    drawn = broadcast_if_small(_draw(known, bound.rows), bound.rows)
-    texts = documents.select("doc_id", text_or_empty().cast("binary").alias("text"))
-    place = F.struct("turn", "doc_id", "label").alias("place")
+    drawn = _draw(labels.select("doc_id", F.col(label).alias("label")).dropna(), bound.rows)
+    first_text = F.min(text_or_empty().cast("binary")).alias("text")
     with temporary_tables():
-        candidates = materialize(
-            texts.join(drawn, "doc_id").groupBy(place).agg(F.min("text").alias("text")), "examples"
-        )
+        candidates = documents.where(_has_id_of(drawn)).groupBy("doc_id").agg(first_text)
+        candidates = materialize(candidates, "examples")
+        sizes = dict(candidates.select("doc_id", F.length("text")).collect())
         room, chosen = bound.text_bytes, []
-        for key, size in sorted(candidates.select("place", F.length("text")).collect()):
-            if size <= room:
-                room -= size
-                chosen.append((key,))
-        wanted = documents.sparkSession.createDataFrame(chosen, candidates.select("place").schema)
-        rows = candidates.join(broadcast_if_small(wanted, len(chosen)), "place", "semi").collect()
-    return [Example(bytes(text), key.label) for key, text in sorted(rows)]
+        for row in drawn:
+            if sizes.get(row.doc_id, inf) <= room:
+                room -= sizes[row.doc_id]
+                chosen.append(row)
+        texts = dict(candidates.where(_has_id_of(chosen)).collect())
+    return [Example(bytes(texts[row.doc_id]), row.label) for row in chosen]
