@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import re
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from functools import cached_property
@@ -26,6 +27,28 @@ MAX_RANKS = 1 << 20
 BLOCK_BYTES = 8 << 20
 
 _IDS_AT_ONCE = 1 << 20
+# The letters and numbers added since Unicode 16, the version by which tiktoken splits.
+_NEWER_BASIC = (
+    r"՘֋֌࢏౜೜₏₝-₟꟎꟏꟒꟔꟝꟢"
+    r"꟱꭬꭭"
+)
+_NEWER_SUPPLEMENTARY = (
+    r"\U000107BB-\U000107BF\U00010940-\U00010959\U00010EC5-\U00010EC7\U00010ED9-\U00010EEE"
+    r"\U00011B0A\U00011DB0-\U00011DF1\U0001246F\U00012475-\U0001247F\U00012550-\U00012686"
+    r"\U00016EA0-\U00016ED3\U00016FF2-\U00016FF6\U000187F8-\U000187FF\U00018CD6-\U00018CDA"
+    r"\U00018D09-\U000191D2\U0001B123-\U0001B128\U0001B168\U0001D6A6\U0001DF1F-\U0001DF24"
+    r"\U0001DF2B-\U0001DFFF\U0001E6C0-\U0001E6FF\U0002B73A-\U0002B73F\U0002B81E"
+    r"\U0002CEA2-\U0002CEAD\U000323B0-\U0003FFFF"
+)
+# The first class is quick to test, and rules out nearly every character.
+_NEWER = re.compile(
+    rf"[{_NEWER_BASIC}\U00010000-\U0003FFFF](?<=[{_NEWER_BASIC}{_NEWER_SUPPLEMENTARY}])"
+)
+
+
+def as_of_unicode_16(text: str) -> str:
+    """Put a symbol in place of each newer character, so that it splits as an unknown one would."""
+    return text if text.isascii() else _NEWER.sub("�", text)
 
 
 def number_pieces(texts: Iterable[Sequence[str]]) -> tuple[list[str], list[np.ndarray]]:
@@ -59,7 +82,9 @@ class Tokenizer:
 
     def split(self, text: str) -> list[str]:
         """Cut a text into pre-tokens."""
-        return self.pattern.findall(text, concurrent=False)
+        if (masked := as_of_unicode_16(text)) == text:
+            return self.pattern.findall(text, concurrent=False)
+        return [text[slice(*match.span())] for match in self.pattern.finditer(masked)]
 
     def encode_pieces(self, pieces: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """An array of ids, with where each pre-token's start in it and how many they are."""

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.llm.blocks import map_blocks, with_fields
-from stockflow.llm.bpe import BLOCK_BYTES, SPLIT_PATTERN, Tokenizer, number_pieces
+from stockflow.llm.bpe import BLOCK_BYTES, SPLIT_PATTERN, Tokenizer, as_of_unicode_16, number_pieces
 
 LEAF_PIECES = 16
 EDITS = "array<struct<start: long, length: long, replacement: string>>"
@@ -94,11 +94,11 @@ class _Draft:
     """A document under edit. Character sums are always current; tokens are counted at the end."""
 
     def __init__(self, text: str, stored_tree: bytes | None, pattern: regex.Pattern):
-        self.text, self._pattern = text, pattern
+        self.text, self._masked, self._pattern = text, as_of_unicode_16(text), pattern
         self.touched: dict[int, list[str]] = {}
         self.tree = TokenTree.from_bytes(stored_tree) if stored_tree else None
         if self.tree is None or self.tree.characters[1] != len(text):
-            self.text, self.tree = "", TokenTree.from_leaves(np.zeros((2, 0)))
+            self.text, self._masked, self.tree = "", "", TokenTree.from_leaves(np.zeros((2, 0)))
             self.edit(0, 0, text)
 
     def edit(self, start: int, length: int, replacement: str) -> None:
@@ -107,16 +107,17 @@ class _Draft:
         end = min(start + max(length, 0), len(self.text))
         first, position = self.tree.find(max(0, start - _LOOKAHEAD))
         self.text = self.text[:start] + replacement + self.text[end:]
+        self._masked = self._masked[:start] + as_of_unicode_16(replacement) + self._masked[end:]
         growth = len(replacement) - (end - start)
 
         # The pattern never looks back, so a pre-token that ends with an old leaf ends the change.
-        scanner = self._pattern.finditer(self.text, position, concurrent=False)
+        scanner = self._pattern.finditer(self._masked, position, concurrent=False)
         pieces, leaves, old_end = [], [], position
         while not leaves or old_end < end or position != old_end + growth:
             leaves.append(first + len(leaves))
             old_end += self.tree.characters.item(leaves[-1])
             while old_end >= end and position < old_end + growth:
-                pieces.append(next(scanner)[0])
+                pieces.append(self.text[position : next(scanner).end()])
                 position += len(pieces[-1])
 
         share = -(-len(pieces) // len(leaves))
