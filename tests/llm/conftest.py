@@ -2,15 +2,10 @@
 
 from __future__ import annotations
 
-import base64
-import os
-from pathlib import Path
-
 import pytest
-import tiktoken
 
-from stockflow.llm.bpe import SPLIT_PATTERN
-from stockflow.llm.queries import RANK_FILE, standard_tokenizer
+from stockflow.llm.queries import standard_tokenizer
+from tests.llm.corpus import independent_encoder
 
 
 @pytest.fixture(scope="session")
@@ -20,8 +15,4 @@ def tokenizer(spark):
 
 @pytest.fixture(scope="session")
 def expected_ids():
-    """An independent encoder for the same rank file."""
-    lines = map(bytes.split, Path(os.environ["TOKENIZER_DIR"], RANK_FILE).read_bytes().splitlines())
-    ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    encoding = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return lambda text: encoding.encode_ordinary(text or "")
+    return independent_encoder()

@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+import base64
+import os
 import random
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 
+from stockflow.llm.bpe import SPLIT_PATTERN
+from stockflow.llm.queries import RANK_FILE
+
 SCHEMAS = {
     "documents": pa.schema(
         dict(
@@ -91,6 +97,14 @@ def by_sql(sql: str, data_dir: str) -> pa.Table:
     return connection.sql(sql).to_arrow_table()
 
 
+def independent_encoder() -> Callable[[str | None], list[int]]:
+    """Another library's encoder for the same rank file."""
+    lines = map(bytes.split, Path(os.environ["TOKENIZER_DIR"], RANK_FILE).read_bytes().splitlines())
+    ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+    other = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return lambda text: other.encode_ordinary(text or "")
+
+
 def plan_of(frame: DataFrame) -> str:
     """The plan that a frame ran with, or will start from."""
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan")[0]
