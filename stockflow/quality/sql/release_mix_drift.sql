@@ -11,7 +11,7 @@ WITH counts AS (
 compared AS (
     SELECT ano_mes AS release_month, field, code, sum(if(released = ano_mes, filings, 0)) AS own,
            sum(if(released >= ano_mes - 100 AND released < ano_mes, filings, 0)) AS earlier
-    FROM counts, calendar
+    FROM counts, calendar WHERE ano_mes BETWEEN 202201 AND 202410
     GROUP BY ALL
 ),
 shifts AS (
