@@ -28,27 +28,20 @@ BLOCK_BYTES = 8 << 20
 
 _IDS_AT_ONCE = 1 << 20
 # The letters and numbers added since Unicode 16, the version by which tiktoken splits.
-_NEWER_BASIC = (
-    r"՘֋֌࢏౜೜₏₝-₟꟎꟏꟒꟔꟝꟢"
-    r"꟱꭬꭭"
-)
-_NEWER_SUPPLEMENTARY = (
-    r"\U000107BB-\U000107BF\U00010940-\U00010959\U00010EC5-\U00010EC7\U00010ED9-\U00010EEE"
-    r"\U00011B0A\U00011DB0-\U00011DF1\U0001246F\U00012475-\U0001247F\U00012550-\U00012686"
-    r"\U00016EA0-\U00016ED3\U00016FF2-\U00016FF6\U000187F8-\U000187FF\U00018CD6-\U00018CDA"
-    r"\U00018D09-\U000191D2\U0001B123-\U0001B128\U0001B168\U0001D6A6\U0001DF1F-\U0001DF24"
-    r"\U0001DF2B-\U0001DFFF\U0001E6C0-\U0001E6FF\U0002B73A-\U0002B73F\U0002B81E"
-    r"\U0002CEA2-\U0002CEAD\U000323B0-\U0003FFFF"
-)
-# The first class is quick to test, and rules out nearly every character.
-_NEWER = re.compile(
-    rf"[{_NEWER_BASIC}\U00010000-\U0003FFFF](?<=[{_NEWER_BASIC}{_NEWER_SUPPLEMENTARY}])"
-)
+_NEWER_CODE_POINTS = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF
+    10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DF1 1246F 12475-1247F 12550-12686 16EA0-16ED3
+    16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DFFF
+    1E6C0-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-3FFFF
+"""
+_NEWER_RANGES = re.sub(r"\s*(\w+)\s*", lambda point: chr(int(point[1], 16)), _NEWER_CODE_POINTS)
+# The single range in front is quick to test, and spares most text the search of the others.
+_NEWER = re.compile(f"[{_NEWER_RANGES[0]}-{_NEWER_RANGES[-1]}](?<=[{_NEWER_RANGES}])")
 
 
 def as_of_unicode_16(text: str) -> str:
     """Put a symbol in place of each newer character, so that it splits as an unknown one would."""
-    return text if text.isascii() else _NEWER.sub("�", text)
+    return text if text.isascii() else _NEWER.sub("\N{REPLACEMENT CHARACTER}", text)
 
 
 def number_pieces(texts: Iterable[Sequence[str]]) -> tuple[list[str], list[np.ndarray]]:
