@@ -66,8 +66,8 @@ def _find_breaks(
     """Fit each series' `own` regressor and pick its breaks; return the picks and the misfit left.
 
     Several breaks inflate the variance and so hide each other. The search therefore goes on while a
-    shape stands out from the `floor` of the variance, and keeps the picks up to the last one that is
-    significant against what remains (Rosner, 1983). Breaks may take half the degrees of freedom;
+    shape stands out from the `floor` of the variance, and keeps the picks up to the last one that
+    is significant against what remains (Rosner, 1983). Breaks may take half the degrees of freedom;
     beyond that they would be the rule, not the exception.
     """
     own = own / np.maximum(np.linalg.norm(own, axis=1, keepdims=True), 1e-4)
@@ -79,7 +79,7 @@ def _find_breaks(
     for turn in range(freedom // 2):
         gains = np.where(sizes > 1e-8, fits**2 / np.maximum(sizes, 1e-8), 0.0)
         found = gains.max(axis=1) > CRITICAL_T**2 * floor[open_series]
-        open_series, gains, fits, sizes = (each[found] for each in (open_series, gains, fits, sizes))
+        open_series, gains, fits, sizes = (one[found] for one in (open_series, gains, fits, sizes))
         best, gain = gains.argmax(axis=1), gains.max(axis=1)
         tried[open_series, turn] = best
         left[open_series] -= gain

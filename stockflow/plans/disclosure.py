@@ -15,8 +15,8 @@ def protect_small_cells(stocks: DataFrame, threshold: int = 5, spread: int = 3)
     small cell, its cells are withheld from the smallest up, until all small ones are and two of the
     withheld stocks differ by `spread`. If its cells run out first, its total is withheld too.
 
-    The rule looks at stocks only, never at codes, and gives no reasons. So the withheld stocks could
-    be swapped among their cells without changing the result, and even a reader who knows the rule
+    The rule looks at stocks only, never at codes, and gives no reasons. The withheld stocks could
+    be swapped among their cells without changing the result, so even a reader who knows the rule
     cannot narrow one down to less than `spread`. Publish no other margins of the same cells.
     """
     if spread < 1:
