@@ -40,17 +40,19 @@ def map_blocks(
     data_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(data_type)
 
-    def over_texts(*columns: pa.Array) -> pa.Array:
-        texts, *rest = columns
-        results = [pa.array([], arrow_type)]
-        for rows in blocks(pc.binary_length(texts).to_pylist(), block_bytes):
-            values = function(texts[rows].to_pylist(), *(column[rows] for column in rest))
-            results.append(pa.array(values, arrow_type))
-        return pa.concat_arrays(results)
+    def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            texts, *rest = batch.flatten()
+            for rows in blocks(pc.binary_length(texts).to_pylist(), block_bytes):
+                values = function(texts[rows].to_pylist(), *(column[rows] for column in rest))
+                yield pa.array(values, arrow_type)
+            # Workers outlive their tasks, and allocators would keep each one at its peak size.
+            pa.default_memory_pool().release_unused()
+            pa.system_memory_pool().release_unused()
 
     utf8 = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
     # The mark keeps Spark from copying the call into every later filter and projection.
-    return F.arrow_udf(over_texts, data_type).asNondeterministic()(utf8, *others)
+    return F.arrow_udf(over_texts, data_type).asNondeterministic()(F.struct(utf8, *others))
 
 
 def map_texts(function: Callable[[bytes], Any], returns: str) -> Column:

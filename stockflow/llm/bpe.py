@@ -17,14 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.llm.arrays import offsets, ranges
-from stockflow.llm.blocks import blocks, map_blocks
+from stockflow.llm.blocks import blocks, map_blocks, with_fields
 from stockflow.llm.merging import MergeTable, merge
 
 # The published pattern that cuts text into pre-tokens for the 50k byte-level vocabularies.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 MAX_RANKS = 1 << 20
 # Each distinct pre-token of a block is merged once, so larger blocks repeat less work.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 
 _IDS_AT_ONCE = 1 << 20
 # The letters and numbers added since Unicode 16, the version by which tiktoken splits.
@@ -138,3 +138,15 @@ def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
     decoded = F.arrow_udf(to_bytes, "binary")(F.col("token_ids").try_cast("array<int>"))
     return encoded.withColumn("decoded", decoded)
+
+
+def encode_and_decode(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """The same as `decode` after `encode`, but with one Python worker per task instead of two."""
+
+    def there_and_back(texts: Sequence[bytes]) -> pa.Array:
+        ids = pa.array(tokenizer.encode(texts), pa.list_(pa.int32()))
+        return pa.StructArray.from_arrays([ids, tokenizer.decode(ids)], ["token_ids", "decoded"])
+
+    fields = "token_ids array<int>, decoded binary"
+    both = map_blocks(there_and_back, fields, block_bytes=BLOCK_BYTES)
+    return with_fields(documents, both, fields)

@@ -133,7 +133,7 @@ def token_round_trip(
 ) -> DataFrame:
     """Encode each document and decode it again, with digests of its ids and of the bytes."""
     tokenizer = standard_tokenizer(spark, tokenizer_dir)
-    return bpe.decode(bpe.encode(_texts(spark, data_dir), tokenizer), tokenizer).select(
+    return bpe.encode_and_decode(_texts(spark, data_dir), tokenizer).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.arrow_udf(_sha256_of_ids, "string")("token_ids").alias("ids_sha256"),
