@@ -1,12 +1,15 @@
 """From raw documents to token ids: toxicity, near-duplicates, repeats, benchmark leaks, encoding.
 
 Each stage takes the session, what the stage before it kept and the folder of the input tables. All
-but the last return the columns that they were given, extra ones included. A null text counts as
-empty, nulls elsewhere pass through, and an empty table stays empty.
+but the last return the columns that they were given, extra ones included, whatever their names. A
+null text counts as empty, nulls elsewhere pass through, long texts are processed whole, and an
+empty table stays empty. Wherever documents tie, the smaller `doc_id` wins.
 """
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +19,8 @@ from stockflow.llm.queries import read_corpus_table, standard_tokenizer, standar
 from stockflow.llm.simhash import SimHash, drop_near_duplicates
 from stockflow.llm.substrings import drop_repeated_passages
 from stockflow.llm.toxicity import drop_toxic
-from stockflow.workspace import IterationTable
+from stockflow.session import build_session
+from stockflow.workspace import IterationTable, temporary_tables
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,8 +45,7 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace `text` by `token_ids` and `n_tokens`; `round_trip` says that they decode to it."""
-    tokenizer = standard_tokenizer(spark)
-    decoded = bpe.decode(bpe.encode(docs, tokenizer), tokenizer)
+    decoded = bpe.encode_and_decode(docs, standard_tokenizer(spark))
     original = F.coalesce("text", F.lit("")).cast("binary")
     counted = decoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
     return counted.withColumn("round_trip", F.col("decoded") == original).drop("text", "decoded")
@@ -63,3 +66,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = table.advance(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder of the tables documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the token ids, as Parquet")
+    options = parser.parse_args()
+    with temporary_tables():
+        run(build_session(), options.tables).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
