@@ -45,7 +45,7 @@ def _words(text: bytes) -> list[bytes]:
 
 
 class _Index(NamedTuple):
-    """Some items in plain values: their words' numbers, their automaton and each window's owners."""
+    """Some items in plain values: word numbers, the automaton and each window's owners."""
 
     item_ids: list
     numbers: dict[bytes, int]
@@ -156,8 +156,8 @@ def find_contamination(documents: DataFrame, benchmark: Benchmark) -> DataFrame:
     """Add `n_words`, `n_hit`, `item_ids`, `hit_words` and `hit_spans`, without a shuffle.
 
     Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z lower-cased; null and
-    empty texts have none. A word inside any occurrence of a window is hit. `hit_words` are ranges of
-    word numbers and `hit_spans` the same in code points of the original text, zero-based and
+    empty texts have none. A word inside any occurrence of a window is hit. `hit_words` are ranges
+    of word numbers and `hit_spans` the same in code points of the original text, zero-based and
     half-open. An id is listed once; an item without one hits words but is not listed.
 
     Every row gives one row, however long or repeated. Other columns pass through, nulls included,

@@ -118,7 +118,7 @@ def judge_quality(documents: DataFrame, rules: Sequence[Rule] = RULES) -> DataFr
 
     A text fails the base if it has under `MIN_WORDS` words, as null and empty ones do, or if more
     than `MAX_REPEAT_PERCENT` of them are in repeated windows. Any other text is kept if its
-    probability of good quality is at least a half, so a tie keeps it. Long texts are measured whole.
+    probability of good quality is at least a half, so a tie keeps it. Long texts count whole.
     Repeated rows and those without an id each give a row and count in the fit. Other input columns
     are ignored, and an empty table gives no rows.
     """

@@ -145,7 +145,7 @@ class _Corpus:
         return wanted.join(texts, ["place", "mask"]).select("shard", "holder", "passage")
 
 
-def _deal(documents: DataFrame, shard_bytes: int) -> tuple[DataFrame, int]:
+def deal_to_shards(documents: DataFrame, shard_bytes: int) -> tuple[DataFrame, int]:
     """Give each row a `shard`; also return the size of the corpus. No result depends on the deal.
 
     Texts that open alike are often copies. They go to the same shard, which then reports their
@@ -178,7 +178,7 @@ def _cut_documents(
     """Each input `row` beside its `result`, as two structs so that no names can clash."""
     if window_words < 1:
         raise ValueError("a window has at least one word")
-    dealt, size = _deal(documents, shard_bytes)
+    dealt, size = deal_to_shards(documents, shard_bytes)
     # With this many bits, under one anchor in a hundred seems shared by chance, which is harmless.
     corpus = _Corpus(dealt.groupBy("shard"), window_words, min(63, size.bit_length() + 2))
     wanted = corpus.wanted_passages(corpus.shared_anchors())
@@ -212,7 +212,9 @@ def cut_repeated_passages(
 
     Spans are zero-based, half-open ranges of code points in the original text. The rest keeps its
     layout; of the white space around a cut, the side with more line breaks stays. A null text stays
-    null. The two sizes bound the memory of a task and do not change the result.
+    null, a long one is searched whole, and an empty table stays empty. Other columns pass through,
+    except those that a result of the same name replaces. The two sizes bound the memory of a task
+    and do not change the result.
     """
     cut = _cut_documents(documents, window_words, shard_bytes, automaton_states)
     row = F.col("row")

@@ -29,9 +29,9 @@ _WORD_LETTERS = 24
 _REMEMBERED_WORDS = 500_000
 _SENTENCES_PER_ROUND = 4000
 _MINING_ROUNDS = 2
+# A word that marks fewer documents may be innocent, so its look-alikes are not taught as toxic.
 _ATTESTED_DOCUMENTS = 3
 _INSERTIONS = (1, 1, 2)
-_UNSEEN_SHARE = 0.4
 _SENTENCE_COST = 10.0
 _DOCUMENT_COST = 30.0
 

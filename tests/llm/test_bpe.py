@@ -52,7 +52,8 @@ def test_merging_is_exact_even_where_ranks_are_in_no_sensible_order(letters):
     chance = random.Random(len(letters))
     for _ in range(40):
         tokens = sorted({bytes(chance.choices(letters, k=chance.randint(2, 6))) for _ in range(40)})
-        ranks = BYTES | {token: 256 + n for n, token in enumerate(chance.sample(tokens, len(tokens)))}
+        shuffled = chance.sample(tokens, len(tokens))
+        ranks = BYTES | {token: 256 + n for n, token in enumerate(shuffled)}
         pieces = [bytes(chance.choices(letters, k=chance.randint(0, 40))) for _ in range(20)]
         ids, sizes = merge(MergeTable.of(ranks), pieces)
         found = [own.tolist() for own in np.split(ids, np.cumsum(sizes)[:-1])]
@@ -85,7 +86,8 @@ def test_supplied_documents_have_the_digests_of_tiktoken(spark, small_dir, expec
     for doc_id, text in read_texts(small_dir):
         ids = expected_ids(text)
         packed = struct.pack(f"<{len(ids)}I", *ids)
-        expected[doc_id, len(ids), sha256(packed).hexdigest(), sha256(text.encode()).hexdigest()] += 1
+        digests = sha256(packed).hexdigest(), sha256(text.encode()).hexdigest()
+        expected[doc_id, len(ids), *digests] += 1
     result = token_round_trip(spark, small_dir)
     assert bag(result) == expected
     assert plan_of(result).count("over_texts") == 1

@@ -51,7 +51,8 @@ def test_held_out_labels_are_predicted_but_never_used(
     for row in held_out:
         row[label] = "xx" if label == "lang" else 1 - row[label]
     tables["documents"].reverse()
-    assert bag(query(spark, write_corpus(tmp_path, **tables))) == Counter(map(tuple, found.values()))
+    relabelled = write_corpus(tmp_path, **tables)
+    assert bag(query(spark, relabelled)) == Counter(map(tuple, found.values()))
 
 
 def test_samples_are_balanced_and_bounded_whatever_the_partitioning(spark):
@@ -171,7 +172,9 @@ def test_languages_are_told_apart_within_and_between_families(spark):
         "de": ("sch", "ung", "keit"), "zz": ("ку", "ми", "ро"),
     }
     examples = [
-        Example(prose(n, 40, own).encode(), code) for code, own in syllables.items() for n in range(20)
+        Example(prose(n, 40, own).encode(), code)
+        for code, own in syllables.items()
+        for n in range(20)
     ]
     model = train_languages(examples, FAMILIES)
     assert {family: own.classes for family, own in model.within.items()} == {

@@ -88,5 +88,6 @@ def test_supplied_documents_are_scanned_in_the_jvm_without_a_shuffle(spark, smal
     result = license_matches(spark, small_dir)
     expected = {doc_id: plain_scan(text, 0.8)[:1] for doc_id, text in read_texts(small_dir)}
     assert any(expected.values())
-    assert {r.doc_id: [(r.license, r.dice)] if r.license else [] for r in result.collect()} == expected
+    best = {r.doc_id: [(r.license, r.dice)] if r.license else [] for r in result.collect()}
+    assert best == expected
     assert not re.search("Exchange|Python|Arrow", plan_of(result))

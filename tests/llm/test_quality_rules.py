@@ -46,7 +46,8 @@ def test_supplied_documents_are_measured_exactly_and_judged_as_labelled(spark, m
     verdicts = {row.doc_id: row for row in rule_verdicts(spark, medium_dir).collect()}
     for doc_id, text in read_texts(medium_dir):
         assert tuple(verdicts[doc_id][name] for name in BASE) == plain_measures(text)
-    labelled = [(verdicts[row["doc_id"]], row["quality"]) for row in read_rows(medium_dir, "labels")]
+    labels = read_rows(medium_dir, "labels")
+    labelled = [(verdicts[row["doc_id"]], row["quality"]) for row in labels]
     right = [verdict.kept == quality for verdict, quality in labelled if not verdict.base_failed]
     assert sum(right) / len(right) >= 0.98
 

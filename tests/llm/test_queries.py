@@ -34,8 +34,9 @@ ROWS = [*LABELLED, *PLANTED, *ODD_ROWS]
 
 @pytest.fixture(scope="module")
 def odd_corpus(tmp_path_factory) -> str:
+    tags = ("en", "de", None)
     documents = [
-        dict(doc_id=doc_id, text=text, lang=("en", "de", None)[n % 3], n_chars=text and len(text) or None)
+        dict(doc_id=doc_id, text=text, lang=tags[n % 3], n_chars=text and len(text) or None)
         for n, (doc_id, text) in enumerate(ROWS)
     ]
     labels = [dict(doc_id=n, quality=n % 2, toxic=int(n % 4 == 0)) for n, _ in LABELLED]
@@ -59,7 +60,8 @@ def test_one_row_for_each_odd_row_and_none_for_empty_tables(spark, odd_corpus, t
 
 
 def test_each_stage_removes_its_own_cases_and_keeps_the_columns(spark, odd_corpus, expected_ids):
-    clashing = dict.fromkeys(("score", "fingerprint", "n_words", "n_hit", "row"), F.lit("mine"))
+    names = ("score", "fingerprint", "n_words", "n_hit", "Row", "family", "key", "a.b", "_" * 12)
+    clashing = dict.fromkeys(names, F.lit("mine")) | {"parts": F.lit(None).cast("map<int, int>")}
     docs = queries.read_corpus_table(spark, odd_corpus, "documents").withColumns(clashing)
     columns, dropped = docs.dtypes, []
     for _, stage in corpus_pipeline.STAGES:

@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from stockflow.llm.substrings import cut_repeated_passages, drop_repeated_passages
+from stockflow.llm.substrings import cut_repeated_passages, deal_to_shards, drop_repeated_passages
 from tests.llm.corpus import ODD_ROWS, plan_of, prose, texts, words_of
 
 
@@ -23,7 +23,8 @@ def plain_cuts(rows, length: int) -> Counter:
             first[window] = min(doc_id, first.get(window, doc_id))
     results = Counter()
     for doc_id, text in rows:
-        starts = [n for n, w in enumerate(windows(text)) if doc_id is not None and first[w] < doc_id]
+        own = windows(text) if doc_id is not None else ()
+        starts = [n for n, window in enumerate(own) if first[window] < doc_id]
         removed = {n + step for n in starts for step in range(length)}
         kept = tuple(word for n, word in enumerate(words_of(text)) if n not in removed)
         results[doc_id, len(words_of(text)), len(removed), kept] += 1
@@ -82,4 +83,14 @@ def test_emptied_documents_are_dropped_and_lengths_corrected(spark):
     frame = texts(spark, rows).withColumns({"size": F.lit(99), "result": F.lit("mine")})
     kept = drop_repeated_passages(frame, 3, length_column="size")
     assert kept.dtypes == frame.dtypes
-    assert sorted(row[:3] for row in kept.collect()) == [(1, "a b c", 99), (3, "déjà", 4), (4, "", 99)]
+    expected = [(1, "a b c", 99), (3, "déjà", 4), (4, "", 99)]
+    assert sorted(row[:3] for row in kept.collect()) == expected
+
+
+def test_few_copies_share_a_shard_but_a_third_of_all_rows_do_not(spark):
+    rows = [(n, prose(0 if n % 3 == 0 else n // 3 + 1)) for n in range(1500)]
+    dealt, _ = deal_to_shards(texts(spark, rows), shard_bytes=20_000)
+    placed = dealt.select("shard", "text").collect()
+    spread = Counter(text for _, text in set(placed))
+    assert spread.pop(prose(0)) > 20 and set(spread.values()) == {1}
+    assert max(Counter(shard for shard, _ in placed).values()) < len(rows) / 12

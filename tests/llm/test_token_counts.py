@@ -10,7 +10,7 @@ from stockflow.llm.token_counts import EDITS, TokenTree, apply_edits, count_toke
 from tests.llm.corpus import ODD_ROWS, prose, texts
 
 # Pieces that join or part pre-tokens when they meet.
-SNIPPETS = ("'", "r", "e", "'l", "l", "s", " ", "  ", "\n", "ab", "7", ".", "é", "🙂", " the")
+SNIPPETS = ("'", "r", "e", "'l", "l", "s", " ", "  ", "\n", "ab", "7", ".", "é", "🙂", " the", chr(0x88F))
 
 
 def spliced(text: str, edits) -> str:
@@ -33,8 +33,9 @@ def test_random_edits_in_three_sittings_match_a_fresh_count(spark, tokenizer, ex
         return "".join(chance.choices(SNIPPETS, k=chance.choice(sizes)))
 
     def some_edits():
+        lengths = (-1, 0, 1, 2, 40, 999)
         return [
-            (chance.randint(-3, 300), chance.choice((-1, 0, 1, 2, 40, 999)), snippet((0, 1, 2, 150)))
+            (chance.randint(-3, 300), chance.choice(lengths), snippet((0, 1, 2, 150)))
             for _ in range(chance.randint(0, 6))
         ]
 
