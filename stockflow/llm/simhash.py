@@ -24,6 +24,7 @@ from stockflow.workspace import materialize
 BITS = 64
 
 _SHINGLES_AT_ONCE = 60_000
+_BUCKET = ["segment", "key"]
 
 
 @dataclass(frozen=True)
@@ -95,6 +96,13 @@ def _links_through_midpoints(fingerprints: DataFrame, distance: int) -> DataFram
     return around.select("fingerprint", hub).toDF("one", "other").where("one <> other")
 
 
+def _verified_matches(probes: DataFrame, table: DataFrame, distance: int) -> DataFrame:
+    """Fetch each probe's bucket, and keep the entries whose whole fingerprint is near enough."""
+    pairs = probes.toDF(*_BUCKET, "one").join(table.toDF(*_BUCKET, "other"), _BUCKET)
+    differing = F.bit_count(F.col("one").bitwiseXOR(F.col("other")))
+    return pairs.where(differing.between(1, distance)).select("one", "other")
+
+
 def hamming_links(fingerprints: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
     """Links, `one` and `other`, that connect all distinct fingerprints within the distance.
 
@@ -103,21 +111,17 @@ def hamming_links(fingerprints: DataFrame, settings: SimHash = SimHash()) -> Dat
     """
     radius, wider = divmod(settings.max_distance, settings.segments)
     radii = [radius if segment <= wider else radius - 1 for segment in range(settings.segments)]
-    bucket = ["segment", "key"]
     table = _probes(fingerprints, settings, [min(radius, 0) for radius in radii])
     probes = _probes(fingerprints, settings, radii)
 
-    sizes = table.groupBy(bucket).count()
+    sizes = table.groupBy(_BUCKET).count()
     crowded = materialize(sizes.where(F.col("count") > settings.bucket_limit), "crowded")
-    if crowded_buckets := crowded.count():
-        crowded = broadcast_if_small(crowded, crowded_buckets)
-        table = table.join(crowded, bucket, "anti")
-    pairs = probes.toDF(*bucket, "one").join(table.toDF(*bucket, "other"), bucket)
-    distance = F.bit_count(F.col("one").bitwiseXOR(F.col("other")))
-    links = pairs.where(distance.between(1, settings.max_distance)).select("one", "other")
-    if not crowded_buckets:
-        return links
-    packed = probes.join(crowded, bucket, "semi").select("fingerprint").distinct()
+    if not (crowded_buckets := crowded.count()):
+        return _verified_matches(probes, table, settings.max_distance)
+    crowded = broadcast_if_small(crowded, crowded_buckets)
+    roomy = (side.join(crowded, _BUCKET, "anti") for side in (probes, table))
+    packed = probes.join(crowded, _BUCKET, "semi").select("fingerprint").distinct()
+    links = _verified_matches(*roomy, settings.max_distance)
     return links.union(_links_through_midpoints(packed, settings.max_distance))
 
 
