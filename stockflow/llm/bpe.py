@@ -140,13 +140,20 @@ def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     return encoded.withColumn("decoded", decoded)
 
 
-def encode_and_decode(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """The same as `decode` after `encode`, but with one Python worker per task instead of two."""
+def encode_and_decode(
+    documents: DataFrame, tokenizer: Tokenizer, packed: bool = False
+) -> DataFrame:
+    """The same as `decode` after `encode`, but with one Python worker per task instead of two.
+
+    With `packed`, `token_ids` is binary: little-endian unsigned 32-bit integers, end to end.
+    """
 
     def there_and_back(texts: Sequence[bytes]) -> pa.Array:
-        ids = pa.array(tokenizer.encode(texts), pa.list_(pa.int32()))
-        return pa.StructArray.from_arrays([ids, tokenizer.decode(ids)], ["token_ids", "decoded"])
+        encoded = tokenizer.encode(texts)
+        lists = pa.array(encoded, pa.list_(pa.int32()))
+        ids = pa.array(own.astype("<u4").tobytes() for own in encoded) if packed else lists
+        return pa.StructArray.from_arrays([ids, tokenizer.decode(lists)], ["token_ids", "decoded"])
 
-    fields = "token_ids array<int>, decoded binary"
+    fields = f"token_ids {'binary' if packed else 'array<int>'}, decoded binary"
     both = map_blocks(there_and_back, fields, block_bytes=BLOCK_BYTES)
     return with_fields(documents, both, fields)

@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import hashlib
 import os
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,11 +54,6 @@ def _predictions(scored: DataFrame, held_out: Column, threshold: float) -> DataF
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
-def _sha256_of_ids(lists: pa.Array) -> pa.Array:
-    digests = (hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in lists)
-    return pa.array(digests, pa.string())
-
-
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of good quality, by a network trained on the labelled ones."""
     documents, held_out = _texts(spark, data_dir), in_fold(*QUALITY_HOLD_OUT)
@@ -133,9 +126,9 @@ def token_round_trip(
 ) -> DataFrame:
     """Encode each document and decode it again, with digests of its ids and of the bytes."""
     tokenizer = standard_tokenizer(spark, tokenizer_dir)
-    return bpe.encode_and_decode(_texts(spark, data_dir), tokenizer).select(
+    return bpe.encode_and_decode(_texts(spark, data_dir), tokenizer, packed=True).select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(_sha256_of_ids, "string")("token_ids").alias("ids_sha256"),
+        F.expr("length(token_ids) DIV 4").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
