@@ -10,7 +10,9 @@ from stockflow.llm.token_counts import EDITS, TokenTree, apply_edits, count_toke
 from tests.llm.corpus import ODD_ROWS, prose, texts
 
 # Pieces that join or part pre-tokens when they meet.
-SNIPPETS = ("'", "r", "e", "'l", "l", "s", " ", "  ", "\n", "ab", "7", ".", "é", "🙂", " the", chr(0x88F))
+SNIPPETS = ("'", "r", "e", "'l", "l", "s", " ", "  ", "\n", "ab", "7", ".", "é", "🙂", " the")
+# A letter newer than the Unicode version by which texts are split.
+SNIPPETS += (chr(0x88F),)
 
 
 def spliced(text: str, edits) -> str:
