@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -33,3 +34,20 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def with_settings(frame: DataFrame, settings: Mapping[str, str | int]) -> DataFrame:
+    """The same frame or stream in a session of its own, which differs by these settings."""
+    shared, own = frame.sparkSession, frame.sparkSession.newSession()
+    for name, value in shared.conf.getAll.items():
+        # Names that are not Spark's belong to file systems and formats, such as access keys.
+        if not name.startswith("spark.") or own.conf.isModifiable(name):
+            own.conf.set(name, value)
+    for name, value in settings.items():
+        own.conf.set(name, value)
+    view = f"frame_{uuid.uuid4().hex}"
+    frame.createGlobalTempView(view)
+    try:
+        return own.table(f"{shared.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        shared.catalog.dropGlobalTempView(view)

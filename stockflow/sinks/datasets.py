@@ -9,14 +9,17 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow import files
 from stockflow.schema import RELEASE
+from stockflow.sinks.partitions import unsorted_writer
 from stockflow.workspace import qualified
 
 CLAIMS_FOLDER = ".stockflow"
+# Datasets are split coarsely, by a flag or a year, so a few files with large row groups suit them.
+OPEN_FILES = 16
 FORMAT_OPTIONS = {
     "parquet": {},
     "csv": {
@@ -45,11 +48,10 @@ def _claim(spark: SparkSession, folder: str, name: str) -> str:
 
 
 def _save(
-    frame: DataFrame, location: str, file_format: str, partition_by: Sequence[str], scope: str
+    frame: DataFrame, writer: DataFrameWriter, location: str, file_format: str, scope: str
 ) -> DataFrame:
     options = FORMAT_OPTIONS[file_format]
-    writer = frame.write.options(partitionOverwriteMode=scope, **options)
-    writer.save(location, file_format, mode="overwrite", partitionBy=list(partition_by))
+    writer.save(location, file_format, mode="overwrite", partitionOverwriteMode=scope, **options)
     reader = frame.sparkSession.read.schema(frame.schema).options(**options)
     return reader.load(location, file_format).selectExpr(*(f"`{name}`" for name in frame.columns))
 
@@ -63,7 +65,8 @@ def write_dataset(
 ) -> DataFrame:
     """Write `<folder>/<name>` as a whole, leaving none of its earlier partitions."""
     location = _claim(frame.sparkSession, folder, name)
-    return _save(frame, location, file_format, partition_by, "static")
+    writer = unsorted_writer(frame, partition_by, OPEN_FILES) if partition_by else frame.write
+    return _save(frame, writer, location, file_format, "static")
 
 
 def write_releases(
@@ -71,7 +74,8 @@ def write_releases(
 ) -> DataFrame:
     """Replace the frame's releases in a dataset split by release, and leave the others alone."""
     location = _claim(frame.sparkSession, folder, name)
-    return _save(frame.hint("rebalance", *RELEASE), location, file_format, RELEASE, "dynamic")
+    writer = frame.hint("rebalance", *RELEASE).write.partitionBy(*RELEASE)
+    return _save(frame, writer, location, file_format, "dynamic")
 
 
 def write_split(

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import uuid
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from stockflow import files
+from stockflow.session import with_settings
 from stockflow.sinks.versioned import VersionedTable
 from stockflow.workspace import temporary_tables
 
@@ -20,17 +20,7 @@ def has_merged(table: VersionedTable, batch_id: int) -> bool:
 
 def with_state_partitions(stream: DataFrame, partitions: int) -> DataFrame:
     """The same stream in a session of its own, whose queries keep this many state stores."""
-    shared, own = stream.sparkSession, stream.sparkSession.newSession()
-    for name, value in shared.conf.getAll.items():
-        if own.conf.isModifiable(name):
-            own.conf.set(name, value)
-    own.conf.set("spark.sql.shuffle.partitions", partitions)
-    view = f"stream_{uuid.uuid4().hex}"
-    stream.createGlobalTempView(view)
-    try:
-        return own.table(f"{shared.conf.get('spark.sql.globalTempDatabase')}.{view}")
-    finally:
-        shared.catalog.dropGlobalTempView(view)
+    return with_settings(stream, {"spark.sql.shuffle.partitions": partitions})
 
 
 class StreamJob(ABC):
