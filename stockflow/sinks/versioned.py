@@ -25,10 +25,13 @@ from pyspark.sql.types import StructType
 
 from stockflow import files
 from stockflow.operators.joins import join_null_safe
+from stockflow.sinks.partitions import unsorted_writer
 from stockflow.workspace import create_exclusively, qualified, remove_own_folder
 
 # A reader of any of this many newest versions can finish undisturbed.
 KEPT_VERSIONS = 3
+# Enough for a task whose rows lie in every month of twenty years.
+OPEN_FILES = 256
 
 _PART = "part"
 
@@ -72,6 +75,7 @@ class VersionedTable:
 
     With `gather`, rows are shuffled to their partition before they are written, which keeps a
     table of many partitions from scattering into small files. Large partitions are still split.
+    Without it, each task passes its rows straight to files of its own, one for each partition.
     """
 
     def __init__(
@@ -157,8 +161,10 @@ class VersionedTable:
         typed = (f"CAST({one.name} AS {one.dataType.simpleString()})" for one in self.schema)
         rows = rows.selectExpr(*typed).withColumn(_PART, self.partition)
         if self.gather:
-            rows = rows.hint("rebalance", _PART)
-        rows.write.parquet(files.join(self.folder, data), partitionBy=_PART)
+            writer = rows.hint("rebalance", _PART).write.partitionBy(_PART)
+        else:
+            writer = unsorted_writer(rows, [_PART], OPEN_FILES)
+        writer.parquet(files.join(self.folder, data))
         return {
             entry.base_name.removeprefix(f"{_PART}="): f"{data}/{entry.base_name}"
             for entry in files.list_folder(files.join(self.folder, data))

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from stockflow.quality.filings import validate_movements
 from stockflow.session import with_settings
-from stockflow.sinks import datasets
+from stockflow.sinks import datasets, versioned
+from stockflow.streaming.cancellations import CancellationStream
 from tests.comparison import bag
 from tests.tables import movement
 
@@ -56,6 +57,23 @@ def test_validation_writes_both_tables_without_holding_the_rows(plain_spark, tmp
     assert bag(stored) == {("false", ""): 900, ("true", "sex"): 100}
 
 
+def test_filings_of_many_months_are_remembered_without_holding_them(plain_spark, tmp_path):
+    month, feed = "202001 + id % 5 * 100 + id % 12", "if(id < 360, 'exc', 'mov')"
+    rows = movements_in_one_task(plain_spark, 600, ano_mes=month, feed=feed)
+    job = CancellationStream(plain_spark, str(tmp_path))
+    assert memory_to_write(plain_spark, 600, lambda: job.absorb(rows, 0)) == 0
+    assert len(job.movements.latest().partitions) == 60
+    assert bag(job.result().drop("ano_mes")) == {(33, 6, 4, 2): 60}
+
+
+def test_a_table_may_have_more_partitions_than_open_files(plain_spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "OPEN_FILES", 8)
+    rows = plain_spark.range(100, numPartitions=1)
+    table = versioned.VersionedTable(plain_spark, str(tmp_path), "id bigint", F.col("id") % 11)
+    assert table.replace_present(rows) == set(map(str, range(11)))
+    assert bag(table.read()) == bag(rows)
+
+
 @pytest.mark.parametrize("file_format", datasets.FORMAT_OPTIONS)
 def test_a_dataset_may_have_more_partitions_than_open_files(plain_spark, tmp_path, file_format):
     part = F.col("id") % (datasets.OPEN_FILES + 3)
