Count surviving_movements' filings in small tasks

Symptom: surviving_movements spilled to disk on large tables, because each task held nearly all of its rows in a hash table.
Evidence: The count before the shuffle only reduced 5,950,979 rows to 5,794,658, and took 151 MB in its largest task on 0.05 GB of movements.
Fix: Read splits of at most 8 MB, shuffle into at least as many partitions, and merge those only up to 32 MB. The session's settings are restored afterwards. A Parquet row group cannot be split, so very large ones still spill.
Effect: at 1 GB of input CPU 1433 -> 958 s, shuffle 2.20 -> 2.51 GB, spill 1.62 -> 0.00 GB, read 1.14 -> 1.19 GB, longest task 70 -> 19 s, peak JVM execution memory of a task 872 -> 168 MB; at 6 GB of input CPU 6256 -> 3947 s, shuffle 13.33 -> 15.14 GB, spill 9.22 -> 0.00 GB, read 6.84 -> 7.18 GB, longest task 71 -> 27 s, peak JVM execution memory of a task 1141 -> 319 MB; with hot keys, at 1 GB of input CPU 1293 -> 1109 s, shuffle 2.18 -> 2.49 GB, spill 1.59 -> 0.00 GB, read 1.08 -> 1.14 GB, longest task 61 -> 24 s, peak JVM execution memory of a task 872 -> 168 MB.

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockflow.operators.sizing import small_tasks
 from stockflow.schema import CANCELLED, FILING
 from stockflow.sinks.datasets import write_split
 
@@ -26,4 +27,7 @@ def apply_cancellations(movements: DataFrame, folder: str) -> tuple[DataFrame, D
         .withColumn("copies", F.col("filed") - F.col("cancelled"))
         .where(F.col("copies") != 0)
     )
-    return write_split(balances, folder, "filings", "surplus", F.col("copies") < 0)
+    # Few filings are equal, so a task holds nearly all rows that it counts, on both sides of the
+    # shuffle. Counting before it still pays: it keeps a much repeated filing out of a single task.
+    with small_tasks(movements):
+        return write_split(balances, folder, "filings", "surplus", F.col("copies") < 0)
